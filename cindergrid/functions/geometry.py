@@ -4,10 +4,13 @@ An *edge* is anything whose ``x1``, ``y1``, ``x2`` and ``y2`` can be looked up b
 column or a DataFrame. A *ring* is an array of ``struct<x, y>`` whose last vertex joins its first.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
+KM_PER_DEGREE = math.radians(EARTH_RADIUS_KM)
 EDGE_ENDS = ("x1", "y1", "x2", "y2")
 
 Edge = Column | DataFrame
@@ -43,17 +46,25 @@ def ring_area(ring: Column) -> Column:
     )
 
 
+def upward(edge: Edge) -> Column:
+    """The edge as a struct that starts at its lower end."""
+    forward = F.struct(*(edge[name].alias(name) for name in EDGE_ENDS))
+    backward = F.struct(*(edge[end].alias(name) for end, name in zip(("x2", "y2", "x1", "y1"), EDGE_ENDS)))
+    return F.when(edge["y1"] <= edge["y2"], forward).otherwise(backward)
+
+
 def ray_crossing(edge: Edge, x: Column, y: Column) -> Column:
-    """1 if the edge crosses the ray from (x, y) to the east, else 0; null if the point is on the edge.
+    """1 if an ``upward`` edge crosses the ray from (x, y) to the east, else 0; null if the point is on it.
 
     Summed over closed rings, an odd total means strictly inside, and null means on the boundary.
+    Neighbors see a shared edge in the same direction, so rounding cannot put a point in both.
     """
     x1, y1, x2, y2 = (edge[name] for name in EDGE_ENDS)
     side = (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)
     return (
-        F.when(~y.between(F.least(y1, y2), F.greatest(y1, y2)), 0)
-        .when(x.between(F.least(x1, x2), F.greatest(x1, x2)) & (side == 0), None)
-        .otherwise((((y1 > y) != (y2 > y)) & ((side > 0) == (y2 > y1))).cast("int"))
+        F.when((y < y1) | (y > y2), 0)
+        .when(side > 0, (y < y2).cast("int"))
+        .when((side < 0) | (x < F.least(x1, x2)) | (x > F.greatest(x1, x2)), 0)
     )
 
 

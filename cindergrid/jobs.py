@@ -71,6 +71,7 @@ JOBS = (
     fire_activity.approx_burning_cells,
     fire_events.fire_events,
     fire_events.fire_event_growth,
+    fire_events.fire_event_perimeters,
     weather.weather_dryness,
     weather.weather_anomalies,
     weather.weather_gap_fill,

@@ -1,84 +1,86 @@
 """Point-in-polygon as an equi-join on grid cells.
 
 A shape contains a point if the ray from the point to the east crosses its rings an odd number of
-times. For all points of one cell, the edges that lie wholly east of the cell contribute almost the
-same, so their part is summed up once per cell. A point then tests only the few edges in its own
-cell, and none at all in a county's interior. The answer equals that of a full ray cast.
+times. For the points of one cell, all edges east of the cell can be replaced by a few *walls* along
+its eastern side that give the same parity. A point then tests only its own cell's edges and walls,
+and nothing at all in a county's interior. The answer equals that of a full ray cast.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cindergrid.functions.geometry import EDGE_ENDS, grid_cell, ray_crossing
+from cindergrid.functions.geometry import EDGE_ENDS, grid_cell, ray_crossing, upward
+from cindergrid.operators.partitioning import spread_by
 
-CELL = ["grid_x", "grid_y"]
+# Cell numbers are cut to this size, far beyond any border, so that two fit into one bigint.
+LAST_CELL = 2**30
+
+
+def cell_key(grid_x: Column, grid_y: Column) -> Column:
+    """One number per cell, which joins faster than two. Null if either part is."""
+    x, y = (F.when(part > LAST_CELL, LAST_CELL).when(part < -LAST_CELL, -LAST_CELL).otherwise(part) for part in (grid_x, grid_y))
+    return F.shiftleft(y, 32) + x
 
 
 def _border_cells(edges: DataFrame, cells_per_degree: float) -> DataFrame:
     """One row per feature and cell that the bounding box of one of its edges touches.
 
     ``floor_crossings`` counts the edges that cross the grid row's lower line, each in the westernmost
-    of its cells. ``exit_y`` marks where a ring, still in the row, passes from this cell's edges to
-    those further east: for points at or above that height, the eastern edges' parity flips.
+    of its cells. ``exits`` are the heights at which a ring, still in the row, passes from this cell's
+    edges to those further east. For points at or above one, the eastern edges' parity flips.
     """
-    col1, row1, col2, row2 = (grid_cell(name, cells_per_degree) for name in EDGE_ENDS)
-    column, row = F.col("grid_x"), F.col("grid_y")
-    exit_y = (
-        F.when((col1 > column) & (row1 == row), F.col("y1"))
-        .when((col2 > column) & (row2 == row), F.col("y2"))
-        .otherwise(float("inf"))
-    )
+    ends = {name: grid_cell(end, cells_per_degree) for name, end in zip(("col1", "row1", "col2", "row2"), EDGE_ENDS)}
+    in_rows = edges.withColumns(ends).withColumn("grid_y", F.expr("explode(sequence(row1, row2))"))
+    exit_y = "CASE WHEN col1 > grid_x AND row1 = grid_y THEN y1 WHEN col2 > grid_x AND row2 = grid_y THEN y2 END"
     return (
-        edges.withColumn("grid_y", F.explode(F.sequence(row1, row2)))
-        .repartition("grid_y")
-        .withColumn("grid_x", F.explode(F.sequence(col1, col2)))
-        .groupBy(*CELL, "feature_id", "geoid")
+        spread_by(in_rows, "grid_y")
+        .withColumn("grid_x", F.expr("explode(sequence(col1, col2))"))
+        .groupBy("grid_x", "grid_y", "feature_id", "geoid")
         .agg(
-            F.collect_list(F.struct(*EDGE_ENDS, exit_y.alias("exit_y"))).alias("edges"),
-            F.count_if((row > F.least(row1, row2)) & (column == F.least(col1, col2))).alias("floor_crossings"),
+            F.collect_list(upward(edges)).alias("edges"),
+            F.collect_list(F.expr(exit_y)).alias("exits"),
+            F.expr("count_if(grid_y > least(row1, row2) AND grid_x = least(col1, col2))").alias("floor_crossings"),
         )
     )
 
 
 def cover_index(edges: DataFrame, cells_per_degree: float) -> DataFrame:
-    """One row per cell that any feature reaches, with what ``containing_id`` needs as ``covers``.
+    """One row per ``cell`` that any feature reaches, with the columns that ``containing_id`` reads.
 
-    Every step works within a grid row, so one shuffle serves them all.
+    A cell without borders has its ``sure_geoid``; any other has ``covers``, the edges and walls of
+    each feature in it. Every step works within a grid row, so one shuffle serves them all.
     """
     westward = Window.partitionBy("grid_y", "feature_id").orderBy(F.desc("grid_x"))
     crossed = F.sum("floor_crossings").over(westward.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     # An odd count after a border cell means that the cells up to the next one are interior.
     reach = F.when(crossed % 2 == 1, F.lead("grid_x").over(westward) + 1).otherwise(F.col("grid_x"))
-    stretches = _border_cells(edges, cells_per_degree).select(
-        "grid_y",
-        "geoid",
-        "edges",
-        F.col("grid_x").alias("border_x"),
-        reach.alias("reach_x"),
-        (crossed - F.col("floor_crossings")).cast("int").alias("crossings"),
-    )
-    on_border = F.col("grid_x") == F.col("border_x")
-    cover = F.struct(
-        "geoid",
-        F.when(on_border, F.col("crossings")).otherwise(1).alias("crossings"),
-        F.when(on_border, F.col("edges")).otherwise(F.array()).alias("edges"),
+    stretches = _border_cells(edges, cells_per_degree).withColumns(
+        {"border_x": F.col("grid_x"), "reach_x": reach, "odd_at_floor": (crossed - F.col("floor_crossings")) % 2 == 1}
     )
+
+    side = f"{1 / cells_per_degree}D"
+    floor, ceiling, east = f"grid_y * {side}", f"(grid_y + 1) * {side}", f"(grid_x + 1) * {side}"
+    feet = f"CASE WHEN grid_x < border_x THEN array({floor}) WHEN odd_at_floor THEN exits || array({floor}) ELSE exits END"
+    walls = f"transform({feet}, foot -> struct({east} AS x1, foot AS y1, {east} AS x2, {ceiling} AS y2))"
+    cover = F.expr(f"struct(geoid, if(grid_x < border_x, array(), edges) || {walls} AS edges)")
+    has_border = F.expr("bool_or(grid_x = border_x)")
     return (
-        stretches.withColumn("grid_x", F.explode(F.sequence("reach_x", "border_x")))
-        .groupBy(*CELL)
-        .agg(F.collect_list(cover).alias("covers"))
+        stretches.withColumn("grid_x", F.expr("explode(sequence(reach_x, border_x))"))
+        .groupBy("grid_x", "grid_y")
+        .agg(has_border.alias("has_border"), F.collect_list(cover).alias("covers"))
+        .select(
+            cell_key(F.col("grid_x"), F.col("grid_y")).alias("cell"),
+            F.expr("if(has_border, NULL, array_min(covers.geoid)) AS sure_geoid"),
+            F.expr("if(has_border, covers, NULL) AS covers"),
+        )
     )
 
 
-def containing_id(covers: Column, x: Column, y: Column) -> Column:
-    """The smallest id among the features that strictly contain (x, y), or null."""
+def containing_id(x: Column, y: Column) -> Column:
+    """The smallest id among the features that strictly contain (x, y), for a row joined with its cell."""
 
     def id_if_inside(cover: Column) -> Column:
-        crossings = F.aggregate(
-            cover["edges"],
-            cover["crossings"],
-            lambda n, edge: n + ray_crossing(edge, x, y) + (edge["exit_y"] <= y).cast("int"),
-        )
+        crossings = F.aggregate(cover["edges"], F.lit(0), lambda count, edge: count + ray_crossing(edge, x, y))
         return F.when(crossings % 2 == 1, cover["geoid"])
 
-    return F.array_min(F.transform(covers, id_if_inside))
+    return F.coalesce("sure_geoid", F.array_min(F.transform("covers", id_if_inside)))

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cindergrid.functions.geometry import EDGE_ENDS, grid_cell
-from cindergrid.operators.containment import CELL, containing_id, cover_index
+from cindergrid.operators.boxes import cut_along_grid
+from cindergrid.operators.containment import cell_key, containing_id, cover_index
 from cindergrid.operators.joins import broadcast_if_small
 from cindergrid.operators.nearest_border import candidate_edges, with_nearest_border
 from cindergrid.operators.shapes import feature_edges, has_length, usable_features
 from cindergrid.sources.scratch import materialize, materialize_measured
 
-IS_STRAY = "county_geoid IS NULL AND latitude IS NOT NULL AND longitude IS NOT NULL"
+# Written as one condition, so that the optimizer does not push its parts below the parsing of the
+# coordinates and parse them twice.
+IS_STRAY = "isnull(county_geoid) > isnull(latitude + longitude)"
 
 
 def _simplified(edges: DataFrame, tolerance: float) -> DataFrame:
@@ -61,20 +64,19 @@ class CountyMap:
         index, size = materialize_measured(
             cover_index(self._edges, self.cells_per_degree),
             "cover-index",
-            n_entries=F.expr("sum(size(covers) + size(flatten(covers.edges)))"),
+            n_entries=F.expr("count(*) + sum(array_size(flatten(covers.edges)))"),
         )
         self._index = broadcast_if_small(index, size["n_entries"])
 
     def _with_cells(self, points: DataFrame) -> DataFrame:
-        cells = (grid_cell(name, self.cells_per_degree) for name in ("longitude", "latitude"))
-        return points.withColumns(dict(zip(CELL, cells)))
+        grid_x, grid_y = (grid_cell(name, self.cells_per_degree) for name in ("longitude", "latitude"))
+        return points.withColumn("cell", cell_key(grid_x, grid_y))
 
     def containing(self, points: DataFrame) -> DataFrame:
         """Every row, with the ``county_geoid`` that strictly contains it, or null."""
-        geoid = containing_id(F.col("covers"), F.col("longitude"), F.col("latitude"))
-        covered = self._with_cells(points).join(self._index, CELL, "left")
-        # A filter on a generated column stays above it; on a plain one it would repeat the ray cast.
-        return covered.select(*points.columns, F.explode(F.array(geoid)).alias("county_geoid"))
+        geoid = containing_id(F.col("longitude"), F.col("latitude"))
+        covered = self._with_cells(points).join(self._index, "cell", "left")
+        return covered.select(*points.columns, geoid.alias("county_geoid"))
 
     def uncontained(self, points: DataFrame) -> DataFrame:
         """The placed rows that no county contains, with the nearest ``county_geoid`` and ``distance_deg``."""
@@ -89,7 +91,27 @@ class CountyMap:
         settled = tested.where(f"NOT ({IS_STRAY})")
         return settled.unionByName(self._nearest(tested.where(IS_STRAY)), allowMissingColumns=True)
 
+    def assign_boxes(self, boxes: DataFrame, parts_per_degree: int) -> DataFrame:
+        """Cut boxes into pieces that each have one ``county_geoid``, that of their center.
+
+        Only a box that a border may run through is cut as finely as ``parts_per_degree``.
+        """
+        on_border = F.expr(
+            """exists(flatten(covers.edges), e -> least(e.x1, e.x2) < east AND greatest(e.x1, e.x2) > west
+                                              AND least(e.y1, e.y2) < north AND greatest(e.y1, e.y2) > south)"""
+        )
+        scale = F.when(on_border, parts_per_degree).otherwise(self.cells_per_degree).alias("scale")
+        in_cells = cut_along_grid(boxes, self.cells_per_degree)
+        in_cells = in_cells.join(self._index, cell_key(F.col("grid_x"), F.col("grid_y")) == F.col("cell"), "left")
+        pieces = cut_along_grid(in_cells.select(*boxes.columns, scale), F.col("scale"))
+        centers = pieces.selectExpr(*boxes.columns, "(west + east) / 2 AS longitude", "(south + north) / 2 AS latitude")
+        return self.assign(centers).select(*boxes.columns, "county_geoid")
+
     def _nearest(self, strays: DataFrame) -> DataFrame:
         strays = self._with_cells(materialize(strays.drop("county_geoid"), "stray-points"))
-        candidates = candidate_edges(strays, self._edges, self._n_edges, self.cells_per_degree)
-        return with_nearest_border(strays, candidates).drop(*CELL)
+        candidates, size = materialize_measured(
+            candidate_edges(strays, self._edges, self._n_edges, self.cells_per_degree),
+            "candidate-edges",
+            n_entries=F.expr("coalesce(sum(size(candidates)), 0)"),
+        )
+        return with_nearest_border(strays, broadcast_if_small(candidates, size["n_entries"])).drop("cell")

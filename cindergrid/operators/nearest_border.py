@@ -6,101 +6,86 @@ with the occupied area; a point itself only measures its cell's short list.
 """
 
 import math
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cindergrid.functions.geometry import EDGE_ENDS, edge_distance, grid_cell
-from cindergrid.operators.containment import CELL
+from cindergrid.functions.geometry import EDGE_ENDS, edge_distance
 from cindergrid.operators.joins import broadcast_if_small
+from cindergrid.operators.partitioning import spread_by
 
 # Distances this close, in degrees, are a tie, which the smaller id wins.
 TIE_DEGREES = 1e-9
 
-# A tile is named by its cells' numbers without their last bits. It splits into 8 by 8 smaller ones,
-# the largest span 16 degrees or more, and dropping every bit but the sign leaves four quadrants.
-BITS_PER_LEVEL = 3
-LARGEST_TILE_DEGREES = 16
-QUADRANT_BITS = 63
+# The sides of the tiles in degrees: four quadrants hold the globe, then the largest proper tiles
+# follow, and each of those splits into 8 by 8 smaller ones.
+QUADRANT_DEGREES = 2.0**64
+LARGEST_TILE_DEGREES = 16.0
+SPLIT = 8
 
-PROBE = [*CELL, "west", "south", "east", "north"]
-TILE = ["tile_x", "tile_y"]
+PROBE = ["cell", "west", "south", "east", "north"]
+EDGE_BOX = ["least(x1, x2) AS x_min", "least(y1, y2) AS y_min", "greatest(x1, x2) AS x_max", "greatest(y1, y2) AS y_max"]
 
-# No point of the cell is nearer to the tile than the first, or further from its vertex than the second.
+# No point of a cell is nearer to an entry than the first, or further from its vertex than the second.
 AT_LEAST = "hypot(greatest(x_min - east, west - x_max, 0D), greatest(y_min - north, south - y_max, 0D))"
 AT_MOST = "hypot(greatest(x1 - west, east - x1), greatest(y1 - south, north - y1))"
 
 
-def _tile(bits: int, names: list[str]) -> list[Column]:
-    return [F.shiftright(cell, bits).alias(name) for cell, name in zip(CELL, names)]
+def _tile(side: float, x: str = "x1", y: str = "y1") -> str:
+    """The id of a tile. Tiles that share an id are opened together, which changes no answer."""
+    return f"xxhash64({side}D, floor({x} / {side}D), floor({y} / {side}D))"
 
 
-def _levels(edges: DataFrame, cells_per_degree: float) -> list[DataFrame]:
-    """The content of each tile, from the quadrants down: smaller tiles, and at last edges.
-
-    Every entry has a bounding box and one border vertex ``(x1, y1)``.
-    """
-    boxed = edges.withColumns(
-        {"grid_x": grid_cell("x1", cells_per_degree), "grid_y": grid_cell("y1", cells_per_degree)}
-    ).selectExpr(
-        "*",
-        "least(x1, x2) AS x_min",
-        "least(y1, y2) AS y_min",
-        "greatest(x1, x2) AS x_max",
-        "greatest(y1, y2) AS y_max",
+def _tiles(edges: DataFrame, sides: list[float]) -> DataFrame:
+    """Each ``inner`` tile under the ``tile`` around it, with its box and one border vertex (x1, y1)."""
+    nesting = ", ".join(f"{_tile(outer)}, {_tile(inner)}" for outer, inner in pairwise(sides))
+    return (
+        edges.selectExpr("x1", "y1", *EDGE_BOX, f"stack({len(sides) - 1}, {nesting}) AS (tile, inner)")
+        .groupBy("tile", "inner")
+        .agg(
+            *(F.min(name).alias(name) for name in ("x_min", "y_min", "x1")),
+            *(F.max(name).alias(name) for name in ("x_max", "y_max")),
+            F.min_by("y1", "x1").alias("y1"),
+        )
     )
-    extent = [
-        *(F.min(name).alias(name) for name in ("x_min", "y_min", "x1")),
-        *(F.max(name).alias(name) for name in ("x_max", "y_max")),
-        F.min_by("y1", "x1").alias("y1"),
-    ]
-    largest = max(1, math.ceil(math.log2(LARGEST_TILE_DEGREES * cells_per_degree)))
-    bits = [QUADRANT_BITS, *reversed(range(1, largest + BITS_PER_LEVEL, BITS_PER_LEVEL))]
-    tiles = [
-        boxed.groupBy(*_tile(outer, TILE), *_tile(inner, ["inner_x", "inner_y"])).agg(*extent)
-        for outer, inner in zip(bits, bits[1:])
-    ]
-    return [*tiles, boxed.select(*_tile(bits[-1], TILE), "geoid", *EDGE_ENDS, "x_min", "y_min", "x_max", "y_max")]
-
-
-def _plausible(probes: DataFrame, content: DataFrame) -> DataFrame:
+
+
+def _plausible(probes: DataFrame, entries: DataFrame) -> DataFrame:
     """Open each cell's tiles and drop the entries that another entry is sure to beat."""
+    opened = probes.join(entries, "tile").selectExpr("*", f"min({AT_MOST}) OVER (PARTITION BY cell) AS bound")
     # The margin keeps ties, and whatever rounding could turn into one.
-    bound = F.min(F.expr(AT_MOST)).over(Window.partitionBy(*CELL)) * (1 + 1e-12) + 2 * TIE_DEGREES
-    return probes.join(content, TILE).withColumn("bound", bound).where(F.expr(AT_LEAST) <= F.col("bound"))
+    return opened.where(f"{AT_LEAST} <= bound * (1 + 1e-12) + {2 * TIE_DEGREES}D")
 
 
 def candidate_edges(points: DataFrame, edges: DataFrame, n_edges: int, cells_per_degree: float) -> DataFrame:
-    """Per cell of ``points``, the ``candidates`` among which each of them finds its nearest edges."""
-    probes = (
-        points.groupBy(*CELL)
-        .agg(
-            F.min("longitude").alias("west"),
-            F.min("latitude").alias("south"),
-            F.max("longitude").alias("east"),
-            F.max("latitude").alias("north"),
-        )
-        .selectExpr("*", "stack(4, -1L, -1L, -1L, 0L, 0L, -1L, 0L, 0L) AS (tile_x, tile_y)")
+    """Per ``cell`` of the points, the ``candidates`` among which each of them finds its nearest edges."""
+    n_splits = max(0, math.floor(math.log2(LARGEST_TILE_DEGREES * cells_per_degree) / math.log2(SPLIT)))
+    sides = [QUADRANT_DEGREES, *(LARGEST_TILE_DEGREES / SPLIT**depth for depth in range(n_splits + 1))]
+    tiles = broadcast_if_small(_tiles(edges, sides), n_edges * (n_splits + 1))
+    leaves = broadcast_if_small(edges.selectExpr("geoid", *EDGE_ENDS, *EDGE_BOX, f"{_tile(sides[-1])} AS tile"), n_edges)
+
+    extents = points.groupBy("cell").agg(
+        F.min("longitude").alias("west"),
+        F.min("latitude").alias("south"),
+        F.max("longitude").alias("east"),
+        F.max("latitude").alias("north"),
     )
-    *tile_levels, edge_level = (broadcast_if_small(level, n_edges) for level in _levels(edges, cells_per_degree))
-    for tiles in tile_levels:
-        probes = _plausible(probes, tiles).selectExpr(*PROBE, "inner_x AS tile_x", "inner_y AS tile_y")
+    quadrants = ", ".join(_tile(QUADRANT_DEGREES, x, y) for x in ("-1", "1") for y in ("-1", "1"))
+    probes = spread_by(extents, "cell").selectExpr(*PROBE, f"explode(array({quadrants})) AS tile")
+    for _ in sides[1:]:
+        probes = _plausible(probes, tiles).selectExpr(*PROBE, "inner AS tile")
     candidates = F.collect_list(F.struct("geoid", *EDGE_ENDS)).alias("candidates")
-    return _plausible(probes, edge_level).groupBy(*CELL).agg(candidates)
+    return _plausible(probes, leaves).groupBy("cell").agg(candidates)
 
 
 def with_nearest_border(points: DataFrame, candidates: DataFrame) -> DataFrame:
     """Add the ``county_geoid`` of each point's nearest border, and its ``distance_deg``."""
     x, y = F.col("longitude"), F.col("latitude")
-    tied = F.zip_with(
-        "candidates",
-        "distances",
-        lambda edge, distance: F.when(distance <= F.col("distance_deg") + TIE_DEGREES, edge["geoid"]),
-    )
+    tied = f"zip_with(candidates, distances, (edge, gap) -> if(gap <= distance_deg + {TIE_DEGREES}D, edge.geoid, NULL))"
     return (
-        points.join(candidates, CELL)
+        points.join(candidates, "cell")
         .withColumn("distances", F.transform("candidates", lambda edge: edge_distance(edge, x, y)))
         .withColumn("distance_deg", F.array_min("distances"))
-        .withColumn("county_geoid", F.array_min(tied))
-        .drop("candidates", "distances")
+        .selectExpr(*points.columns, f"array_min({tied}) AS county_geoid", "distance_deg")
     )

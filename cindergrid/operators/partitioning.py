@@ -1,0 +1,21 @@
+"""Partitioning for steps that cost far more time than their bytes suggest."""
+
+from pyspark.sql import DataFrame
+
+
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by the keys, one partition per core.
+
+    Meant for rows that the map and the calendar bound. Left to itself, Spark would pack so few bytes
+    into a handful of tasks.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan that has far fewer splits than there are cores; leave a larger one alone.
+
+    Raw bodies compress so well that one split can hold minutes of parsing.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan

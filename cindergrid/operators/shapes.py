@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cindergrid.functions.geometry import EDGE_ENDS, edge_length, ray_crossing, ring_area, ring_edges
+from cindergrid.functions.geometry import EDGE_ENDS, edge_length, ray_crossing, ring_area, ring_edges, upward
 from cindergrid.functions.parsing import non_empty
 
 
@@ -80,7 +80,7 @@ def county_polygons(features: DataFrame) -> DataFrame:
     the island. The result has one row per county, with ``n_polygons`` and ``n_holes``.
     """
     ring, rings = F.col("ring"), F.col("rings")
-    measured = F.struct(ring_area(ring).alias("area"), "ring", ring_edges(ring).alias("edges"))
+    measured = F.struct(ring_area(ring).alias("area"), "ring", F.transform(ring_edges(ring), upward).alias("edges"))
     counties = feature_rings(features).groupBy("geoid").agg(F.sort_array(F.collect_list(measured)).alias("rings"))
 
     def owner(item: Column, index: Column) -> Column:

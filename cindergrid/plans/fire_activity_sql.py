@@ -1,7 +1,7 @@
 """DuckDB statements of the fire activity jobs' results."""
 
 from cindergrid.plans.counties_sql import NEIGHBORS, SHAPE_CATALOG
-from cindergrid.plans.shared_sql import CELL_FIRES, FIRE_DAYS, FIRES, TIMED_DETECTIONS, km_sql
+from cindergrid.plans.shared_sql import CELL_FIRES, FIRES, FIRE_DAYS, TIMED_DETECTIONS, km_sql
 
 HEAT_TILES = f"""
 SELECT cells_per_degree, date_trunc('month', date)::DATE AS month_start,

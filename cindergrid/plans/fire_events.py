@@ -7,13 +7,29 @@ connects them. An event is named by the date and cell of its first fire.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cindergrid.functions.geometry import KM_PER_DEGREE, grid_cell
+from cindergrid.operators.boxes import box_km2, unite_boxes
 from cindergrid.operators.events import CELLS_PER_DEGREE, EVENT_KEY, event_key, with_events
-from cindergrid.operators.fires import fires_in_cells
+from cindergrid.operators.fires import FIRE_IDENTITY, fire_reports, fires_in_cells, with_cells
 from cindergrid.operators.hulls import hull_areas
-from cindergrid.sources.scratch import materialize, output_folder
+from cindergrid.operators.joins import broadcast_if_small
+from cindergrid.operators.outlines import draw_outlines
+from cindergrid.plans.enrichment import county_map
+from cindergrid.settings import OUTLINE_BOXES
+from cindergrid.sources.scratch import materialize, materialize_counted, output_folder
 from cindergrid.sources.sinks import publish
 from cindergrid.sources.tables import read_table
 
+# The side of a pixel straight below the satellite, used where a size is missing or impossible.
+NOMINAL_PIXEL_KM = 0.375
+LARGEST_PIXEL_KM = 10.0
+
+# Burned ground on a county border is divided in steps of about 50 m.
+BORDER_PARTS_PER_DEGREE = 2048
+
+# An outline too large for one row is drawn on map sheets of a quarter degree.
+SHEETS_PER_DEGREE = 4
+
 
 def _placed_fires(spark: SparkSession, data_dir: str) -> DataFrame:
     return fires_in_cells(read_table(spark, data_dir, "fire_detections"), CELLS_PER_DEGREE)
@@ -62,3 +78,62 @@ def fire_event_growth(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("hull_cells").over(so_far).alias("hull_cells"),
         F.max("reach").over(so_far).alias("reach_cells"),
     )
+
+
+def _footprints(detections: DataFrame) -> DataFrame:
+    """Each fire's pixel as a box, ``scan`` km wide and ``track`` km high, with its date and cell."""
+    sizes = {
+        name: F.max(F.when((F.col(name) > 0) & (F.col(name) <= LARGEST_PIXEL_KM), F.col(name)))
+        for name in ("scan", "track")
+    }
+    fires = fire_reports(detections, *sizes).groupBy(*FIRE_IDENTITY).agg(*(size.alias(name) for name, size in sizes.items()))
+    x, y = F.col("longitude"), F.col("latitude")
+    half_width = F.col("scan") / (2 * KM_PER_DEGREE * F.cos(F.radians(y)))
+    half_height = F.col("track") / (2 * KM_PER_DEGREE)
+    return with_cells(fires.fillna(NOMINAL_PIXEL_KM, list(sizes)), CELLS_PER_DEGREE).select(
+        "date",
+        "cell_x",
+        "cell_y",
+        F.greatest(x - half_width, F.lit(-180.0)).alias("west"),
+        F.greatest(y - half_height, F.lit(-90.0)).alias("south"),
+        F.least(x + half_width, F.lit(180.0)).alias("east"),
+        F.least(y + half_height, F.lit(90.0)).alias("north"),
+    )
+
+
+def _with_sheets(ground: DataFrame) -> DataFrame:
+    """Add the ``sheet`` to draw each box on: ``whole``, unless its event is too large for one row."""
+    huge = ground.groupBy("event").count().where(F.col("count") > OUTLINE_BOXES.get(ground.sparkSession))
+    name = F.concat_ws(",", grid_cell("west", SHEETS_PER_DEGREE), grid_cell("south", SHEETS_PER_DEGREE))
+    sheet = F.when(F.col("count").isNull(), "whole").otherwise(name)
+    marked = ground.join(broadcast_if_small(*materialize_counted(huge, "huge-events")), "event", "left")
+    return marked.select(*ground.columns, sheet.alias("sheet"))
+
+
+def fire_event_perimeters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw each event's burned outline from its pixels' footprints, and split its area among counties.
+
+    Ground that several pixels saw counts once. Counties follow the current borders, and water goes
+    to the nearest one. There is one row per event and county, with that county's ``burned_km2`` and
+    ``share`` of the event. ``outline`` is the event's GeoJSON MultiPolygon, unburned islands included.
+    An event too large for one value has these rows per map ``sheet``, each with that sheet's part.
+    """
+    footprints = with_events(_footprints(read_table(spark, data_dir, "fire_detections")))
+    ground = _with_sheets(materialize(unite_boxes(footprints, "event"), "burned-ground"))
+    areas = (
+        county_map(spark, data_dir)
+        .assign_boxes(ground, BORDER_PARTS_PER_DEGREE)
+        .groupBy("event", "sheet", "county_geoid")
+        .agg(F.sum(box_km2()).alias("burned_km2"))
+        .withColumn("event_km2", F.sum("burned_km2").over(Window.partitionBy("event")))
+    )
+    return areas.join(draw_outlines(ground, ["event", "sheet"]), ["event", "sheet"]).select(
+        *event_key(),
+        "sheet",
+        "county_geoid",
+        "burned_km2",
+        (F.col("burned_km2") / F.col("event_km2")).alias("share"),
+        "event_km2",
+        "perimeter_km",
+        "outline",
+    )

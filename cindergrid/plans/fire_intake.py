@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cindergrid.functions.dates import ALL_DAYS, Day, resolve_day
 from cindergrid.functions.parsing import coordinate, matches, text_lines, to_date
 from cindergrid.operators.ordered import count_before
+from cindergrid.operators.partitioning import use_all_cores
 from cindergrid.operators.runs import (
     RUN_ORDER,
     current_files,
@@ -27,7 +28,7 @@ from cindergrid.sources.fire_files import (
 )
 from cindergrid.sources.scratch import materialize, output_folder
 from cindergrid.sources.sinks import write_table
-from cindergrid.sources.tables import read_table, use_all_cores
+from cindergrid.sources.tables import read_table
 
 # The area that is requested from the satellites, in degrees, limits included.
 WEST, SOUTH, EAST, NORTH = -124.8, 24.5, -66.9, 49.4

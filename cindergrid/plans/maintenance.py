@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from cindergrid.functions.dates import month_folder
 from cindergrid.operators.fires import COUNTY_DAY, counted_fires, county_fire_days, county_number, fire_reports
 from cindergrid.operators.joins import match_rows
+from cindergrid.operators.partitioning import use_all_cores
 from cindergrid.plans.enrichment import county_map, enriched_rows, landed_rows
 from cindergrid.schemas import WEATHER
 from cindergrid.sources.files import is_complete
 from cindergrid.sources.scratch import materialize, materialize_measured, output_folder
 from cindergrid.sources.sinks import publish, read_like, replace_partitions, seed_table
-from cindergrid.sources.tables import read_table, use_all_cores
+from cindergrid.sources.tables import read_table
 from cindergrid.sources.upserts import UpsertTable
 from cindergrid.sources.weather_csv import loadable_rows, parse_objects
 

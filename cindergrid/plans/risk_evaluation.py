@@ -3,13 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cindergrid.operators.fires import (
-    COUNTY_DAY,
-    counted_fires,
-    county_fire_days,
-    last_fire_date,
-    with_next_day_fires,
-)
+from cindergrid.operators.fires import COUNTY_DAY, counted_fires, county_fire_days, last_fire_date, with_next_day_fires
 from cindergrid.operators.risk import WEIGHTS, risk_index
 from cindergrid.operators.weather import county_days
 from cindergrid.plans.risk import stored_history, stored_scoring

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cindergrid.functions.dates import ALL_DAYS, Day, resolve_day
 from cindergrid.functions.parsing import to_date
 from cindergrid.operators.counties import CountyList
+from cindergrid.operators.partitioning import use_all_cores
 from cindergrid.operators.runs import (
     FIRE_SOURCES,
     RUN_ORDER,
@@ -21,7 +22,7 @@ from cindergrid.sources.forecast_json import POSITION_ELEMENT, first_day, parse_
 from cindergrid.sources.gazetteer import read_county_json
 from cindergrid.sources.scratch import materialize, output_folder
 from cindergrid.sources.sinks import publish, table_writer
-from cindergrid.sources.tables import read_table, use_all_cores
+from cindergrid.sources.tables import read_table
 from cindergrid.sources.weather_csv import parse_objects, write_weather_days
 
 # A forecast's grid point lies within this many degrees of the point that was asked for.

@@ -28,12 +28,3 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         .options(maxBytesPerTrigger=BATCH_BYTES.get(spark), maxFileAge="36500d")
         .parquet(path)
     )
-
-
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than there are cores; leave a larger one alone.
-
-    Raw bodies compress so well that one split can hold minutes of parsing.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cindergrid.functions.dates import month_folder
+from cindergrid.operators.partitioning import use_all_cores
 from cindergrid.operators.runs import RUN_ORDER, weather_runs
 from cindergrid.plans.counties import county_list
 from cindergrid.plans.enrichment import county_map, with_positions
@@ -13,7 +14,7 @@ from cindergrid.sources.fire_files import path_day
 from cindergrid.sources.forecast_json import first_day, parse_responses
 from cindergrid.sources.scratch import materialize, output_folder
 from cindergrid.sources.sinks import replace_partitions, write_table
-from cindergrid.sources.tables import read_table, stream_table, use_all_cores
+from cindergrid.sources.tables import read_table, stream_table
 from cindergrid.sources.upserts import UpsertTable
 from cindergrid.sources.weather_csv import is_data_object, loadable_rows, parse_objects, stream_drop_folder
 from cindergrid.streaming.batches import drain, fold_into
