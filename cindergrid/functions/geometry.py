@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_KM = 6371.0
 KM_PER_DEGREE = math.radians(EARTH_RADIUS_KM)
 EDGE_ENDS = ("x1", "y1", "x2", "y2")
+POSITION = ["latitude", "longitude"]
 
 Edge = Column | DataFrame
 
@@ -23,12 +24,9 @@ def grid_cell(degrees: str | Column, cells_per_degree: float) -> Column:
 
 def ring_edges(ring: Column) -> Column:
     """A ring's edges, last vertex to first included. Doubled vertices give edges of zero length."""
-    following = F.concat(F.slice(ring, 2, F.size(ring)), F.slice(ring, 1, 1))
-    return F.zip_with(
-        ring,
-        following,
-        lambda a, b: F.struct(a["x"].alias("x1"), a["y"].alias("y1"), b["x"].alias("x2"), b["y"].alias("y2")),
-    )
+    starts = [ring["x"], ring["y"]]
+    ends = [F.concat(F.slice(axis, 2, F.size(axis)), F.slice(axis, 1, 1)) for axis in starts]
+    return F.arrays_zip(*starts, *ends).cast("array<struct<x1: double, y1: double, x2: double, y2: double>>")
 
 
 def edge_length(edge: Edge) -> Column:

@@ -1,86 +1,88 @@
 """Point-in-polygon as an equi-join on grid cells.
 
 A shape contains a point if the ray from the point to the east crosses its rings an odd number of
-times. For the points of one cell, all edges east of the cell can be replaced by a few *walls* along
-its eastern side that give the same parity. A point then tests only its own cell's edges and walls,
-and nothing at all in a county's interior. The answer equals that of a full ray cast.
+times. For the points of one cell, the edges further east need not be tested one by one: their parity
+is known at the cell's lower line, and flips at each height where a ring leaves the cell's own edges
+for them. A point then meets only the edges of its own cell, and none at all in a county's interior.
+The answer equals that of a full ray cast.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cindergrid.execution import spread_by
 from cindergrid.functions.geometry import EDGE_ENDS, grid_cell, ray_crossing, upward
-from cindergrid.operators.partitioning import spread_by
 
 # Cell numbers are cut to this size, far beyond any border, so that two fit into one bigint.
 LAST_CELL = 2**30
 
 
-def cell_key(grid_x: Column, grid_y: Column) -> Column:
-    """One number per cell, which joins faster than two. Null if either part is."""
-    x, y = (F.when(part > LAST_CELL, LAST_CELL).when(part < -LAST_CELL, -LAST_CELL).otherwise(part) for part in (grid_x, grid_y))
-    return F.shiftleft(y, 32) + x
+def cell_key() -> Column:
+    """One number for a row's ``grid_x`` and ``grid_y``, which joins faster than two. Null if either is."""
+    x, y = (f"least(greatest({part}, -{LAST_CELL}L), {LAST_CELL}L)" for part in ("grid_x", "grid_y"))
+    return F.expr(f"if(grid_x IS NULL OR grid_y IS NULL, NULL, shiftleft({y}, 32) + {x})")
 
 
-def _border_cells(edges: DataFrame, cells_per_degree: float) -> DataFrame:
-    """One row per feature and cell that the bounding box of one of its edges touches.
+def _edge_cells(row_edges: DataFrame) -> DataFrame:
+    """Each edge in every cell that its box touches. ``exit_y`` is the height of an end due east of that cell."""
+    return row_edges.selectExpr("*", "explode(sequence(col1, col2)) AS grid_x").selectExpr(
+        "grid_x",
+        "grid_y",
+        "feature_id",
+        "geoid",
+        *EDGE_ENDS,
+        "CASE WHEN col1 > grid_x AND row1 = grid_y THEN y1 WHEN col2 > grid_x AND row2 = grid_y THEN y2 END AS exit_y",
+    )
 
-    ``floor_crossings`` counts the edges that cross the grid row's lower line, each in the westernmost
-    of its cells. ``exits`` are the heights at which a ring, still in the row, passes from this cell's
-    edges to those further east. For points at or above one, the eastern edges' parity flips.
-    """
-    ends = {name: grid_cell(end, cells_per_degree) for name, end in zip(("col1", "row1", "col2", "row2"), EDGE_ENDS)}
-    in_rows = edges.withColumns(ends).withColumn("grid_y", F.expr("explode(sequence(row1, row2))"))
-    exit_y = "CASE WHEN col1 > grid_x AND row1 = grid_y THEN y1 WHEN col2 > grid_x AND row2 = grid_y THEN y2 END"
+
+def _odd_cells(row_edges: DataFrame) -> DataFrame:
+    """The cells east of which a feature crosses the grid row's lower line an odd number of times."""
+    eastward = Window.partitionBy("grid_y", "feature_id").orderBy("start")
     return (
-        spread_by(in_rows, "grid_y")
-        .withColumn("grid_x", F.expr("explode(sequence(col1, col2))"))
-        .groupBy("grid_x", "grid_y", "feature_id", "geoid")
-        .agg(
-            F.collect_list(upward(edges)).alias("edges"),
-            F.collect_list(F.expr(exit_y)).alias("exits"),
-            F.expr("count_if(grid_y > least(row1, row2) AND grid_x = least(col1, col2))").alias("floor_crossings"),
-        )
+        row_edges.where("grid_y > row1")
+        .selectExpr("grid_y", "feature_id", "geoid", "least(col1, col2) AS start")
+        .withColumns({"turn": F.row_number().over(eastward), "stop": F.lead("start").over(eastward)})
+        .where("turn % 2 = 1 AND start < stop")
+        .selectExpr("explode(sequence(start, stop - 1)) AS grid_x", "grid_y", "feature_id", "geoid")
     )
 
 
 def cover_index(edges: DataFrame, cells_per_degree: float) -> DataFrame:
-    """One row per ``cell`` that any feature reaches, with the columns that ``containing_id`` reads.
+    """What decides containment in each ``cell`` that a feature reaches.
 
-    A cell without borders has its ``sure_geoid``; any other has ``covers``, the edges and walls of
-    each feature in it. Every step works within a grid row, so one shuffle serves them all.
+    A cell without any edge ``is_interior`` and has one row, with its county. Any other has one row
+    per edge, and one without an edge for each feature whose count of crossings starts odd.
     """
-    westward = Window.partitionBy("grid_y", "feature_id").orderBy(F.desc("grid_x"))
-    crossed = F.sum("floor_crossings").over(westward.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    # An odd count after a border cell means that the cells up to the next one are interior.
-    reach = F.when(crossed % 2 == 1, F.lead("grid_x").over(westward) + 1).otherwise(F.col("grid_x"))
-    stretches = _border_cells(edges, cells_per_degree).withColumns(
-        {"border_x": F.col("grid_x"), "reach_x": reach, "odd_at_floor": (crossed - F.col("floor_crossings")) % 2 == 1}
+    ends = {name: grid_cell(end, cells_per_degree) for name, end in zip(("col1", "row1", "col2", "row2"), EDGE_ENDS)}
+    row_edges = (
+        edges.select("feature_id", "geoid", F.inline(F.array(upward(edges))))
+        .withColumns(ends)
+        .selectExpr("*", "explode(sequence(row1, row2)) AS grid_y")
     )
-
-    side = f"{1 / cells_per_degree}D"
-    floor, ceiling, east = f"grid_y * {side}", f"(grid_y + 1) * {side}", f"(grid_x + 1) * {side}"
-    feet = f"CASE WHEN grid_x < border_x THEN array({floor}) WHEN odd_at_floor THEN exits || array({floor}) ELSE exits END"
-    walls = f"transform({feet}, foot -> struct({east} AS x1, foot AS y1, {east} AS x2, {ceiling} AS y2))"
-    cover = F.expr(f"struct(geoid, if(grid_x < border_x, array(), edges) || {walls} AS edges)")
-    has_border = F.expr("bool_or(grid_x = border_x)")
+    entries = _edge_cells(row_edges).unionByName(_odd_cells(row_edges), allowMissingColumns=True)
+    entries = spread_by(entries.withColumn("cell", cell_key()).drop("grid_x", "grid_y"), "cell")
+    edges_first = Window.partitionBy("cell").orderBy(F.isnull("x1"), "geoid")
     return (
-        stretches.withColumn("grid_x", F.expr("explode(sequence(reach_x, border_x))"))
-        .groupBy("grid_x", "grid_y")
-        .agg(has_border.alias("has_border"), F.collect_list(cover).alias("covers"))
-        .select(
-            cell_key(F.col("grid_x"), F.col("grid_y")).alias("cell"),
-            F.expr("if(has_border, NULL, array_min(covers.geoid)) AS sure_geoid"),
-            F.expr("if(has_border, covers, NULL) AS covers"),
-        )
+        entries.withColumn("is_interior", F.first("x1").over(edges_first).isNull())
+        .withColumn("place", F.row_number().over(edges_first))
+        .where("NOT is_interior OR place = 1")
+        .drop("place")
     )
 
 
-def containing_id(x: Column, y: Column) -> Column:
-    """The smallest id among the features that strictly contain (x, y), for a row joined with its cell."""
-
-    def id_if_inside(cover: Column) -> Column:
-        crossings = F.aggregate(cover["edges"], F.lit(0), lambda count, edge: count + ray_crossing(edge, x, y))
-        return F.when(crossings % 2 == 1, cover["geoid"])
+def containing_counties(positions: DataFrame, border_entries: DataFrame) -> DataFrame:
+    """Add to distinct positions with their ``cell`` the smallest ``county_geoid`` that strictly contains them.
 
-    return F.coalesce("sure_geoid", F.array_min(F.transform("covers", id_if_inside)))
+    It is null for a position on a border or outside all shapes.
+    """
+    x, y = F.col("longitude"), F.col("latitude")
+    met = positions.join(border_entries, "cell", "left")
+    past_exit = F.expr("if(latitude >= exit_y, 1, 0)")
+    crossings = F.when(F.isnull("x1"), 1).otherwise(ray_crossing(met, x, y) + past_exit)
+    return (
+        met.withColumn("crossings", crossings)
+        .groupBy(*positions.columns, "feature_id", "geoid")
+        .agg(F.expr("sum(crossings) % 2 = 1 AND count(crossings) = count(*) AS is_inside"))
+        .groupBy(*positions.columns)
+        .agg(F.expr("min(geoid) FILTER (WHERE is_inside) AS county_geoid"))
+    )

@@ -5,17 +5,17 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cindergrid.functions.geometry import EDGE_ENDS, grid_cell
+from cindergrid.functions.geometry import EDGE_ENDS, POSITION, grid_cell
 from cindergrid.operators.boxes import cut_along_grid
-from cindergrid.operators.containment import cell_key, containing_id, cover_index
-from cindergrid.operators.joins import broadcast_if_small
-from cindergrid.operators.nearest_border import candidate_edges, with_nearest_border
+from cindergrid.operators.containment import cell_key, containing_counties, cover_index
+from cindergrid.operators.joins import broadcast_if_small, can_broadcast
+from cindergrid.operators.nearest_border import nearest_counties
 from cindergrid.operators.shapes import feature_edges, has_length, usable_features
-from cindergrid.sources.scratch import materialize, materialize_measured
+from cindergrid.settings import BROADCAST_ROWS
+from cindergrid.sources.scratch import materialize, materialize_counted, materialize_measured
 
-# Written as one condition, so that the optimizer does not push its parts below the parsing of the
-# coordinates and parse them twice.
-IS_STRAY = "isnull(county_geoid) > isnull(latitude + longitude)"
+# Indexing one more cell costs about as much as this many lookups gain from the finer grid.
+LOOKUPS_PER_CELL = 8
 
 
 def _simplified(edges: DataFrame, tolerance: float) -> DataFrame:
@@ -28,24 +28,23 @@ def _simplified(edges: DataFrame, tolerance: float) -> DataFrame:
     return edges.withColumns({name: F.rint(F.col(name) / step) * step for name in EDGE_ENDS})
 
 
-def _grid_resolution(n_edges: int, area: float, squared_lengths: float) -> float:
-    """Cells per degree, a power of two, at which the index has a few entries per edge.
-
-    Cells are large enough that there are no more interior cells than edges, and that a typical
-    edge touches only one or two.
-    """
-    side = math.sqrt(max(abs(area), 4 * squared_lengths) / n_edges)
+def _grid_resolution(n_cells: int, area: float, squared_lengths: float) -> float:
+    """Cells per degree, a power of two, at which neither the shapes nor their edges' boxes exceed ``n_cells``."""
+    side = math.sqrt(max(abs(area), 4 * squared_lengths) / n_cells)
     return 2.0 ** -math.ceil(math.log2(max(side, 1e-6)))
 
 
 class CountyMap:
     """County borders, indexed once and then used for any number of lookups.
 
-    Lookups take a DataFrame with numeric ``latitude`` and ``longitude`` and keep all its columns.
-    With a ``tolerance`` in degrees, points that near a border may get the county on either side.
+    Lookups take a DataFrame with numeric ``latitude`` and ``longitude`` and keep all its columns. A
+    row in a cell that no border touches gets its county from one join and is not shuffled. The others
+    are worked out once per distinct position. The more ``expected_lookups``, the finer the grid, and
+    so the fewer of those. With a ``tolerance`` in degrees, points that near a border may get the
+    county on either side.
     """
 
-    def __init__(self, shapes: DataFrame, tolerance: float = 0.0):
+    def __init__(self, shapes: DataFrame, expected_lookups: int = 0, tolerance: float = 0.0):
         edges = feature_edges(usable_features(shapes))
         if tolerance:
             edges = _simplified(edges, tolerance)
@@ -57,61 +56,71 @@ class CountyMap:
             area=F.expr("sum((x2 - x1) * (y1 + y2) / 2)"),
             squared_lengths=F.expr("sum(pow(x2 - x1, 2) + pow(y2 - y1, 2))"),
         )
-        self._n_edges = size["n_edges"]
+        self._n_edges = size.pop("n_edges")
         if not self._n_edges:
             raise ValueError("no county shape has both an id and vertices")
-        self.cells_per_degree = _grid_resolution(**size)
+        affordable = min(expected_lookups // LOOKUPS_PER_CELL, BROADCAST_ROWS.get(shapes.sparkSession))
+        self.cells_per_degree = _grid_resolution(max(self._n_edges // 2 + 1, affordable), **size)
+
         index, size = materialize_measured(
             cover_index(self._edges, self.cells_per_degree),
             "cover-index",
-            n_entries=F.expr("count(*) + sum(array_size(flatten(covers.edges)))"),
+            n_interior=F.count_if("is_interior"),
+            n_border=F.expr("count_if(NOT is_interior)"),
         )
-        self._index = broadcast_if_small(index, size["n_entries"])
-
-    def _with_cells(self, points: DataFrame) -> DataFrame:
-        grid_x, grid_y = (grid_cell(name, self.cells_per_degree) for name in ("longitude", "latitude"))
-        return points.withColumn("cell", cell_key(grid_x, grid_y))
-
-    def containing(self, points: DataFrame) -> DataFrame:
-        """Every row, with the ``county_geoid`` that strictly contains it, or null."""
-        geoid = containing_id(F.col("longitude"), F.col("latitude"))
-        covered = self._with_cells(points).join(self._index, "cell", "left")
-        return covered.select(*points.columns, geoid.alias("county_geoid"))
-
-    def uncontained(self, points: DataFrame) -> DataFrame:
-        """The placed rows that no county contains, with the nearest ``county_geoid`` and ``distance_deg``."""
-        return self._nearest(self.containing(points).where(IS_STRAY))
+        interior = index.where("is_interior").selectExpr("cell", "geoid AS interior_geoid")
+        self._interior = broadcast_if_small(interior, size["n_interior"])
+        self._border = broadcast_if_small(index.where("NOT is_interior").drop("is_interior"), size["n_border"])
 
     def assign(self, points: DataFrame) -> DataFrame:
-        """Every row with its ``county_geoid``; ``distance_deg`` is set where the nearest border decided.
+        """Every row with its ``county_geoid``; ``distance_deg`` is set where the nearest border decided."""
+        marked = self._marked(points)
+        tested, n_tested = self._tested(marked)
+        nearest = materialize(self._nearest(tested), "nearest-counties")
+        contained = tested.where("county_geoid IS NOT NULL")
+        answers = contained.unionByName(nearest, allowMissingColumns=True).drop("cell", "n_rows")
+        if can_broadcast(points.sparkSession, n_tested):
+            answered = marked.join(F.broadcast(answers), POSITION, "left")
+        else:
+            settled = marked.where("NOT is_open")
+            answered = marked.where("is_open").join(answers, POSITION).unionByName(settled, allowMissingColumns=True)
+        county = F.coalesce("interior_geoid", "county_geoid").alias("county_geoid")
+        return answered.select(*points.columns, county, "distance_deg")
 
-        Contained rows, which are nearly all, pass through one join and no other shuffle.
-        """
-        tested = self.containing(points)
-        settled = tested.where(f"NOT ({IS_STRAY})")
-        return settled.unionByName(self._nearest(tested.where(IS_STRAY)), allowMissingColumns=True)
+    def uncontained(self, points: DataFrame) -> DataFrame:
+        """Each position that no county contains: its nearest ``county_geoid``, ``distance_deg`` and ``n_rows``."""
+        tested, _ = self._tested(self._marked(points))
+        return self._nearest(tested).select(*POSITION, "county_geoid", "distance_deg", "n_rows")
 
     def assign_boxes(self, boxes: DataFrame, parts_per_degree: int) -> DataFrame:
         """Cut boxes into pieces that each have one ``county_geoid``, that of their center.
 
         Only a box that a border may run through is cut as finely as ``parts_per_degree``.
         """
-        on_border = F.expr(
-            """exists(flatten(covers.edges), e -> least(e.x1, e.x2) < east AND greatest(e.x1, e.x2) > west
-                                              AND least(e.y1, e.y2) < north AND greatest(e.y1, e.y2) > south)"""
+        touches = F.expr(
+            "box_cell = cell AND least(x1, x2) < east AND greatest(x1, x2) > west AND y1 < north AND y2 > south"
         )
-        scale = F.when(on_border, parts_per_degree).otherwise(self.cells_per_degree).alias("scale")
-        in_cells = cut_along_grid(boxes, self.cells_per_degree)
-        in_cells = in_cells.join(self._index, cell_key(F.col("grid_x"), F.col("grid_y")) == F.col("cell"), "left")
-        pieces = cut_along_grid(in_cells.select(*boxes.columns, scale), F.col("scale"))
+        in_cells = cut_along_grid(boxes, self.cells_per_degree).select(*boxes.columns, cell_key().alias("box_cell"))
+        crossed, clear = (in_cells.join(self._border, touches, how) for how in ("left_semi", "left_anti"))
+        pieces = clear.unionByName(cut_along_grid(crossed, parts_per_degree), allowMissingColumns=True)
         centers = pieces.selectExpr(*boxes.columns, "(west + east) / 2 AS longitude", "(south + north) / 2 AS latitude")
-        return self.assign(centers).select(*boxes.columns, "county_geoid")
-
-    def _nearest(self, strays: DataFrame) -> DataFrame:
-        strays = self._with_cells(materialize(strays.drop("county_geoid"), "stray-points"))
-        candidates, size = materialize_measured(
-            candidate_edges(strays, self._edges, self._n_edges, self.cells_per_degree),
-            "candidate-edges",
-            n_entries=F.expr("coalesce(sum(size(candidates)), 0)"),
+        return self.assign(materialize(centers, "box-pieces")).select(*boxes.columns, "county_geoid")
+
+    def _marked(self, points: DataFrame) -> DataFrame:
+        """Add each row's ``cell``, its ``interior_geoid``, and whether it ``is_open``: placed, but without one."""
+        axes = {"grid_x": "longitude", "grid_y": "latitude"}
+        return (
+            points.withColumns({name: grid_cell(axis, self.cells_per_degree) for name, axis in axes.items()})
+            .select(*points.columns, cell_key().alias("cell"))
+            .join(self._interior, "cell", "left")
+            .withColumn("is_open", F.expr("interior_geoid IS NULL AND cell IS NOT NULL"))
         )
-        return with_nearest_border(strays, broadcast_if_small(candidates, size["n_entries"])).drop("cell")
+
+    def _tested(self, marked: DataFrame) -> tuple[DataFrame, int]:
+        # The shuffle is on the position, so even a cell with most of the rows spreads over all tasks.
+        positions = marked.where("is_open").groupBy(*POSITION, "cell").agg(F.count("*").alias("n_rows"))
+        return materialize_counted(containing_counties(positions, self._border), "tested-positions")
+
+    def _nearest(self, tested: DataFrame) -> DataFrame:
+        strays = tested.where("county_geoid IS NULL").drop("county_geoid")
+        return nearest_counties(strays, self._edges, self._n_edges, self.cells_per_degree)

@@ -2,15 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cindergrid.settings import BROADCAST_ROWS
 
 
+def can_broadcast(spark: SparkSession, n_rows: int) -> bool:
+    return n_rows <= BROADCAST_ROWS.get(spark)
+
+
 def broadcast_if_small(side: DataFrame, n_rows: int) -> DataFrame:
     """Broadcast a side of known size. A larger one is shuffled, and Spark splits its hot keys."""
-    return F.broadcast(side) if n_rows <= BROADCAST_ROWS.get(side.sparkSession) else side
+    return F.broadcast(side) if can_broadcast(side.sparkSession, n_rows) else side
 
 
 def match_rows(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -8,12 +8,12 @@ with the occupied area; a point itself only measures its cell's short list.
 import math
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cindergrid.execution import spread_by
 from cindergrid.functions.geometry import EDGE_ENDS, edge_distance
 from cindergrid.operators.joins import broadcast_if_small
-from cindergrid.operators.partitioning import spread_by
 
 # Distances this close, in degrees, are a tie, which the smaller id wins.
 TIE_DEGREES = 1e-9
@@ -25,7 +25,12 @@ LARGEST_TILE_DEGREES = 16.0
 SPLIT = 8
 
 PROBE = ["cell", "west", "south", "east", "north"]
-EDGE_BOX = ["least(x1, x2) AS x_min", "least(y1, y2) AS y_min", "greatest(x1, x2) AS x_max", "greatest(y1, y2) AS y_max"]
+EDGE_BOX = [
+    "least(x1, x2) AS x_min",
+    "least(y1, y2) AS y_min",
+    "greatest(x1, x2) AS x_max",
+    "greatest(y1, y2) AS y_max",
+]
 
 # No point of a cell is nearer to an entry than the first, or further from its vertex than the second.
 AT_LEAST = "hypot(greatest(x_min - east, west - x_max, 0D), greatest(y_min - north, south - y_max, 0D))"
@@ -58,34 +63,36 @@ def _plausible(probes: DataFrame, entries: DataFrame) -> DataFrame:
     return opened.where(f"{AT_LEAST} <= bound * (1 + 1e-12) + {2 * TIE_DEGREES}D")
 
 
-def candidate_edges(points: DataFrame, edges: DataFrame, n_edges: int, cells_per_degree: float) -> DataFrame:
-    """Per ``cell`` of the points, the ``candidates`` among which each of them finds its nearest edges."""
+def _candidate_edges(positions: DataFrame, edges: DataFrame, n_edges: int, cells_per_degree: float) -> DataFrame:
+    """Per ``cell`` of the positions, the edges among which each of them finds its nearest ones."""
     n_splits = max(0, math.floor(math.log2(LARGEST_TILE_DEGREES * cells_per_degree) / math.log2(SPLIT)))
     sides = [QUADRANT_DEGREES, *(LARGEST_TILE_DEGREES / SPLIT**depth for depth in range(n_splits + 1))]
     tiles = broadcast_if_small(_tiles(edges, sides), n_edges * (n_splits + 1))
-    leaves = broadcast_if_small(edges.selectExpr("geoid", *EDGE_ENDS, *EDGE_BOX, f"{_tile(sides[-1])} AS tile"), n_edges)
+    leaves = edges.selectExpr("geoid", *EDGE_ENDS, *EDGE_BOX, f"{_tile(sides[-1])} AS tile")
 
-    extents = points.groupBy("cell").agg(
+    quadrants = ", ".join(_tile(QUADRANT_DEGREES, x, y) for x in ("-1", "1") for y in ("-1", "1"))
+    probes = positions.selectExpr("*", f"explode(array({quadrants})) AS tile").groupBy("cell", "tile")
+    probes = probes.agg(
         F.min("longitude").alias("west"),
         F.min("latitude").alias("south"),
         F.max("longitude").alias("east"),
         F.max("latitude").alias("north"),
     )
-    quadrants = ", ".join(_tile(QUADRANT_DEGREES, x, y) for x in ("-1", "1") for y in ("-1", "1"))
-    probes = spread_by(extents, "cell").selectExpr(*PROBE, f"explode(array({quadrants})) AS tile")
+    # Every later step works within a cell, so this one shuffle serves them all.
+    probes = spread_by(probes, "cell")
     for _ in sides[1:]:
         probes = _plausible(probes, tiles).selectExpr(*PROBE, "inner AS tile")
-    candidates = F.collect_list(F.struct("geoid", *EDGE_ENDS)).alias("candidates")
-    return _plausible(probes, leaves).groupBy("cell").agg(candidates)
+    return _plausible(probes, broadcast_if_small(leaves, n_edges)).select("cell", "geoid", *EDGE_ENDS)
 
 
-def with_nearest_border(points: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Add the ``county_geoid`` of each point's nearest border, and its ``distance_deg``."""
-    x, y = F.col("longitude"), F.col("latitude")
-    tied = f"zip_with(candidates, distances, (edge, gap) -> if(gap <= distance_deg + {TIE_DEGREES}D, edge.geoid, NULL))"
+def nearest_counties(positions: DataFrame, edges: DataFrame, n_edges: int, cells_per_degree: float) -> DataFrame:
+    """Add to distinct positions with their ``cell`` the nearest border's ``county_geoid`` and ``distance_deg``."""
+    met = positions.join(_candidate_edges(positions, edges, n_edges, cells_per_degree), "cell")
     return (
-        points.join(candidates, "cell")
-        .withColumn("distances", F.transform("candidates", lambda edge: edge_distance(edge, x, y)))
-        .withColumn("distance_deg", F.array_min("distances"))
-        .selectExpr(*points.columns, f"array_min({tied}) AS county_geoid", "distance_deg")
+        met.groupBy(*positions.columns, "geoid")
+        .agg(F.min(edge_distance(met, F.col("longitude"), F.col("latitude"))).alias("gap"))
+        .withColumn("distance_deg", F.min("gap").over(Window.partitionBy(*positions.columns)))
+        .where(f"gap <= distance_deg + {TIE_DEGREES}D")
+        .groupBy(*positions.columns)
+        .agg(F.min("geoid").alias("county_geoid"), F.min("gap").alias("distance_deg"))
     )

@@ -5,7 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cindergrid.execution import input_bytes, with_costly_columns
 from cindergrid.functions.dates import ALL_DAYS, Day, resolve_day
+from cindergrid.functions.geometry import POSITION
 from cindergrid.functions.parsing import coordinate
 from cindergrid.operators.county_map import CountyMap
 from cindergrid.operators.fires import county_number
@@ -19,18 +21,23 @@ from cindergrid.sources.tables import read_table
 # How near a border, in degrees, a quick lookup may answer with the county on either side.
 LOOKUP_TOLERANCE_DEGREES = 0.01
 
+# About what a detection takes up in a Parquet file.
+BYTES_PER_DETECTION = 20
+
 ENRICHED_FIRES = "enriched_fires"
 
 log = logging.getLogger(__name__)
 
 
-def county_map(spark: SparkSession, data_dir: str, tolerance: float = 0.0) -> CountyMap:
-    return CountyMap(read_table(spark, data_dir, "county_shapes"), tolerance)
+def county_map(data_dir: str, detections: DataFrame, tolerance: float = 0.0) -> CountyMap:
+    """The borders in ``data_dir``, indexed as finely as pays off for that many detections."""
+    shapes = read_table(detections.sparkSession, data_dir, "county_shapes")
+    return CountyMap(shapes, input_bytes(detections) // BYTES_PER_DETECTION, tolerance)
 
 
 def with_positions(landed: DataFrame) -> DataFrame:
     """Turn the coordinates of landed rows from text into numbers."""
-    return landed.withColumns({name: coordinate(name) for name in ("latitude", "longitude")})
+    return with_costly_columns(landed, {name: coordinate(name) for name in POSITION})
 
 
 def landed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,13 +45,13 @@ def landed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fire_landed").withColumn("run_date", path_day())
 
 
-def enriched_rows(landed: DataFrame, counties: CountyMap) -> DataFrame:
+def enriched_rows(data_dir: str, landed: DataFrame) -> DataFrame:
     """Landed rows in the form of the stored fire table."""
-    return counties.assign(with_positions(landed.select("run_date", *FIRE))).drop("distance_deg")
+    return county_map(data_dir, landed).assign(with_positions(landed.select("run_date", *FIRE))).drop("distance_deg")
 
 
 def _landed_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_positions(read_table(spark, data_dir, "fire_landed").select("latitude", "longitude"))
+    return with_positions(read_table(spark, data_dir, "fire_landed").select(*POSITION))
 
 
 def fire_enrich(
@@ -63,7 +70,6 @@ def fire_enrich(
     """
     run_date = resolve_day(day)
     out = output_folder(spark, out_dir)
-    counties = county_map(spark, data_dir)
     if csv_dir:
         files = read_fire_files(spark, csv_dir, run_date)
         write_table(rejected_lines(files), f"{out}/fire_enrich_quarantine")
@@ -74,7 +80,7 @@ def fire_enrich(
             landed = landed.where(F.col("file_path").startswith(f"{run_date}/"))
     log.info("input schema: %s", landed.schema.simpleString())
 
-    enriched = enriched_rows(landed, counties)
+    enriched = enriched_rows(data_dir, landed)
     if run_date:
         replace_day(enriched, f"{out}/{ENRICHED_FIRES}", run_date)
     else:
@@ -87,11 +93,9 @@ def fire_fallback_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Zero means exactly on a border; a large distance points to a bad coordinate.
     """
-    strays = county_map(spark, data_dir).uncontained(_landed_positions(spark, data_dir))
+    positions = _landed_positions(spark, data_dir)
     distance = F.when(F.col("distance_deg") < TIE_DEGREES, 0.0).otherwise(F.col("distance_deg"))
-    return strays.groupBy("latitude", "longitude", "county_geoid").agg(
-        F.min(distance).alias("distance_deg"), F.count("*").alias("n_rows")
-    )
+    return county_map(data_dir, positions).uncontained(positions).withColumn("distance_deg", distance)
 
 
 def fire_county_restate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -100,7 +104,7 @@ def fire_county_restate(spark: SparkSession, data_dir: str, out_dir: str | None
     The whole table, changed only in ``county_geoid``, replaces ``restated_fires``.
     """
     stored = read_table(spark, data_dir, "fire_detections")
-    restated = county_map(spark, data_dir).assign(stored.withColumnRenamed("county_geoid", "stored_geoid"))
+    restated = county_map(data_dir, stored).assign(stored.withColumnRenamed("county_geoid", "stored_geoid"))
     write_table(restated.select(*stored.columns), f"{output_folder(spark, out_dir)}/restated_fires", ["run_date"])
     old, new = county_number("stored_geoid"), county_number("county_geoid")
     return (
@@ -120,7 +124,7 @@ def approx_county_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     Detail below the tolerance is dropped before indexing, so the cost no longer depends on how finely
     the borders are drawn. The answer is at most 0.01 degrees further away than the exact one.
     """
-    counted = _landed_positions(spark, data_dir).groupBy("latitude", "longitude").agg(F.count("*").alias("n_rows"))
-    positions = materialize(counted, "positions").dropna()
-    assigned = county_map(spark, data_dir, LOOKUP_TOLERANCE_DEGREES).assign(positions)
-    return assigned.select("latitude", "longitude", "county_geoid", "n_rows")
+    landed = _landed_positions(spark, data_dir)
+    positions = materialize(landed.dropna().groupBy(*POSITION).agg(F.count("*").alias("n_rows")), "positions")
+    assigned = county_map(data_dir, landed, LOOKUP_TOLERANCE_DEGREES).assign(positions)
+    return assigned.select(*POSITION, "county_geoid", "n_rows")

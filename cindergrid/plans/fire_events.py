@@ -121,7 +121,7 @@ def fire_event_perimeters(spark: SparkSession, data_dir: str) -> DataFrame:
     footprints = with_events(_footprints(read_table(spark, data_dir, "fire_detections")))
     ground = _with_sheets(materialize(unite_boxes(footprints, "event"), "burned-ground"))
     areas = (
-        county_map(spark, data_dir)
+        county_map(data_dir, ground)
         .assign_boxes(ground, BORDER_PARTS_PER_DEGREE)
         .groupBy("event", "sheet", "county_geoid")
         .agg(F.sum(box_km2()).alias("burned_km2"))

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cindergrid.execution import use_all_cores
 from cindergrid.functions.dates import ALL_DAYS, Day, resolve_day
 from cindergrid.functions.parsing import coordinate, matches, text_lines, to_date
 from cindergrid.operators.ordered import count_before
-from cindergrid.operators.partitioning import use_all_cores
 from cindergrid.operators.runs import (
     RUN_ORDER,
     current_files,

@@ -5,10 +5,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cindergrid.execution import use_all_cores
 from cindergrid.functions.dates import month_folder
 from cindergrid.operators.fires import COUNTY_DAY, counted_fires, county_fire_days, county_number, fire_reports
 from cindergrid.operators.joins import match_rows
-from cindergrid.operators.partitioning import use_all_cores
 from cindergrid.plans.enrichment import county_map, enriched_rows, landed_rows
 from cindergrid.schemas import WEATHER
 from cindergrid.sources.files import is_complete
@@ -25,7 +25,7 @@ def load_fire_table(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     """Replace the landed days in ``<out>/fire_table``, which starts as the stored history, and read it."""
     path = f"{out}/fire_table"
     stored = read_table(spark, data_dir, "fire_detections")
-    enriched = enriched_rows(landed_rows(spark, data_dir), county_map(spark, data_dir))
+    enriched = enriched_rows(data_dir, landed_rows(spark, data_dir))
     seed_table(stored, path, ["run_date"])
     replace_partitions(enriched, path, ["run_date"])
     return read_like(stored, path)

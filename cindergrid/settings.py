@@ -19,6 +19,9 @@ class Limit:
 # Narrow rows that a join side may hold and still be broadcast; larger sides are shuffled.
 BROADCAST_ROWS = Limit("spark.cindergrid.broadcastRows", 4_000_000)
 
+# Bytes of input files up to which work is spread by key alone; beyond it, hot keys are split.
+SMALL_INPUT_BYTES = Limit("spark.cindergrid.smallInputBytes", 32 * 1024**2)
+
 # Rows that one NumPy call may receive; larger inputs are split or contracted first.
 TASK_ROWS = Limit("spark.cindergrid.taskRows", 1_000_000)
 

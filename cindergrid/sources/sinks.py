@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from cindergrid.execution import has_small_input, spread_by
 from cindergrid.sources.files import is_complete
 
 # Plain CSV as other tools read it: quotes are doubled, and cells keep their spaces.
@@ -19,10 +20,11 @@ CSV_OPTIONS = {
 def table_writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
     """A writer that replaces a whole table.
 
-    Rebalancing gives a small partition one file and spreads a large one over many tasks.
+    Rebalancing gives a small partition one file and spreads a large one over many tasks. A small table
+    spends its time on making folders instead, so those are shared out among all cores.
     """
     if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
+        rows = spread_by(rows, *partition_by) if has_small_input(rows) else rows.hint("rebalance", *partition_by)
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cindergrid.execution import use_all_cores
 from cindergrid.functions.dates import month_folder
-from cindergrid.operators.partitioning import use_all_cores
 from cindergrid.operators.runs import RUN_ORDER, weather_runs
 from cindergrid.plans.counties import county_list
 from cindergrid.plans.enrichment import county_map, with_positions
@@ -55,7 +55,7 @@ def stream_fire_enrich(spark: SparkSession, data_dir: str, out_dir: str | None =
     Returns the rows of each file and county, and how many of them the nearest border placed.
     """
     table = f"{output_folder(spark, out_dir)}/live_fires"
-    counties = county_map(spark, data_dir)
+    counties = county_map(data_dir, read_table(spark, data_dir, "fire_landed"))
 
     def append(batch: DataFrame, batch_id: int) -> None:
         rows = counties.assign(batch).withColumns({"run_date": path_day(), "batch_id": F.lit(batch_id)})
