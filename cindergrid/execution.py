@@ -1,14 +1,24 @@
-"""Keeping the cluster busy. Nothing here changes a result."""
+"""Choices of how work is laid out on the cluster. Nothing here changes a result."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cindergrid.settings import SMALL_INPUT_BYTES
+from cindergrid.settings import BROADCAST_ROWS, SMALL_INPUT_BYTES
+
+
+def can_broadcast(spark: SparkSession, n_rows: int) -> bool:
+    return n_rows <= BROADCAST_ROWS.get(spark)
+
+
+def broadcast_if_small(side: DataFrame, n_rows: int) -> DataFrame:
+    """Broadcast a join side of known size. A larger one is shuffled, and Spark splits its hot keys."""
+    return F.broadcast(side) if can_broadcast(side.sparkSession, n_rows) else side
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -53,5 +63,5 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     Every step runs to its end before the first failure is raised, so none is left writing.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

@@ -15,6 +15,15 @@ ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 # A comma and the cell after it. A quote that never closes takes the rest of the line.
 QUOTED_CELL = r',("(?:[^"]++|"")*+(?:"[^,]*+)?|[^,]*+)'
 
+# The usual spellings of a quoted-CSV cell of each type. Whatever matches is empty or sure to fit.
+MONTH_AND_DAY = r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
+USUAL_CELLS = {
+    "bigint": r"\d{0,18}+",
+    "double": f"(?:{PLAIN_NUMBER})?+",
+    "date": rf"(?:[12]\d{{3}}-(?:{MONTH_AND_DAY}))?+",
+    "string": r'(?:"[^"]*+"|[^",]*+)',
+}
+
 
 def matches(text: Column, pattern: str) -> Column:
     """Whether the whole text matches a regular expression."""

@@ -7,6 +7,7 @@ from cindergrid.plans import (
     fire_activity,
     fire_events,
     fire_intake,
+    imports,
     learning,
     maintenance,
     quality,
@@ -18,6 +19,8 @@ from cindergrid.plans import (
 )
 from cindergrid.streaming import county_days, loads, monitoring
 
+IMPORTS = (imports.import_gazetteer, imports.import_borders)
+
 JOBS = (
     counties.county_list_build,
     counties.county_shape_catalog,

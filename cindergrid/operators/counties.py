@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cindergrid.execution import broadcast_if_small
 from cindergrid.functions.parsing import strip, to_double
-from cindergrid.operators.joins import broadcast_if_small
 from cindergrid.operators.ordered import count_before
 from cindergrid.schemas import COUNTY
 from cindergrid.sources.gazetteer import gazetteer_cells
@@ -18,8 +18,8 @@ BATCH_SIZE = 100
 COORDINATE_DECIMALS = 4
 
 
-def _numbered(counties: DataFrame, order: str, stretch: Column) -> DataFrame:
-    counted = count_before(counties, "n_before", [], [order], stretch)
+def _numbered(counties: DataFrame, order: list[str], stretch: Column) -> DataFrame:
+    counted = count_before(counties, "n_before", [], order, stretch)
     return counted.select((F.col("n_before") + 1).alias("list_no"), *COUNTY)
 
 
@@ -42,11 +42,11 @@ class CountyList:
 
     @classmethod
     def from_gazetteer(cls, gazetteer_lines: DataFrame) -> "CountyList":
-        return cls(_numbered(listed_counties(gazetteer_lines), "line_no", F.shiftright("line_no", 16)))
+        return cls(_numbered(listed_counties(gazetteer_lines), ["line_no"], F.shiftright("line_no", 16)))
 
     @classmethod
     def from_published(cls, county_json: DataFrame) -> "CountyList":
-        return cls(_numbered(county_json, "place", F.col("file")))
+        return cls(_numbered(county_json, ["file", "place"], F.col("file")))
 
     def require_any(self) -> "CountyList":
         if not self.size:

@@ -5,11 +5,11 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cindergrid.execution import broadcast_if_small, can_broadcast, side_by_side
 from cindergrid.functions.geometry import EDGE_ENDS, POSITION, grid_cell
 from cindergrid.operators.boxes import cut_along_grid
 from cindergrid.operators.containment import cell_key, containing_counties, cover_index
-from cindergrid.operators.joins import broadcast_if_small, can_broadcast
-from cindergrid.operators.nearest_border import nearest_counties
+from cindergrid.operators.nearest_border import BorderTiles
 from cindergrid.operators.shapes import feature_edges, has_length, usable_features
 from cindergrid.settings import BROADCAST_ROWS
 from cindergrid.sources.scratch import materialize, materialize_counted, materialize_measured
@@ -34,6 +34,19 @@ def _grid_resolution(n_cells: int, area: float, squared_lengths: float) -> float
     return 2.0 ** -math.ceil(math.log2(max(side, 1e-6)))
 
 
+def _stored_index(edges: DataFrame, cells_per_degree: float) -> tuple[DataFrame, DataFrame]:
+    """The interior cells and the border entries. The first stay small however finely the borders are drawn."""
+    index, size = materialize_measured(
+        cover_index(edges, cells_per_degree),
+        "cover-index",
+        n_interior=F.count_if("is_interior"),
+        n_border=F.expr("count_if(NOT is_interior)"),
+    )
+    interior = index.where("is_interior").selectExpr("cell", "geoid AS interior_geoid")
+    border = index.where("NOT is_interior").drop("is_interior")
+    return broadcast_if_small(interior, size["n_interior"]), broadcast_if_small(border, size["n_border"])
+
+
 class CountyMap:
     """County borders, indexed once and then used for any number of lookups.
 
@@ -49,28 +62,24 @@ class CountyMap:
         if tolerance:
             edges = _simplified(edges, tolerance)
         # Every ring keeps its first edge, so that even an islet snapped to a point can be nearest.
-        self._edges, size = materialize_measured(
+        edges, size = materialize_measured(
             edges.where(has_length() | (F.col("edge_no") == 0)).select("feature_id", "geoid", *EDGE_ENDS),
             "border-edges",
             n_edges=F.count("*"),
             area=F.expr("sum((x2 - x1) * (y1 + y2) / 2)"),
             squared_lengths=F.expr("sum(pow(x2 - x1, 2) + pow(y2 - y1, 2))"),
         )
-        self._n_edges = size.pop("n_edges")
-        if not self._n_edges:
+        n_edges = size.pop("n_edges")
+        if not n_edges:
             raise ValueError("no county shape has both an id and vertices")
         affordable = min(expected_lookups // LOOKUPS_PER_CELL, BROADCAST_ROWS.get(shapes.sparkSession))
-        self.cells_per_degree = _grid_resolution(max(self._n_edges // 2 + 1, affordable), **size)
+        self.cells_per_degree = _grid_resolution(max(n_edges // 2 + 1, affordable), **size)
 
-        index, size = materialize_measured(
-            cover_index(self._edges, self.cells_per_degree),
-            "cover-index",
-            n_interior=F.count_if("is_interior"),
-            n_border=F.expr("count_if(NOT is_interior)"),
+        (self._interior, self._border), self._tiles = side_by_side(
+            shapes.sparkSession,
+            lambda: _stored_index(edges, self.cells_per_degree),
+            lambda: BorderTiles(edges, n_edges, self.cells_per_degree),
         )
-        interior = index.where("is_interior").selectExpr("cell", "geoid AS interior_geoid")
-        self._interior = broadcast_if_small(interior, size["n_interior"])
-        self._border = broadcast_if_small(index.where("NOT is_interior").drop("is_interior"), size["n_border"])
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Every row with its ``county_geoid``; ``distance_deg`` is set where the nearest border decided."""
@@ -122,5 +131,4 @@ class CountyMap:
         return materialize_counted(containing_counties(positions, self._border), "tested-positions")
 
     def _nearest(self, tested: DataFrame) -> DataFrame:
-        strays = tested.where("county_geoid IS NULL").drop("county_geoid")
-        return nearest_counties(strays, self._edges, self._n_edges, self.cells_per_degree)
+        return self._tiles.nearest(tested.where("county_geoid IS NULL").drop("county_geoid"))

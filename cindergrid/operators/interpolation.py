@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cindergrid.execution import broadcast_if_small
 from cindergrid.functions.geometry import EARTH_RADIUS_KM
-from cindergrid.operators.joins import broadcast_if_small
 from cindergrid.settings import TASK_ROWS
 from cindergrid.sources.scratch import materialize, materialize_counted
 

@@ -11,9 +11,9 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cindergrid.execution import spread_by
+from cindergrid.execution import broadcast_if_small, spread_by
 from cindergrid.functions.geometry import EDGE_ENDS, edge_distance
-from cindergrid.operators.joins import broadcast_if_small
+from cindergrid.sources.scratch import materialize_counted
 
 # Distances this close, in degrees, are a tie, which the smaller id wins.
 TIE_DEGREES = 1e-9
@@ -63,36 +63,44 @@ def _plausible(probes: DataFrame, entries: DataFrame) -> DataFrame:
     return opened.where(f"{AT_LEAST} <= bound * (1 + 1e-12) + {2 * TIE_DEGREES}D")
 
 
-def _candidate_edges(positions: DataFrame, edges: DataFrame, n_edges: int, cells_per_degree: float) -> DataFrame:
-    """Per ``cell`` of the positions, the edges among which each of them finds its nearest ones."""
-    n_splits = max(0, math.floor(math.log2(LARGEST_TILE_DEGREES * cells_per_degree) / math.log2(SPLIT)))
-    sides = [QUADRANT_DEGREES, *(LARGEST_TILE_DEGREES / SPLIT**depth for depth in range(n_splits + 1))]
-    tiles = broadcast_if_small(_tiles(edges, sides), n_edges * (n_splits + 1))
-    leaves = edges.selectExpr("geoid", *EDGE_ENDS, *EDGE_BOX, f"{_tile(sides[-1])} AS tile")
-
-    quadrants = ", ".join(_tile(QUADRANT_DEGREES, x, y) for x in ("-1", "1") for y in ("-1", "1"))
-    probes = positions.selectExpr("*", f"explode(array({quadrants})) AS tile").groupBy("cell", "tile")
-    probes = probes.agg(
-        F.min("longitude").alias("west"),
-        F.min("latitude").alias("south"),
-        F.max("longitude").alias("east"),
-        F.max("latitude").alias("north"),
-    )
-    # Every later step works within a cell, so this one shuffle serves them all.
-    probes = spread_by(probes, "cell")
-    for _ in sides[1:]:
-        probes = _plausible(probes, tiles).selectExpr(*PROBE, "inner AS tile")
-    return _plausible(probes, broadcast_if_small(leaves, n_edges)).select("cell", "geoid", *EDGE_ENDS)
-
+class BorderTiles:
+    """Border edges in nested tiles, of which the smallest are about as large as a grid cell."""
+
+    def __init__(self, edges: DataFrame, n_edges: int, cells_per_degree: float):
+        n_splits = max(0, math.floor(math.log2(LARGEST_TILE_DEGREES * cells_per_degree) / math.log2(SPLIT)))
+        self._sides = [LARGEST_TILE_DEGREES / SPLIT**depth for depth in range(n_splits + 1)]
+        tiles = _tiles(edges, [QUADRANT_DEGREES, *self._sides])
+        self._tiles = broadcast_if_small(*materialize_counted(tiles, "border-tiles"))
+        leaves = edges.selectExpr("geoid", *EDGE_ENDS, *EDGE_BOX, f"{_tile(self._sides[-1])} AS tile")
+        self._leaves = broadcast_if_small(leaves, n_edges)
+
+    def nearest(self, positions: DataFrame) -> DataFrame:
+        """Add to distinct positions with their ``cell`` the nearest border's ``county_geoid`` and ``distance_deg``."""
+        met = positions.join(self._candidate_edges(positions), "cell")
+        return (
+            met.groupBy(*positions.columns, "geoid")
+            .agg(F.min(edge_distance(met, F.col("longitude"), F.col("latitude"))).alias("gap"))
+            .withColumn("least_gap", F.min("gap").over(Window.partitionBy(*positions.columns)))
+            .where(f"gap <= least_gap + {TIE_DEGREES}D")
+            .groupBy(*positions.columns)
+            .agg(F.min("geoid").alias("county_geoid"), F.min("gap").alias("distance_deg"))
+        )
 
-def nearest_counties(positions: DataFrame, edges: DataFrame, n_edges: int, cells_per_degree: float) -> DataFrame:
-    """Add to distinct positions with their ``cell`` the nearest border's ``county_geoid`` and ``distance_deg``."""
-    met = positions.join(_candidate_edges(positions, edges, n_edges, cells_per_degree), "cell")
-    return (
-        met.groupBy(*positions.columns, "geoid")
-        .agg(F.min(edge_distance(met, F.col("longitude"), F.col("latitude"))).alias("gap"))
-        .withColumn("distance_deg", F.min("gap").over(Window.partitionBy(*positions.columns)))
-        .where(f"gap <= distance_deg + {TIE_DEGREES}D")
-        .groupBy(*positions.columns)
-        .agg(F.min("geoid").alias("county_geoid"), F.min("gap").alias("distance_deg"))
-    )
+    def _candidate_edges(self, positions: DataFrame) -> DataFrame:
+        """Per ``cell`` of the positions, the edges among which each of them finds its nearest ones."""
+        quadrants = ", ".join(_tile(QUADRANT_DEGREES, x, y) for x in ("-1", "1") for y in ("-1", "1"))
+        probes = (
+            positions.selectExpr("*", f"explode(array({quadrants})) AS tile")
+            .groupBy("cell", "tile")
+            .agg(
+                F.min("longitude").alias("west"),
+                F.min("latitude").alias("south"),
+                F.max("longitude").alias("east"),
+                F.max("latitude").alias("north"),
+            )
+        )
+        # Every later step works within a cell, so this one shuffle serves them all.
+        probes = spread_by(probes, "cell")
+        for _ in self._sides:
+            probes = _plausible(probes, self._tiles).selectExpr(*PROBE, "inner AS tile")
+        return _plausible(probes, self._leaves).select("cell", "geoid", *EDGE_ENDS)

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cindergrid.execution import has_small_input
+
 
 def count_before(
     rows: DataFrame,
@@ -16,9 +18,10 @@ def count_before(
 ) -> DataFrame:
     """Add column ``name``: how many earlier rows of the same group there are, or meet ``counted``.
 
-    A plain window would sort a whole group in one task. Here ``stretch``, a coarse value that never
-    decreases along ``order``, cuts each group into pieces that are counted on their own, and only
-    one total per piece is accumulated across the group. Keys must not be null.
+    A plain window sorts a whole group in one task, so it serves only a small input. Otherwise
+    ``stretch``, a coarse value that never decreases along ``order``, cuts each group into pieces that
+    are counted on their own, and only one total per piece is accumulated across the group. Keys must
+    not be null.
     """
 
     def total_before(window) -> Column:
@@ -27,6 +30,8 @@ def count_before(
 
     weight = F.lit(1) if counted is None else counted.cast("int")
     pieces = rows.withColumns({"_stretch": stretch, "_weight": weight})
+    if has_small_input(rows):
+        return pieces.select(*rows.columns, total_before(Window.partitionBy(*keys).orderBy(*order)).alias(name))
     piece = [*keys, "_stretch"]
     offsets = (
         pieces.groupBy(*piece)

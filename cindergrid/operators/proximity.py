@@ -10,9 +10,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cindergrid.execution import broadcast_if_small
 from cindergrid.functions.dates import epoch_minute
 from cindergrid.functions.geometry import globe_position, great_circle_km
-from cindergrid.operators.joins import broadcast_if_small
 from cindergrid.settings import CELL_POINTS
 from cindergrid.sources.scratch import materialize, materialize_counted, materialize_measured
 

@@ -7,8 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from cindergrid.execution import broadcast_if_small
 from cindergrid.operators.fires import COUNTY_DAY, counted_fires, county_fire_days
-from cindergrid.operators.joins import broadcast_if_small
 from cindergrid.schemas import MEASURES
 from cindergrid.sources.scratch import materialize_counted
 

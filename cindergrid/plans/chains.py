@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cindergrid.execution import side_by_side
 from cindergrid.operators.fires import county_number
 from cindergrid.plans.counties import COUNTY_LIST, county_list_build
-from cindergrid.plans.enrichment import ENRICHED_FIRES, fire_enrich
+from cindergrid.plans.enrichment import fire_enrich
 from cindergrid.plans.maintenance import load_fire_table
 from cindergrid.plans.risk import publish_risk
 from cindergrid.plans.weather_intake import WEATHER_FILES, weather_ingest
 from cindergrid.sources.scratch import output_folder
-from cindergrid.sources.sinks import publish, read_like, seed_table
+from cindergrid.sources.sinks import publish, seed_table
 from cindergrid.sources.tables import read_table, stream_table
 from cindergrid.sources.weather_csv import read_weather_days
 from cindergrid.streaming.loads import append_weather_objects
@@ -19,14 +20,17 @@ def risk_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Build the risk table from raw data alone: gazetteer, forecast responses, landed fires, borders.
 
     Each stage reads what the one before it wrote and replaces its own output, so after a stop the
-    chain can simply be run again.
+    chain can simply be run again. The fire stage needs no weather and runs beside those stages.
     """
     out = output_folder(spark, out_dir)
-    county_list_build(spark, data_dir, out)
-    weather_ingest(spark, data_dir, out, county_list_dir=f"{out}/{COUNTY_LIST}")
-    day_files = read_weather_days(spark, f"{out}/{WEATHER_FILES}")
-    weather = publish(day_files.drop("run_day").withColumn("geoid", county_number("geoid")), f"{out}/ingested_weather")
-    fires = read_like(fire_enrich(spark, data_dir, out), f"{out}/{ENRICHED_FIRES}")
+
+    def build_weather() -> DataFrame:
+        county_list_build(spark, data_dir, out)
+        weather_ingest(spark, data_dir, out, county_list_dir=f"{out}/{COUNTY_LIST}")
+        day_files = read_weather_days(spark, f"{out}/{WEATHER_FILES}").drop("run_day")
+        return publish(day_files.withColumn("geoid", county_number("geoid")), f"{out}/ingested_weather")
+
+    weather, fires = side_by_side(spark, build_weather, lambda: fire_enrich(spark, data_dir, out))
     return publish_risk(weather, fires, out)
 
 
@@ -37,8 +41,11 @@ def daily_catch_up(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     ``fire_table``. ``risk`` is replaced only after both loads succeed. After a stop, run it again.
     """
     out = output_folder(spark, out_dir)
-    # The stored history is filed as the load before the stream's first.
-    seed_table(read_table(spark, data_dir, "county_weather"), f"{out}/weather_table/load_id=-1")
-    weather = append_weather_objects(stream_table(spark, data_dir, "bucket_events"), f"{out}/weather_table")
-    fires = load_fire_table(spark, data_dir, out)
+
+    def load_weather() -> DataFrame:
+        # The stored history is filed as the load before the stream's first.
+        seed_table(read_table(spark, data_dir, "county_weather"), f"{out}/weather_table/load_id=-1")
+        return append_weather_objects(stream_table(spark, data_dir, "bucket_events"), f"{out}/weather_table")
+
+    weather, fires = side_by_side(spark, load_weather, lambda: load_fire_table(spark, data_dir, out))
     return publish_risk(weather, fires, out)

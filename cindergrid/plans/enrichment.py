@@ -13,9 +13,9 @@ from cindergrid.operators.county_map import CountyMap
 from cindergrid.operators.fires import county_number
 from cindergrid.operators.nearest_border import TIE_DEGREES
 from cindergrid.schemas import FIRE, LANDED_FIRE
-from cindergrid.sources.fire_files import fire_rows, path_day, read_fire_files, rejected_lines
+from cindergrid.sources.fire_files import FireFiles, path_day
 from cindergrid.sources.scratch import materialize, output_folder
-from cindergrid.sources.sinks import replace_day, replace_partitions, write_table
+from cindergrid.sources.sinks import read_like, replace_day, replace_partitions, write_report, write_table
 from cindergrid.sources.tables import read_table
 
 # How near a border, in degrees, a quick lookup may answer with the county on either side.
@@ -65,15 +65,19 @@ def fire_enrich(
 
     Points on a border, in a lake or at sea take the nearest border however far, ties to the smaller
     id. Rows come from ``fire_landed``, or from the day folders of CSV files below ``csv_dir``. Each
-    day replaces its folder in ``enriched_fires``; a day asked for by name does so even without
-    rows. ``day=None`` means yesterday in UTC.
+    day replaces its folder in ``enriched_fires``, even if it has no rows, and what the folders then
+    hold is returned. ``day=None`` means yesterday in UTC.
     """
     run_date = resolve_day(day)
     out = output_folder(spark, out_dir)
+    path = f"{out}/{ENRICHED_FIRES}"
+    empty_days = set()
     if csv_dir:
-        files = read_fire_files(spark, csv_dir, run_date)
-        write_table(rejected_lines(files), f"{out}/fire_enrich_quarantine")
-        landed = fire_rows(files, LANDED_FIRE)
+        files = FireFiles(spark, csv_dir, run_date)
+        write_report(files.rejected(), f"{out}/fire_enrich_quarantine", run_date)
+        landed = files.rows(LANDED_FIRE)
+        if not run_date:
+            empty_days = set(files.days) - set(landed.agg(F.collect_set("run_date")).first()[0])
     else:
         landed = landed_rows(spark, data_dir)
         if run_date:
@@ -82,10 +86,11 @@ def fire_enrich(
 
     enriched = enriched_rows(data_dir, landed)
     if run_date:
-        replace_day(enriched, f"{out}/{ENRICHED_FIRES}", run_date)
-    else:
-        replace_partitions(enriched, f"{out}/{ENRICHED_FIRES}", ["run_date"])
-    return enriched
+        return replace_day(enriched, path, run_date)
+    replace_partitions(enriched, path, ["run_date"])
+    for empty_day in empty_days:
+        replace_day(enriched.limit(0), path, empty_day)
+    return read_like(enriched, path)
 
 
 def fire_fallback_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,12 @@ connects them. An event is named by the date and cell of its first fire.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cindergrid.execution import broadcast_if_small, side_by_side
 from cindergrid.functions.geometry import KM_PER_DEGREE, grid_cell
 from cindergrid.operators.boxes import box_km2, unite_boxes
 from cindergrid.operators.events import CELLS_PER_DEGREE, EVENT_KEY, event_key, with_events
 from cindergrid.operators.fires import FIRE_IDENTITY, fire_reports, fires_in_cells, with_cells
 from cindergrid.operators.hulls import hull_areas
-from cindergrid.operators.joins import broadcast_if_small
 from cindergrid.operators.outlines import draw_outlines
 from cindergrid.plans.enrichment import county_map
 from cindergrid.settings import OUTLINE_BOXES
@@ -118,16 +118,24 @@ def fire_event_perimeters(spark: SparkSession, data_dir: str) -> DataFrame:
     ``share`` of the event. ``outline`` is the event's GeoJSON MultiPolygon, unburned islands included.
     An event too large for one value has these rows per map ``sheet``, each with that sheet's part.
     """
-    footprints = with_events(_footprints(read_table(spark, data_dir, "fire_detections")))
-    ground = _with_sheets(materialize(unite_boxes(footprints, "event"), "burned-ground"))
+    detections = read_table(spark, data_dir, "fire_detections")
+
+    def burned_ground() -> DataFrame:
+        footprints = with_events(_footprints(detections))
+        return _with_sheets(materialize(unite_boxes(footprints, "event"), "burned-ground"))
+
+    ground, counties = side_by_side(spark, burned_ground, lambda: county_map(data_dir, detections))
+    pieces, outlines = side_by_side(
+        spark,
+        lambda: counties.assign_boxes(ground, BORDER_PARTS_PER_DEGREE),
+        lambda: materialize(draw_outlines(ground, ["event", "sheet"]), "outlines"),
+    )
     areas = (
-        county_map(data_dir, ground)
-        .assign_boxes(ground, BORDER_PARTS_PER_DEGREE)
-        .groupBy("event", "sheet", "county_geoid")
+        pieces.groupBy("event", "sheet", "county_geoid")
         .agg(F.sum(box_km2()).alias("burned_km2"))
         .withColumn("event_km2", F.sum("burned_km2").over(Window.partitionBy("event")))
     )
-    return areas.join(draw_outlines(ground, ["event", "sheet"]), ["event", "sheet"]).select(
+    return areas.join(outlines, ["event", "sheet"]).select(
         *event_key(),
         "sheet",
         "county_geoid",

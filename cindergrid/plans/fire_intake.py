@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cindergrid.execution import use_all_cores
+from cindergrid.execution import side_by_side, use_all_cores, with_costly_columns
 from cindergrid.functions.dates import ALL_DAYS, Day, resolve_day
 from cindergrid.functions.parsing import coordinate, matches, text_lines, to_date
 from cindergrid.operators.ordered import count_before
@@ -17,17 +17,9 @@ from cindergrid.operators.runs import (
     start_hour,
     with_outcome,
 )
-from cindergrid.sources.fire_files import (
-    csv_lines,
-    fire_rows,
-    path_day,
-    path_source,
-    read_fire_files,
-    rejected_lines,
-    write_fire_files,
-)
+from cindergrid.sources.fire_files import FireFiles, path_day, path_source, write_fire_files
 from cindergrid.sources.scratch import materialize, output_folder
-from cindergrid.sources.sinks import write_table
+from cindergrid.sources.sinks import write_report, write_table
 from cindergrid.sources.tables import read_table
 
 # The area that is requested from the satellites, in degrees, limits included.
@@ -43,7 +35,9 @@ def _runs_and_fetches(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 def _outcomes(runs: DataFrame, fetches: DataFrame) -> DataFrame:
     failed = F.col("fetch_id").isNotNull() & ~has_landed()
     counts = (
-        runs.join(fetches, "run_id", "left")
+        # An outer join could not split a run with very many fetches; an inner one and a union can.
+        fetches.join(runs, "run_id")
+        .unionByName(runs, allowMissingColumns=True)
         .groupBy("run_id", "run_date")
         .agg(
             F.count_if(has_landed()).alias("n_landed"),
@@ -68,8 +62,11 @@ def fire_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     if run_date:
         runs = runs.where(F.col("run_date") == run_date)
     files = current_files(runs, fetches)
-    write_fire_files(files, f"{out}/{FIRE_FILES}")
-    write_table(with_outcome(_outcomes(runs, fetches)), f"{out}/fire_ingest_report")
+    side_by_side(
+        spark,
+        lambda: write_fire_files(files, f"{out}/{FIRE_FILES}"),
+        lambda: write_report(with_outcome(_outcomes(runs, fetches)), f"{out}/fire_ingest_report", run_date),
+    )
     return files
 
 
@@ -95,9 +92,9 @@ def fire_day_scan(
     if csv_dir is None:
         csv_dir = f"{out}/{FIRE_FILES}"
         write_fire_files(current_files(*_runs_and_fetches(spark, data_dir)), csv_dir)
-    files = read_fire_files(spark, csv_dir)
-    write_table(rejected_lines(files), f"{out}/fire_scan_quarantine")
-    return fire_rows(files)
+    files = FireFiles(spark, csv_dir)
+    write_table(files.rejected(), f"{out}/fire_scan_quarantine")
+    return files.rows()
 
 
 def fire_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,8 +104,15 @@ def fire_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     together, so a renamed, moved or spoiled column stands out as a row of its own.
     """
     fetches = read_table(spark, data_dir, "fire_fetches").where("http_status < 400")
-    lines = csv_lines(use_all_cores(fetches.select("fetch_id", "source", "body")))
-    cells = lines.where("size(cells) = size(header)").select("*", F.posexplode("cells").alias("place", "cell"))
+    cells = (
+        use_all_cores(fetches.select("fetch_id", "source", "body"))
+        .withColumn("lines", text_lines(F.col("body")))
+        .withColumn("header", F.split(F.get("lines", 0), ","))
+        .select("fetch_id", "source", "header", F.posexplode_outer("lines").alias("line_no", "line"))
+        .withColumn("cells", F.split("line", ","))
+        .where("size(cells) = size(header)")
+        .select("*", F.posexplode("cells").alias("place", "cell"))
+    )
 
     # Each kind of cell is one bit, so that a column's mix of kinds folds into one number.
     integer, decimal, date, other = 1, 2, 4, 8
@@ -182,15 +186,15 @@ def fire_area_filter(spark: SparkSession, data_dir: str, out_dir: str | None = N
         .when(F.col("x").between(WEST, EAST) & F.col("y").between(SOUTH, NORTH), "inside")
         .otherwise("outside")
     )
-    rows = (
-        read_table(spark, data_dir, "fire_landed")
-        .withColumns({"x": coordinate("longitude"), "y": coordinate("latitude")})
-        .withColumn("reason", F.explode(F.array(placement)))
-        .drop("x", "y")
-    )
+    landed = read_table(spark, data_dir, "fire_landed")
+    positioned = with_costly_columns(landed, {"x": coordinate("longitude"), "y": coordinate("latitude")})
+    rows = positioned.select(*landed.columns, placement.alias("reason"))
     inside = rows.where("reason = 'inside'").drop("reason")
     by_day = inside.withColumns({"run_date": path_day(), "source": path_source()})
-    write_table(by_day, f"{out}/fires_in_area", ["run_date", "source"])
-    write_table(rows.where("reason != 'inside'"), f"{out}/fire_area_quarantine")
+    side_by_side(
+        spark,
+        lambda: write_table(by_day, f"{out}/fires_in_area", ["run_date", "source"]),
+        lambda: write_table(rows.where("reason != 'inside'"), f"{out}/fire_area_quarantine"),
+    )
     counts = (F.count_if(F.col("reason") == kind).alias(f"n_{kind}") for kind in ("inside", "outside", "unplaced"))
     return rows.groupBy("file_path").agg(F.count("*").alias("n_rows"), *counts)

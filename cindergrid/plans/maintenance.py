@@ -5,18 +5,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cindergrid.execution import use_all_cores
+from cindergrid.execution import side_by_side, use_all_cores
 from cindergrid.functions.dates import month_folder
 from cindergrid.operators.fires import COUNTY_DAY, counted_fires, county_fire_days, county_number, fire_reports
 from cindergrid.operators.joins import match_rows
-from cindergrid.plans.enrichment import county_map, enriched_rows, landed_rows
+from cindergrid.plans.enrichment import enriched_rows, landed_rows
 from cindergrid.schemas import WEATHER
 from cindergrid.sources.files import is_complete
 from cindergrid.sources.scratch import materialize, materialize_measured, output_folder
 from cindergrid.sources.sinks import publish, read_like, replace_partitions, seed_table
 from cindergrid.sources.tables import read_table
 from cindergrid.sources.upserts import UpsertTable
-from cindergrid.sources.weather_csv import loadable_rows, parse_objects
+from cindergrid.sources.weather_csv import check_objects, loadable_rows
 
 SUMMARY = "geoid bigint, date date, num_fires bigint, avg_bright double, avg_frp double, merged_through date"
 
@@ -25,8 +25,11 @@ def load_fire_table(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     """Replace the landed days in ``<out>/fire_table``, which starts as the stored history, and read it."""
     path = f"{out}/fire_table"
     stored = read_table(spark, data_dir, "fire_detections")
-    enriched = enriched_rows(data_dir, landed_rows(spark, data_dir))
-    seed_table(stored, path, ["run_date"])
+    enriched, _ = side_by_side(
+        spark,
+        lambda: enriched_rows(data_dir, landed_rows(spark, data_dir)),
+        lambda: seed_table(stored, path, ["run_date"]),
+    )
     replace_partitions(enriched, path, ["run_date"])
     return read_like(stored, path)
 
@@ -56,7 +59,7 @@ def weather_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     path = f"{output_folder(spark, out_dir)}/merged_weather"
     stored = read_table(spark, data_dir, "county_weather").withColumn("is_new", F.lit(False))
-    incoming = loadable_rows(parse_objects(use_all_cores(read_table(spark, data_dir, "bucket_events"))))
+    incoming = loadable_rows(check_objects(use_all_cores(read_table(spark, data_dir, "bucket_events"))))
     rows = stored.unionByName(incoming.withColumn("is_new", F.lit(True)))
     wanted = rows.groupBy(*WEATHER).agg(F.min("is_new").alias("is_new"))
     if not is_complete(spark, path):

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cindergrid.execution import broadcast_if_small, side_by_side
 from cindergrid.operators.fires import COUNTY_DAY, FIRE_IDENTITY, fire_reports
-from cindergrid.operators.joins import broadcast_if_small
 from cindergrid.operators.risk import (
     FIRE_INPUTS,
     WEIGHTS,
@@ -15,7 +15,7 @@ from cindergrid.operators.risk import (
     weighted_score,
 )
 from cindergrid.sources.scratch import materialize, materialize_counted, output_folder
-from cindergrid.sources.sinks import publish
+from cindergrid.sources.sinks import swap_in
 from cindergrid.sources.tables import read_table
 
 RISK_TABLE = "risk"
@@ -42,8 +42,8 @@ def stored_scoring(spark: SparkSession, data_dir: str) -> RiskScoring:
 
 
 def publish_risk(weather: DataFrame, detections: DataFrame, out: str) -> DataFrame:
-    """Replace the risk table below ``out``. Bad input fails before the old table is touched."""
-    return publish(RiskScoring.from_detections(weather, detections).table(), f"{out}/{RISK_TABLE}")
+    """Replace the risk table below ``out``. A refresh that fails leaves the old table in place."""
+    return swap_in(RiskScoring.from_detections(weather, detections).table(), f"{out}/{RISK_TABLE}")
 
 
 def risk_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -96,7 +96,7 @@ def risk_refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     Old days change through late fires, and all days do when an extreme moves.
     """
     weather, detections = stored_history(spark, data_dir)
-    last_date, last_delivery = weather.agg(F.max("date")).first()[0], detections.agg(F.max("run_date")).first()[0]
+    last_date, last_delivery = weather.agg(F.max("date")).scalar(), detections.agg(F.max("run_date")).scalar()
 
     # One pass removes repeats for both refreshes: a fire is old if any of its copies is.
     reports = fire_reports(detections, (F.col("run_date") < last_delivery).alias("is_old"))
@@ -119,9 +119,9 @@ def risk_refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     old_weather = weather.where(F.col("date").isNull() | (F.col("date") < last_date))
     old, new = F.col("old_score"), F.col("new_score")
+    old_scores, new_scores = side_by_side(spark, lambda: scores("old", old_weather), lambda: scores("new", weather))
     return (
-        scores("old", old_weather)
-        .join(scores("new", weather), COUNTY_DAY, "full")
+        old_scores.join(new_scores, COUNTY_DAY, "full")
         .where(~old.eqNullSafe(new))
         .withColumn("change_kind", F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed"))
     )

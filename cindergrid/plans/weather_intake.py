@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cindergrid.execution import use_all_cores
+from cindergrid.execution import side_by_side, use_all_cores
 from cindergrid.functions.dates import ALL_DAYS, Day, resolve_day
 from cindergrid.functions.parsing import to_date
 from cindergrid.operators.counties import CountyList
@@ -21,9 +21,9 @@ from cindergrid.plans.counties import COUNTY_LIST, county_list, county_list_buil
 from cindergrid.sources.forecast_json import POSITION_ELEMENT, first_day, parse_responses, request_body
 from cindergrid.sources.gazetteer import read_county_json
 from cindergrid.sources.scratch import materialize, output_folder
-from cindergrid.sources.sinks import publish, table_writer
+from cindergrid.sources.sinks import table_writer, write_report
 from cindergrid.sources.tables import read_table
-from cindergrid.sources.weather_csv import parse_objects, write_weather_days
+from cindergrid.sources.weather_csv import check_objects, write_weather_days
 
 # A forecast's grid point lies within this many degrees of the point that was asked for.
 GRID_TOLERANCE_DEGREES = 0.1
@@ -98,21 +98,29 @@ def weather_ingest(
     """
     run_date = resolve_day(day)
     out = output_folder(spark, out_dir)
-    if county_list_dir is None:
-        county_list_build(spark, data_dir, out)
-        county_list_dir = f"{out}/{COUNTY_LIST}"
-    counties = CountyList.from_published(read_county_json(spark, county_list_dir)).require_any()
-
     runs, responses = weather_runs(read_table(spark, data_dir, "ingest_runs")), _responses(spark, data_dir)
     if run_date:
         runs = runs.where(F.col("run_day") == run_date.isoformat())
         responses = responses.join(runs, "run_id", "left_semi")
-    parsed = materialize(parse_responses(responses).select("run_id", "batch_no", "elements"), "responses")
-    report = publish(with_outcome(_run_report(runs, parsed, counties)), f"{out}/weather_ingest_report")
 
+    def published_counties() -> CountyList:
+        if not county_list_dir:
+            county_list_build(spark, data_dir, out)
+        county_json = read_county_json(spark, county_list_dir or f"{out}/{COUNTY_LIST}")
+        return CountyList.from_published(county_json).require_any()
+
+    def parsed_responses() -> DataFrame:
+        return materialize(parse_responses(responses).select("run_id", "batch_no", "elements"), "responses")
+
+    counties, parsed = side_by_side(spark, published_counties, parsed_responses)
+    report = _run_report(runs, parsed, counties)
     pairs = counties.pair(parsed.join(_stored_runs(report), "run_id"))
     rows = pairs.select("run_day", "geoid", "county", "state", "lat", "lon", *first_day(F.col("element")))
-    write_weather_days(rows, f"{out}/{WEATHER_FILES}")
+    side_by_side(
+        spark,
+        lambda: write_weather_days(rows, f"{out}/{WEATHER_FILES}"),
+        lambda: write_report(with_outcome(report), f"{out}/weather_ingest_report", run_date),
+    )
     return rows
 
 
@@ -146,10 +154,10 @@ def weather_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A redelivered event is appended once per delivery, which ``n_appended`` makes visible.
     """
-    objects = parse_objects(use_all_cores(read_table(spark, data_dir, "bucket_events")))
+    objects = check_objects(use_all_cores(read_table(spark, data_dir, "bucket_events")))
     events = objects.groupBy("event_id", F.concat_ws("/", "bucket_name", "object_name").alias("object_path")).agg(
         F.count("*").alias("n_deliveries"),
-        F.max(F.array_size("rows")).cast("bigint").alias("n_lines"),
+        F.max(F.array_size("lines")).cast("bigint").alias("n_lines"),
         F.max("n_bad_lines").cast("bigint").alias("n_bad_lines"),
     )
     loaded, rejected = F.col("n_bad_lines") == 0, F.col("n_bad_lines") > 0

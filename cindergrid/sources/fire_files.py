@@ -6,16 +6,21 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cindergrid.functions.parsing import text_lines, to_date, typed, unescape_path
+from cindergrid.execution import broadcast_if_small, with_costly_columns
+from cindergrid.functions.parsing import to_date, typed, unescape_path
 from cindergrid.schemas import FIRE
+from cindergrid.sources.scratch import materialize_measured
 from cindergrid.sources.sinks import partition_writer
 
 FILE_SUFFIX = "-raw.csv"
 
-# Day and source in the two folder layouts that can be read.
-PARTITIONED_PATH = r"/run_date=([^/]*)/source=([^/]*)/[^/]*\z"
+# Day and source in the two folder layouts that can be read. Spark names an empty value's folder by a default.
+PARTITIONED_PATH = r"/run_date=([^/]*)/source=(?:__HIVE_DEFAULT_PARTITION__|([^/]*))/[^/]*\z"
 PLAIN_PATH = r"(?s)(?:\A|/)(\d{4}-\d\d-\d\d)/([^/]*?)(?:-raw)?(?:\.csv)?\z"
 
+# A file's path and header take up about as much as this many narrow rows.
+HEADER_WEIGHT = 10
+
 
 def landing_path(run_date: str, source: str) -> Column:
     """The name that a day's file of one source is known by: ``<yyyy-MM-dd>/<source>-raw.csv``."""
@@ -33,67 +38,106 @@ def path_source() -> Column:
 
 
 def write_fire_files(files: DataFrame, root: str) -> None:
-    """Store each ``body`` as text under its ``run_date`` and ``source``, replacing only those folders."""
-    partition_writer(files.select("run_date", "source", "body"), ["run_date", "source"]).text(root)
+    """Store each ``body`` as text under its ``run_date`` and ``source``, replacing only those folders.
 
+    The file is the body itself, with a line end added if its last line has none.
+    """
+    # The writer appends a line feed, which must not turn a final carriage return into a line end.
+    body = F.col("body")
+    text = (
+        F.when(body.endswith("\n"), F.left(body, F.length(body) - 1))
+        .when(body.endswith("\r"), F.concat(body, F.lit("\r")))
+        .otherwise(body)
+    )
+    partition_writer(files.select("run_date", "source", text.alias("text")), ["run_date", "source"]).text(root)
 
-def read_fire_files(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
-    """``run_date``, ``source`` and ``body`` of every file below ``root``, or of one day's.
 
-    Reads what ``write_fire_files`` stored as well as plain ``<day>/<source>-raw.csv`` folders.
-    """
-    folder = f"{root}/{{{day},run_date={day}}}" if day else root
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    path = unescape_path(F.col("_metadata.file_path"))
-    partitioned = path.rlike(PARTITIONED_PATH)
+def _provenance(file: Column) -> list[Column]:
+    path = unescape_path(file)
 
-    def path_part(group: int) -> Column:
-        value = unescape_path(F.regexp_extract(path, PARTITIONED_PATH, group))
-        return F.when(partitioned, value).otherwise(F.regexp_extract(path, PLAIN_PATH, group))
+    def part(group: int) -> Column:
+        partition_value = unescape_path(F.regexp_extract(path, PARTITIONED_PATH, group))
+        plain_value = F.regexp_extract(path, PLAIN_PATH, group)
+        return F.when(path.rlike(PARTITIONED_PATH), partition_value).otherwise(plain_value)
 
-    # Spark's text writer ends every body with a line feed of its own.
-    body = F.when(partitioned, F.expr("left(value, length(value) - 1)")).otherwise(F.col("value"))
-    return files.select(to_date(path_part(1)).alias("run_date"), path_part(2).alias("source"), body.alias("body"))
+    return [to_date(part(1)).alias("run_date"), part(2).alias("source")]
 
 
-def csv_lines(files: DataFrame) -> DataFrame:
-    """One row per non-empty ``line`` of ``body``, with its ``cells``. Line 0 is the ``header``.
+def _headers(lines: DataFrame) -> DataFrame:
+    """Per ``file``, its first non-empty line as ``header``, and that line's ``n_repeats`` further down.
 
-    A file without any line keeps one row, in which all of these are null.
+    A line that lacks one of the column names cannot be a usable header. All those count as one null
+    line, so that only a few rows per file reach the shuffle.
     """
-    keys = [name for name in files.columns if name != "body"]
+    candidate = F.when(F.col("line").contains("latitude"), F.col("line")).alias("header")
+    start = F.when(F.col("place").isNotNull(), F.struct("block", "place"))
     return (
-        files.select(*keys, text_lines(F.col("body")).alias("lines"))
-        .withColumn("header", F.split(F.get("lines", 0), ","))
-        .select(*keys, "header", F.posexplode_outer("lines").alias("line_no", "line"))
-        .withColumn("cells", F.split("line", ","))
+        lines.groupBy("file", "block", candidate)
+        .agg(F.expr("min(place) FILTER (WHERE line != '') AS place"), F.count("*").alias("n_lines"))
+        .groupBy("file", "header")
+        .agg(F.min(start).alias("start"), (F.sum("n_lines") - 1).cast("int").alias("n_repeats"))
+        .groupBy("file")
+        .agg(F.min_by(F.struct("header", "n_repeats"), "start").alias("first"))
+        .select("file", "first.*", F.isnull("first").alias("is_empty"))
     )
 
 
-def _checked_lines(files: DataFrame) -> DataFrame:
-    """Lines with the ``places`` of the fire columns in their file; null if its header is unusable."""
-    header = F.split(F.regexp_extract("body", r"\A(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)", 1), ",")
-    wanted = F.lit(list(FIRE))
-    names_each_once = F.sort_array(F.filter("names", lambda name: name.isin(*FIRE))) == F.sort_array(wanted)
-    places = F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
-    return csv_lines(files.withColumn("names", header).withColumn("places", F.when(names_each_once, places)).drop("names"))
+def _checked_files(headers: DataFrame) -> DataFrame:
+    """Add provenance, the ``places`` of the fire columns, and the ``reason`` for rejecting the file, if any."""
+    names, wanted = F.split("header", ","), F.lit(list(FIRE))
+    names_each_once = F.sort_array(F.filter(names, lambda name: name.isin(*FIRE))) == F.sort_array(wanted)
+    reason = (
+        F.when(F.col("is_empty"), "empty_file")
+        .when(F.isnull("run_date"), "bad_path")
+        .when(~names_each_once.eqNullSafe(True), "bad_header")
+    )
+    return headers.select("*", *_provenance(F.col("file"))).select(
+        "*",
+        F.size(names).alias("n_cells"),
+        F.transform(wanted, lambda name: (F.array_position(names, name) - 1).cast("int")).alias("places"),
+        reason.alias("reason"),
+    )
 
 
-def fire_rows(files: DataFrame, columns: Mapping[str, str] = FIRE) -> DataFrame:
-    """The typed data lines of the files. Cells are matched by header name, never by position."""
-    lines = _checked_lines(files).where("places IS NOT NULL AND line_no > 0 AND size(cells) = size(header)")
-    cells = [F.expr(f"get(cells, places[{index}])").alias(name) for index, name in enumerate(FIRE)]
-    return lines.select("run_date", "source", *cells).withColumns(
-        {name: typed(F.col(name), kind) for name, kind in columns.items()}
-    )
+class FireFiles:
+    """The CSV files below a folder, or those of one day.
 
+    Takes what ``write_fire_files`` stored as well as plain ``<day>/<source>-raw.csv`` folders. Files are
+    read by lines, so a large one is split among tasks. Each line is joined with its file's header,
+    because sources reorder their columns and Spark's CSV reader matches cells by position.
+    """
 
-def rejected_lines(files: DataFrame) -> DataFrame:
-    """Every line that ``fire_rows`` leaves out, with the ``reason``."""
-    reason = (
-        F.when(F.col("header").isNull(), "empty_file")
-        .when(F.col("places").isNull(), "bad_header")
-        .when(F.size("cells") != F.size("header"), "cell_count")
-    )
-    lines = _checked_lines(files).select("run_date", "source", "line_no", "line", reason.alias("reason"))
-    return lines.where(F.col("reason").isNotNull())
+    def __init__(self, spark: SparkSession, root: str, day: dt.date | None = None):
+        folder = f"{root}/{{{day},run_date={day}}}" if day else root
+        lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
+            "_metadata.file_path AS file",
+            "_metadata.file_block_start AS block",
+            r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
+        )
+        # A block is read in order by one task, so these numbers order its lines.
+        headers = _headers(lines.withColumn("place", F.monotonically_increasing_id()))
+        self._files, found = materialize_measured(
+            _checked_files(headers), "fire-files", n_files=F.count("*"), days=F.collect_set("run_date")
+        )
+        self.days: list[dt.date] = sorted(found["days"])
+        files = broadcast_if_small(self._files, found["n_files"] * HEADER_WEIGHT)
+        self._lines = lines.where("line != ''").join(files, "file")
+
+    def rows(self, columns: Mapping[str, str] = FIRE) -> DataFrame:
+        """``run_date``, ``source`` and the typed cells of every good line. An unfit cell is null."""
+        repeats = self._files.selectExpr("*", "explode(array_repeat(header, n_repeats)) AS line")
+        lines = self._lines.where("line != header").unionByName(repeats, allowMissingColumns=True)
+        cells = [f"get(cells, places[{index}]) AS {name}" for index, name in enumerate(FIRE)]
+        return (
+            with_costly_columns(lines.where("reason IS NULL"), {"cells": F.split("line", ",")})
+            .where("size(cells) = n_cells")
+            .selectExpr("run_date", "source", *cells)
+            .withColumns({name: typed(F.col(name), kind) for name, kind in columns.items()})
+        )
+
+    def rejected(self) -> DataFrame:
+        """Every line that ``rows`` leaves out, and a row for every empty file, with the ``reason``."""
+        lines = self._lines.where("reason IS NOT NULL OR size(split(line, ',')) != n_cells")
+        return lines.unionByName(self._files.where("is_empty"), allowMissingColumns=True).selectExpr(
+            "file", "run_date", "source", "line", "coalesce(reason, 'cell_count') AS reason"
+        )

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cindergrid.execution import with_costly_columns
 from cindergrid.functions.dates import FORECAST_ZONE
 from cindergrid.functions.parsing import to_date
 
@@ -56,8 +57,7 @@ def parse_responses(responses: DataFrame, element_type: str = WEATHER_ELEMENT) -
     content, marker = F.get("parsed", 0), F.get("parsed", 1)
     whole = (F.size("parsed") == 2) & (F.size(marker) == 0) & (~is_object | (F.size(content) == 1))
     return (
-        # As a generated column the parse runs once, wherever later filters are pushed.
-        responses.withColumn("parsed", F.explode(F.array(parsed)))
+        with_costly_columns(responses, {"parsed": parsed})
         .withColumn("elements", F.when(whole, content))
         .withColumn("problem", F.when(~answered, "failed").when(F.col("elements").isNull(), "malformed"))
         .drop("parsed")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cindergrid.execution import side_by_side
 from cindergrid.functions.parsing import non_empty, strip
 from cindergrid.schemas import COUNTY, ddl
 from cindergrid.sources.sinks import CSV_OPTIONS, table_writer
@@ -38,8 +39,11 @@ def gazetteer_cells(lines: DataFrame) -> DataFrame:
 def write_county_list(counties: DataFrame, path: str) -> None:
     """Replace ``<path>/json`` and ``<path>/csv``. Files in name order hold the rows in list order."""
     ordered = counties.orderBy("list_no").select(*COUNTY)
-    table_writer(ordered).json(f"{path}/json", ignoreNullFields=False)
-    table_writer(ordered).csv(f"{path}/csv", **CSV_OPTIONS)
+    side_by_side(
+        counties.sparkSession,
+        lambda: table_writer(ordered).json(f"{path}/json", ignoreNullFields=False),
+        lambda: table_writer(ordered).csv(f"{path}/csv", **CSV_OPTIONS),
+    )
 
 
 def read_county_json(spark: SparkSession, path: str) -> DataFrame:

@@ -5,12 +5,17 @@ A written table survives lost executors, cuts the lineage, and gives the planner
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cindergrid.sources.files import make_temporary_folder
+from cindergrid.sources.files import TemporaryFolder
+
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -25,15 +30,28 @@ def _shared_folder(spark: SparkSession) -> str:
 
 @cache
 def _application_folder(application_id: str, shared_folder: str) -> str:
-    folder = f"{shared_folder.rstrip('/')}/cindergrid-{application_id}-{uuid.uuid4().hex}"
-    make_temporary_folder(SparkSession.active(), folder)
-    return folder
+    return TemporaryFolder(SparkSession.active(), shared_folder, f"cindergrid-{application_id}").path
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _scope_folder.get() or _application_folder(spark.sparkContext.applicationId, _shared_folder(spark))
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path that lasts as long as the application."""
-    folder = _application_folder(spark.sparkContext.applicationId, _shared_folder(spark))
-    return f"{folder}/{label}-{uuid.uuid4().hex}"
+    """An unused path that lasts as long as the enclosing ``scratch_scope``, or else the application."""
+    return f"{_current_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables made inside the block when it ends, so that repeated work does not pile them up."""
+    folder = TemporaryFolder(spark, _current_folder(spark), "scope")
+    token = _scope_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:

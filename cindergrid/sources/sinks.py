@@ -3,9 +3,11 @@
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, Observation
+from pyspark.sql import functions as F
 
 from cindergrid.execution import has_small_input, spread_by
+from cindergrid.functions.dates import ALL_DAYS
 from cindergrid.sources.files import is_complete
 
 # Plain CSV as other tools read it: quotes are doubled, and cells keep their spaces.
@@ -51,6 +53,19 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
     return read_like(rows, path)
 
 
+def swap_in(rows: DataFrame, path: str) -> DataFrame:
+    """Like ``publish``, but the old table stays readable until the new one is complete, also after a failure.
+
+    Spark stages and swaps only partitions, so the table lives in a single one, ``edition=current``.
+    """
+    written, current = Observation(), f"{path}/edition=current"
+    edition = rows.observe(written, F.count("*").alias("n_rows")).withColumn("edition", F.lit("current"))
+    edition.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("edition").parquet(path)
+    if not written.get["n_rows"]:
+        write_table(rows.limit(0), current)
+    return read_like(rows, current)
+
+
 def seed_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a table's first content, unless an earlier run finished doing so."""
     if not is_complete(rows.sparkSession, path):
@@ -61,6 +76,12 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
     partition_writer(rows, partition_by).parquet(path)
 
 
-def replace_day(rows: DataFrame, path: str, day: dt.date) -> None:
-    """Replace one ``run_date`` folder. Unlike ``replace_partitions``, no rows means an empty day."""
-    write_table(rows.drop("run_date").hint("rebalance"), f"{path}/run_date={day.isoformat()}")
+def replace_day(rows: DataFrame, path: str, day: dt.date) -> DataFrame:
+    """Replace and read one ``run_date`` folder. Unlike ``replace_partitions``, no rows means an empty day."""
+    stored = publish(rows.drop("run_date"), f"{path}/run_date={day.isoformat()}")
+    return stored.withColumn("run_date", F.lit(day)).select(*rows.columns)
+
+
+def write_report(rows: DataFrame, path: str, day: dt.date | None) -> None:
+    """Replace the report of a run over one day, or over all days, and keep those of other runs."""
+    write_table(rows, f"{path}/days={day or ALL_DAYS}")

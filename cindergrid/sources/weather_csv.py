@@ -6,7 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cindergrid.functions.parsing import quoted_cells, text_lines, typed, unescape_path
+from cindergrid.execution import with_costly_columns
+from cindergrid.functions.parsing import USUAL_CELLS, matches, non_empty, quoted_cells, text_lines, typed, unescape_path
 from cindergrid.schemas import WEATHER, ddl
 from cindergrid.settings import BATCH_BYTES
 from cindergrid.sources.files import absolute_path
@@ -52,30 +53,27 @@ def is_data_object() -> Column:
     return name.endswith(".csv") & ~name.startswith(".")
 
 
-def _typed_row(cells: Column) -> Column:
-    return F.struct(*(typed(F.get(cells, place), kind).alias(name) for place, (name, kind) in enumerate(WEATHER.items())))
-
-
-def _is_bad(cells: Column, row: Column) -> Column:
-    unfit = (row[name].isNull() & (F.get(cells, place) != "") for place, name in enumerate(WEATHER))
+def _is_bad(cells: Column) -> Column:
+    texts = ((F.get(cells, place), kind) for place, kind in enumerate(WEATHER.values()) if kind != "string")
+    unfit = ((text != "") & typed(text, kind).isNull() for text, kind in texts)
     return reduce(operator.or_, unfit, F.size(cells) != len(WEATHER))
 
 
-def parse_objects(events: DataFrame) -> DataFrame:
-    """Replace ``body`` by the typed ``rows`` of its data lines and the count of ``n_bad_lines``.
+def check_objects(events: DataFrame) -> DataFrame:
+    """Replace ``body`` by its data ``lines`` and the count of ``n_bad_lines``.
 
-    An object is judged within its own row, so loading it whole or not at all needs no shuffle.
-    Both columns are null for objects that are no weather files.
+    An object is judged within its own row, so loading it whole or not at all needs no shuffle. One
+    pattern passes the usual lines; only the others are taken apart. Both columns are null for objects
+    that are no weather files.
     """
-    cells = F.transform(text_lines(F.col("body"), skip=1), quoted_cells)
-    return (
-        events.withColumn("cells", F.when(is_data_object(), cells))
-        .withColumn("rows", F.transform("cells", _typed_row))
-        .withColumn("n_bad_lines", F.array_size(F.array_remove(F.zip_with("cells", "rows", _is_bad), False)))
-        .drop("body", "cells")
-    )
+    usual_line = ",".join(USUAL_CELLS[kind] for kind in WEATHER.values())
+    unusual = F.transform(F.filter("lines", lambda line: ~matches(line, usual_line)), quoted_cells)
+    objects = with_costly_columns(events, {"lines": F.when(is_data_object(), text_lines(F.col("body"), skip=1))})
+    return with_costly_columns(objects.drop("body"), {"n_bad_lines": F.array_size(F.filter(unusual, _is_bad))})
 
 
 def loadable_rows(objects: DataFrame) -> DataFrame:
-    """The weather rows of the parsed objects that have no bad line."""
-    return objects.select(F.inline(F.when(F.col("n_bad_lines") == 0, F.col("rows"))))
+    """The weather rows of the checked objects that have no bad line."""
+    lines = objects.where("n_bad_lines = 0").select(F.explode("lines").alias("line"))
+    values = (non_empty(F.get("cells", place)).cast(kind) for place, kind in enumerate(WEATHER.values()))
+    return lines.select(quoted_cells(F.col("line")).alias("cells")).select(*values).toDF(*WEATHER)

@@ -13,15 +13,20 @@ from pyspark.sql.types import StructType
 from cindergrid.functions.dates import month_folder
 from cindergrid.operators.joins import match_rows
 from cindergrid.sources.files import exists
-from cindergrid.sources.scratch import materialize_measured
+from cindergrid.sources.scratch import materialize_measured, scratch_scope
 from cindergrid.sources.sinks import replace_partitions, write_table
 from cindergrid.sources.upserts import UpsertTable
 
 
 def drain(stream: DataFrame, checkpoint: str, process: Callable[[DataFrame, int], None], mode: str = "append") -> None:
     """Process everything that has arrived, batch by batch, and return."""
+
+    def process_in_scope(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            process(batch, batch_id)
+
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    writer.trigger(availableNow=True).foreachBatch(process).start().awaitTermination()
+    writer.trigger(availableNow=True).foreachBatch(process_in_scope).start().awaitTermination()
 
 
 def fold_into(table: UpsertTable, changes: DataFrame, batch_id: int, fold: Callable[[DataFrame], DataFrame]) -> None:
@@ -66,7 +71,9 @@ class Ledger:
         if batch_id == 0:
             write_table(fresh, self.path, ["month", "batch_id"])
             return self.read()
-        fresh, found = materialize_measured(fresh, "arrivals", months=F.collect_set("month"), dates=F.collect_set("date"))
+        fresh, found = materialize_measured(
+            fresh, "arrivals", months=F.collect_set("month"), dates=F.collect_set("date")
+        )
         same_dates = F.col("date").isin(list(found["dates"])) | F.col("date").isNull()
         seen = self.read(found["months"]).where((F.col("batch_id") < batch_id) & same_dates)
         unseen = match_rows(fresh, seen.select(*self.columns), self.columns, "left_anti")

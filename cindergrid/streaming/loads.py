@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cindergrid.execution import use_all_cores
+from cindergrid.execution import side_by_side, use_all_cores
 from cindergrid.functions.dates import month_folder
 from cindergrid.operators.runs import RUN_ORDER, weather_runs
 from cindergrid.plans.counties import county_list
@@ -16,7 +16,7 @@ from cindergrid.sources.scratch import materialize, output_folder
 from cindergrid.sources.sinks import replace_partitions, write_table
 from cindergrid.sources.tables import read_table, stream_table
 from cindergrid.sources.upserts import UpsertTable
-from cindergrid.sources.weather_csv import is_data_object, loadable_rows, parse_objects, stream_drop_folder
+from cindergrid.sources.weather_csv import check_objects, is_data_object, loadable_rows, stream_drop_folder
 from cindergrid.streaming.batches import drain, fold_into
 
 
@@ -27,9 +27,13 @@ def append_weather_objects(events: DataFrame, table: str) -> DataFrame:
     """
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        objects = materialize(parse_objects(use_all_cores(batch)), "weather-objects")
-        write_table(objects.where("n_bad_lines > 0").drop("rows"), f"{table}_rejected/load_id={batch_id}")
-        write_table(loadable_rows(objects), f"{table}/load_id={batch_id}")
+        objects = check_objects(use_all_cores(batch))
+        rejected = objects.where("n_bad_lines > 0").drop("lines")
+        side_by_side(
+            batch.sparkSession,
+            lambda: write_table(rejected, f"{table}_rejected/load_id={batch_id}"),
+            lambda: write_table(loadable_rows(objects), f"{table}/load_id={batch_id}"),
+        )
 
     make_folder(events.sparkSession, table)
     drain(events.where(is_data_object()), f"{table}/_checkpoint", append)
@@ -94,7 +98,8 @@ def stream_forecast_upsert(spark: SparkSession, data_dir: str, out_dir: str | No
     def upsert(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_responses(use_all_cores(batch))
         parsed = materialize(parsed.withColumn("body", F.expr("if(problem IS NULL, NULL, body)")), "responses")
-        write_table(parsed.where("problem IS NOT NULL").drop("elements"), f"{out}/unusable_responses/batch_id={batch_id}")
+        unusable = parsed.where("problem IS NOT NULL").drop("elements")
+        write_table(unusable, f"{out}/unusable_responses/batch_id={batch_id}")
         forecasts = (
             counties.pair(parsed.join(runs, "run_id"))
             .select("geoid", *rank, *first_day(F.col("element")), F.lit(1).alias("n_forecasts"))
