@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 
 from cindergrid.functions.dates import resolve_day
-from cindergrid.jobs import JOBS
+from cindergrid.jobs import IMPORTS, JOBS
 from cindergrid.session import build_session
 from cindergrid.sources.sinks import write_table
 
@@ -21,11 +21,12 @@ OPTIONS = {
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cindergrid", description="County-level fire and weather analytics.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for job in JOBS:
+    for job in (*IMPORTS, *JOBS):
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(job.__name__, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
-        command.add_argument("--data", required=True, help="the folder of the input tables")
+        source = "the file to import" if job in IMPORTS else "the folder of the input tables"
+        command.add_argument("--data", required=True, help=source)
         command.add_argument("--out", help="the folder to publish to; without it, only the first rows are shown")
         for name in inspect.signature(job).parameters:
             if name in OPTIONS:

@@ -41,9 +41,9 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a small scan of raw bodies, which compress so well that one split can take minutes to parse."""
-    return spread_by(scan) if has_small_input(scan) else scan
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a small input before parsing raw bodies, which compress so well that one split can take minutes."""
+    return spread_by(rows) if has_small_input(rows) else rows
 
 
 def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

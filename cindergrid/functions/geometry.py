@@ -22,6 +22,12 @@ def grid_cell(degrees: str | Column, cells_per_degree: float) -> Column:
     return F.floor((F.col(degrees) if isinstance(degrees, str) else degrees) * float(cells_per_degree))
 
 
+def snapped(degrees: str, points_per_degree: int) -> Column:
+    """The nearest point of a lattice. A number too large to be scaled is one already."""
+    value = F.col(degrees)
+    return F.when(F.abs(value) < 2.0**53, F.rint(value * points_per_degree) / points_per_degree).otherwise(value)
+
+
 def ring_edges(ring: Column) -> Column:
     """A ring's edges, last vertex to first included. Doubled vertices give edges of zero length."""
     starts = [ring["x"], ring["y"]]

@@ -35,6 +35,7 @@ JOBS = (
     weather_intake.weather_ingest,
     weather_intake.weather_ingest_outcomes,
     weather_intake.forecast_position_check,
+    weather_intake.forecast_realign,
     weather_intake.weather_load_audit,
     weather_intake.ingest_backfill_plan,
     enrichment.fire_enrich,
@@ -49,6 +50,7 @@ JOBS = (
     quality.weather_validation,
     quality.weather_coverage_gaps,
     quality.weather_forecast_conflicts,
+    quality.county_reconciliation,
     risk.risk_refresh,
     risk.risk_components,
     risk.risk_point_in_time,
@@ -63,12 +65,14 @@ JOBS = (
     risk_reports.approx_risk_classes,
     risk_evaluation.risk_backtest,
     risk_evaluation.risk_weight_sensitivity,
+    risk_evaluation.risk_without_static_sources,
     risk_evaluation.weather_fire_correlation,
     fire_activity.fire_heat_tiles,
     fire_activity.fire_static_sources,
     fire_activity.fire_satellite_confirmation,
     fire_activity.fire_local_day,
     fire_activity.fire_neighbor_exposure,
+    fire_activity.fire_hot_spots,
     fire_activity.county_hops_to_fire,
     fire_activity.approx_fire_power_quantiles,
     fire_activity.approx_burning_cells,
@@ -76,6 +80,7 @@ JOBS = (
     fire_events.fire_event_growth,
     fire_events.fire_event_perimeters,
     weather.weather_dryness,
+    weather.weather_drought_index,
     weather.weather_anomalies,
     weather.weather_gap_fill,
     weather.fire_weather_asof,

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cindergrid.functions.geometry import EARTH_RADIUS_KM
+from cindergrid.functions.geometry import EARTH_RADIUS_KM, snapped
 
 BOX = ["west", "south", "east", "north"]
 
@@ -58,10 +58,10 @@ def unite_boxes(boxes: DataFrame, key: str) -> DataFrame:
             keys = np.repeat(batch[key].to_numpy(), [len(tile) for tile in united])
             yield pa.record_batch({key: keys, **dict(zip(BOX, np.concatenate(united).T))})
 
-    snapped = boxes.withColumns({side: F.rint(F.col(side) * LATTICE_PER_DEGREE) / LATTICE_PER_DEGREE for side in BOX})
+    on_lattice = boxes.withColumns({side: snapped(side, LATTICE_PER_DEGREE) for side in BOX})
     tile = [key, "grid_x", "grid_y"]
     return (
-        cut_along_grid(snapped.where("west < east AND south < north"), TILES_PER_DEGREE)
+        cut_along_grid(on_lattice.where("west < east AND south < north"), TILES_PER_DEGREE)
         .groupBy(*tile, "west", "south", "north")
         .agg(F.max("east").alias("east"))
         .groupBy(*tile)

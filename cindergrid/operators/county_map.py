@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cindergrid.execution import broadcast_if_small, can_broadcast, side_by_side
-from cindergrid.functions.geometry import EDGE_ENDS, POSITION, grid_cell
+from cindergrid.functions.geometry import EDGE_ENDS, POSITION, grid_cell, snapped
 from cindergrid.operators.boxes import cut_along_grid
 from cindergrid.operators.containment import cell_key, containing_counties, cover_index
 from cindergrid.operators.nearest_border import BorderTiles
@@ -18,16 +18,6 @@ from cindergrid.sources.scratch import materialize, materialize_counted, materia
 LOOKUPS_PER_CELL = 8
 
 
-def _simplified(edges: DataFrame, tolerance: float) -> DataFrame:
-    """Snap vertices to a lattice, which turns most edges of a detailed border into points.
-
-    No border moves by more than half the tolerance, so a county found on the simplified map is at
-    most the tolerance further away than the right one.
-    """
-    step = 2.0 ** math.floor(math.log2(tolerance / math.sqrt(2)))
-    return edges.withColumns({name: F.rint(F.col(name) / step) * step for name in EDGE_ENDS})
-
-
 def _grid_resolution(n_cells: int, area: float, squared_lengths: float) -> float:
     """Cells per degree, a power of two, at which neither the shapes nor their edges' boxes exceed ``n_cells``."""
     side = math.sqrt(max(abs(area), 4 * squared_lengths) / n_cells)
@@ -53,14 +43,14 @@ class CountyMap:
     Lookups take a DataFrame with numeric ``latitude`` and ``longitude`` and keep all its columns. A
     row in a cell that no border touches gets its county from one join and is not shuffled. The others
     are worked out once per distinct position. The more ``expected_lookups``, the finer the grid, and
-    so the fewer of those. With a ``tolerance`` in degrees, points that near a border may get the
-    county on either side.
+    so the fewer of those. With a ``lattice``, vertices snap to that many points per degree, which
+    removes most edges of a detailed border and moves none by more than half a lattice diagonal.
     """
 
-    def __init__(self, shapes: DataFrame, expected_lookups: int = 0, tolerance: float = 0.0):
+    def __init__(self, shapes: DataFrame, expected_lookups: int = 0, lattice: int | None = None):
         edges = feature_edges(usable_features(shapes))
-        if tolerance:
-            edges = _simplified(edges, tolerance)
+        if lattice:
+            edges = edges.withColumns({name: snapped(name, lattice) for name in EDGE_ENDS})
         # Every ring keeps its first edge, so that even an islet snapped to a point can be nearest.
         edges, size = materialize_measured(
             edges.where(has_length() | (F.col("edge_no") == 0)).select("feature_id", "geoid", *EDGE_ENDS),

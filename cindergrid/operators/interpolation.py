@@ -5,12 +5,10 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cindergrid.execution import broadcast_if_small
 from cindergrid.functions.geometry import EARTH_RADIUS_KM
-from cindergrid.settings import TASK_ROWS
-from cindergrid.sources.scratch import materialize, materialize_counted
+from cindergrid.operators.slices import apply_in_slices
+from cindergrid.sources.scratch import materialize
 
 N_NEAREST = 3
 
@@ -69,12 +67,10 @@ def interpolate(positions: DataFrame, sites: DataFrame, columns: Sequence[str])
     """Add ``nearest_geoid`` and the columns' inverse-square-distance means over the three nearest sites.
 
     ``positions`` has ``date``, ``latitude`` and ``longitude``. ``sites`` has at most one row per
-    ``date`` and ``geoid``, at ``lat`` and ``lon``. A day with more positions than a task should take
-    is cut into slices, each of which gets a copy of that day's sites.
+    ``date`` and ``geoid``, at ``lat`` and ``lon``, so the counties bound what one day's positions are given.
     """
 
     def estimate(points: pa.Table, day_sites: pa.Table) -> pa.Table:
-        points = points.drop_columns("slice")
         if not (points.num_rows and day_sites.num_rows):
             for name, kind in {"nearest_geoid": pa.int64(), **dict.fromkeys(columns, pa.float64())}.items():
                 points = points.append_column(name, pa.nulls(points.num_rows, kind))
@@ -84,7 +80,8 @@ def interpolate(positions: DataFrame, sites: DataFrame, columns: Sequence[str])
         points = points.take(np.argsort(_tile_centers(points["latitude"].to_numpy(), points["longitude"].to_numpy())))
         parts = []
         for part in points.to_batches(max(1, MATRIX_ENTRIES // day_sites.num_rows)):
-            nearest, km = _nearest_sites(part["latitude"].to_numpy(), part["longitude"].to_numpy(), site["lat"], site["lon"])
+            lat, lon = part["latitude"].to_numpy(), part["longitude"].to_numpy()
+            nearest, km = _nearest_sites(lat, lon, site["lat"], site["lon"])
             part = part.append_column("nearest_geoid", pa.array(site["geoid"][nearest[:, 0]]))
             for name in columns:
                 mean = np.average(site[name][nearest], axis=1, weights=np.maximum(km, LEAST_KM) ** -2)
@@ -93,15 +90,6 @@ def interpolate(positions: DataFrame, sites: DataFrame, columns: Sequence[str])
         return pa.Table.from_batches(parts)
 
     positions = materialize(positions.select("date", "latitude", "longitude"), "positions")
-    n_slices = F.ceil(F.count("*") / TASK_ROWS.get(positions.sparkSession)).alias("n_slices")
-    slices = broadcast_if_small(*materialize_counted(positions.groupBy("date").agg(n_slices), "day-slices"))
-    own_slice = F.pmod(F.xxhash64("latitude", "longitude"), F.col("n_slices"))
-    every_slice = F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1))
-    left = positions.join(slices, "date").select(*positions.columns, own_slice.alias("slice"))
-    right = sites.join(slices, "date").select("date", "geoid", "lat", "lon", *columns, every_slice.alias("slice"))
-    schema = "date date, latitude double, longitude double, nearest_geoid bigint"
-    return (
-        left.groupBy("date", "slice")
-        .cogroup(right.groupBy("date", "slice"))
-        .applyInArrow(estimate, ", ".join([schema, *(f"{name} double" for name in columns)]))
-    )
+    estimates = ", ".join(f"{name} double" for name in columns)
+    schema = f"{positions.schema.toDDL()}, nearest_geoid bigint, {estimates}"
+    return apply_in_slices(positions, sites.select("date", "geoid", "lat", "lon", *columns), "date", estimate, schema)

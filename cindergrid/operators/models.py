@@ -1,7 +1,6 @@
 """Training on the past, judging on the latest dates, and keeping the model for later."""
 
 import datetime as dt
-import logging
 import math
 from collections.abc import Sequence
 
@@ -11,13 +10,12 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cindergrid.execution import side_by_side
 from cindergrid.sources.scratch import materialize_measured
 from cindergrid.sources.sinks import table_writer
 
 HELD_OUT_SHARE = 0.25
 
-log = logging.getLogger(__name__)
-
 
 def fit_least_squares(examples: DataFrame, inputs: Sequence[str], is_chance: bool = False) -> PipelineModel:
     """Fit ``label`` linearly, with intercept and without penalty, in one pass over the examples.
@@ -25,10 +23,11 @@ def fit_least_squares(examples: DataFrame, inputs: Sequence[str], is_chance: boo
     The model adds ``prediction``. For a chance it is cut to the range from 0 to 1, which can only
     bring it nearer to the outcome.
     """
+    output = "linear" if is_chance else "prediction"
     stages = [
         VectorAssembler(inputCols=list(inputs), outputCol="features"),
         # The iteration settings matter only for collinear inputs, where the direct solver gives up.
-        LinearRegression(solver="normal", maxIter=1000, tol=1e-15, predictionCol="linear" if is_chance else "prediction"),
+        LinearRegression(solver="normal", maxIter=1000, tol=1e-15, predictionCol=output),
     ]
     if is_chance:
         stages.append(SQLTransformer(statement="SELECT *, least(1D, greatest(0D, linear)) AS prediction FROM __THIS__"))
@@ -40,6 +39,15 @@ def first_held_out_date(dates: Sequence[dt.date]) -> dt.date | None:
     return sorted(dates)[-math.ceil(len(dates) * HELD_OUT_SHARE)] if dates else None
 
 
+def _write_error(predicted: DataFrame, held_out_from: dt.date | None, path: str) -> None:
+    report = predicted.agg(
+        F.lit(held_out_from).cast("date").alias("held_out_from"),
+        F.count("label").alias("n_held_out"),
+        F.avg((F.col("prediction") - F.col("label")) ** 2).alias("mean_squared_error"),
+    )
+    table_writer(report).json(path, ignoreNullFields=False)
+
+
 def train_and_predict(examples: DataFrame, inputs: Sequence[str], path: str, is_chance: bool = False) -> DataFrame:
     """Train on the earlier examples and add a ``prediction`` to the held-out and unlabelled ones.
 
@@ -53,13 +61,15 @@ def train_and_predict(examples: DataFrame, inputs: Sequence[str], path: str, is_
     )
     cut = first_held_out_date(found["dates"])
     trains = labelled & (F.col("date") < cut)
-    if found["first_labelled"] and found["first_labelled"] < cut:
-        model = fit_least_squares(examples.where(trains), inputs, is_chance)
-        model.write().overwrite().save(f"{path}/model")
-        predicted = model.transform(examples.where(~trains))
-    else:
+    if not found["first_labelled"] or found["first_labelled"] >= cut:
         predicted = examples.withColumn("prediction", F.lit(None).cast("double"))
-    error = F.avg((F.col("prediction") - F.col("label")) ** 2)
-    report = predicted.agg(F.count("label").alias("n_held_out"), error.alias("mean_squared_error"))
-    table_writer(report.withColumn("held_out_from", F.lit(cut).cast("date"))).json(f"{path}/report", ignoreNullFields=False)
+        _write_error(predicted, cut, f"{path}/report")
+        return predicted
+    model = fit_least_squares(examples.where(trains), inputs, is_chance)
+    predicted = model.transform(examples.where(~trains))
+    side_by_side(
+        examples.sparkSession,
+        lambda: model.write().overwrite().save(f"{path}/model"),
+        lambda: _write_error(predicted, cut, f"{path}/report"),
+    )
     return predicted

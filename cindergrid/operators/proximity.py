@@ -1,74 +1,69 @@
 """Finding, for each sighting, the nearest sighting by each other satellite within a radius and a time.
 
-Sightings meet in cells of space and time. In a cell with few sightings they are simply compared.
-A crowded cell is subdivided, and a sighting follows only the parts that could hold its nearest
-partner, so a hot spot never turns into all its pairs.
+Every sighting plays two parts: as a *target* it lies in one cell of space and time, and as a *probe*
+it visits the cells within its reach. Spark subdivides a crowded cell, and a probe follows only the
+parts that could hold its nearest partner. Tasks then halve the remaining, bounded cells in the same
+way, so a hot spot never turns into all its pairs.
 """
 
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cindergrid.execution import broadcast_if_small
 from cindergrid.functions.dates import epoch_minute
-from cindergrid.functions.geometry import globe_position, great_circle_km
+from cindergrid.functions.geometry import POSITION, globe_position, great_circle_km
+from cindergrid.functions.neighbors import nearest_in_runs
+from cindergrid.operators.slices import apply_in_slices
 from cindergrid.settings import CELL_POINTS
 from cindergrid.sources.scratch import materialize, materialize_counted, materialize_measured
 
-SIGHTING = ["satellite", "seen_at", "latitude", "longitude"]
+SIGHTING = ["satellite", "seen_at", *POSITION]
 AXES = ("x", "y", "z")
 
-# The side of a top cell in search radii, and the parts per side when a cell is subdivided.
-CELL_RADII = 8
+# The size of a top cell in search radii and in periods, and the parts per side when a cell is subdivided.
+CELL_RADII = 32
+CELL_PERIODS = 8
 PARTS = 4
 
+# Most cells hold only a few sightings, so tasks take them in blocks of about this many.
+BLOCK_POINTS = 10_000
+
 # Covers the rounding of positions on the globe. Cells smaller than this are not subdivided.
 SLACK_KM = 1e-11
 
 
 class _Search:
-    """The two sides of the search: *probes* look for partners, *targets* can be found."""
-
-    def __init__(self, sightings: DataFrame, radius_km: float, minutes: int):
-        self.radius_km, self.minutes = radius_km, minutes
-        self.side_km = CELL_RADII * radius_km
-        self.limit = CELL_POINTS.get(sightings.sparkSession)
-        self.points = sightings.withColumns({"minute": epoch_minute("seen_at"), **globe_position("latitude", "longitude")})
-
-    def _period(self, minute: Column) -> Column:
-        # A period is as long as the time window, so a window covers one of its ends or misses it.
-        # A cell's first and last minute therefore prove whether any of its sightings is in time.
-        return F.floor(minute / (2 * self.minutes + 1))
-
-    def _cell(self, side_km: float) -> Column:
-        # Cells that share a hash are searched as one, which costs time but changes no answer.
-        corner = (F.floor(F.col(f"other_{axis}") / side_km) for axis in AXES)
-        return F.xxhash64(self._period(F.col("other_minute")), *corner)
-
-    def targets(self) -> DataFrame:
-        renamed = self.points.drop("seen_at").withColumnsRenamed({name: f"other_{name}" for name in self.points.columns})
-        return renamed.withColumn("cell", self._cell(self.side_km))
-
-    def probes(self) -> DataFrame:
-        """Each sighting once per top cell that its radius and time window touch."""
-        minute, reach = F.col("minute"), self.radius_km + SLACK_KM
-        ranges = {"in_time": (self._period(minute - self.minutes), self._period(minute + self.minutes))}
-        for axis in AXES:
-            ranges[f"in_{axis}"] = tuple(F.floor((F.col(axis) + shift) / self.side_km) for shift in (-reach, reach))
-        probes = self.points
-        for name, (first, last) in ranges.items():
-            probes = probes.withColumn(name, F.explode(F.sequence(first, last)))
-        return probes.select(*self.points.columns, F.xxhash64(*ranges).alias("cell"))
-
-    def partners(self, pairs: DataFrame) -> DataFrame:
-        km = great_circle_km(*map(F.col, ("latitude", "longitude", "other_latitude", "other_longitude")))
-        in_box = " AND ".join(f"abs({axis} - other_{axis}) <= {self.radius_km + SLACK_KM}D" for axis in AXES)
-        return (
-            pairs.where(f"satellite != other_satellite AND abs(minute - other_minute) <= {self.minutes} AND {in_box}")
-            .select(*SIGHTING, "other_satellite", km.alias("km"))
-            .where(F.col("km") <= self.radius_km)
-        )
+    """The steps of one search, which share its radius and time window."""
+
+    def __init__(self, radius_km: float, minutes: int):
+        self.reach_km, self.minutes = radius_km + SLACK_KM, minutes
+        self.top_side_km = CELL_RADII * radius_km
+        # A period is as long as a probe's time window, so the window covers one of its ends or misses it.
+        # The earliest and the latest target of a period therefore tell whether any of them is in time.
+        self.period = 2 * minutes + 1
+
+    def targets(self, points: DataFrame) -> DataFrame:
+        corner = (F.floor(F.col(axis) / self.top_side_km) for axis in AXES)
+        return points.withColumn("cell", F.xxhash64(F.floor(F.col("minute") / (self.period * CELL_PERIODS)), *corner))
+
+    def probes(self, points: DataFrame) -> DataFrame:
+        """Each point once per top cell that its radius and time window touch."""
+        spans = {"minute": (self.minutes, self.period * CELL_PERIODS)}
+        spans |= dict.fromkeys(AXES, (self.reach_km, self.top_side_km))
+        visits = points
+        for name, (reach, side) in spans.items():
+            first, last = (F.floor((F.col(name) + shift) / side) for shift in (-reach, reach))
+            visits = visits.withColumn(f"in_{name}", F.explode(F.sequence(first, last)))
+        return visits.select(*points.columns, F.xxhash64(*(f"in_{name}" for name in spans)).alias("cell"))
+
+    def part(self, side_km: float) -> Column:
+        """A smaller cell for a target, which holds only its own satellite and period."""
+        corner = (F.floor(F.col(axis) / side_km) for axis in AXES)
+        return F.xxhash64("cell", "satellite", F.floor(F.col("minute") / self.period), *corner)
 
     def follow(self, probes: DataFrame, parts: DataFrame) -> DataFrame:
         """Move probes from their cells into the parts that could hold a satellite's nearest sighting."""
@@ -76,51 +71,96 @@ class _Search:
         farthest = "sqrt(" + " + ".join(f"pow(greatest({a} - min_{a}, max_{a} - {a}), 2)" for a in AXES) + ")"
         in_time = f"minute BETWEEN min_minute - {self.minutes} AND max_minute + {self.minutes}"
         return (
-            probes.select(*self.points.columns, "cell", "other_satellite")
-            .join(parts, ["cell", "other_satellite"])
-            .where(in_time)
+            probes.join(parts, "cell")
+            .where(f"satellite != other_satellite AND {in_time}")
             .withColumn("nearest", F.expr(nearest))
-            .where(F.col("nearest") <= self.radius_km + SLACK_KM)
-            .withColumn("sure", F.min(F.expr(farthest)).over(Window.partitionBy(*SIGHTING, "other_satellite")))
+            .where(F.col("nearest") <= self.reach_km)
+            .withColumn("sure", F.min(F.expr(farthest)).over(Window.partitionBy(*SIGHTING[::-1], "other_satellite")))
             .where(F.col("nearest") <= F.col("sure") + SLACK_KM)
-            .select(*self.points.columns, F.col("part").alias("cell"), "other_satellite", "crowded")
+            .withColumn("cell", F.col("part"))
+            .select(*probes.columns)
         )
 
-    def search_crowds(self, probes: DataFrame, targets: DataFrame) -> list[DataFrame]:
-        """Subdivide crowded cells until none is left; return the partners found at each depth."""
-        found, side_km, key = [], self.side_km, ["cell", "other_satellite"]
-        extent = [F.expr(f"{end}(other_{name}) AS {end}_{name}") for name in (*AXES, "minute") for end in ("min", "max")]
-        has_extent = F.greatest(*(F.col(f"max_{axis}") - F.col(f"min_{axis}") for axis in AXES)) > SLACK_KM
-        while True:
-            side_km /= PARTS
-            targets = materialize(targets.withColumn("part", self._cell(side_km)), "crowd-targets")
-            parts = targets.groupBy(*key, "part").agg(F.count("*").alias("n_points"), *extent)
-            parts = parts.withColumn("crowded", (F.col("n_points") > self.limit) & has_extent)
-            parts, size = materialize_measured(parts, "crowd-parts", n=F.count("*"), crowded=F.count_if("crowded"))
-            probes = materialize(self.follow(probes, broadcast_if_small(parts, size["n"])), "crowd-probes")
-            targets = targets.drop("cell").withColumnRenamed("part", "cell")
-            found.append(self.partners(probes.where("NOT crowded").join(targets, key)))
-            if not size["crowded"]:
-                return found
-            crowds = parts.where("crowded").select(F.col("part").alias("cell"), "other_satellite")
-            probes = probes.where("crowded")
-            targets = targets.join(broadcast_if_small(crowds, size["crowded"]), key, "left_semi")
+    def match(self, probes: pa.Table, targets: pa.Table) -> pa.Table:
+        """Pair each probe with its nearest target of every other satellite and period in its cell."""
+        targets = targets.sort_by([(name, "ascending") for name in ("cell", "satellite", "minute")])
+        cells, satellites = targets["cell"].to_numpy(), targets["satellite"].to_numpy()
+        opens_run = np.arange(len(cells)) == 0
+        for values in (cells, satellites, targets["minute"].to_numpy() // self.period):
+            opens_run[1:] |= values[1:] != values[:-1]
+        starts = np.flatnonzero(opens_run)
+
+        first, stop = (np.searchsorted(cells[starts], probes["cell"].to_numpy(), side) for side in ("left", "right"))
+        probe = np.repeat(np.arange(len(first)), stop - first)
+        run = np.arange(len(probe)) + (stop - np.cumsum(stop - first))[probe]
+        is_other = probes["satellite"].to_numpy()[probe] != satellites[starts[run]]
+        probe, run = probe[is_other], run[is_other]
+
+        near, far = (np.column_stack([side[name] for name in (*AXES, "minute")]) for side in (probes, targets))
+        found = nearest_in_runs(near[probe], run, far, starts, self.reach_km, self.minutes)
+        pairs = probes.select(SIGHTING).take(probe[found >= 0])
+        for name in ("satellite", *POSITION):
+            pairs = pairs.append_column(f"other_{name}", targets[name].take(found[found >= 0]))
+        return pairs
+
+
+def _split_crowds(search: _Search, probes: DataFrame, targets: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
+    """Subdivide cells until none holds more than ``limit`` targets. Every step is a written table."""
+    extent = [F.expr(f"{end}({name}) AS {end}_{name}") for name in (*AXES, "minute") for end in ("min", "max")]
+    width = F.greatest(*(F.max(axis) - F.min(axis) for axis in AXES))
+    is_crowded = ((F.count("*") > limit) & (width > SLACK_KM)).alias("is_crowded")
+
+    crowds = targets.groupBy("cell").count().where(F.col("count") > limit).select("cell")
+    crowds, n_crowds = materialize_counted(crowds, "crowded-cells")
+    settled_probes, settled_targets, side_km = [], [], search.top_side_km
+    while n_crowds:
+        crowds, side_km = broadcast_if_small(crowds, n_crowds), side_km / PARTS
+        settled_probes.append(probes.join(crowds, "cell", "left_anti"))
+        settled_targets.append(targets.join(crowds, "cell", "left_anti"))
+        targets = targets.join(crowds, "cell", "left_semi").withColumn("part", search.part(side_km))
+        targets = materialize(targets, "crowd-targets")
+        parts = targets.groupBy("cell", "part", F.col("satellite").alias("other_satellite")).agg(is_crowded, *extent)
+        parts, size = materialize_measured(parts, "crowd-parts", parts=F.count("*"), crowds=F.count_if("is_crowded"))
+        probes = materialize(search.follow(probes, broadcast_if_small(parts, size["parts"])), "crowd-probes")
+        targets = targets.withColumn("cell", F.col("part")).drop("part")
+        crowds, n_crowds = parts.where("is_crowded").selectExpr("part AS cell"), size["crowds"]
+    return (
+        reduce(DataFrame.unionByName, settled_probes, probes),
+        reduce(DataFrame.unionByName, settled_targets, targets),
+    )
 
 
 def nearby_satellites(sightings: DataFrame, radius_km: float, minutes: int) -> DataFrame:
-    """Sightings with an ``other_satellite`` that saw heat ``km`` away, within the radius and minutes.
+    """Add ``n_other_satellites`` that saw heat within the radius and the minutes, and the ``nearest_km``.
 
-    The nearest such partner from every satellite is present; more distant ones may be too. The input
-    has the distinct, non-null columns of ``SIGHTING`` and is read several times.
+    The input has the distinct, non-null columns of ``SIGHTING``.
     """
-    search, key = _Search(sightings, radius_km, minutes), ["cell", "other_satellite"]
-    probes, targets = search.probes(), search.targets()
-    crowds = targets.groupBy(*key).count().where(F.col("count") > search.limit).select(*key)
-    crowds, n_crowds = materialize_counted(crowds, "crowded-cells")
-    found = []
-    if n_crowds:
-        crowds = broadcast_if_small(crowds, n_crowds)
-        visitors = probes.join(crowds, "cell").where("satellite != other_satellite")
-        found = search.search_crowds(visitors, targets.join(crowds, key, "left_semi"))
-        targets = targets.join(crowds, key, "left_anti")
-    return reduce(DataFrame.unionByName, found, search.partners(probes.join(targets, "cell")))
+    spark = sightings.sparkSession
+    search, limit = _Search(radius_km, minutes), CELL_POINTS.get(spark)
+    sightings, n_sightings = materialize_counted(sightings, "sightings")
+
+    def points() -> DataFrame:
+        # The two sides of a cogroup must not share their columns' identities, hence the renaming.
+        located = {"minute": epoch_minute("seen_at"), **globe_position(*POSITION)}
+        return sightings.toDF(*sightings.columns).withColumns(located)
+
+    block = F.pmod("cell", max(n_sightings // BLOCK_POINTS, spark.sparkContext.defaultParallelism))
+    sides = _split_crowds(search, search.probes(points()), search.targets(points()), limit)
+    probes, targets = (side.withColumn("block", block) for side in sides)
+    schema = f"{sightings.schema.toDDL()}, other_satellite string, other_latitude double, other_longitude double"
+    km = great_circle_km(*map(F.col, ("latitude", "longitude", "other_latitude", "other_longitude")))
+    partners = (
+        apply_in_slices(probes, targets, "block", lambda near, far: search.match(near, far), schema)
+        .select(*SIGHTING, "other_satellite", km.alias("km"))
+        .where(F.col("km") <= radius_km)
+    )
+    return (
+        partners.unionByName(sightings, allowMissingColumns=True)
+        # A sighting has only a few partner rows, and the distinct count then needs no shuffle of its own.
+        .repartition(*SIGHTING)
+        .groupBy(*SIGHTING)
+        .agg(
+            F.count_distinct("other_satellite").cast("int").alias("n_other_satellites"),
+            F.min("km").alias("nearest_km"),
+        )
+    )

@@ -63,6 +63,12 @@ def neighbor_pairs(shapes: DataFrame) -> DataFrame:
     return pairs.select(*(F.col(name).cast("bigint").alias(name) for name in ("geoid", "neighbor_geoid")))
 
 
+def neighborhoods(shapes: DataFrame) -> DataFrame:
+    """The ``neighbor_pairs``, and one pair of every county with itself."""
+    counties = usable_features(shapes).select(F.col("geoid").cast("bigint").alias("geoid")).distinct()
+    return neighbor_pairs(shapes).unionByName(counties.withColumn("neighbor_geoid", F.col("geoid")))
+
+
 def _encloses(outer: Column, hole: Column) -> Column:
     """Whether a clockwise ring lies around a counter-clockwise one, which may touch it."""
 

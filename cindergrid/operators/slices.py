@@ -1,0 +1,36 @@
+"""Pairing each group of rows with its lookup data in NumPy, however large the group is."""
+
+from collections.abc import Callable
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cindergrid.execution import broadcast_if_small
+from cindergrid.settings import TASK_ROWS
+from cindergrid.sources.scratch import materialize_counted
+
+
+def apply_in_slices(
+    rows: DataFrame, lookup: DataFrame, key: str, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Call ``function`` with the rows and the lookup rows of each ``key``. Either may be empty.
+
+    A key with more rows than a task should take is cut into slices by a hash of the whole row, and each
+    slice gets a copy of the key's lookup rows. The caller must bound those. ``rows`` is read twice.
+    """
+    n_slices = F.ceil(F.count("*") / TASK_ROWS.get(rows.sparkSession)).alias("n_slices")
+    hot_keys, n_hot = materialize_counted(rows.groupBy(key).agg(n_slices).where("n_slices > 1"), "hot-keys")
+    if not n_hot:
+        return rows.groupBy(key).cogroup(lookup.groupBy(key)).applyInArrow(function, schema)
+
+    def sliced(side: DataFrame, slice_no: str):
+        counted = side.join(broadcast_if_small(hot_keys, n_hot), key, "left").fillna({"n_slices": 1})
+        return counted.select(*side.columns, F.expr(slice_no).alias("slice")).groupBy(key, "slice")
+
+    def apply(some_rows: pa.Table, lookup_rows: pa.Table) -> pa.Table:
+        return function(some_rows.drop_columns("slice"), lookup_rows.drop_columns("slice"))
+
+    own_slice = sliced(rows, f"pmod(xxhash64({', '.join(rows.columns)}), n_slices)")
+    every_slice = sliced(lookup, "explode(sequence(0L, n_slices - 1))")
+    return own_slice.cogroup(every_slice).applyInArrow(apply, schema)

@@ -25,4 +25,4 @@ def subtotals(rows: DataFrame, grains: Mapping[str, Sequence[str]], *aggregates:
         .groupingSets([list(columns) for columns in grains.values()], *keys)
         .agg(grain.alias("grain"), (F.max("_real") | is_total).alias("_wanted"), *aggregates)
     )
-    return totals.where("_wanted").select("grain", *(name for name in totals.columns if name not in ("grain", "_wanted")))
+    return totals.where("_wanted").select("grain", *totals.drop("grain", "_wanted").columns)

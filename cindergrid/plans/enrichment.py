@@ -5,9 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cindergrid.execution import input_bytes, with_costly_columns
+from cindergrid.execution import input_bytes, side_by_side, with_costly_columns
 from cindergrid.functions.dates import ALL_DAYS, Day, resolve_day
-from cindergrid.functions.geometry import POSITION
+from cindergrid.functions.geometry import POSITION, snapped
 from cindergrid.functions.parsing import coordinate
 from cindergrid.operators.county_map import CountyMap
 from cindergrid.operators.fires import county_number
@@ -18,8 +18,10 @@ from cindergrid.sources.scratch import materialize, output_folder
 from cindergrid.sources.sinks import read_like, replace_day, replace_partitions, write_report, write_table
 from cindergrid.sources.tables import read_table
 
-# How near a border, in degrees, a quick lookup may answer with the county on either side.
-LOOKUP_TOLERANCE_DEGREES = 0.01
+# The lattices, in points per degree, to which a quick lookup moves positions and border vertices. Together
+# they change no distance by more than 0.0042 degrees, and so no difference of two by more than 0.01.
+POSITION_LATTICE = 256
+BORDER_LATTICE = 512
 
 # About what a detection takes up in a Parquet file.
 BYTES_PER_DETECTION = 20
@@ -29,10 +31,10 @@ ENRICHED_FIRES = "enriched_fires"
 log = logging.getLogger(__name__)
 
 
-def county_map(data_dir: str, detections: DataFrame, tolerance: float = 0.0) -> CountyMap:
+def county_map(data_dir: str, detections: DataFrame, lattice: int | None = None) -> CountyMap:
     """The borders in ``data_dir``, indexed as finely as pays off for that many detections."""
     shapes = read_table(detections.sparkSession, data_dir, "county_shapes")
-    return CountyMap(shapes, input_bytes(detections) // BYTES_PER_DETECTION, tolerance)
+    return CountyMap(shapes, input_bytes(detections) // BYTES_PER_DETECTION, lattice)
 
 
 def with_positions(landed: DataFrame) -> DataFrame:
@@ -124,12 +126,16 @@ def fire_county_restate(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def approx_county_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Look up the county of every distinct landed position on simplified borders.
+    """Look up the county of every distinct landed position, allowing either side very near a border.
 
-    Detail below the tolerance is dropped before indexing, so the cost no longer depends on how finely
-    the borders are drawn. The answer is at most 0.01 degrees further away than the exact one.
+    Positions and borders are snapped to lattices, so the geometry to work out is bounded by the map,
+    however many rows there are and however finely the borders are drawn. The answer is at most 0.01
+    degrees further away than the exact one.
     """
     landed = _landed_positions(spark, data_dir)
-    positions = materialize(landed.dropna().groupBy(*POSITION).agg(F.count("*").alias("n_rows")), "positions")
-    assigned = county_map(data_dir, landed, LOOKUP_TOLERANCE_DEGREES).assign(positions)
-    return assigned.select(*POSITION, "county_geoid", "n_rows")
+    counted = landed.dropna().groupBy(*POSITION).agg(F.count("*").alias("n_rows"))
+    positions, counties = side_by_side(
+        spark, lambda: materialize(counted, "positions"), lambda: county_map(data_dir, landed, BORDER_LATTICE)
+    )
+    moved = {"exact": F.struct(*POSITION), **{name: snapped(name, POSITION_LATTICE) for name in POSITION}}
+    return counties.assign(positions.withColumns(moved)).select("exact.*", "county_geoid", "n_rows")

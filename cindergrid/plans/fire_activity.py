@@ -3,7 +3,7 @@
 A *fire* is a trusted, complete detection, counted once however often it was delivered.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cindergrid.functions.dates import forecast_day, month_start, seen_at
@@ -17,10 +17,10 @@ from cindergrid.operators.fires import (
     with_cells,
 )
 from cindergrid.operators.proximity import SIGHTING, nearby_satellites
-from cindergrid.operators.shapes import neighbor_pairs, usable_features
+from cindergrid.operators.shapes import neighbor_pairs, neighborhoods, usable_features
 from cindergrid.operators.subtotals import subtotals
 from cindergrid.operators.wavefront import spread_to_neighbors
-from cindergrid.sources.scratch import materialize, output_folder
+from cindergrid.sources.scratch import materialize, materialize_measured, output_folder
 from cindergrid.sources.sinks import publish
 from cindergrid.sources.tables import read_table
 
@@ -40,6 +40,9 @@ CONFIRM_MINUTES = 60
 # A county has a large fire on a day with this many fires.
 LARGE_FIRE_COUNT = 10
 
+# A county is a hot spot from this z-score on, which chance exceeds in one case of forty.
+HOT_SPOT_Z = 1.96
+
 # Quantiles are off by at most one in this many ranks.
 QUANTILE_ACCURACY = 2000
 
@@ -67,7 +70,11 @@ def fire_heat_tiles(spark: SparkSession, data_dir: str, out_dir: str | None = No
     tiles = (
         cells.withColumn("cells_per_degree", F.explode(F.lit(list(ZOOM_LEVELS))))
         .groupBy("cells_per_degree", "month_start", *zoomed)
-        .agg(F.sum("n_fires").alias("n_fires"), F.sum("sum_frp").alias("sum_frp"), F.max("max_bright").alias("max_bright"))
+        .agg(
+            F.sum("n_fires").alias("n_fires"),
+            F.sum("sum_frp").alias("sum_frp"),
+            F.max("max_bright").alias("max_bright"),
+        )
     )
     return publish(tiles, f"{output_folder(spark, out_dir)}/heat_tiles", ["cells_per_degree", "month_start"])
 
@@ -108,13 +115,7 @@ def fire_satellite_confirmation(spark: SparkSession, data_dir: str) -> DataFrame
     Sightings of any confidence take part, so that a doubtful one can be confirmed.
     """
     sightings = _detections(spark, data_dir).withColumn("seen_at", seen_at()).select(*SIGHTING).dropna().distinct()
-    sightings = materialize(sightings, "sightings")
-    return (
-        nearby_satellites(sightings, CONFIRM_KM, CONFIRM_MINUTES)
-        .unionByName(sightings, allowMissingColumns=True)
-        .groupBy(*SIGHTING)
-        .agg(F.count_distinct("other_satellite").cast("int").alias("n_other_satellites"), F.min("km").alias("nearest_km"))
-    )
+    return nearby_satellites(sightings, CONFIRM_KM, CONFIRM_MINUTES)
 
 
 def fire_local_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,6 +154,37 @@ def fire_neighbor_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.join(burning.drop("frp"), COUNTY_DAY, "left").fillna({"own_fires": 0})
 
 
+def fire_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find, per month, the counties whose neighborhood has more fires than chance would give it.
+
+    ``gi_z`` is the Getis-Ord Gi* statistic of the fire counts of a county and its neighbors among all
+    counties that have a shape; it is null if all counties are alike. Neighborhoods without fires are
+    left out.
+    """
+    links = neighborhoods(read_table(spark, data_dir, "county_shapes"))
+    links, found = materialize_measured(links, "neighborhoods", n_counties=F.expr("count_if(geoid = neighbor_geoid)"))
+    sizes = links.groupBy("geoid").agg(F.count("*").alias("n_counties"))
+    fires = counted_fires(_detections(spark, data_dir))
+    counts = fires.groupBy(month_start("date").alias("month_start"), "geoid").count().join(sizes, "geoid", "left_semi")
+
+    # Counties without fires have no row, so the moments come from sums over the whole map.
+    month, everywhere = Window.partitionBy("month_start"), F.lit(float(found["n_counties"]))
+    mean = F.sum("count").over(month) / everywhere
+    variance = F.sum(F.col("count") ** 2).over(month) / everywhere - mean**2
+    size = F.col("n_counties")
+    spread = F.sqrt(F.col("variance") * size * F.try_divide(everywhere - size, everywhere - 1))
+    gi_z = F.try_divide(F.col("n_fires") - size * F.col("mean"), spread)
+    return (
+        counts.withColumns({"mean": mean, "variance": variance})
+        .join(links, "geoid")
+        .groupBy("month_start", F.col("neighbor_geoid").alias("geoid"), "mean", "variance")
+        .agg(F.sum("count").alias("n_fires"))
+        .join(sizes, "geoid")
+        .select("month_start", "geoid", "n_counties", "n_fires", gi_z.alias("gi_z"))
+        .withColumn("is_hot_spot", (F.col("gi_z") >= HOT_SPOT_Z).eqNullSafe(True))
+    )
+
+
 def county_hops_to_fire(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell every county, each day, how many borders away the nearest county with ten fires is.
 
@@ -169,8 +201,7 @@ def county_hops_to_fire(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("origin", F.col("geoid"))
     )
     # A link to itself leads nowhere, but puts a county without neighbors on the map.
-    links = neighbor_pairs(shapes).unionByName(counties.withColumn("neighbor_geoid", F.col("geoid")))
-    return spread_to_neighbors(burning, links, ["origin"], "min").selectExpr(
+    return spread_to_neighbors(burning, neighborhoods(shapes), ["origin"], "min").selectExpr(
         "date", "geoid", "origin_step AS hops", "CAST(origin AS bigint) AS burning_geoid"
     )
 

@@ -71,3 +71,20 @@ SELECT date, geoid, best[1]::INT AS hops, best[2] AS burning_geoid
 FROM (SELECT geoid, unnest((SELECT list(DISTINCT date) FROM burning)) AS date FROM counties)
 LEFT JOIN nearest USING (date, geoid)
 """
+
+HOT_SPOTS = f"""
+WITH counties AS (SELECT geoid::BIGINT AS geoid FROM ({SHAPE_CATALOG})), months AS (
+    SELECT date_trunc('month', date)::DATE AS month_start, geoid, count(*) AS n FROM ({FIRES}) GROUP BY ALL
+), counts AS (
+    SELECT month_start, geoid AS neighbor_geoid, coalesce(n, 0) AS x, avg(x) OVER same_month AS mean,
+           stddev_pop(x) OVER same_month AS deviation, count(*) OVER same_month AS n_all
+    FROM (SELECT geoid, unnest((SELECT list(DISTINCT month_start) FROM months)) AS month_start FROM counties)
+    LEFT JOIN months USING (month_start, geoid) WINDOW same_month AS (PARTITION BY month_start)
+)
+SELECT month_start, geoid, count(*) AS n_counties, sum(x)::BIGINT AS n_fires,
+       (n_fires - mean * n_counties)
+       / nullif(deviation * sqrt((n_all * n_counties - n_counties ^ 2) / nullif(n_all - 1, 0)), 0) AS gi_z,
+       coalesce(gi_z >= 1.96, false) AS is_hot_spot
+FROM (({NEIGHBORS}) UNION ALL SELECT geoid, geoid FROM counties) JOIN counts USING (neighbor_geoid)
+GROUP BY month_start, geoid, mean, deviation, n_all HAVING n_fires > 0
+"""

@@ -65,7 +65,11 @@ def fire_event_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     days = (
         cell_days.select("*", *event_key())
         .groupBy("event", "date")
-        .agg(F.sum("n_fires").alias("n_fires"), F.count_if("is_new").alias("n_new_cells"), F.max(distance).alias("reach"))
+        .agg(
+            F.sum("n_fires").alias("n_fires"),
+            F.count_if("is_new").alias("n_new_cells"),
+            F.max(distance).alias("reach"),
+        )
         .join(hull_areas(cell_days.where("is_new")), ["event", "date"], "left")
     )
     so_far = Window.partitionBy("event").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -82,15 +86,14 @@ def fire_event_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _footprints(detections: DataFrame) -> DataFrame:
     """Each fire's pixel as a box, ``scan`` km wide and ``track`` km high, with its date and cell."""
-    sizes = {
-        name: F.max(F.when((F.col(name) > 0) & (F.col(name) <= LARGEST_PIXEL_KM), F.col(name)))
-        for name in ("scan", "track")
-    }
-    fires = fire_reports(detections, *sizes).groupBy(*FIRE_IDENTITY).agg(*(size.alias(name) for name, size in sizes.items()))
+    sizes = ["scan", "track"]
+    possible = (F.when((F.col(name) > 0) & (F.col(name) <= LARGEST_PIXEL_KM), F.col(name)) for name in sizes)
+    largest = (F.max(size).alias(name) for size, name in zip(possible, sizes))
+    fires = fire_reports(detections, *sizes).groupBy(*FIRE_IDENTITY).agg(*largest)
     x, y = F.col("longitude"), F.col("latitude")
     half_width = F.col("scan") / (2 * KM_PER_DEGREE * F.cos(F.radians(y)))
     half_height = F.col("track") / (2 * KM_PER_DEGREE)
-    return with_cells(fires.fillna(NOMINAL_PIXEL_KM, list(sizes)), CELLS_PER_DEGREE).select(
+    return with_cells(fires.fillna(NOMINAL_PIXEL_KM, sizes), CELLS_PER_DEGREE).select(
         "date",
         "cell_x",
         "cell_y",

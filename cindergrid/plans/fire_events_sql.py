@@ -7,12 +7,14 @@ WITH RECURSIVE fires AS MATERIALIZED ({CELL_FIRES}), nodes AS MATERIALIZED (
     SELECT *, row_number() OVER (ORDER BY date, x, y) AS node FROM (SELECT DISTINCT date, x, y FROM fires)
 ), links AS MATERIALIZED (
     SELECT a.node, b.node AS other
-    FROM (SELECT *, unnest([y - 1, y, y + 1]) AS near_y FROM (SELECT *, unnest([x - 1, x, x + 1]) AS near_x FROM nodes)) a
+    FROM (SELECT *, unnest([y - 1, y, y + 1]) AS near_y
+          FROM (SELECT *, unnest([x - 1, x, x + 1]) AS near_x FROM nodes)) a
     JOIN nodes b ON b.x = near_x AND b.y = near_y AND abs(a.date - b.date) <= 2
 ), labels(node, label) USING KEY (node) AS (
     SELECT node, node FROM nodes
     UNION ALL
-    SELECT other, min(labels.label) FROM labels JOIN links USING (node) JOIN recurring.labels known ON known.node = other
+    SELECT other, min(labels.label)
+    FROM labels JOIN links USING (node) JOIN recurring.labels known ON known.node = other
     WHERE labels.label < known.label GROUP BY other
 )
 SELECT origin.date AS start_date, origin.x AS origin_x, origin.y AS origin_y, fires.*

@@ -155,7 +155,7 @@ def fire_refetch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     turns = materialize(numbered.select("file_path", "turn", "fetch_id"), "landing-turns")
     earlier = turns.selectExpr("file_path", "turn + 1 AS turn", "fetch_id AS previous_fetch_id")
     pairs = (
-        turns.join(earlier, ["file_path", "turn"], "left")
+        use_all_cores(turns.join(earlier, ["file_path", "turn"], "left"))
         .join(fetches.select("fetch_id", "body"), "fetch_id")
         .join(fetches.selectExpr("fetch_id AS previous_fetch_id", "body AS old_body"), "previous_fetch_id", "left")
     )

@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cindergrid.operators.fires import (
@@ -110,13 +110,15 @@ def learn_weather_regimes(spark: SparkSession, data_dir: str, out_dir: str | Non
     days = complete_county_days(weather).join(burning, COUNTY_DAY, "left").fillna({"had_fire": False})
     days, found = materialize_measured(days, "county-days", n_days=F.count("*"), **moments)
 
-    standardized = {
-        f"z_{name}": (F.col(name) - found[f"avg_{name}"]) / spread if (spread := found[f"stddev_pop_{name}"]) else F.lit(0.0)
-        for name in MEASURES
-    }
-    points = VectorAssembler(inputCols=list(standardized), outputCol="features").transform(days.withColumns(standardized))
+    def standardized(name: str) -> Column:
+        mean, spread = found[f"avg_{name}"], found[f"stddev_pop_{name}"]
+        return (F.col(name) - mean) / spread if spread else F.lit(0.0)
+
     if found["n_days"]:
-        sorted_days = KMeans(k=N_REGIMES, seed=SEED, maxIter=40, tol=0.01, predictionCol="regime").fit(points).transform(points)
+        inputs = {f"z_{name}": standardized(name) for name in MEASURES}
+        points = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(days.withColumns(inputs))
+        model = KMeans(k=N_REGIMES, seed=SEED, maxIter=40, tol=0.01, predictionCol="regime").fit(points)
+        sorted_days = model.transform(points)
     else:
         sorted_days = days.withColumn("regime", F.lit(0))
     profiles = sorted_days.groupBy("regime").agg(

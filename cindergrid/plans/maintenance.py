@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cindergrid.execution import side_by_side, use_all_cores
@@ -80,7 +80,7 @@ def fire_county_day_merge(spark: SparkSession, data_dir: str, out_dir: str | Non
     detections = read_table(spark, data_dir, "fire_detections")
     newest = F.lit(detections.agg(F.max("run_date")).first()[0]).cast("date")
 
-    def summary(fires: DataFrame, merged_through) -> DataFrame:
+    def summary(fires: DataFrame, merged_through: Column) -> DataFrame:
         return county_fire_days(fires).withColumns({"merged_through": merged_through, "month": month_folder("date")})
 
     if not is_complete(spark, table.path):
@@ -98,12 +98,14 @@ def fire_county_day_merge(spark: SparkSession, data_dir: str, out_dir: str | Non
     recounted = summary(match_rows(reports, touched, COUNTY_DAY, "left_semi").distinct(), newest)
     row_state = F.when(F.col("old_fires").isNull(), "inserted").when(F.col("num_fires") > F.col("old_fires"), "updated")
     compared = match_rows(recounted, old.selectExpr(*COUNTY_DAY, "num_fires AS old_fires"), COUNTY_DAY, "left")
-    changed = materialize(compared.withColumn("row_state", row_state).drop("old_fires").dropna(subset="row_state"), "changed-days")
+    changed = compared.withColumn("row_state", row_state).where("row_state IS NOT NULL").drop("old_fires")
+    changed = materialize(changed, "changed-days")
 
     def merged_months() -> DataFrame:
         others = match_rows(table.read(found["months"]), changed.select(*COUNTY_DAY), COUNTY_DAY, "left_anti")
         return others.unionByName(changed.drop("row_state"))
 
     table.update(uuid.uuid4().hex, merged_months)
+    merged = table.read().drop("merged_through", "month")
     states = changed.select(*COUNTY_DAY, "row_state")
-    return match_rows(table.read().drop("merged_through", "month"), states, COUNTY_DAY, "left").fillna({"row_state": "kept"})
+    return match_rows(merged, states, COUNTY_DAY, "left").fillna({"row_state": "kept"})

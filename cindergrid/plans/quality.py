@@ -1,11 +1,22 @@
 """Checks of the stored fire and weather tables."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cindergrid.execution import side_by_side
 from cindergrid.functions.parsing import matches
 from cindergrid.operators.counties import listed_counties
-from cindergrid.operators.fires import COUNTY_DAY, county_number, has_readings, is_confident
+from cindergrid.operators.fires import (
+    COUNTY_DAY,
+    counted_fires,
+    county_fire_days,
+    county_number,
+    has_readings,
+    is_confident,
+)
+from cindergrid.operators.shapes import usable_features
 from cindergrid.schemas import MEASURES, WEATHER
 from cindergrid.sources.scratch import output_folder
 from cindergrid.sources.sinks import publish, write_table
@@ -20,6 +31,23 @@ WEATHER_RULES = {
     "gust_order": "wind_speed_max_mph > wind_gusts_max_mph",
 }
 
+# What can be wrong with a county's place in the four tables that name counties.
+COUNTY_ISSUES = {
+    "not_listed": "NOT is_listed AND (n_fires > 0 OR n_weather_days > 0)",
+    "no_shape": "NOT has_shape AND (is_listed OR n_fires > 0)",
+    "no_weather": "n_weather_days = 0 AND (is_listed OR n_fires > 0)",
+}
+
+
+def _broken(rules: Mapping[str, str]) -> Column:
+    """The names of the rules whose condition holds, in order."""
+    return F.array_compact(F.array(*(F.when(F.expr(rule), name) for name, rule in rules.items())))
+
+
+def _listed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    listed = listed_counties(read_table(spark, data_dir, "gazetteer_lines"))
+    return listed.where(matches(F.col("geoid"), r"\d+")).select(county_number("geoid").alias("geoid"))
+
 
 def fire_filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain, per day, where stored detections drop out on their way into the risk table.
@@ -82,20 +110,20 @@ def weather_validation(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = output_folder(spark, out_dir)
     weather = read_table(spark, data_dir, "county_weather")
     is_broken = F.expr(" OR ".join(WEATHER_RULES.values())).eqNullSafe(True)
-    reasons = F.array_compact(F.array(*(F.when(F.expr(rule), name) for name, rule in WEATHER_RULES.items())))
-    write_table(weather.where(~is_broken).distinct(), f"{out}/clean_weather")
+    reasons = _broken(WEATHER_RULES)
     broken = weather.where(is_broken).groupBy(*WEATHER).agg(F.count("*").alias("n_copies"))
-    return publish(broken.select(*WEATHER, reasons.alias("reasons"), "n_copies"), f"{out}/weather_quarantine")
+    quarantined, _ = side_by_side(
+        spark,
+        lambda: publish(broken.select(*WEATHER, reasons.alias("reasons"), "n_copies"), f"{out}/weather_quarantine"),
+        lambda: write_table(weather.where(~is_broken).distinct(), f"{out}/clean_weather"),
+    )
+    return quarantined
 
 
 def weather_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the runs of days, within the table's span, on which a listed county has no weather row."""
     weather = read_table(spark, data_dir, "county_weather").select(*COUNTY_DAY).where("date IS NOT NULL")
-    listed = (
-        listed_counties(read_table(spark, data_dir, "gazetteer_lines"))
-        .where(matches(F.col("geoid"), r"\d+"))
-        .select(county_number("geoid").alias("geoid"))
-    )
+    listed = _listed_ids(spark, data_dir)
     # With a covered day just outside either end, every gap lies between two covered days.
     ends = weather.agg(F.array(F.date_sub(F.min("date"), 1), F.date_add(F.max("date"), 1))).scalar()
     fenced = listed.withColumn("ends", ends).select("geoid", F.explode("ends").alias("date"))
@@ -131,3 +159,37 @@ def weather_forecast_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where("n_versions > 1")
     )
+
+
+def county_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that the county list, the borders, the weather and the fires speak of the same counties.
+
+    They come from different publishers and editions. A county without a shape can never get a fire,
+    and one without weather loses all of its fires: ``n_lost_fires`` counts those on days without
+    weather. There is one row per county id found anywhere, with its ``issues``.
+    """
+    shapes = usable_features(read_table(spark, data_dir, "county_shapes"))
+    weather = read_table(spark, data_dir, "county_weather")
+    fire_days = county_fire_days(counted_fires(read_table(spark, data_dir, "fire_detections")))
+    mentions = fire_days.select(*COUNTY_DAY, "num_fires")
+    for other in (
+        _listed_ids(spark, data_dir).withColumn("listed", F.lit(True)),
+        shapes.select(county_number("geoid").alias("geoid"), F.lit(True).alias("drawn")),
+        weather.select(*COUNTY_DAY, F.col("date").isNotNull().alias("forecast")),
+    ):
+        mentions = mentions.unionByName(other, allowMissingColumns=True)
+    return (
+        mentions.where("geoid IS NOT NULL")
+        .fillna({"num_fires": 0, "listed": False, "drawn": False, "forecast": False})
+        .groupBy(*COUNTY_DAY)
+        .agg(*(F.max(name).alias(name) for name in ("listed", "drawn", "forecast", "num_fires")))
+        .groupBy("geoid")
+        .agg(
+            F.max("listed").alias("is_listed"),
+            F.max("drawn").alias("has_shape"),
+            F.count_if("forecast").alias("n_weather_days"),
+            F.sum("num_fires").alias("n_fires"),
+            F.sum(F.expr("if(forecast, 0, num_fires)")).alias("n_lost_fires"),
+        )
+        .withColumn("issues", _broken(COUNTY_ISSUES))
+    )

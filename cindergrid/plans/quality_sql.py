@@ -1,7 +1,7 @@
 """DuckDB statements of the quality checks' results."""
 
-from cindergrid.plans.counties_sql import COUNTY_LIST
-from cindergrid.plans.shared_sql import SIX_MEASURES
+from cindergrid.plans.counties_sql import COUNTY_LIST, SHAPE_CATALOG
+from cindergrid.plans.shared_sql import FIRES, SIX_MEASURES
 from cindergrid.schemas import MEASURES
 
 _FATES = ("confidence", "incomplete", "repeated", "no_county", "no_weather", "counted")
@@ -51,7 +51,8 @@ COVERAGE_GAPS = rf"""
 WITH counties AS (
     SELECT DISTINCT TRY_CAST(geoid AS BIGINT) AS geoid FROM ({COUNTY_LIST}) WHERE regexp_full_match(geoid, '\d+')
 ), missing AS (
-    SELECT geoid, unnest((SELECT generate_series(min(date), max(date), INTERVAL 1 DAY) FROM county_weather))::DATE AS day
+    SELECT geoid,
+           unnest((SELECT generate_series(min(date), max(date), INTERVAL 1 DAY) FROM county_weather))::DATE AS day
     FROM counties
     EXCEPT SELECT geoid, date FROM county_weather
 )
@@ -67,3 +68,21 @@ SELECT geoid, date, count(*) AS n_rows, count(DISTINCT (county, state, lat, lon,
        max(rain_sum_in) - min(rain_sum_in) AS rain_spread
 FROM county_weather WHERE date IS NOT NULL GROUP BY geoid, date HAVING n_versions > 1
 """
+
+COUNTY_RECONCILIATION = rf"""
+WITH listed AS (SELECT geoid::BIGINT AS geoid FROM ({COUNTY_LIST}) WHERE regexp_full_match(geoid, '\d+')),
+drawn AS (SELECT geoid::BIGINT AS geoid FROM ({SHAPE_CATALOG})), fires AS ({FIRES}),
+lost AS (FROM fires ANTI JOIN county_weather USING (geoid, date)), ids(id) AS (
+    FROM listed UNION FROM drawn UNION SELECT geoid FROM county_weather UNION SELECT geoid FROM fires
+), counties AS (
+    SELECT id AS geoid, id IN (FROM listed) AS is_listed, id IN (FROM drawn) AS has_shape,
+           (SELECT count(DISTINCT date) FROM county_weather w WHERE w.geoid = id) AS n_weather_days,
+           (SELECT count(*) FROM fires WHERE fires.geoid = id) AS n_fires,
+           (SELECT count(*) FROM lost WHERE lost.geoid = id) AS n_lost_fires
+    FROM ids WHERE id IS NOT NULL
+)
+SELECT *, if(NOT is_listed AND n_fires + n_weather_days > 0, ['not_listed'], [])
+          || if(NOT has_shape AND (is_listed OR n_fires > 0), ['no_shape'], [])
+          || if(n_weather_days = 0 AND (is_listed OR n_fires > 0), ['no_weather'], []) AS issues
+FROM counties
+"""

@@ -3,9 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cindergrid.execution import side_by_side
+from cindergrid.functions.geometry import grid_cell
 from cindergrid.operators.fires import COUNTY_DAY, counted_fires, county_fire_days, last_fire_date, with_next_day_fires
-from cindergrid.operators.risk import WEIGHTS, risk_index
+from cindergrid.operators.risk import WEIGHTS, RiskScoring, risk_index
 from cindergrid.operators.weather import county_days
+from cindergrid.plans.fire_activity import CELL, STATIC_CELLS_PER_DEGREE, fire_static_sources
 from cindergrid.plans.risk import stored_history, stored_scoring
 from cindergrid.plans.risk_reports import TOP_PLACES
 from cindergrid.schemas import MEASURES
@@ -57,6 +60,26 @@ def risk_weight_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.agg(F.array(*map(effect, WEIGHTS)).alias("effects")).select(F.inline("effects"))
 
 
+def risk_without_static_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rescore the history without the flares and furnaces that ``fire_static_sources`` finds.
+
+    Every scored county-day has its usual ``score`` and its ``open_fire_score``, which is scaled and
+    computed from the other fires alone, and null where the static sources were all that burned.
+    """
+    weather, detections = stored_history(spark, data_dir)
+    n_fires = F.max("num_fires")
+
+    def open_fire_scores() -> DataFrame:
+        x, y = (grid_cell(axis, STATIC_CELLS_PER_DEGREE).cast("int") for axis in ("longitude", "latitude"))
+        static = materialize(fire_static_sources(spark, data_dir).select(*CELL), "static-cells")
+        in_the_open = detections.withColumns({"cell_x": x, "cell_y": y}).join(static, CELL, "left_anti")
+        scores = RiskScoring.from_detections(weather, in_the_open).scores(n_fires.alias("n_open_fires"))
+        return scores.withColumnRenamed("score", "open_fire_score")
+
+    usual, rescored = side_by_side(spark, lambda: RiskScoring.from_detections(weather, detections), open_fire_scores)
+    return usual.scores(n_fires.alias("n_fires")).join(rescored, COUNTY_DAY, "left")
+
+
 def weather_fire_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate each weather measure with the county's fire count 0 to 7 days later.
 

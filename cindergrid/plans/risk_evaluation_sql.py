@@ -1,7 +1,8 @@
 """DuckDB statements of the risk evaluations."""
 
 from cindergrid.operators.risk import WEIGHTS
-from cindergrid.plans.risk_sql import DAY_SCORES, RISK_ROWS, score_sql
+from cindergrid.plans.fire_activity_sql import STATIC_SOURCES
+from cindergrid.plans.risk_sql import DAY_SCORES, RISK_ROWS, risk_rows_sql, score_sql
 from cindergrid.plans.shared_sql import COUNTY_DAYS, FIRE_DAYS, SIX_MEASURES
 from cindergrid.schemas import MEASURES
 
@@ -46,3 +47,17 @@ SELECT measure, lag_days, count(value) AS n_pairs,
             THEN corr(value, later_fires) END AS correlation
 FROM wanted LEFT JOIN pairs USING (measure, lag_days) GROUP BY ALL
 """
+
+_OPEN_DETECTIONS = f"""(
+    FROM fire_detections ANTI JOIN ({STATIC_SOURCES})
+    ON cell_x = floor(longitude * 64) AND cell_y = floor(latitude * 64)
+)"""
+
+OPEN_FIRE_SCORES = f"""
+SELECT geoid, date, score, num_fires AS n_fires, open_fire_score, n_open_fires
+FROM ({DAY_SCORES}) LEFT JOIN (
+    SELECT geoid, date, max(risk_index) AS open_fire_score, max(num_fires) AS n_open_fires
+    FROM ({risk_rows_sql(detections=_OPEN_DETECTIONS)}) WHERE risk_index IS NOT NULL GROUP BY ALL
+) USING (geoid, date)
+WHERE score IS NOT NULL
+"""

@@ -126,7 +126,8 @@ def approx_risk_classes(spark: SparkSession, data_dir: str, out_dir: str | None
     limits = [] if top is None else [*inner_limits, top]
 
     risk_class = sum(((F.col("risk_index") > limit).cast("int") for limit in limits), F.lit(1))
-    classified = publish(scored.withColumn("risk_class", risk_class), f"{output_folder(spark, out_dir)}/classified_risk")
+    path = f"{output_folder(spark, out_dir)}/classified_risk"
+    classified = publish(scored.withColumn("risk_class", risk_class), path)
     counts = (F.count_if(F.col("risk_class") == k + 1) for k in range(N_CLASSES))
     return (
         classified.agg(F.array(*counts).alias("counts"))

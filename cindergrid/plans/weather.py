@@ -6,6 +6,7 @@ Several forecasts for one county-day are folded into the greatest value of each
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cindergrid.operators.drought import drought_index
 from cindergrid.operators.fires import COUNTY_DAY, counted_fires, county_fire_days, fire_reports
 from cindergrid.operators.interpolation import interpolate
 from cindergrid.operators.shapes import neighbor_pairs
@@ -45,6 +46,16 @@ def weather_dryness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def weather_drought_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each county's Keetch-Byram drought index, from 0 for wet soil to 800 for bone dry.
+
+    The risk score sees only one day; this remembers every hot and rainy day before it. A county starts
+    saturated on its first date, and its annual rain is scaled up from its own history, so the first
+    months read low. Missing days and values neither wet nor dry the soil.
+    """
+    return drought_index(_county_days(spark, data_dir))
+
+
 def weather_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate each day's heat and gusts against the same county and calendar month of all years."""
     normal = Window.partitionBy("geoid", "month")
@@ -99,7 +110,8 @@ def fire_weather_asof(spark: SparkSession, data_dir: str) -> DataFrame:
         burning.unionByName(usable, allowMissingColumns=True)
         .withColumns(latest)
         .where("num_fires IS NOT NULL")
-        .select(*COUNTY_DAY, "num_fires", "weather_date", F.datediff("date", "weather_date").alias("age_days"), *measures)
+        .withColumn("age_days", F.datediff("date", "weather_date"))
+        .select(*COUNTY_DAY, "num_fires", "weather_date", "age_days", *measures)
     )
 
 

@@ -1,6 +1,6 @@
 """From forecast requests and responses to daily weather files, and what is still missing."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cindergrid.execution import side_by_side, use_all_cores
@@ -18,7 +18,7 @@ from cindergrid.operators.runs import (
     with_run_day,
 )
 from cindergrid.plans.counties import COUNTY_LIST, county_list, county_list_build
-from cindergrid.sources.forecast_json import POSITION_ELEMENT, first_day, parse_responses, request_body
+from cindergrid.sources.forecast_json import POSITION_ELEMENT, WHOLE_ELEMENT, first_day, parse_responses, request_body
 from cindergrid.sources.gazetteer import read_county_json
 from cindergrid.sources.scratch import materialize, output_folder
 from cindergrid.sources.sinks import table_writer, write_report
@@ -134,18 +134,45 @@ def weather_ingest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("run_id", "run_day", "n_rows", "failed_batches", "status")
 
 
+def _answers_for(lat: Column, lon: Column) -> Column:
+    """Whether a row's ``element`` lies where a forecast for that point would. Null if a coordinate is."""
+    north, east = F.col("element.latitude") - lat, F.col("element.longitude") - lon
+    return F.when((north + east).isNotNull(), F.greatest(F.abs(north), F.abs(east)) <= GRID_TOLERANCE_DEGREES)
+
+
+def _misplaced(counties: CountyList, responses: DataFrame) -> DataFrame:
+    return counties.pair(responses).where(~_answers_for(F.col("lat"), F.col("lon")))
+
+
 def forecast_position_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find forecasts whose coordinates are too far from the county they were paired with.
 
     One dropped element shifts every later forecast of its response to the wrong county.
     """
-    pairs = county_list(spark, data_dir).pair(parse_responses(_responses(spark, data_dir), POSITION_ELEMENT))
-    offset = F.greatest(F.abs(F.col("latitude") - F.col("lat")), F.abs(F.col("longitude") - F.col("lon")))
-    return (
-        pairs.select("response_id", "element_no", "geoid", "element.*", "lat", "lon")
-        .dropna(subset=["latitude", "longitude", "lat", "lon"])
-        .where(offset > GRID_TOLERANCE_DEGREES)
-        .drop("lat", "lon")
+    responses = parse_responses(_responses(spark, data_dir), POSITION_ELEMENT)
+    return _misplaced(county_list(spark, data_dir), responses).select("response_id", "element_no", "geoid", "element.*")
+
+
+def forecast_realign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each misplaced forecast back to the county that it was made for, so that it need not be fetched again.
+
+    ``paired_geoid`` got the forecast by position. ``geoid`` is the nearest county of the same request
+    whose point the forecast fits, ties to the first listed, and null if there is none.
+    """
+    counties = county_list(spark, data_dir)
+
+    def candidate(geoid: Column, place: Column) -> Column:
+        lat, lon = F.get("latitudes", place), F.get("longitudes", place)
+        distance = (F.col("element.latitude") - lat) ** 2 + (F.col("element.longitude") - lon) ** 2
+        return F.when(_answers_for(lat, lon), F.struct(distance, place.alias("place"), geoid.alias("geoid")))
+
+    misplaced = _misplaced(counties, parse_responses(_responses(spark, data_dir), WHOLE_ELEMENT))
+    return misplaced.join(counties.batches(), "batch_no").select(
+        "response_id",
+        "element_no",
+        F.col("geoid").alias("paired_geoid"),
+        F.array_min(F.transform("geoids", candidate))["geoid"].alias("geoid"),
+        *first_day(F.col("element")),
     )
 
 

@@ -57,7 +57,8 @@ WITH asked AS (
 SELECT run_id, run_day,
        coalesce(sum(least(len(elements), size)) FILTER (elements IS NOT NULL), 0)::BIGINT AS n_rows,
        coalesce(list(batch_no ORDER BY batch_no) FILTER (elements IS NULL AND size > 0), []) AS failed_batches,
-       CASE WHEN n_rows = 0 OR store_ok IS NOT TRUE THEN 500 WHEN len(failed_batches) > 0 THEN 207 ELSE 200 END AS status
+       CASE WHEN n_rows = 0 OR store_ok IS NOT TRUE THEN 500
+            WHEN len(failed_batches) > 0 THEN 207 ELSE 200 END AS status
 FROM asked LEFT JOIN ({ANSWERS}) USING (run_id, batch_no) GROUP BY run_id, run_day, store_ok
 """
 
@@ -66,6 +67,16 @@ SELECT response_id, element_no, geoid, latitude, longitude FROM ({PAIRED_FORECAS
 WHERE latitude + longitude + lat + lon IS NOT NULL AND (abs(latitude - lat) > 0.1 OR abs(longitude - lon) > 0.1)
 """
 
+REALIGNED_FORECASTS = f"""
+SELECT response_id, pair.element_no, pair.geoid AS paired_geoid, fit.geoid, date, {SIX_MEASURES}
+FROM ({PAIRED_FORECASTS}) pair SEMI JOIN ({MISPLACED_FORECASTS}) USING (response_id, element_no)
+LEFT JOIN ({BATCHED_COUNTIES}) fit
+  ON fit.batch_no = (pair.list_no + 99) // 100 AND abs(latitude - fit.lat) <= 0.1 AND abs(longitude - fit.lon) <= 0.1
+QUALIFY row_number() OVER (
+    PARTITION BY response_id, pair.element_no ORDER BY (latitude - fit.lat) ^ 2 + (longitude - fit.lon) ^ 2, fit.list_no
+) = 1
+"""
+
 _TYPED_CELLS = ", ".join(
     f"{cell_sql(f'cells[{place}]', kind)} AS {name}" for place, (name, kind) in enumerate(WEATHER.items(), 1)
 )
@@ -108,7 +119,8 @@ WITH days AS (
 ), files AS MATERIALIZED ({CURRENT_FILES}), weather AS MATERIALIZED ({INGESTED_WEATHER}), plan AS (
     SELECT day AS run_date, unit,
            CASE WHEN unit = 'weather'
-                THEN (SELECT count(*) FROM ({COUNTY_LIST})) - (SELECT count(*) FROM weather WHERE run_day = day::VARCHAR)
+                THEN (SELECT count(*) FROM ({COUNTY_LIST}))
+                     - (SELECT count(*) FROM weather WHERE run_day = day::VARCHAR)
                 ELSE 1 - (SELECT count(*) FROM files f WHERE f.run_date = day AND source = unit) END AS n_missing,
            (SELECT count(*) FROM ({RUNS}) r
             WHERE r.run_date = day AND job = if(unit = 'weather', 'weather', 'fire')) AS n_runs

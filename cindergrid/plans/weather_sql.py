@@ -56,6 +56,7 @@ WITH positions AS MATERIALIZED (SELECT DISTINCT date, latitude, longitude FROM (
 )
 SELECT date, latitude, longitude, first(geoid ORDER BY km, geoid) AS nearest_geoid,
        sum(heat * weight) / sum(weight) AS temp_max_f, sum(gust * weight) / sum(weight) AS wind_gusts_max_mph
-FROM positions LEFT JOIN (SELECT *, 1 / greatest(km, 0.001) ^ 2 AS weight FROM nearest) USING (date, latitude, longitude)
+FROM positions LEFT JOIN (SELECT *, 1 / greatest(km, 0.001) ^ 2 AS weight FROM nearest)
+USING (date, latitude, longitude)
 GROUP BY ALL
 """

@@ -23,10 +23,10 @@ BROADCAST_ROWS = Limit("spark.cindergrid.broadcastRows", 4_000_000)
 SMALL_INPUT_BYTES = Limit("spark.cindergrid.smallInputBytes", 32 * 1024**2)
 
 # Rows that one NumPy call may receive; larger inputs are split or contracted first.
-TASK_ROWS = Limit("spark.cindergrid.taskRows", 1_000_000)
+TASK_ROWS = Limit("spark.cindergrid.taskRows", 250_000)
 
 # Points that a grid cell may hold before a proximity search subdivides it.
-CELL_POINTS = Limit("spark.cindergrid.cellPoints", 256)
+CELL_POINTS = Limit("spark.cindergrid.cellPoints", 100_000)
 
 # Boxes of burned ground that one outline may be drawn from; a larger event is drawn in sheets.
 OUTLINE_BOXES = Limit("spark.cindergrid.outlineBoxes", 100_000)

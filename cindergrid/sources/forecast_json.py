@@ -28,6 +28,7 @@ REQUEST_SETTINGS = {
 DAILY_TYPE = ", ".join(["time: array<string>", *(f"{name}: array<double>" for name in DAILY_FIELDS.values())])
 POSITION_ELEMENT = "struct<latitude: double, longitude: double>"
 WEATHER_ELEMENT = f"struct<daily: struct<{DAILY_TYPE}>>"
+WHOLE_ELEMENT = f"struct<latitude: double, longitude: double, daily: struct<{DAILY_TYPE}>>"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 

@@ -3,9 +3,10 @@
 A fire counts once, in the batch that brings its first copy, however late that is.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from cindergrid.execution import side_by_side
 from cindergrid.functions.dates import month_folder
 from cindergrid.operators.fires import COUNTY_DAY, fire_reports
 from cindergrid.operators.risk import WEIGHTS, input_extremes, risk_index, risk_table, scaled_inputs
@@ -34,7 +35,8 @@ class FireTotals:
         self.table = UpsertTable(spark, path, ddl(schema), "month")
 
     def _fold(self, rows: DataFrame) -> DataFrame:
-        sums = rows.groupBy(*KEY).agg(*(F.sum(name).alias(name) for name in self.SUMS), F.max("max_frp").alias("max_frp"))
+        totals = [F.sum(name).alias(name) for name in self.SUMS]
+        sums = rows.groupBy(*KEY).agg(*totals, F.max("max_frp").alias("max_frp"))
         return sums.selectExpr("*", "sum_bright / num_fires AS avg_bright", "sum_frp / num_fires AS avg_frp")
 
     def add(self, reports: DataFrame, batch_id: int) -> DataFrame:
@@ -55,8 +57,24 @@ def _interleaved(reports: DataFrame, weather: DataFrame) -> DataFrame:
     return fires.unionByName(others, allowMissingColumns=True)
 
 
-def _months(first: DataFrame, second: DataFrame) -> list[str]:
-    return first.select("month").union(second.select("month")).agg(F.collect_set("month")).first()[0]
+def _touched_months(batch_id: int, fires: DataFrame, forecasts: DataFrame) -> list[str] | None:
+    """The months that a batch brings rows for. None stands for all, which is what the first batch touches."""
+    if batch_id == 0:
+        return None
+    return fires.select("month").union(forecasts.select("month")).agg(F.collect_set("month")).first()[0]
+
+
+def _rewrite(table: UpsertTable, rows: DataFrame, batch_id: int) -> None:
+    """Replace the rows' months in a table that is derived from others, and so needs no staging."""
+    if batch_id == 0:
+        table.replace(rows)
+    else:
+        replace_partitions(rows, table.path, ["month"])
+
+
+def _all_time_extremes(monthly: DataFrame) -> Row:
+    columns = ((end, f"{end}_{name}") for name in WEIGHTS for end in ("min", "max"))
+    return monthly.selectExpr(*(f"{end}({column}) AS {column}" for end, column in columns)).first()
 
 
 def stream_fire_county_day(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -95,14 +113,14 @@ def stream_fire_weather_alerts(spark: SparkSession, data_dir: str, out_dir: str
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
         forecasts = batch.where("NOT is_fire")
-        fires = totals.add(batch.where("is_fire"), batch_id)
-        fold_into(gusts, forecasts, batch_id, strongest)
-        months = _months(fires, forecasts) if batch_id else None
-        met = gusts.read(months).join(totals.table.read(months), list(KEY)).select(*alert_columns)
-        if batch_id:
-            replace_partitions(met, alerts.path, ["month"])
-        else:
-            alerts.replace(met)
+        fires, _ = side_by_side(
+            batch.sparkSession,
+            lambda: totals.add(batch.where("is_fire"), batch_id),
+            lambda: fold_into(gusts, forecasts, batch_id, strongest),
+        )
+        months = _touched_months(batch_id, fires, forecasts)
+        met = gusts.read(months).join(totals.table.read(months), list(KEY))
+        _rewrite(alerts, met.select(*alert_columns), batch_id)
 
     drain(_interleaved(reports, dangerous), f"{out}/checkpoints/alerts", raise_alerts)
     return alerts.read().drop("month")
@@ -121,27 +139,29 @@ def stream_risk_refresh(spark: SparkSession, data_dir: str, out_dir: str | None
     columns = {"date": "date", "geoid": "string", **dict.fromkeys(MEASURES, "double"), "num_fires": "bigint"}
     columns |= dict.fromkeys(("avg_bright", "avg_frp", "risk_index"), "double")
     risk = UpsertTable(spark, f"{out}/live_risk", ddl({**columns, "month": "string"}), "month")
-    overall = [F.expr(f"{end}({end}_{name}) AS {end}_{name}") for name in WEIGHTS for end in ("min", "max")]
 
     def joined(months: list[str] | None) -> DataFrame:
         return weather.read(months).join(totals.table.read(months), list(KEY), "left")
 
     def republish(batch: DataFrame, batch_id: int) -> None:
-        arrivals = totals.add(batch.where("is_fire"), batch_id), weather.admit(batch.where("NOT is_fire"), batch_id)
-        months = _months(*arrivals) if batch_id else None
+        new_fires, new_forecasts = side_by_side(
+            batch.sparkSession,
+            lambda: totals.add(batch.where("is_fire"), batch_id),
+            lambda: weather.admit(batch.where("NOT is_fire"), batch_id),
+        )
+        months = _touched_months(batch_id, new_fires, new_forecasts)
+
         # A late fire can lower a mean, so a month's extremes are taken anew and not merely widened.
-        monthly, before = joined(months).groupBy("month").agg(*input_extremes()), None
-        if batch_id:
+        monthly, extremes_before = joined(months).groupBy("month").agg(*input_extremes()), None
+        if batch_id > 0:
             earlier = read_like(monthly, f"{out}/live_risk_extremes/batch_id={batch_id - 1}")
-            monthly, before = monthly.unionByName(earlier.where(~F.col("month").isin(months))), earlier.agg(*overall).first()
-        extremes = publish(monthly, f"{out}/live_risk_extremes/batch_id={batch_id}").agg(*overall).first()
-
-        stale = joined(months if extremes == before else None)
-        rows = risk_table(stale, risk_index(scaled_inputs(extremes))).withColumn("month", month_folder("date"))
-        if batch_id:
-            replace_partitions(rows, risk.path, ["month"])
-        else:
-            risk.replace(rows)
+            monthly = monthly.unionByName(earlier.where(~F.col("month").isin(months)))
+            extremes_before = _all_time_extremes(earlier)
+        extremes = _all_time_extremes(publish(monthly, f"{out}/live_risk_extremes/batch_id={batch_id}"))
+
+        stale = joined(months if extremes == extremes_before else None)
+        rows = risk_table(stale, risk_index(scaled_inputs(extremes)))
+        _rewrite(risk, rows.withColumn("month", month_folder("date")), batch_id)
 
     drain(_interleaved(reports, forecasts), f"{out}/checkpoints/live_risk", republish)
     return risk.read().select(*columns)

@@ -103,8 +103,9 @@ def stream_fire_episodes(spark: SparkSession, data_dir: str, out_dir: str | None
                 F.count("is_new").alias("n_sightings"),
                 F.max("frp").alias("max_frp"),
             )
+            .withColumn("county_group", F.pmod(F.hash("geoid"), COUNTY_GROUPS))
         )
-        fold_into(table, days.withColumn("county_group", F.pmod(F.hash("geoid"), COUNTY_GROUPS)), batch_id, _merge_episodes)
+        fold_into(table, days, batch_id, _merge_episodes)
 
     drain(rows, f"{out}/checkpoints/fire_episodes", extend)
     return table.read().drop("county_group")
@@ -136,7 +137,8 @@ def stream_source_outages(spark: SparkSession, data_dir: str, out_dir: str | Non
     attempts = (
         stream_table(spark, data_dir, "fire_fetches")
         .join(fire_runs(read_table(spark, data_dir, "ingest_runs")), "run_id")
-        .select("source", *ATTEMPT_ORDER, F.col("started_at").cast("date").alias("date"), (~is_answered()).alias("is_down"))
+        .withColumns({"date": F.col("started_at").cast("date"), "is_down": ~is_answered()})
+        .select("source", *ATTEMPT_ORDER, "date", "is_down")
     )
     ledger = Ledger(spark, f"{out}/source_outages_ledger", attempts.schema)
     first_type = "struct<started_at: timestamp_ntz, run_id: bigint, fetch_id: bigint>"

@@ -44,6 +44,7 @@ STATED_RESULTS = {
     weather_intake.weather_ingest: weather_intake_sql.INGESTED_WEATHER,
     weather_intake.weather_ingest_outcomes: weather_intake_sql.WEATHER_RUN_OUTCOMES,
     weather_intake.forecast_position_check: weather_intake_sql.MISPLACED_FORECASTS,
+    weather_intake.forecast_realign: weather_intake_sql.REALIGNED_FORECASTS,
     weather_intake.weather_load_audit: weather_intake_sql.LOAD_AUDIT,
     weather_intake.ingest_backfill_plan: weather_intake_sql.BACKFILL_PLAN,
     enrichment.fire_enrich: enrichment_sql.ENRICHED_FIRES,
@@ -57,6 +58,7 @@ STATED_RESULTS = {
     quality.weather_validation: quality_sql.INVALID_WEATHER,
     quality.weather_coverage_gaps: quality_sql.COVERAGE_GAPS,
     quality.weather_forecast_conflicts: quality_sql.FORECAST_CONFLICTS,
+    quality.county_reconciliation: quality_sql.COUNTY_RECONCILIATION,
     risk.risk_refresh: risk_sql.RISK_TABLE,
     risk.risk_components: risk_sql.RISK_COMPONENTS,
     risk.risk_point_in_time: risk_sql.POINT_IN_TIME_SCORES,
@@ -69,12 +71,14 @@ STATED_RESULTS = {
     risk_reports.risk_regions: risk_reports_sql.HIGH_REGIONS,
     risk_evaluation.risk_backtest: risk_evaluation_sql.BACKTEST,
     risk_evaluation.risk_weight_sensitivity: risk_evaluation_sql.WEIGHT_SENSITIVITY,
+    risk_evaluation.risk_without_static_sources: risk_evaluation_sql.OPEN_FIRE_SCORES,
     risk_evaluation.weather_fire_correlation: risk_evaluation_sql.LAGGED_CORRELATIONS,
     fire_activity.fire_heat_tiles: fire_activity_sql.HEAT_TILES,
     fire_activity.fire_static_sources: fire_activity_sql.STATIC_SOURCES,
     fire_activity.fire_satellite_confirmation: fire_activity_sql.CONFIRMATIONS,
     fire_activity.fire_local_day: fire_activity_sql.LOCAL_DAY_COUNTS,
     fire_activity.fire_neighbor_exposure: fire_activity_sql.NEIGHBOR_EXPOSURE,
+    fire_activity.fire_hot_spots: fire_activity_sql.HOT_SPOTS,
     fire_activity.county_hops_to_fire: fire_activity_sql.HOPS_TO_FIRE,
     fire_events.fire_events: fire_events_sql.EVENTS,
     weather.weather_dryness: weather_sql.DRYNESS,
