@@ -49,7 +49,7 @@ def nearest_in_runs(
     second follows every half that could still hold a nearer one.
     """
     levels = list(_levels(targets, starts))
-    best, found = np.full(len(probes), reach**2), np.full(len(probes), -1)
+    best, found = np.full(len(probes), np.nextafter(reach**2, np.inf)), np.full(len(probes), -1)
     for is_exhaustive in (False, True):
         probe, run = np.arange(len(probes)), runs
         for level in levels:

@@ -72,11 +72,16 @@ def neighborhoods(shapes: DataFrame) -> DataFrame:
 def _encloses(outer: Column, hole: Column) -> Column:
     """Whether a clockwise ring lies around a counter-clockwise one, which may touch it."""
 
-    def not_outside(vertex: Column) -> Column:
+    def is_inside(vertex: Column) -> Column:
         crossings = F.aggregate(outer["edges"], F.lit(0), lambda n, e: n + ray_crossing(e, vertex["x"], vertex["y"]))
-        return F.coalesce(crossings % 2 == 1, F.lit(True))
+        return crossings % 2 == 1
 
-    return (outer["area"] >= -hole["area"]) & F.forall(hole["ring"], not_outside)
+    # Rings of one feature do not cross, so there the first vertex that is off the outer ring decides.
+    unknown = F.lit(None).cast("boolean")
+    first_inside = F.aggregate(hole["ring"], unknown, lambda known, vertex: F.coalesce(known, is_inside(vertex)))
+    same_feature = outer["feature_id"] == hole["feature_id"]
+    inside = F.when(same_feature, first_inside).otherwise(F.forall(hole["ring"], is_inside))
+    return (outer["area"] >= -hole["area"]) & F.coalesce(inside, F.lit(True))
 
 
 def county_polygons(features: DataFrame) -> DataFrame:
@@ -86,7 +91,8 @@ def county_polygons(features: DataFrame) -> DataFrame:
     the island. The result has one row per county, with ``n_polygons`` and ``n_holes``.
     """
     ring, rings = F.col("ring"), F.col("rings")
-    measured = F.struct(ring_area(ring).alias("area"), "ring", F.transform(ring_edges(ring), upward).alias("edges"))
+    edges = F.transform(ring_edges(ring), upward)
+    measured = F.struct(ring_area(ring).alias("area"), "feature_id", "ring", edges.alias("edges"))
     counties = feature_rings(features).groupBy("geoid").agg(F.sort_array(F.collect_list(measured)).alias("rings"))
 
     def owner(item: Column, index: Column) -> Column:

@@ -108,13 +108,14 @@ def learn_weather_regimes(spark: SparkSession, data_dir: str, out_dir: str | Non
     burning = fire_reports(detections).select(*COUNTY_DAY, F.lit(True).alias("had_fire")).distinct()
     moments = {f"{kind}_{name}": F.expr(f"{kind}({name})") for name in MEASURES for kind in ("avg", "stddev_pop")}
     days = complete_county_days(weather).join(burning, COUNTY_DAY, "left").fillna({"had_fire": False})
-    days, found = materialize_measured(days, "county-days", n_days=F.count("*"), **moments)
+    days, found = materialize_measured(days, "county-days", **moments)
 
     def standardized(name: str) -> Column:
         mean, spread = found[f"avg_{name}"], found[f"stddev_pop_{name}"]
         return (F.col(name) - mean) / spread if spread else F.lit(0.0)
 
-    if found["n_days"]:
+    # Without two different days there is nothing to sort, and k-means would fail.
+    if any(found[f"stddev_pop_{name}"] for name in MEASURES):
         inputs = {f"z_{name}": standardized(name) for name in MEASURES}
         points = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(days.withColumns(inputs))
         model = KMeans(k=N_REGIMES, seed=SEED, maxIter=40, tol=0.01, predictionCol="regime").fit(points)

@@ -18,7 +18,7 @@ from cindergrid.operators.runs import (
     with_run_day,
 )
 from cindergrid.plans.counties import COUNTY_LIST, county_list, county_list_build
-from cindergrid.sources.forecast_json import POSITION_ELEMENT, WHOLE_ELEMENT, first_day, parse_responses, request_body
+from cindergrid.sources.forecast_json import ALL_FIELDS, POSITION_FIELDS, first_day, parse_responses, request_body
 from cindergrid.sources.gazetteer import read_county_json
 from cindergrid.sources.scratch import materialize, output_folder
 from cindergrid.sources.sinks import table_writer, write_report
@@ -61,7 +61,7 @@ def _stored_runs(report: DataFrame) -> DataFrame:
 
 def _all_runs_report(spark: SparkSession, data_dir: str, counties: CountyList) -> DataFrame:
     # Counting elements needs none of their measures, and the parser skips those faster than it reads them.
-    responses = parse_responses(_responses(spark, data_dir), POSITION_ELEMENT)
+    responses = parse_responses(_responses(spark, data_dir), POSITION_FIELDS)
     return _run_report(weather_runs(read_table(spark, data_dir, "ingest_runs")), responses, counties)
 
 
@@ -149,8 +149,9 @@ def forecast_position_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One dropped element shifts every later forecast of its response to the wrong county.
     """
-    responses = parse_responses(_responses(spark, data_dir), POSITION_ELEMENT)
-    return _misplaced(county_list(spark, data_dir), responses).select("response_id", "element_no", "geoid", "element.*")
+    responses = parse_responses(_responses(spark, data_dir), POSITION_FIELDS)
+    misplaced = _misplaced(county_list(spark, data_dir), responses)
+    return misplaced.select("response_id", "element_no", "geoid", "element.latitude", "element.longitude")
 
 
 def forecast_realign(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +167,7 @@ def forecast_realign(spark: SparkSession, data_dir: str) -> DataFrame:
         distance = (F.col("element.latitude") - lat) ** 2 + (F.col("element.longitude") - lon) ** 2
         return F.when(_answers_for(lat, lon), F.struct(distance, place.alias("place"), geoid.alias("geoid")))
 
-    misplaced = _misplaced(counties, parse_responses(_responses(spark, data_dir), WHOLE_ELEMENT))
+    misplaced = _misplaced(counties, parse_responses(_responses(spark, data_dir), ALL_FIELDS))
     return misplaced.join(counties.batches(), "batch_no").select(
         "response_id",
         "element_no",

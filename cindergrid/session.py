@@ -11,6 +11,10 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when that costs the next operator one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A chain of jobs has more generated classes than Spark keeps by default, and would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds artifacts to its session. Isolating them makes every compilation ask for classes remotely.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

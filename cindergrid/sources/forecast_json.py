@@ -26,9 +26,9 @@ REQUEST_SETTINGS = {
 }
 
 DAILY_TYPE = ", ".join(["time: array<string>", *(f"{name}: array<double>" for name in DAILY_FIELDS.values())])
-POSITION_ELEMENT = "struct<latitude: double, longitude: double>"
-WEATHER_ELEMENT = f"struct<daily: struct<{DAILY_TYPE}>>"
-WHOLE_ELEMENT = f"struct<latitude: double, longitude: double, daily: struct<{DAILY_TYPE}>>"
+POSITION_FIELDS = "latitude: double, longitude: double"
+WEATHER_FIELDS = f"daily: struct<{DAILY_TYPE}>"
+ALL_FIELDS = f"{POSITION_FIELDS}, {WEATHER_FIELDS}"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -43,20 +43,20 @@ def request_body(latitudes: str, longitudes: str) -> Column:
     )
 
 
-def parse_responses(responses: DataFrame, element_type: str = WEATHER_ELEMENT) -> DataFrame:
-    """Add ``elements``, one per answered county, or else the ``problem`` that voids the response.
+def parse_responses(responses: DataFrame, fields: str = WEATHER_FIELDS) -> DataFrame:
+    """Add ``elements``, one per answered county with the given fields, or else the ``problem`` of the response.
 
-    A bare object is an answer for one county. Spark's parser stops after the first JSON value, so
-    the body is read inside an array with a closing marker, which trailing text would hide.
+    A bare object is an answer for one county. Spark's parser stops after the first JSON value, so the
+    body is read inside an array that ends with the body's own hash, which trailing text would hide.
     """
     is_object = F.col("body").rlike(r"\A\s*\{")
     as_array = F.when(is_object, F.concat(F.lit("["), "body", F.lit("]"))).otherwise(F.col("body"))
-    answered = F.coalesce(F.col("http_status") < 400, F.lit(False))
-    wrapped = F.when(answered, F.concat(F.lit("["), as_array, F.lit(",[]]")))
-    parsed = F.from_json(wrapped, f"array<array<{element_type}>>", STRICT_JSON)
+    answered, seal = F.coalesce(F.col("http_status") < 400, F.lit(False)), F.xxhash64("body")
+    sealed = F.concat(F.lit("["), as_array, F.lit(',[{"seal":'), seal.cast("string"), F.lit("}]]"))
+    parsed = F.from_json(F.when(answered, sealed), f"array<array<struct<{fields}, seal: bigint>>>", STRICT_JSON)
 
-    content, marker = F.get("parsed", 0), F.get("parsed", 1)
-    whole = (F.size("parsed") == 2) & (F.size(marker) == 0) & (~is_object | (F.size(content) == 1))
+    content, last = F.get("parsed", 0), F.get(F.get("parsed", 1), 0)
+    whole = (last["seal"] == seal) & (~is_object | (F.size(content) == 1))
     return (
         with_costly_columns(responses, {"parsed": parsed})
         .withColumn("elements", F.when(whole, content))

@@ -17,10 +17,15 @@ def read_county_shapes(spark: SparkSession, path: str, multi_line: bool = False)
     turned so that outer ones run clockwise and holes counter-clockwise, whichever way they came.
     """
 
-    def oriented(positions: Column, place: Column) -> Column:
-        ring = F.transform(positions, lambda position: F.struct(position[0].alias("x"), position[1].alias("y")))
+    def vertices(positions: Column) -> Column:
+        return F.transform(positions, lambda position: F.struct(position[0].alias("x"), position[1].alias("y")))
+
+    def oriented(ring: Column, place: Column) -> Column:
         return F.when((ring_area(ring) > 0) == (place == 0), ring).otherwise(F.reverse(ring))
 
+    def rings(polygon: Column) -> Column:
+        return F.transform(F.transform(polygon, vertices), oriented)
+
     documents = spark.read.schema(COLLECTION).json(path, multiLine=multi_line, mode="FAILFAST")
     features = documents.select(F.inline(F.coalesce("features", F.array(F.struct("properties", "geometry")))))
     kind, coordinates = F.col("geometry.type"), F.col("geometry.coordinates")
@@ -32,7 +37,7 @@ def read_county_shapes(spark: SparkSession, path: str, multi_line: bool = False)
         F.col("properties")["GEOID"].alias("geoid_upper"),
         F.col("properties")["geoid"].alias("geoid_lower"),
         F.coalesce(F.col("properties")["NAME"], F.col("properties")["name"]).alias("county_name"),
-        F.flatten(F.transform(polygons, lambda polygon: F.transform(polygon, oriented))).alias("rings"),
+        F.flatten(F.transform(polygons, rings)).alias("rings"),
     )
 
 

@@ -37,12 +37,9 @@ def fold_into(table: UpsertTable, changes: DataFrame, batch_id: int, fold: Calla
     if batch_id == 0:
         table.replace(fold(changes))
         return
-
-    def new_partitions() -> DataFrame:
-        folded, found = materialize_measured(fold(changes), "changes", partitions=F.collect_set(table.partition))
-        return fold(table.read(found["partitions"]).unionByName(folded))
-
-    table.update(batch_id, new_partitions)
+    # The batch is read even if its update turns out to be done: only that saves a stateful stream's state.
+    folded, found = materialize_measured(fold(changes), "changes", partitions=F.collect_set(table.partition))
+    table.update(batch_id, lambda: fold(table.read(found["partitions"]).unionByName(folded)))
 
 
 class Ledger:

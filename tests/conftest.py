@@ -4,17 +4,21 @@ from pathlib import Path
 import pytest
 
 from cindergrid.session import build_session
-from tests.support import Tables
+from tests.odd_data import fill
+from tests.support import AS_IF_LARGE, Tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "cindergrid-tests",
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "6g",
+            # Tests run many tiny jobs, which are over before the optimizing compiler pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -23,14 +27,13 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sample_root() -> Path:
-    """The folder that holds the sample data sets."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def sample_dir(sample_root) -> str:
-    return str(sample_root / "sf0.01")
+def odd_dir(tmp_path_factory) -> str:
+    return fill(Tables(tmp_path_factory.mktemp("odd"))).dir
 
 
 @pytest.fixture
@@ -59,3 +62,9 @@ def configure(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def as_if_large(configure) -> None:
+    for key, value in AS_IF_LARGE.items():
+        configure(key, value)

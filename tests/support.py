@@ -1,8 +1,10 @@
 """Builders of small input tables, and comparison of results."""
 
+import csv
 import datetime as dt
+import io
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
@@ -10,7 +12,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from cindergrid.schemas import TABLES
+from cindergrid.schemas import FIRE, TABLES, WEATHER
+from cindergrid.settings import BROADCAST_ROWS, CELL_POINTS, SMALL_INPUT_BYTES, TASK_ROWS
+from cindergrid.sources.forecast_json import DAILY_FIELDS
 
 VERTEX = pa.struct({"x": pa.float64(), "y": pa.float64()})
 ARROW_TYPES = {
@@ -24,6 +28,17 @@ ARROW_TYPES = {
     TABLES["county_shapes"]["rings"]: pa.list_(pa.list_(VERTEX)),
 }
 
+# Size limits so low that a few rows take the paths that are meant for very many.
+AS_IF_LARGE = {
+    BROADCAST_ROWS.key: 0,
+    SMALL_INPUT_BYTES.key: 0,
+    TASK_ROWS.key: 20,
+    CELL_POINTS.key: 50,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
+GAZETTEER_HEADER = "USPS\t GEOID\tNAME\tINTPTLAT\tINTPTLONG    "
+
 
 class Tables:
     """A data folder in which every table is a folder that grows by one file per ``add``."""
@@ -98,13 +113,57 @@ def forecast(**changes) -> dict:
     return usual | changes
 
 
+def gazetteer(*lines: str) -> list[dict]:
+    """The lines below a header. Their numbers lie far apart, and the rows come in reverse."""
+    numbered = enumerate([GAZETTEER_HEADER, *lines])
+    return [{"line_no": 5000 * place + 7, "line_text": line} for place, line in numbered][::-1]
+
+
+def run(run_id: int, job: str, started_at: dt.datetime, **changes) -> dict:
+    return {"run_id": run_id, "job": job, "started_at": started_at, "store_ok": True} | changes
+
+
+def fetch(fetch_id: int, run_id: int, source: str, **changes) -> dict:
+    return {"fetch_id": fetch_id, "run_id": run_id, "source": source, "http_status": 200, "store_ok": True} | changes
+
+
+def response(response_id: int, run_id: int, batch_no: int, body: str | None, **changes) -> dict:
+    usual = {"response_id": response_id, "run_id": run_id, "batch_no": batch_no, "http_status": 200, "body": body}
+    return usual | changes
+
+
+def element(latitude: float, longitude: float, date: dt.date, heat: float) -> dict:
+    """One county's part of a forecast response, whose other measures are made from its heat."""
+    values = [heat, *(heat * factor % 7 for factor in range(1, 6))]
+    daily = {field: [value] for field, value in zip(DAILY_FIELDS.values(), values)}
+    return {"latitude": latitude, "longitude": longitude, "daily": {"time": [str(date)], **daily}}
+
+
+def event(event_id: int, name: str, body: str | None) -> dict:
+    return {"event_id": event_id, "event_time": moment(1), "bucket_name": "drop", "object_name": name, "body": body}
+
+
+def _csv_text(rows: Iterable[dict], columns: Sequence[str]) -> str:
+    text = io.StringIO()
+    csv.writer(text, lineterminator="\n").writerows([columns, *([row[name] for name in columns] for row in rows)])
+    return text.getvalue()
+
+
+def fire_csv(rows: Iterable[dict], columns: Sequence[str] = tuple(FIRE)) -> str:
+    return _csv_text(rows, columns)
+
+
+def weather_csv(rows: Iterable[dict]) -> str:
+    return _csv_text(rows, list(WEATHER))
+
+
 def box(west: float, south: float, east: float, north: float) -> list[tuple[float, float]]:
     """An open clockwise ring; reversed, it is a hole."""
     return [(west, south), (west, north), (east, north), (east, south)]
 
 
-def shape(feature_id: int, geoid: str | None, *rings, **changes) -> dict:
-    vertices = [[{"x": float(x), "y": float(y)} for x, y in ring] for ring in rings]
+def shape(feature_id: int, geoid: str | None, *outline, **changes) -> dict:
+    vertices = [[{"x": float(x), "y": float(y)} for x, y in ring] for ring in outline]
     return {"feature_id": feature_id, "geoid_upper": geoid, "rings": vertices} | changes
 
 
@@ -118,6 +177,23 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def files_in(folder: str) -> set[Path]:
+    """The data files below a folder, without those that Spark's readers skip."""
+    files = Path(folder).rglob("part-*")
+    return {file for file in files if not any(part[0] in "._" for part in file.relative_to(folder).parts)}
+
+
+def text_in(folder: str) -> str:
+    return "".join(file.read_bytes().decode() for file in sorted(files_in(folder)))
+
+
+def stored(folder: str, *columns: str) -> list[tuple]:
+    """Some columns of a written Parquet table, as another tool reads them."""
+    with duckdb.connect() as connection:
+        table = connection.read_parquet([str(file) for file in files_in(folder)], hive_partitioning=True)
+        return rows_of(table.to_arrow_table(), *columns)
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as tuples in a fixed order with nulls first."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

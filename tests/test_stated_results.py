@@ -1,13 +1,64 @@
-"""Every job against an independent SQL statement of its result, on the sample data."""
+"""Every job against an independent SQL statement of its result, on three kinds of input.
+
+- ``sample``: the sample data.
+- ``odd``: awkward rows, in a distant time zone, on the paths that are meant for very large inputs.
+- ``bare``: nothing but the county list and the borders.
+
+A small job keeps only one core busy, so the selected cases run in several threads.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from cindergrid.jobs import JOBS
+from cindergrid.streaming.loads import weather_load
+from tests.odd_data import odd_rows
 from tests.stated_results import STATED_RESULTS
-from tests.support import assert_same, run_sql
+from tests.support import AS_IF_LARGE, Tables, assert_same, run_sql
+
+CASES = [*((data, job) for data in ("sample", "odd") for job in STATED_RESULTS), *(("bare", job) for job in JOBS)]
+
+# The rows that a job without SQL has even when there is no fire and no weather.
+STANDING_ROWS = {
+    "risk_map_export": 15,
+    "approx_fire_power_quantiles": 1,
+    "approx_burning_cells": 1,
+    "learn_risk_weights": 9,
+}
+
+
+@pytest.fixture(scope="module")
+def folders(sample_dir, odd_dir, tmp_path_factory) -> dict[str, str]:
+    bare = Tables(tmp_path_factory.mktemp("bare"))
+    for name in ("gazetteer_lines", "county_shapes"):
+        bare.add(name, odd_rows()[name])
+    return {"sample": sample_dir, "odd": odd_dir, "bare": bare.dir}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    large = spark.newSession()
+    for key, value in {**AS_IF_LARGE, "spark.sql.session.timeZone": "Pacific/Auckland"}.items():
+        large.conf.set(key, value)
+    # The first stream of a process sets up its callbacks, which two threads must not do at once.
+    weather_load(spark, folders["bare"])
+
+    def compute(data: str, job):
+        return job(large if data == "odd" else spark, folders[data]).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(5)
+    yield {(case["data"], case["job"]): pool.submit(compute, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("job", STATED_RESULTS, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(spark, sample_dir, job):
-    expected = run_sql(STATED_RESULTS[job], sample_dir)
-    assert expected.num_rows > 0
-    assert_same(job(spark, sample_dir), expected)
+@pytest.mark.parametrize(("data", "job"), CASES)
+def test_job(results, folders, data, job):
+    result = results[data, job].result()
+    if job in STATED_RESULTS:
+        expected = run_sql(STATED_RESULTS[job], folders[data])
+        assert expected.num_rows > 0 or data == "bare"
+        assert_same(result, expected)
+    else:
+        assert result.num_rows == STANDING_ROWS.get(job.__name__, 0)
