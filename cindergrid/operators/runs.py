@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cindergrid.execution import broadcast_if_small
 from cindergrid.functions.dates import epoch_minute
 from cindergrid.functions.parsing import non_empty, to_date
 from cindergrid.sources.fire_files import landing_path
+from cindergrid.sources.scratch import materialize_counted
 
 # The satellite products that are downloaded every day.
 FIRE_SOURCES = ("VIIRS_NOAA20_NRT", "VIIRS_NOAA21_NRT", "VIIRS_SNPP_NRT")
@@ -59,14 +61,15 @@ def landings(runs: DataFrame, fetches: DataFrame) -> DataFrame:
 
 
 def current_files(runs: DataFrame, fetches: DataFrame) -> DataFrame:
-    """The last landing of each day and source. Bodies join afterwards, so only winners' are moved."""
+    """The last landing of each day and source. The winners are picked first, so no other body is moved."""
     winners = (
         landings(runs, fetches)
         .groupBy("file_path", "run_date", "source")
         .agg(F.max(F.struct(*RUN_ORDER, "fetch_id"))["fetch_id"].alias("fetch_id"), F.count("*").alias("n_landings"))
     )
+    winners = broadcast_if_small(*materialize_counted(winners, "current-files"))
     bodies = fetches.select("fetch_id", F.coalesce("body", F.lit("")).alias("body"))
-    return winners.join(bodies, "fetch_id").select(*winners.columns, "body")
+    return bodies.join(winners, "fetch_id").select(*winners.columns, "body")
 
 
 def run_status(failed: Column, partly_failed: Column) -> Column:

@@ -93,10 +93,11 @@ def learn_risk_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     if n_examples:
         fit = fit_least_squares(examples, WEIGHTS).stages[-1]
         learned = [*fit.coefficients.toArray().tolist(), fit.intercept]
-    return spark.createDataFrame(
-        [(term, weight, fitted, n_examples) for (term, weight), fitted in zip(fixed.items(), learned)],
-        "term string, fixed_weight double, learned_weight double, n_examples bigint",
+    terms = (
+        F.struct(F.lit(term), F.lit(weight), F.lit(fitted).cast("double"), F.lit(n_examples).cast("bigint"))
+        for (term, weight), fitted in zip(fixed.items(), learned)
     )
+    return spark.tvf.inline(F.array(*terms)).toDF("term", "fixed_weight", "learned_weight", "n_examples")
 
 
 def learn_weather_regimes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cindergrid.execution import side_by_side
+from cindergrid.execution import broadcast_if_small, side_by_side
 from cindergrid.functions.geometry import grid_cell
 from cindergrid.operators.fires import COUNTY_DAY, counted_fires, county_fire_days, last_fire_date, with_next_day_fires
 from cindergrid.operators.risk import WEIGHTS, RiskScoring, risk_index
@@ -12,7 +12,7 @@ from cindergrid.plans.fire_activity import CELL, STATIC_CELLS_PER_DEGREE, fire_s
 from cindergrid.plans.risk import stored_history, stored_scoring
 from cindergrid.plans.risk_reports import TOP_PLACES
 from cindergrid.schemas import MEASURES
-from cindergrid.sources.scratch import materialize
+from cindergrid.sources.scratch import materialize, materialize_counted
 
 # The scores at which bands 1 to 4 begin.
 BAND_LIMITS = (0.15, 0.2, 0.25, 0.3)
@@ -71,7 +71,7 @@ def risk_without_static_sources(spark: SparkSession, data_dir: str) -> DataFrame
 
     def open_fire_scores() -> DataFrame:
         x, y = (grid_cell(axis, STATIC_CELLS_PER_DEGREE).cast("int") for axis in ("longitude", "latitude"))
-        static = materialize(fire_static_sources(spark, data_dir).select(*CELL), "static-cells")
+        static = broadcast_if_small(*materialize_counted(fire_static_sources(spark, data_dir), "static-cells"))
         in_the_open = detections.withColumns({"cell_x": x, "cell_y": y}).join(static, CELL, "left_anti")
         scores = RiskScoring.from_detections(weather, in_the_open).scores(n_fires.alias("n_open_fires"))
         return scores.withColumnRenamed("score", "open_fire_score")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cindergrid.execution import side_by_side, use_all_cores
+from cindergrid.execution import broadcast_if_small, side_by_side, use_all_cores
 from cindergrid.functions.dates import ALL_DAYS, Day, resolve_day
 from cindergrid.functions.parsing import to_date
 from cindergrid.operators.counties import CountyList
@@ -20,7 +20,7 @@ from cindergrid.operators.runs import (
 from cindergrid.plans.counties import COUNTY_LIST, county_list, county_list_build
 from cindergrid.sources.forecast_json import ALL_FIELDS, POSITION_FIELDS, first_day, parse_responses, request_body
 from cindergrid.sources.gazetteer import read_county_json
-from cindergrid.sources.scratch import materialize, output_folder
+from cindergrid.sources.scratch import materialize, materialize_counted, output_folder
 from cindergrid.sources.sinks import table_writer, write_report
 from cindergrid.sources.tables import read_table
 from cindergrid.sources.weather_csv import check_objects, write_weather_days
@@ -100,8 +100,8 @@ def weather_ingest(
     out = output_folder(spark, out_dir)
     runs, responses = weather_runs(read_table(spark, data_dir, "ingest_runs")), _responses(spark, data_dir)
     if run_date:
-        runs = runs.where(F.col("run_day") == run_date.isoformat())
-        responses = responses.join(runs, "run_id", "left_semi")
+        runs, n_runs = materialize_counted(runs.where(F.col("run_day") == run_date.isoformat()), "runs-of-day")
+        responses = responses.join(broadcast_if_small(runs, n_runs), "run_id", "left_semi")
 
     def published_counties() -> CountyList:
         if not county_list_dir:
@@ -113,8 +113,8 @@ def weather_ingest(
         return materialize(parse_responses(responses).select("run_id", "batch_no", "elements"), "responses")
 
     counties, parsed = side_by_side(spark, published_counties, parsed_responses)
-    report = _run_report(runs, parsed, counties)
-    pairs = counties.pair(parsed.join(_stored_runs(report), "run_id"))
+    report, n_runs = materialize_counted(_run_report(runs, parsed, counties), "run-report")
+    pairs = counties.pair(parsed.join(broadcast_if_small(_stored_runs(report), n_runs), "run_id"))
     rows = pairs.select("run_day", "geoid", "county", "state", "lat", "lon", *first_day(F.col("element")))
     side_by_side(
         spark,
