@@ -32,7 +32,10 @@ def cut_along_grid(boxes: DataFrame, cells_per_degree: float | Column) -> DataFr
 
 
 def _disjoint(boxes: np.ndarray) -> np.ndarray:
-    """Boxes that cover the same ground without overlap: the runs between the boxes' own grid lines."""
+    """Boxes that cover the same ground without overlap: the runs between the boxes' own grid lines.
+
+    Equal runs in consecutive rows become one box.
+    """
     xs, (west, east) = np.unique(boxes[:, 0::2].T, return_inverse=True)
     ys, (south, north) = np.unique(boxes[:, 1::2].T, return_inverse=True)
     depth = np.zeros((len(ys), len(xs) + 1), np.int32)
@@ -40,7 +43,12 @@ def _disjoint(boxes: np.ndarray) -> np.ndarray:
         np.add.at(depth, (row, column + 1), sign)
     covered = depth.cumsum(axis=0).cumsum(axis=1) > 0
     row, column = np.nonzero(covered[:, 1:] != covered[:, :-1])
-    return np.column_stack([xs[column[0::2]], ys[row[0::2]], xs[column[1::2]], ys[row[0::2] + 1]])
+    start, stop, row = column[0::2], column[1::2], row[0::2]
+    runs = np.sort((start * len(xs) + stop) * len(ys) + row)
+    breaks = np.flatnonzero(np.diff(runs) != 1)
+    span, bottom = np.divmod(runs[np.append(0, breaks + 1)], len(ys))
+    top = runs[np.append(breaks, -1)] % len(ys) + 1
+    return np.column_stack([xs[span // len(xs)], ys[bottom], xs[span % len(xs)], ys[top]])
 
 
 def unite_boxes(boxes: DataFrame, key: str) -> DataFrame:

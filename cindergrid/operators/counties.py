@@ -18,8 +18,8 @@ BATCH_SIZE = 100
 COORDINATE_DECIMALS = 4
 
 
-def _numbered(counties: DataFrame, order: list[str], stretch: Column) -> DataFrame:
-    counted = count_before(counties, "n_before", [], order, stretch)
+def _numbered(counties: DataFrame, *order: str) -> DataFrame:
+    counted = count_before(counties, "n_before", [], order)
     return counted.select((F.col("n_before") + 1).alias("list_no"), *COUNTY)
 
 
@@ -42,11 +42,11 @@ class CountyList:
 
     @classmethod
     def from_gazetteer(cls, gazetteer_lines: DataFrame) -> "CountyList":
-        return cls(_numbered(listed_counties(gazetteer_lines), ["line_no"], F.shiftright("line_no", 16)))
+        return cls(_numbered(listed_counties(gazetteer_lines), "line_no"))
 
     @classmethod
     def from_published(cls, county_json: DataFrame) -> "CountyList":
-        return cls(_numbered(county_json, ["file", "place"], F.col("file")))
+        return cls(_numbered(county_json, "file", "place"))
 
     def require_any(self) -> "CountyList":
         if not self.size:

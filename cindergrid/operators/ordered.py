@@ -6,37 +6,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cindergrid.execution import has_small_input
+from cindergrid.sources.scratch import materialize
+
+
+def _weight_before(keys: Sequence[str], order: Sequence[str]) -> Column:
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum("_weight").over(so_far) - F.col("_weight")
 
 
 def count_before(
-    rows: DataFrame,
-    name: str,
-    keys: Sequence[str],
-    order: Sequence[str],
-    stretch: Column,
-    counted: Column | None = None,
+    rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[str], counted: Column | None = None
 ) -> DataFrame:
     """Add column ``name``: how many earlier rows of the same group there are, or meet ``counted``.
 
-    A plain window sorts a whole group in one task, so it serves only a small input. Otherwise
-    ``stretch``, a coarse value that never decreases along ``order``, cuts each group into pieces that
-    are counted on their own, and only one total per piece is accumulated across the group. Keys must
-    not be null.
+    A plain window sorts a whole group in one task, so it serves only a small input. Any other is cut
+    into ranges of about equal size, however its keys are distributed. Each range is counted on its own,
+    and only one total per range is accumulated across a group. Keys must not be null.
     """
-
-    def total_before(window) -> Column:
-        earlier = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.sum("_weight").over(earlier) - F.col("_weight")
-
-    weight = F.lit(1) if counted is None else counted.cast("int")
-    pieces = rows.withColumns({"_stretch": stretch, "_weight": weight})
+    weighted = rows.withColumn("_weight", F.lit(1) if counted is None else counted.cast("int"))
     if has_small_input(rows):
-        return pieces.select(*rows.columns, total_before(Window.partitionBy(*keys).orderBy(*order)).alias(name))
-    piece = [*keys, "_stretch"]
-    offsets = (
-        pieces.groupBy(*piece)
-        .agg(F.sum("_weight").alias("_weight"))
-        .select(*piece, total_before(Window.partitionBy(*keys).orderBy("_stretch")).alias("_offset"))
-    )
-    within = total_before(Window.partitionBy(*piece).orderBy(*order))
-    return pieces.join(offsets, piece).select(*rows.columns, (F.col("_offset") + within).alias(name))
+        return weighted.select(*rows.columns, _weight_before(keys, order).alias(name))
+
+    # The limits of the ranges come from a sample, so they are fixed by writing before they are used twice.
+    ranges = weighted.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+    ranges = materialize(ranges, "ranges")
+    piece = [*keys, "_range"]
+    totals = ranges.groupBy(*piece).agg(F.sum("_weight").alias("_weight"))
+    offsets = totals.select(*piece, _weight_before(keys, ["_range"]).alias("_offset"))
+    before = F.col("_offset") + _weight_before(piece, order)
+    return ranges.join(offsets, piece).select(*rows.columns, before.alias(name))

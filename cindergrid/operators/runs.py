@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cindergrid.execution import broadcast_if_small
-from cindergrid.functions.dates import epoch_minute
 from cindergrid.functions.parsing import non_empty, to_date
 from cindergrid.sources.fire_files import landing_path
 from cindergrid.sources.scratch import materialize_counted
@@ -38,11 +37,6 @@ def weather_runs(runs: DataFrame) -> DataFrame:
     return with_run_day(runs.where(F.col("job") == "weather")).select(*RUN_ORDER, "run_day", "store_ok")
 
 
-def start_hour() -> Column:
-    """The hour in which a run started: a coarse value that follows ``RUN_ORDER``."""
-    return F.floor(epoch_minute("started_at") / 60)
-
-
 def is_answered() -> Column:
     """Whether a request got an answer that is no error. Never null."""
     return F.coalesce(F.col("http_status") < 400, F.lit(False))

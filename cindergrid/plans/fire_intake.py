@@ -14,7 +14,6 @@ from cindergrid.operators.runs import (
     has_landed,
     landings,
     run_status,
-    start_hour,
     with_outcome,
 )
 from cindergrid.sources.fire_files import FireFiles, path_day, path_source, write_fire_files
@@ -151,13 +150,16 @@ def fire_refetch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     Lines compare as exact text, and a path's first download is compared with nothing.
     """
     runs, fetches = _runs_and_fetches(spark, data_dir)
-    numbered = count_before(landings(runs, fetches), "turn", ["file_path"], [*RUN_ORDER, "fetch_id"], start_hour())
+    numbered = count_before(landings(runs, fetches), "turn", ["file_path"], [*RUN_ORDER, "fetch_id"])
     turns = materialize(numbered.select("file_path", "turn", "fetch_id"), "landing-turns")
     earlier = turns.selectExpr("file_path", "turn + 1 AS turn", "fetch_id AS previous_fetch_id")
     pairs = (
         use_all_cores(turns.join(earlier, ["file_path", "turn"], "left"))
         .join(fetches.select("fetch_id", "body"), "fetch_id")
-        .join(fetches.selectExpr("fetch_id AS previous_fetch_id", "body AS old_body"), "previous_fetch_id", "left")
+        # A first landing meets itself here. With a null key, all first landings would go to one task.
+        .withColumn("old_id", F.coalesce("previous_fetch_id", "fetch_id"))
+        .join(fetches.selectExpr("fetch_id AS old_id", "body AS old_body"), "old_id")
+        .withColumn("old_body", F.expr("if(previous_fetch_id IS NULL, NULL, old_body)"))
     )
     new, old = (F.array_distinct(text_lines(F.col(name), skip=1)) for name in ("body", "old_body"))
     return (

@@ -1,4 +1,4 @@
-"""The input tables: ``<data_dir>/<name>.parquet``, each one file or a folder of files."""
+"""The input tables: ``<data_dir>/<name>.parquet``, each one file or a folder, which may be partitioned."""
 
 import re
 
@@ -14,7 +14,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
+    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name)).select(*TABLES[name])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,4 +27,5 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         spark.readStream.schema(ddl(TABLES[name]))
         .options(maxBytesPerTrigger=BATCH_BYTES.get(spark), maxFileAge="36500d")
         .parquet(path)
+        .select(*TABLES[name])
     )

@@ -1,5 +1,6 @@
 """Structured Streaming jobs.
 
-Each call drains the files that have arrived since the last call with the same ``out_dir`` and
-returns the table as it then stands. None uses a watermark: data of any age still counts.
+Each call works through the files that have arrived since the last call with the same ``out_dir`` and
+returns the table as it then stands. Given an interval as ``every``, it keeps running instead. None
+uses a watermark: data of any age still counts.
 """

@@ -18,15 +18,25 @@ from cindergrid.sources.sinks import replace_partitions, write_table
 from cindergrid.sources.upserts import UpsertTable
 
 
-def drain(stream: DataFrame, checkpoint: str, process: Callable[[DataFrame, int], None], mode: str = "append") -> None:
-    """Process everything that has arrived, batch by batch, and return."""
+def run_batches(
+    stream: DataFrame,
+    checkpoint: str,
+    process: Callable[[DataFrame, int], None],
+    every: str | None = None,
+    mode: str = "append",
+) -> None:
+    """Process everything that has arrived, batch by batch, and return.
+
+    With an interval such as ``every="30 seconds"``, keep looking for more until the query is stopped.
+    """
 
     def process_in_scope(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(batch.sparkSession):
             process(batch, batch_id)
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    writer.trigger(availableNow=True).foreachBatch(process_in_scope).start().awaitTermination()
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer.trigger(**trigger).foreachBatch(process_in_scope).start().awaitTermination()
 
 
 def fold_into(table: UpsertTable, changes: DataFrame, batch_id: int, fold: Callable[[DataFrame], DataFrame]) -> None:

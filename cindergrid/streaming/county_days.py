@@ -15,7 +15,7 @@ from cindergrid.sources.scratch import output_folder
 from cindergrid.sources.sinks import publish, read_like, replace_partitions
 from cindergrid.sources.tables import stream_table
 from cindergrid.sources.upserts import UpsertTable
-from cindergrid.streaming.batches import Ledger, drain, fold_into
+from cindergrid.streaming.batches import Ledger, fold_into, run_batches
 
 # A forecast is dangerous with gusts of at least this many mph and no rain.
 DANGEROUS_GUST_MPH = 25
@@ -77,7 +77,9 @@ def _all_time_extremes(monthly: DataFrame) -> Row:
     return monthly.selectExpr(*(f"{end}({column}) AS {column}" for end, column in columns)).first()
 
 
-def stream_fire_county_day(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_fire_county_day(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep each county-day's fire count, mean brightness and mean power in ``live_fire_days``."""
     out = output_folder(spark, out_dir)
     reports = _report_stream(spark, data_dir)
@@ -86,11 +88,13 @@ def stream_fire_county_day(spark: SparkSession, data_dir: str, out_dir: str | No
     def upsert(batch: DataFrame, batch_id: int) -> None:
         totals.add(batch, batch_id)
 
-    drain(reports, f"{out}/checkpoints/live_fire_days", upsert)
+    run_batches(reports, f"{out}/checkpoints/live_fire_days", upsert, every)
     return totals.table.read().select(*COUNTY_DAY, "num_fires", "avg_bright", "avg_frp")
 
 
-def stream_fire_weather_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_fire_weather_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep one row in ``alerts`` for each county-day on which a fire meets a dry, gusty forecast.
 
     Either may arrive first. Later fires raise the counts, and a calmer forecast withdraws nothing.
@@ -122,11 +126,13 @@ def stream_fire_weather_alerts(spark: SparkSession, data_dir: str, out_dir: str
         met = gusts.read(months).join(totals.table.read(months), list(KEY))
         _rewrite(alerts, met.select(*alert_columns), batch_id)
 
-    drain(_interleaved(reports, dangerous), f"{out}/checkpoints/alerts", raise_alerts)
+    run_batches(_interleaved(reports, dangerous), f"{out}/checkpoints/alerts", raise_alerts, every)
     return alerts.read().drop("month")
 
 
-def stream_risk_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_risk_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep ``live_risk`` equal to a full refresh over all weather and fires that have arrived.
 
     A batch rescores the months that it touches. The rest of the history is rescored only when an
@@ -163,5 +169,5 @@ def stream_risk_refresh(spark: SparkSession, data_dir: str, out_dir: str | None
         rows = risk_table(stale, risk_index(scaled_inputs(extremes)))
         _rewrite(risk, rows.withColumn("month", month_folder("date")), batch_id)
 
-    drain(_interleaved(reports, forecasts), f"{out}/checkpoints/live_risk", republish)
+    run_batches(_interleaved(reports, forecasts), f"{out}/checkpoints/live_risk", republish, every)
     return risk.read().select(*columns)

@@ -17,11 +17,11 @@ from cindergrid.sources.sinks import replace_partitions, write_table
 from cindergrid.sources.tables import read_table, stream_table
 from cindergrid.sources.upserts import UpsertTable
 from cindergrid.sources.weather_csv import check_objects, is_data_object, loadable_rows, stream_drop_folder
-from cindergrid.streaming.batches import drain, fold_into
+from cindergrid.streaming.batches import fold_into, run_batches
 
 
-def append_weather_objects(events: DataFrame, table: str) -> DataFrame:
-    """Drain a stream of object events into ``table``, one ``load_id`` folder per batch, and read it.
+def append_weather_objects(events: DataFrame, table: str, every: str | None = None) -> DataFrame:
+    """Load a stream of object events into ``table``, one ``load_id`` folder per batch, and read it.
 
     Rejected objects are listed in ``<table>_rejected``.
     """
@@ -36,12 +36,16 @@ def append_weather_objects(events: DataFrame, table: str) -> DataFrame:
         )
 
     make_folder(events.sparkSession, table)
-    drain(events.where(is_data_object()), f"{table}/_checkpoint", append)
+    run_batches(events.where(is_data_object()), f"{table}/_checkpoint", append, every)
     return events.sparkSession.read.schema(ddl(WEATHER)).parquet(table).select(*WEATHER)
 
 
 def weather_load(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    csv_dir: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Append every newly announced weather CSV to ``loaded_weather``, and ignore other objects.
 
@@ -50,10 +54,12 @@ def weather_load(
     for ``bucket_events``.
     """
     events = stream_drop_folder(spark, csv_dir) if csv_dir else stream_table(spark, data_dir, "bucket_events")
-    return append_weather_objects(events, f"{output_folder(spark, out_dir)}/loaded_weather")
+    return append_weather_objects(events, f"{output_folder(spark, out_dir)}/loaded_weather", every)
 
 
-def stream_fire_enrich(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_fire_enrich(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Give landed detections their county as they arrive, and append them to ``live_fires`` by day.
 
     Returns the rows of each file and county, and how many of them the nearest border placed.
@@ -66,7 +72,7 @@ def stream_fire_enrich(spark: SparkSession, data_dir: str, out_dir: str | None =
         replace_partitions(rows, table, ["run_date", "batch_id"])
 
     make_folder(spark, table)
-    drain(with_positions(stream_table(spark, data_dir, "fire_landed")), f"{table}/_checkpoint", append)
+    run_batches(with_positions(stream_table(spark, data_dir, "fire_landed")), f"{table}/_checkpoint", append, every)
     stored = {"file_path": "string", **FIRE, "county_geoid": "string", "distance_deg": "double"}
     return (
         spark.read.schema(ddl(stored))
@@ -76,7 +82,9 @@ def stream_fire_enrich(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
-def stream_forecast_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_forecast_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the newest forecast of each county and day in ``current_forecasts``.
 
     Newest means by the run's start, not by arrival, so a late response never overwrites a newer
@@ -84,7 +92,6 @@ def stream_forecast_upsert(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     out = output_folder(spark, out_dir)
     counties = county_list(spark, data_dir)
-    runs = weather_runs(read_table(spark, data_dir, "ingest_runs")).select(*RUN_ORDER)
     rank = {"started_at": "timestamp_ntz", "run_id": "bigint", "list_no": "bigint", "response_id": "bigint"}
     key = {"geoid": "string", "date": "date", "month": "string"}
     schema = ddl({**key, **rank, **dict.fromkeys(MEASURES, "double"), "n_forecasts": "bigint"})
@@ -96,6 +103,8 @@ def stream_forecast_upsert(spark: SparkSession, data_dir: str, out_dir: str | No
         return folded.select(*key, "winner.*", "n_forecasts")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        # Each batch reads the runs anew, so that a stream that keeps running knows those started since.
+        runs = weather_runs(read_table(spark, data_dir, "ingest_runs")).select(*RUN_ORDER)
         parsed = parse_responses(use_all_cores(batch))
         parsed = materialize(parsed.withColumn("body", F.expr("if(problem IS NULL, NULL, body)")), "responses")
         unusable = parsed.where("problem IS NOT NULL").drop("elements")
@@ -107,5 +116,6 @@ def stream_forecast_upsert(spark: SparkSession, data_dir: str, out_dir: str | No
         )
         fold_into(table, forecasts.withColumn("month", month_folder("date")), batch_id, newest)
 
-    drain(stream_table(spark, data_dir, "forecast_responses"), f"{out}/checkpoints/current_forecasts", upsert)
+    responses = stream_table(spark, data_dir, "forecast_responses")
+    run_batches(responses, f"{out}/checkpoints/current_forecasts", upsert, every)
     return table.read().select("geoid", "date", "run_id", *MEASURES, "n_forecasts")

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from cindergrid.functions.dates import epoch_minute, month_folder, seen_at
 from cindergrid.operators.fires import COUNTY_DAY, county_number, is_confident
 from cindergrid.operators.ordered import count_before
-from cindergrid.operators.runs import RUN_ORDER, fire_runs, is_answered, start_hour
+from cindergrid.operators.runs import RUN_ORDER, fire_runs, is_answered
 from cindergrid.sources.scratch import output_folder
 from cindergrid.sources.tables import read_table, stream_table
 from cindergrid.sources.upserts import UpsertTable
-from cindergrid.streaming.batches import Ledger, drain, fold_into
+from cindergrid.streaming.batches import Ledger, fold_into, run_batches
 
 SPAN_LENGTH, SPAN_STEP = "24 hours", "6 hours"
 
@@ -21,7 +21,9 @@ COUNTY_GROUPS = 8
 ATTEMPT_ORDER = [*RUN_ORDER, "fetch_id"]
 
 
-def stream_fire_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_fire_activity(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Count each satellite's detections in 24-hour spans that start every six hours.
 
     Changed spans are upserted into ``satellite_activity``. The state is four small rows per
@@ -51,7 +53,7 @@ def stream_fire_activity(spark: SparkSession, data_dir: str, out_dir: str | None
     def upsert(batch: DataFrame, batch_id: int) -> None:
         fold_into(table, batch, batch_id, latest)
 
-    drain(spans, f"{out}/checkpoints/satellite_activity", upsert, mode="update")
+    run_batches(spans, f"{out}/checkpoints/satellite_activity", upsert, every, mode="update")
     return table.read().drop("month")
 
 
@@ -73,7 +75,9 @@ def _merge_episodes(pieces: DataFrame) -> DataFrame:
     )
 
 
-def stream_fire_episodes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_fire_episodes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep each county's episodes of trusted detections, which a pause of over 36 hours ends.
 
     A late detection can bridge two rows of ``fire_episodes``, which one then replaces.
@@ -107,7 +111,7 @@ def stream_fire_episodes(spark: SparkSession, data_dir: str, out_dir: str | None
         )
         fold_into(table, days, batch_id, _merge_episodes)
 
-    drain(rows, f"{out}/checkpoints/fire_episodes", extend)
+    run_batches(rows, f"{out}/checkpoints/fire_episodes", extend, every)
     return table.read().drop("county_group")
 
 
@@ -116,7 +120,7 @@ def _outages(attempts: DataFrame) -> DataFrame:
     down = F.col("is_down")
     first = F.min(F.when(down, F.struct(*ATTEMPT_ORDER)))
     return (
-        count_before(attempts, "successes", ["source"], ATTEMPT_ORDER, start_hour(), counted=~down)
+        count_before(attempts, "successes", ["source"], ATTEMPT_ORDER, counted=~down)
         .groupBy("source", "successes")
         .agg(
             first.alias("first"),
@@ -128,19 +132,22 @@ def _outages(attempts: DataFrame) -> DataFrame:
     )
 
 
-def stream_source_outages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_source_outages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep each satellite source's runs of failed downloads in ``source_outages``, open ones included.
 
     A late success can split an outage, so a batch reworks its sources from its earliest attempt on.
     """
     out = output_folder(spark, out_dir)
-    attempts = (
-        stream_table(spark, data_dir, "fire_fetches")
-        .join(fire_runs(read_table(spark, data_dir, "ingest_runs")), "run_id")
-        .withColumns({"date": F.col("started_at").cast("date"), "is_down": ~is_answered()})
-        .select("source", *ATTEMPT_ORDER, "date", "is_down")
-    )
-    ledger = Ledger(spark, f"{out}/source_outages_ledger", attempts.schema)
+    fetches = stream_table(spark, data_dir, "fire_fetches").withColumn("is_down", ~is_answered())
+    fetches = fetches.select("source", "run_id", "fetch_id", "is_down")
+
+    def attempts(batch: DataFrame) -> DataFrame:
+        runs = fire_runs(read_table(spark, data_dir, "ingest_runs"))
+        return batch.join(runs.select(*RUN_ORDER, F.col("started_at").cast("date").alias("date")), "run_id")
+
+    ledger = Ledger(spark, f"{out}/source_outages_ledger", attempts(fetches).schema)
     first_type = "struct<started_at: timestamp_ntz, run_id: bigint, fetch_id: bigint>"
     schema = f"source string, first {first_type}, n_failures bigint, recovered_at timestamp_ntz, source_hash bigint"
     table = UpsertTable(spark, f"{out}/source_outages", schema, "source_hash")
@@ -156,13 +163,13 @@ def stream_source_outages(spark: SparkSession, data_dir: str, out_dir: str | Non
         return _outages(recent).unionByName(stored.where(is_settled).drop("earliest"))
 
     def track(batch: DataFrame, batch_id: int) -> None:
-        new = ledger.admit(batch, batch_id)
+        new = ledger.admit(attempts(batch), batch_id)
         if batch_id:
             table.update(batch_id, lambda: reworked(new))
         else:
             table.replace(_outages(new))
 
-    drain(attempts, f"{out}/checkpoints/source_outages", track)
+    run_batches(fetches, f"{out}/checkpoints/source_outages", track, every)
     return table.read().selectExpr(
         "source", "first.run_id AS first_run_id", "first.started_at AS down_at", "n_failures", "recovered_at"
     )

@@ -51,7 +51,9 @@ class Tables:
     def add(self, name: str, rows: Iterable[dict] | pa.Table) -> "Tables":
         folder = self.root / f"{name}.parquet"
         table = rows if isinstance(rows, pa.Table) else arrow_table(name, rows)
-        pq.write_table(table, folder / f"part-{len(list(folder.iterdir())):04}.parquet")
+        # A running stream must never see half a file.
+        pq.write_table(table, self.root / "next")
+        (self.root / "next").rename(folder / f"part-{len(list(folder.iterdir())):04}.parquet")
         return self
 
 

@@ -17,7 +17,7 @@ from cindergrid.settings import BROADCAST_ROWS
 from cindergrid.sources.scratch import materialize, scratch_path, scratch_scope
 from cindergrid.sources.sinks import write_table
 from cindergrid.sources.tables import read_table, stream_table
-from cindergrid.streaming.batches import drain
+from cindergrid.streaming.batches import run_batches
 from tests.support import files_in, rows_of
 
 
@@ -79,9 +79,10 @@ def test_a_hot_key_is_cut_into_slices_that_each_see_its_lookup_rows(spark):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_counting_in_stretches_equals_counting_in_one_go(spark):
+def test_counting_in_ranges_equals_counting_in_one_go(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = spark.range(200).selectExpr("id", "id % 2 AS key")
-    counted = count_before(rows, "before", ["key"], ["id"], stretch=rows.id - rows.id % 16, counted=rows.id % 3 == 0)
+    counted = count_before(rows, "before", ["key"], ["id"], counted=rows.id % 3 == 0)
     assert rows_of(counted, "id", "before") == [(n, sum(k % 3 == 0 for k in range(n % 2, n, 2))) for n in range(200)]
 
 
@@ -91,7 +92,7 @@ def test_micro_batches_can_split_hot_keys(spark, odd_dir, out):
     def note(batch, _batch_id) -> None:
         adaptive.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
 
-    drain(stream_table(spark, odd_dir, "ingest_runs"), out, note)
+    run_batches(stream_table(spark, odd_dir, "ingest_runs"), out, note)
     assert adaptive == ["true"]
 
 

@@ -1,6 +1,8 @@
 """Streams end in the same table whatever the order of arrival, the batching and the stops."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
@@ -53,6 +55,22 @@ def test_shuffled_deliveries_with_a_stop(spark, tables, out, configure, monkeypa
     assert_same(job(spark, tables.dir, out), run_sql(STATED_RESULTS[job], tables.dir))
 
 
+def test_a_stream_that_keeps_running_sees_new_runs_and_fetches(spark, tables, out):
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(monitoring.stream_source_outages, spark, tables.dir, out, every="100 milliseconds")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for number, status in enumerate((500, 200), 1):
+                tables.add("ingest_runs", [run(number, "fire", moment(number))])
+                tables.add("fire_fetches", [fetch(number, number, "A", http_status=status)])
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows_of(running.result()) == [("A", 1, moment(1), 1, moment(2))]
+
+
 def test_a_late_detection_joins_two_episodes(spark, tables, out):
     def episodes(*rows: dict) -> list[tuple]:
         return rows_of(monitoring.stream_fire_episodes(spark, tables.add("fire_detections", rows).dir, out))
