@@ -108,7 +108,7 @@ def _split_crowds(search: _Search, probes: DataFrame, targets: DataFrame, limit:
     """Subdivide cells until none holds more than ``limit`` targets. Every step is a written table."""
     extent = [F.expr(f"{end}({name}) AS {end}_{name}") for name in (*AXES, "minute") for end in ("min", "max")]
     width = F.greatest(*(F.max(axis) - F.min(axis) for axis in AXES))
-    is_crowded = ((F.count("*") > limit) & (width > SLACK_KM)).alias("is_crowded")
+    crowd_km = F.when((F.count("*") > limit) & (width > SLACK_KM), width).alias("crowd_km")
 
     crowds = targets.groupBy("cell").count().where(F.col("count") > limit).select("cell")
     crowds, n_crowds = materialize_counted(crowds, "crowded-cells")
@@ -119,11 +119,14 @@ def _split_crowds(search: _Search, probes: DataFrame, targets: DataFrame, limit:
         settled_targets.append(targets.join(crowds, "cell", "left_anti"))
         targets = targets.join(crowds, "cell", "left_semi").withColumn("part", search.part(side_km))
         targets = materialize(targets, "crowd-targets")
-        parts = targets.groupBy("cell", "part", F.col("satellite").alias("other_satellite")).agg(is_crowded, *extent)
-        parts, size = materialize_measured(parts, "crowd-parts", parts=F.count("*"), crowds=F.count_if("is_crowded"))
+        parts = targets.groupBy("cell", "part", F.col("satellite").alias("other_satellite")).agg(crowd_km, *extent)
+        parts, size = materialize_measured(
+            parts, "crowd-parts", parts=F.count("*"), crowds=F.count("crowd_km"), widest=F.max("crowd_km")
+        )
         probes = materialize(search.follow(probes, broadcast_if_small(parts, size["parts"])), "crowd-probes")
         targets = targets.withColumn("cell", F.col("part")).drop("part")
-        crowds, n_crowds = parts.where("is_crowded").selectExpr("part AS cell"), size["crowds"]
+        crowds = parts.where("crowd_km IS NOT NULL").selectExpr("part AS cell")
+        n_crowds, side_km = size["crowds"], size["widest"]
     return (
         reduce(DataFrame.unionByName, settled_probes, probes),
         reduce(DataFrame.unionByName, settled_targets, targets),
