@@ -14,7 +14,7 @@ from cindergrid.sources.sinks import write_table
 OPTIONS = {
     "day": "the day to run as yyyy-MM-dd, or 'all' (default: yesterday in UTC)",
     "csv_dir": "read CSV files below this folder instead of the table in the data folder",
-    "county_list_dir": "use the county list published in this folder",
+    "county_json": "take the county list from this JSON file or folder instead of the gazetteer",
     "every": "keep running, and look for new files at this interval, such as '30 seconds'",
 }
 

@@ -2,9 +2,10 @@
 
 import datetime as dt
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -16,22 +17,36 @@ from cindergrid.sources.sinks import table_writer
 
 HELD_OUT_SHARE = 0.25
 
+# Fits the ``label`` of examples to some of their columns. The model adds a ``prediction`` to such rows.
+Fit = Callable[[DataFrame, Sequence[str]], PipelineModel]
 
-def fit_least_squares(examples: DataFrame, inputs: Sequence[str], is_chance: bool = False) -> PipelineModel:
-    """Fit ``label`` linearly, with intercept and without penalty, in one pass over the examples.
 
-    The model adds ``prediction``. For a chance it is cut to the range from 0 to 1, which can only
-    bring it nearer to the outcome.
-    """
-    output = "linear" if is_chance else "prediction"
-    stages = [
-        VectorAssembler(inputCols=list(inputs), outputCol="features"),
-        # The iteration settings matter only for collinear inputs, where the direct solver gives up.
-        LinearRegression(solver="normal", maxIter=1000, tol=1e-15, predictionCol=output),
-    ]
-    if is_chance:
-        stages.append(SQLTransformer(statement="SELECT *, least(1D, greatest(0D, linear)) AS prediction FROM __THIS__"))
-    return Pipeline(stages=stages).fit(examples)
+def _assembler(inputs: Sequence[str]) -> VectorAssembler:
+    return VectorAssembler(inputCols=list(inputs), outputCol="features")
+
+
+def fit_least_squares(examples: DataFrame, inputs: Sequence[str], output: str = "prediction") -> PipelineModel:
+    """A linear fit with intercept and without penalty, in one pass over the examples."""
+    # The iteration settings matter only for collinear inputs, where the direct solver gives up.
+    regression = LinearRegression(solver="normal", maxIter=1000, tol=1e-15, predictionCol=output)
+    return Pipeline(stages=[_assembler(inputs), regression]).fit(examples)
+
+
+def _predicting(expression: str) -> SQLTransformer:
+    return SQLTransformer(statement=f"SELECT *, {expression} AS prediction FROM __THIS__")
+
+
+def fit_linear_chance(examples: DataFrame, inputs: Sequence[str]) -> PipelineModel:
+    """A linear fit, cut to the range from 0 to 1. It suits a chance that rises gradually, and takes one pass."""
+    linear = fit_least_squares(examples, inputs, output="linear")
+    return PipelineModel([*linear.stages, _predicting("least(1D, greatest(0D, linear))")])
+
+
+def fit_logistic_chance(examples: DataFrame, inputs: Sequence[str]) -> PipelineModel:
+    """A logistic fit. It suits a chance that turns sharply, and takes a pass per iteration."""
+    fit = LogisticRegression(family="binomial").fit(_assembler(inputs).transform(examples))
+    terms = (f" + double('{weight}') * {name}" for weight, name in zip(fit.coefficients.toArray().tolist(), inputs))
+    return PipelineModel([_predicting(f"1 / (1 + exp(-(double('{fit.intercept}'){''.join(terms)})))")])
 
 
 def first_held_out_date(dates: Sequence[dt.date]) -> dt.date | None:
@@ -48,7 +63,7 @@ def _write_error(predicted: DataFrame, held_out_from: dt.date | None, path: str)
     table_writer(report).json(path, ignoreNullFields=False)
 
 
-def train_and_predict(examples: DataFrame, inputs: Sequence[str], path: str, is_chance: bool = False) -> DataFrame:
+def train_and_predict(examples: DataFrame, inputs: Sequence[str], fit: Fit, path: str) -> DataFrame:
     """Train on the earlier examples and add a ``prediction`` to the held-out and unlabelled ones.
 
     Examples have a ``date`` and a ``label``, which is null where it is unknown. Splitting by date
@@ -65,7 +80,7 @@ def train_and_predict(examples: DataFrame, inputs: Sequence[str], path: str, is_
         predicted = examples.withColumn("prediction", F.lit(None).cast("double"))
         _write_error(predicted, cut, f"{path}/report")
         return predicted
-    model = fit_least_squares(examples.where(trains), inputs, is_chance)
+    model = fit(examples.where(trains), inputs)
     predicted = model.transform(examples.where(~trains))
     side_by_side(
         examples.sparkSession,

@@ -26,7 +26,7 @@ def risk_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     def build_weather() -> DataFrame:
         county_list_build(spark, data_dir, out)
-        weather_ingest(spark, data_dir, out, county_list_dir=f"{out}/{COUNTY_LIST}")
+        weather_ingest(spark, data_dir, out, county_json=f"{out}/{COUNTY_LIST}/json")
         day_files = read_weather_days(spark, f"{out}/{WEATHER_FILES}").drop("run_day")
         return publish(day_files.withColumn("geoid", county_number("geoid")), f"{out}/ingested_weather")
 

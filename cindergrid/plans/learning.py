@@ -13,7 +13,7 @@ from cindergrid.operators.fires import (
     is_confident,
     with_next_day_fires,
 )
-from cindergrid.operators.models import fit_least_squares, train_and_predict
+from cindergrid.operators.models import fit_least_squares, fit_linear_chance, fit_logistic_chance, train_and_predict
 from cindergrid.operators.risk import WEIGHTS
 from cindergrid.operators.weather import complete_county_days
 from cindergrid.plans.risk import stored_history, stored_scoring
@@ -43,7 +43,7 @@ def learn_next_day_fire(spark: SparkSession, data_dir: str, out_dir: str | None
         .withColumn("label", (F.col("next_fires") > 0).cast("double"))
     )
     path = f"{output_folder(spark, out_dir)}/next_day_fire"
-    predicted = train_and_predict(examples, [*MEASURES, "log_fires"], path, is_chance=True)
+    predicted = train_and_predict(examples, [*MEASURES, "log_fires"], fit_linear_chance, path)
     return predicted.selectExpr(*COUNTY_DAY, "next_fires > 0 AS fire_next_day", "prediction AS probability")
 
 
@@ -55,7 +55,7 @@ def learn_fire_power(spark: SparkSession, data_dir: str, out_dir: str | None = N
     weather, detections = stored_history(spark, data_dir)
     burning = county_fire_days(counted_fires(detections)).where("avg_frp > 0")
     examples = complete_county_days(weather).join(burning, COUNTY_DAY).withColumn("label", F.log("avg_frp"))
-    predicted = train_and_predict(examples, MEASURES, f"{output_folder(spark, out_dir)}/fire_power")
+    predicted = train_and_predict(examples, MEASURES, fit_least_squares, f"{output_folder(spark, out_dir)}/fire_power")
     return predicted.selectExpr(*COUNTY_DAY, "label AS log_frp", "prediction AS predicted_log_frp")
 
 
@@ -76,7 +76,7 @@ def learn_low_confidence(spark: SparkSession, data_dir: str, out_dir: str | None
         .withColumns({"by_day": (F.col("daynight") == "D").cast("double"), "label": F.col("is_low").cast("double")})
     )
     path = f"{output_folder(spark, out_dir)}/low_confidence"
-    predicted = train_and_predict(examples, [*readings, "by_day"], path, is_chance=True)
+    predicted = train_and_predict(examples, [*readings, "by_day"], fit_logistic_chance, path)
     return predicted.selectExpr("date AS acq_date", *readings, "daynight", "is_low", "prediction AS probability")
 
 

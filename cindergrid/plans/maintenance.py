@@ -13,7 +13,7 @@ from cindergrid.plans.enrichment import enriched_rows, landed_rows
 from cindergrid.schemas import WEATHER
 from cindergrid.sources.files import is_complete
 from cindergrid.sources.scratch import materialize, materialize_measured, output_folder
-from cindergrid.sources.sinks import publish, read_like, replace_partitions, seed_table
+from cindergrid.sources.sinks import publish, read_like, replace_partitions, seed_table, write_table
 from cindergrid.sources.tables import read_table
 from cindergrid.sources.upserts import UpsertTable
 from cindergrid.sources.weather_csv import check_objects, loadable_rows
@@ -21,17 +21,33 @@ from cindergrid.sources.weather_csv import check_objects, loadable_rows
 SUMMARY = "geoid bigint, date date, num_fires bigint, avg_bright double, avg_frp double, merged_through date"
 
 
+def _day_checksums(landed: DataFrame) -> DataFrame:
+    """A number per ``run_date`` that changes with the day's rows, but not with their order."""
+    checksum = F.sum(F.xxhash64(*landed.columns).cast("decimal(38, 0)"))
+    return landed.groupBy("run_date").agg(checksum.alias("checksum"))
+
+
 def load_fire_table(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    """Replace the landed days in ``<out>/fire_table``, which starts as the stored history, and read it."""
-    path = f"{out}/fire_table"
-    stored = read_table(spark, data_dir, "fire_detections")
+    """Replace the landed days in ``<out>/fire_table``, which starts as the stored history, and read it.
+
+    A load ends by noting each day's checksum, so the next one enriches only the days that are new or
+    have changed. After a stop, the days that were not noted are simply loaded again.
+    """
+    path, notes = f"{out}/fire_table", f"{out}/fire_table/_checksums"
+    stored, landed = read_table(spark, data_dir, "fire_detections"), landed_rows(spark, data_dir)
+    checksums = materialize(_day_checksums(landed), "day-checksums")
+    if is_complete(spark, notes):
+        changed_days = checksums.subtract(read_like(checksums, notes)).agg(F.collect_set("run_date")).first()[0]
+        if not changed_days:
+            return read_like(stored, path)
+        landed = landed.where(F.col("run_date").isin(changed_days))
+
     enriched, _ = side_by_side(
-        spark,
-        lambda: enriched_rows(data_dir, landed_rows(spark, data_dir)),
-        lambda: seed_table(stored, path, ["run_date"]),
+        spark, lambda: enriched_rows(data_dir, landed), lambda: seed_table(stored, path, ["run_date"])
     )
     replace_partitions(enriched, path, ["run_date"])
-    return read_like(stored, path)
+    table, _ = side_by_side(spark, lambda: read_like(stored, path), lambda: write_table(checksums, notes))
+    return table
 
 
 def fire_table_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -87,14 +87,14 @@ def weather_ingest(
     data_dir: str,
     out_dir: str | None = None,
     day: Day = ALL_DAYS,
-    county_list_dir: str | None = None,
+    county_json: str | None = None,
 ) -> DataFrame:
     """Flatten forecast responses into one CSV of county weather per run day.
 
     Each element goes to the county in the same position of its batch; its date comes from the
     response, never from the run. Failed batches are skipped and named in ``weather_ingest_report``.
     The last run with rows replaces its day in ``weather_files``. ``day=None`` means yesterday in
-    UTC. Without ``county_list_dir``, the county list is published first.
+    UTC. The counties are those in ``county_json``, or else are published from the gazetteer first.
     """
     run_date = resolve_day(day)
     out = output_folder(spark, out_dir)
@@ -104,10 +104,10 @@ def weather_ingest(
         responses = responses.join(broadcast_if_small(runs, n_runs), "run_id", "left_semi")
 
     def published_counties() -> CountyList:
-        if not county_list_dir:
+        if not county_json:
             county_list_build(spark, data_dir, out)
-        county_json = read_county_json(spark, county_list_dir or f"{out}/{COUNTY_LIST}")
-        return CountyList.from_published(county_json).require_any()
+        listed = read_county_json(spark, county_json or f"{out}/{COUNTY_LIST}/json")
+        return CountyList.from_published(listed).require_any()
 
     def parsed_responses() -> DataFrame:
         return materialize(parse_responses(responses).select("run_id", "batch_no", "elements"), "responses")

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Limit:
-    """A threshold that picks between two ways to the same result."""
+    """A size beyond which a job changes how it lays out its work."""
 
     key: str
     default: int

@@ -47,10 +47,13 @@ def write_county_list(counties: DataFrame, path: str) -> None:
 
 
 def read_county_json(spark: SparkSession, path: str) -> DataFrame:
-    """A published county list, with ``file`` and ``place`` columns that sort into list order."""
-    files = spark.read.text(f"{path}/json", wholetext=True)
-    lines = files.select(
-        F.col("_metadata.file_name").alias("file"), F.posexplode(F.split("value", "\n")).alias("place", "line")
+    """A county list in JSON lines or as a JSON array, with ``file`` and ``place`` columns that sort into its order."""
+    text = strip(F.col("value"))
+    joined_lines = F.concat(F.lit("["), F.replace(text, F.lit("\n"), F.lit(",")), F.lit("]"))
+    as_array = F.when(text.startswith("["), text).otherwise(joined_lines)
+    counties = F.from_json(as_array, f"array<struct<{ddl(COUNTY)}>>", {"mode": "FAILFAST"})
+    return (
+        spark.read.text(path, wholetext=True)
+        .select(F.col("_metadata.file_name").alias("file"), F.posexplode(counties).alias("place", "county"))
+        .select("file", "place", "county.*")
     )
-    county = F.from_json("line", ddl(COUNTY), {"mode": "FAILFAST"})
-    return lines.where("line != ''").select("file", "place", county.alias("county")).select("file", "place", "county.*")

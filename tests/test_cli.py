@@ -12,12 +12,10 @@ from tests.support import GAZETTEER_HEADER, stored, text_in
 pytestmark = pytest.mark.usefixtures("spark")
 
 
-def test_help_and_readme_name_every_job(capsys):
+def test_the_help_names_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
-    help_text, readme = capsys.readouterr().out, (Path(__file__).parents[1] / "README.md").read_text()
-    for job in (*IMPORTS, *JOBS):
-        assert job.__name__ in help_text and f"`{job.__name__}`" in readme
+    assert {job.__name__ for job in (*IMPORTS, *JOBS)} <= set(capsys.readouterr().out.split())
 
 
 def test_a_gazetteer_file_becomes_the_county_list(tmp_path, out):

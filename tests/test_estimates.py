@@ -22,7 +22,7 @@ from cindergrid.plans.risk_reports import approx_risk_classes
 from cindergrid.plans.risk_sql import RISK_TABLE
 from cindergrid.plans.shared_sql import FIRES
 from cindergrid.schemas import MEASURES
-from tests.support import assert_rows, detection, forecast, rows_of, run_sql, stored, text_in
+from tests.support import assert_rows, day, detection, forecast, rows_of, run_sql, stored, text_in
 
 MODELS = {
     "next_day_fire": (learning.learn_next_day_fire, NEXT_DAY_EXAMPLES),
@@ -113,6 +113,13 @@ def test_a_single_date_leaves_nothing_to_train_on(spark, tables):
     assert rows_of(learning.learn_weather_regimes(spark, tables.dir), "regime", "had_fire") == [(0, True)]
 
 
+@pytest.mark.parametrize(("code", "chance"), [("n", 0.0), ("l", 1.0)])
+def test_a_history_with_one_rating_predicts_that_rating(spark, tables, code, chance):
+    known = [detection(confidence=code, frp=float(power)) for power in range(5)]
+    tables.add("fire_detections", [*known, detection(confidence="nominal", acq_date=day(2))])
+    assert rows_of(learning.learn_low_confidence(spark, tables.dir), "is_low", "probability") == [(None, chance)]
+
+
 def test_risk_weights_are_the_least_squares_fit(spark, data_dir):
     inputs, labels = design(run_sql(RISK_WEIGHT_EXAMPLES, data_dir).to_pylist())
     expected = dict(zip([*WEIGHTS, "intercept"], np.linalg.lstsq(inputs, labels)[0]))
@@ -135,3 +142,16 @@ def test_weather_regimes_are_tight_clusters(spark, sample_dir, out):
     assert distances[np.arange(len(points)), regimes].sum() <= 0.55 * (points**2).sum()
     profiles = [(k, int(sum(regimes == k)), float(weather[regimes == k, 0].mean())) for k in range(6)]
     assert_rows(stored(f"{out}/weather_regimes", "regime", "n_county_days", "temp_max_f"), profiles)
+
+
+def test_six_distinct_climates_become_the_six_regimes(spark, tables):
+    days = [
+        forecast(geoid=climate, date=day(n), temp_max_f=30.0 * (climate % 3) + n / 50, rain_sum_in=climate // 3)
+        for climate in range(6)
+        for n in range(20)
+    ]
+    odd = [days[0], days[0] | {"temp_max_f": -99.0}, forecast(date=None), forecast(temp_min_f=None)]
+    tables.add("county_weather", days + odd).add("fire_detections", [detection(county_geoid="5")])
+    rows = rows_of(learning.learn_weather_regimes(spark, tables.dir), "geoid", "regime", "had_fire")
+    assert len(rows) == 120 and [geoid for geoid, _, had_fire in rows if had_fire] == [5]
+    assert sorted(regime for _, regime in {row[:2] for row in rows}) == list(range(6))

@@ -53,18 +53,19 @@ def test_catching_up_in_steps_equals_catching_up_at_once(spark, tables, out, mon
     assert_same(chains.daily_catch_up(spark, tables.dir, out), at_once)
 
 
-def test_a_load_touches_only_the_landed_days(spark, tables, out):
+def test_a_load_touches_only_the_days_that_are_new_or_changed(spark, tables, out):
     tables.add("county_shapes", [shape(1, "00007", box(-101, 39, -99, 41))])
     tables.add("fire_detections", [detection(run_date=day(number)) for number in (1, 2, 2)])
     maintenance.fire_table_load(spark, tables.add("fire_landed", [landed(-100, 40, 2)]).dir, out)
-    untouched = files_in(f"{out}/fire_table/run_date={day(1)}")
+    untouched = files_in(f"{out}/fire_table")
+    maintenance.fire_table_load(spark, tables.dir, out)
     summary = maintenance.fire_table_load(spark, tables.add("fire_landed", [landed(-100, 40, 3)]).dir, out)
     assert rows_of(summary, "run_date", "geoid", "n_rows", "day_state") == [
         (day(1), 1001, 1, "kept"),
         (day(2), 7, 1, "replaced"),
         (day(3), 7, 1, "added"),
     ]
-    assert files_in(f"{out}/fire_table/run_date={day(1)}") == untouched
+    assert files_in(f"{out}/fire_table") - files_in(f"{out}/fire_table/run_date={day(3)}") == untouched
 
 
 def test_a_weather_merge_inserts_only_what_is_missing(spark, tables, out):

@@ -95,6 +95,14 @@ def test_the_last_run_with_rows_owns_the_day_file(spark, tables, out):
     assert outcomes == [(0, "success"), (1, "success"), (2, "failure")]
 
 
+def test_a_json_array_can_stand_in_for_the_gazetteer(spark, tables, tmp_path):
+    (tmp_path / "list.json").write_text(json.dumps([{"geoid": "00009", "lat": 1}, {"geoid": "00002"}], indent=2))
+    body = json.dumps([element(0, 0, day(1), heat) for heat in (70, 80, 90)])
+    tables.add("ingest_runs", [run(1, "weather", moment(2))]).add("forecast_responses", [response(1, 1, 1, body)])
+    rows = weather_ingest(spark, tables.dir, county_json=str(tmp_path / "list.json"))
+    assert rows_of(rows, "geoid", "lat", "temp_max_f") == [("00002", None, 80.0), ("00009", 1.0, 70.0)]
+
+
 def test_forecasts_after_a_dropped_one_go_back_to_their_counties(spark, tables):
     body = json.dumps([element(lat, -lat, day(1), 70 + lat) for lat in (0, 2, 50)])
     tables.add("gazetteer_lines", counties(3)).add("forecast_responses", [response(1, 1, 1, body)])
