@@ -17,7 +17,7 @@ def can_broadcast(spark: SparkSession, n_rows: int) -> bool:
 
 
 def broadcast_if_small(side: DataFrame, n_rows: int) -> DataFrame:
-    """Broadcast a join side of known size. A larger one is shuffled, and Spark splits its hot keys."""
+    """Broadcast a join side of known size. A larger one is left to be shuffled."""
     return F.broadcast(side) if can_broadcast(side.sparkSession, n_rows) else side
 
 

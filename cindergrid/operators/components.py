@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cindergrid.operators.joins import skewed_join
 from cindergrid.settings import TASK_ROWS
 from cindergrid.sources.scratch import materialize, materialize_counted
 
@@ -71,6 +72,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         return labels
     for hubs in reversed(moves):
         labelled = hubs.join(labels.withColumnRenamed("node", "hub"), "hub", "left")
-        labels = materialize(labelled.select("node", F.coalesce("component", "hub").alias("component")), "labels")
+        labelled = labelled.select("node", F.coalesce("component", "hub").alias("component"))
+        labels, n_labels = materialize_counted(labelled, "labels")
     smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
-    return labels.join(smallest, "component").select("node", F.col("smallest").alias("component"))
+    return skewed_join(labels, n_labels, smallest, ["component"]).selectExpr("node", "smallest AS component")

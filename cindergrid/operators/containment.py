@@ -7,6 +7,8 @@ for them. A point then meets only the edges of its own cell, and none at all in
 The answer equals that of a full ray cast.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,19 +72,19 @@ def cover_index(edges: DataFrame, cells_per_degree: float) -> DataFrame:
     )
 
 
-def containing_counties(positions: DataFrame, border_entries: DataFrame) -> DataFrame:
-    """Add to distinct positions with their ``cell`` the smallest ``county_geoid`` that strictly contains them.
+def containing_counties(met: DataFrame, position: Sequence[str]) -> DataFrame:
+    """Per distinct ``position``, the smallest ``county_geoid`` that strictly contains it.
 
-    It is null for a position on a border or outside all shapes.
+    ``met`` has each position beside every index row of its cell. The county is null for a position on
+    a border or outside all shapes.
     """
     x, y = F.col("longitude"), F.col("latitude")
-    met = positions.join(border_entries, "cell", "left")
     past_exit = F.expr("if(latitude >= exit_y, 1, 0)")
     crossings = F.when(F.isnull("x1"), 1).otherwise(ray_crossing(met, x, y) + past_exit)
     return (
         met.withColumn("crossings", crossings)
-        .groupBy(*positions.columns, "feature_id", "geoid")
+        .groupBy(*position, "feature_id", "geoid")
         .agg(F.expr("sum(crossings) % 2 = 1 AND count(crossings) = count(*) AS is_inside"))
-        .groupBy(*positions.columns)
+        .groupBy(*position)
         .agg(F.expr("min(geoid) FILTER (WHERE is_inside) AS county_geoid"))
     )

@@ -5,14 +5,15 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cindergrid.execution import broadcast_if_small, can_broadcast, side_by_side
+from cindergrid.execution import broadcast_if_small, side_by_side
 from cindergrid.functions.geometry import EDGE_ENDS, POSITION, grid_cell, snapped
 from cindergrid.operators.boxes import cut_along_grid
 from cindergrid.operators.containment import cell_key, containing_counties, cover_index
+from cindergrid.operators.joins import Lookup
 from cindergrid.operators.nearest_border import BorderTiles
 from cindergrid.operators.shapes import feature_edges, has_length, usable_features
 from cindergrid.settings import BROADCAST_ROWS
-from cindergrid.sources.scratch import materialize, materialize_counted, materialize_measured
+from cindergrid.sources.scratch import materialize, materialize_measured
 
 # Indexing one more cell costs about as much as this many lookups gain from the finer grid.
 LOOKUPS_PER_CELL = 8
@@ -24,7 +25,7 @@ def _grid_resolution(n_cells: int, area: float, squared_lengths: float) -> float
     return 2.0 ** -math.ceil(math.log2(max(side, 1e-6)))
 
 
-def _stored_index(edges: DataFrame, cells_per_degree: float) -> tuple[DataFrame, DataFrame]:
+def _stored_index(edges: DataFrame, cells_per_degree: float) -> tuple[Lookup, Lookup]:
     """The interior cells and the border entries. The first stay small however finely the borders are drawn."""
     index, size = materialize_measured(
         cover_index(edges, cells_per_degree),
@@ -34,7 +35,7 @@ def _stored_index(edges: DataFrame, cells_per_degree: float) -> tuple[DataFrame,
     )
     interior = index.where("is_interior").selectExpr("cell", "geoid AS interior_geoid")
     border = index.where("NOT is_interior").drop("is_interior")
-    return broadcast_if_small(interior, size["n_interior"]), broadcast_if_small(border, size["n_border"])
+    return Lookup(interior, size["n_interior"], ["cell"]), Lookup(border, size["n_border"], ["cell"])
 
 
 class CountyMap:
@@ -74,22 +75,21 @@ class CountyMap:
     def assign(self, points: DataFrame) -> DataFrame:
         """Every row with its ``county_geoid``; ``distance_deg`` is set where the nearest border decided."""
         marked = self._marked(points)
-        tested, n_tested = self._tested(marked)
-        nearest = materialize(self._nearest(tested), "nearest-counties")
-        contained = tested.where("county_geoid IS NOT NULL")
-        answers = contained.unionByName(nearest, allowMissingColumns=True).drop("cell", "n_rows")
-        if can_broadcast(points.sparkSession, n_tested):
-            answered = marked.join(F.broadcast(answers), POSITION, "left")
+        contained, strays, n_positions = self._resolve(marked)
+        answers = contained.unionByName(materialize(strays, "nearest-counties"), allowMissingColumns=True)
+        answers = Lookup(answers.drop("cell", "n_rows"), n_positions, POSITION)
+        if answers.is_broadcast:
+            answered = answers.join(marked)
         else:
             settled = marked.where("NOT is_open")
-            answered = marked.where("is_open").join(answers, POSITION).unionByName(settled, allowMissingColumns=True)
+            answered = answers.join(marked.where("is_open")).unionByName(settled, allowMissingColumns=True)
         county = F.coalesce("interior_geoid", "county_geoid").alias("county_geoid")
         return answered.select(*points.columns, county, "distance_deg")
 
     def uncontained(self, points: DataFrame) -> DataFrame:
         """Each position that no county contains: its nearest ``county_geoid``, ``distance_deg`` and ``n_rows``."""
-        tested, _ = self._tested(self._marked(points))
-        return self._nearest(tested).select(*POSITION, "county_geoid", "distance_deg", "n_rows")
+        _, strays, _ = self._resolve(self._marked(points))
+        return strays.select(*POSITION, "county_geoid", "distance_deg", "n_rows")
 
     def assign_boxes(self, boxes: DataFrame, parts_per_degree: int) -> DataFrame:
         """Cut boxes into pieces that each have one ``county_geoid``, that of their center.
@@ -100,7 +100,8 @@ class CountyMap:
             "box_cell = cell AND least(x1, x2) < east AND greatest(x1, x2) > west AND y1 < north AND y2 > south"
         )
         in_cells = cut_along_grid(boxes, self.cells_per_degree).select(*boxes.columns, cell_key().alias("box_cell"))
-        crossed, clear = (in_cells.join(self._border, touches, how) for how in ("left_semi", "left_anti"))
+        border = broadcast_if_small(self._border.table, self._border.n_rows)
+        crossed, clear = (in_cells.join(border, touches, how) for how in ("left_semi", "left_anti"))
         pieces = clear.unionByName(cut_along_grid(crossed, parts_per_degree), allowMissingColumns=True)
         centers = pieces.selectExpr(*boxes.columns, "(west + east) / 2 AS longitude", "(south + north) / 2 AS latitude")
         return self.assign(materialize(centers, "box-pieces")).select(*boxes.columns, "county_geoid")
@@ -108,17 +109,19 @@ class CountyMap:
     def _marked(self, points: DataFrame) -> DataFrame:
         """Add each row's ``cell``, its ``interior_geoid``, and whether it ``is_open``: placed, but without one."""
         axes = {"grid_x": "longitude", "grid_y": "latitude"}
-        return (
-            points.withColumns({name: grid_cell(axis, self.cells_per_degree) for name, axis in axes.items()})
-            .select(*points.columns, cell_key().alias("cell"))
-            .join(self._interior, "cell", "left")
-            .withColumn("is_open", F.expr("interior_geoid IS NULL AND cell IS NOT NULL"))
+        on_grid = points.withColumns({name: grid_cell(axis, self.cells_per_degree) for name, axis in axes.items()})
+        marked = self._interior.join(on_grid.select(*points.columns, cell_key().alias("cell")))
+        return marked.withColumn("is_open", F.expr("interior_geoid IS NULL AND cell IS NOT NULL"))
+
+    def _resolve(self, marked: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+        """The open positions that a county contains, the others with their nearest, and the count of both."""
+        open_rows = marked.where("is_open")
+        positions = open_rows.groupBy(*POSITION, "cell").agg(F.count("*").alias("n_rows"))
+        tested, size = materialize_measured(
+            containing_counties(self._border.join(positions, source=open_rows), positions.columns),
+            "tested-positions",
+            n_positions=F.count("*"),
+            n_strays=F.expr("count_if(county_geoid IS NULL)"),
         )
-
-    def _tested(self, marked: DataFrame) -> tuple[DataFrame, int]:
-        # The shuffle is on the position, so even a cell with most of the rows spreads over all tasks.
-        positions = marked.where("is_open").groupBy(*POSITION, "cell").agg(F.count("*").alias("n_rows"))
-        return materialize_counted(containing_counties(positions, self._border), "tested-positions")
-
-    def _nearest(self, tested: DataFrame) -> DataFrame:
-        return self._tiles.nearest(tested.where("county_geoid IS NULL").drop("county_geoid"))
+        strays = self._tiles.nearest(tested.where("county_geoid IS NULL").drop("county_geoid"), size["n_strays"])
+        return tested.where("county_geoid IS NOT NULL"), strays, size["n_positions"]

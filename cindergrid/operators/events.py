@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cindergrid.operators.components import connected_components, smallest_connected
-from cindergrid.sources.scratch import materialize
+from cindergrid.operators.joins import skewed_join
+from cindergrid.sources.scratch import materialize, materialize_counted
 
 # Fires are linked in the same or touching cells of this grid, at most this many days apart.
 CELLS_PER_DEGREE = 64
@@ -106,5 +107,5 @@ def node_events(nodes: DataFrame) -> DataFrame:
 
 def with_events(fires: DataFrame) -> DataFrame:
     """Add the ``event`` to rows with ``date``, ``cell_x`` and ``cell_y``."""
-    fires = materialize(fires.withColumn("node", node_id()), "fire-nodes")
-    return fires.join(node_events(fires.select("node").distinct()), "node").drop("node")
+    fires, n_fires = materialize_counted(fires.withColumn("node", node_id()), "fire-nodes")
+    return skewed_join(fires, n_fires, node_events(fires.select("node").distinct()), ["node"]).drop("node")

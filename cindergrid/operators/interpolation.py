@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cindergrid.functions.geometry import EARTH_RADIUS_KM
-from cindergrid.operators.slices import apply_in_slices
+from cindergrid.operators.joins import apply_in_slices
 from cindergrid.sources.scratch import materialize
 
 N_NEAREST = 3

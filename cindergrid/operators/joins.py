@@ -1,13 +1,98 @@
-"""Join helpers."""
+"""Joins in which one key may hold a large share of all rows.
 
-from collections.abc import Sequence
+Spark splits a hot join key only when no later step relies on the join's partitioning, and never in a
+cogroup. These helpers count the keys and split the hot ones themselves.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cindergrid.execution import can_broadcast
+from cindergrid.settings import TASK_ROWS
+from cindergrid.sources.scratch import materialize_measured
+
+# Only a key with at least one in this many of all slices is split. That bounds the list of them, which must
+# be broadcast: shuffling the rows to meet it would send a hot key to one task after all.
+MOST_HOT_KEYS = 1_000_000
+
 
 def match_rows(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on keys whose nulls are equal. The result has the key columns of ``rows`` only."""
     renamed = {key: f"other_{key}" for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(other_key)) for key, other_key in renamed.items()]
     return rows.join(other.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+
+
+class _Slices:
+    """Into how many slices each key of some rows must be cut, so that no slice has too many of them."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        n_slices = F.ceil(F.count("*") / TASK_ROWS.get(rows.sparkSession)).alias("n_slices")
+        large = rows.groupBy(*keys).agg(n_slices).where("n_slices > 1")
+        large, found = materialize_measured(large, "hot-keys", n_slices=F.sum("n_slices"))
+        self._keys, self._hot_keys = keys, None
+        if found["n_slices"]:
+            self._hot_keys = F.broadcast(large.where(F.col("n_slices") * MOST_HOT_KEYS >= found["n_slices"]))
+
+    def cut(self, rows: DataFrame, by: Column) -> DataFrame:
+        """Put each row into one ``slice`` of its key."""
+        return self._with_slice(rows, F.pmod(by, "n_slices"))
+
+    def copy(self, lookup: DataFrame) -> DataFrame:
+        """Put each row into every ``slice`` of its key."""
+        return self._with_slice(lookup, F.expr("explode(sequence(0L, n_slices - 1))"))
+
+    def _with_slice(self, side: DataFrame, number: Column) -> DataFrame:
+        if self._hot_keys is None:
+            return side.withColumn("slice", F.lit(0))
+        counted = match_rows(side, self._hot_keys, self._keys, "left").fillna({"n_slices": 1})
+        return counted.select(*side.columns, number.alias("slice"))
+
+
+def _sliced_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, slices: _Slices) -> DataFrame:
+    # The input partition tells even exact copies apart, and unlike a random number it is the same in a retry.
+    return slices.cut(rows, F.spark_partition_id()).join(slices.copy(lookup), [*keys, "slice"], how).drop("slice")
+
+
+def skewed_join(rows: DataFrame, n_rows: int, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of counted, stored rows, whose hot keys are shared out among tasks."""
+    if n_rows <= TASK_ROWS.get(rows.sparkSession):
+        return rows.join(lookup, list(keys))
+    return _sliced_join(rows, lookup, keys, "inner", _Slices(rows, keys))
+
+
+class Lookup:
+    """A stored table of known size that many rows are joined with."""
+
+    def __init__(self, table: DataFrame, n_rows: int, keys: Sequence[str]):
+        self.table, self.n_rows, self.keys = table, n_rows, list(keys)
+        self.is_broadcast = can_broadcast(table.sparkSession, n_rows)
+
+    def join(self, rows: DataFrame, how: str = "left", source: DataFrame | None = None) -> DataFrame:
+        """Broadcast a small table. Shuffle with a larger one, and share out the rows' hot keys among tasks.
+
+        Finding those takes a pass over the rows, or over a ``source`` of theirs that is cheaper to read.
+        """
+        if self.is_broadcast:
+            return rows.join(F.broadcast(self.table), self.keys, how)
+        return _sliced_join(rows, self.table, self.keys, how, _Slices(rows if source is None else source, self.keys))
+
+
+def apply_in_slices(
+    rows: DataFrame, lookup: DataFrame, key: str, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Call ``function`` with the distinct rows and the lookup rows of each ``key``. Either may be empty.
+
+    A hot key is cut into slices, each of which gets a copy of the key's lookup rows. The caller must
+    bound those. ``rows`` is read twice.
+    """
+
+    def apply(some_rows: pa.Table, lookup_rows: pa.Table) -> pa.Table:
+        return function(some_rows.drop_columns("slice"), lookup_rows.drop_columns("slice"))
+
+    slices = _Slices(rows, [key])
+    groups = slices.cut(rows, F.xxhash64(*rows.columns)).groupBy(key, "slice")
+    return groups.cogroup(slices.copy(lookup).groupBy(key, "slice")).applyInArrow(apply, schema)

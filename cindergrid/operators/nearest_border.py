@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cindergrid.execution import broadcast_if_small, spread_by
 from cindergrid.functions.geometry import EDGE_ENDS, edge_distance
+from cindergrid.operators.joins import skewed_join
 from cindergrid.sources.scratch import materialize_counted
 
 # Distances this close, in degrees, are a tie, which the smaller id wins.
@@ -74,9 +75,9 @@ class BorderTiles:
         leaves = edges.selectExpr("geoid", *EDGE_ENDS, *EDGE_BOX, f"{_tile(self._sides[-1])} AS tile")
         self._leaves = broadcast_if_small(leaves, n_edges)
 
-    def nearest(self, positions: DataFrame) -> DataFrame:
+    def nearest(self, positions: DataFrame, n_positions: int) -> DataFrame:
         """Add to distinct positions with their ``cell`` the nearest border's ``county_geoid`` and ``distance_deg``."""
-        met = positions.join(self._candidate_edges(positions), "cell")
+        met = skewed_join(positions, n_positions, self._candidate_edges(positions), ["cell"])
         return (
             met.groupBy(*positions.columns, "geoid")
             .agg(F.min(edge_distance(met, F.col("longitude"), F.col("latitude"))).alias("gap"))

@@ -17,7 +17,7 @@ from cindergrid.execution import broadcast_if_small
 from cindergrid.functions.dates import epoch_minute
 from cindergrid.functions.geometry import POSITION, globe_position, great_circle_km
 from cindergrid.functions.neighbors import nearest_in_runs
-from cindergrid.operators.slices import apply_in_slices
+from cindergrid.operators.joins import apply_in_slices
 from cindergrid.settings import CELL_POINTS
 from cindergrid.sources.scratch import materialize, materialize_counted, materialize_measured
 
@@ -70,12 +70,13 @@ class _Search:
         nearest = "sqrt(" + " + ".join(f"pow(greatest(min_{a} - {a}, {a} - max_{a}, 0D), 2)" for a in AXES) + ")"
         farthest = "sqrt(" + " + ".join(f"pow(greatest({a} - min_{a}, max_{a} - {a}), 2)" for a in AXES) + ")"
         in_time = f"minute BETWEEN min_minute - {self.minutes} AND max_minute + {self.minutes}"
+        same_search = Window.partitionBy(*POSITION, "seen_at", "satellite", "other_satellite")
         return (
             probes.join(parts, "cell")
             .where(f"satellite != other_satellite AND {in_time}")
             .withColumn("nearest", F.expr(nearest))
             .where(F.col("nearest") <= self.reach_km)
-            .withColumn("sure", F.min(F.expr(farthest)).over(Window.partitionBy(*SIGHTING[::-1], "other_satellite")))
+            .withColumn("sure", F.min(F.expr(farthest)).over(same_search))
             .where(F.col("nearest") <= F.col("sure") + SLACK_KM)
             .withColumn("cell", F.col("part"))
             .select(*probes.columns)
@@ -153,7 +154,7 @@ def nearby_satellites(sightings: DataFrame, radius_km: float, minutes: int) -> D
     schema = f"{sightings.schema.toDDL()}, other_satellite string, other_latitude double, other_longitude double"
     km = great_circle_km(*map(F.col, ("latitude", "longitude", "other_latitude", "other_longitude")))
     partners = (
-        apply_in_slices(probes, targets, "block", lambda near, far: search.match(near, far), schema)
+        apply_in_slices(probes, targets, "block", search.match, schema)
         .select(*SIGHTING, "other_satellite", km.alias("km"))
         .where(F.col("km") <= radius_km)
     )

@@ -7,8 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from cindergrid.execution import broadcast_if_small
 from cindergrid.operators.fires import COUNTY_DAY, counted_fires, county_fire_days
+from cindergrid.operators.joins import Lookup
 from cindergrid.schemas import MEASURES
 from cindergrid.sources.scratch import materialize_counted
 
@@ -78,7 +78,8 @@ class RiskScoring:
 
     def __init__(self, weather: DataFrame, fire_days: DataFrame):
         self.weather = weather
-        self.fire_days, self._n_fire_days = materialize_counted(fire_days, "fire-days")
+        self.fire_days, n_fire_days = materialize_counted(fire_days, "fire-days")
+        self._fires = Lookup(self.fire_days, n_fire_days, COUNTY_DAY)
         self.scaled = scaled_inputs(self.with_fires(weather).agg(*input_extremes()).first())
         self.score = risk_index(self.scaled)
 
@@ -88,7 +89,7 @@ class RiskScoring:
 
     def with_fires(self, weather: DataFrame, how: str = "left") -> DataFrame:
         """Add the fire columns of each row's county-day."""
-        return weather.join(broadcast_if_small(self.fire_days, self._n_fire_days), COUNTY_DAY, how)
+        return self._fires.join(weather, how, source=self.weather)
 
     def rows(self) -> DataFrame:
         """One row per distinct weather row. Differing forecasts for one county-day all stay."""

@@ -22,7 +22,7 @@ BROADCAST_ROWS = Limit("spark.cindergrid.broadcastRows", 4_000_000)
 # Bytes of input files up to which work is spread by key alone; beyond it, hot keys are split.
 SMALL_INPUT_BYTES = Limit("spark.cindergrid.smallInputBytes", 32 * 1024**2)
 
-# Rows that one NumPy call may receive; larger inputs are split or contracted first.
+# Rows of one key, or links of one graph, that go to a single task; more are split or merged first.
 TASK_ROWS = Limit("spark.cindergrid.taskRows", 250_000)
 
 # Points that a grid cell may hold before a proximity search subdivides it.

@@ -2,6 +2,7 @@
 
 import re
 import threading
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,8 +10,8 @@ import pytest
 
 from cindergrid.execution import broadcast_if_small, side_by_side
 from cindergrid.operators.fires import counted_fires
+from cindergrid.operators.joins import Lookup, apply_in_slices, skewed_join
 from cindergrid.operators.ordered import count_before
-from cindergrid.operators.slices import apply_in_slices
 from cindergrid.plans.enrichment import enriched_rows, landed_rows
 from cindergrid.plans.risk import stored_scoring
 from cindergrid.settings import BROADCAST_ROWS
@@ -78,6 +79,18 @@ def test_a_hot_key_is_cut_into_slices_that_each_see_its_lookup_rows(spark):
     assert sum(n_rows) == 400 and max(n_rows) < 40 and set(n_lookup) == {3}
 
 
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+@pytest.mark.usefixtures("as_if_large")
+def test_copies_of_one_row_are_joined_by_several_tasks(spark, configure, hot_key):
+    configure("spark.sql.adaptive.enabled", False)
+    rows = spark.range(0, 1000, 1, 20).selectExpr(f"if(id < 10, id, {hot_key}) AS key")
+    table = spark.range(5).selectExpr("id AS key", "-id AS value")
+    joined = Lookup(table, 5, ["key"]).join(rows)
+    assert rows_of(joined) == rows_of(rows.join(table, "key", "left"))
+    assert max(Counter(rows_of(joined.selectExpr("spark_partition_id()", "value"))).values()) < 400
+    assert rows_of(skewed_join(rows, 1000, table, ["key"])) == rows_of(rows.join(table, "key"))
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_counting_in_ranges_equals_counting_in_one_go(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
