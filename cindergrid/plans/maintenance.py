@@ -11,9 +11,9 @@ from cindergrid.operators.fires import COUNTY_DAY, counted_fires, county_fire_da
 from cindergrid.operators.joins import match_rows
 from cindergrid.plans.enrichment import enriched_rows, landed_rows
 from cindergrid.schemas import WEATHER
-from cindergrid.sources.files import is_complete
+from cindergrid.sources.files import exists, is_complete
 from cindergrid.sources.scratch import materialize, materialize_measured, output_folder
-from cindergrid.sources.sinks import publish, read_like, replace_partitions, seed_table, write_table
+from cindergrid.sources.sinks import read_like, replace_partitions, seed_table, write_table
 from cindergrid.sources.tables import read_table
 from cindergrid.sources.upserts import UpsertTable
 from cindergrid.sources.weather_csv import check_objects, loadable_rows
@@ -78,10 +78,10 @@ def weather_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None
     incoming = loadable_rows(check_objects(use_all_cores(read_table(spark, data_dir, "bucket_events"))))
     rows = stored.unionByName(incoming.withColumn("is_new", F.lit(True)))
     wanted = rows.groupBy(*WEATHER).agg(F.min("is_new").alias("is_new"))
-    if not is_complete(spark, path):
-        return publish(wanted, path)
-    present = read_like(wanted, path).select(*WEATHER)
-    match_rows(wanted, present, list(WEATHER), "left_anti").write.mode("append").parquet(path)
+    if exists(spark, path):
+        wanted = match_rows(wanted, read_like(wanted, path).select(*WEATHER), list(WEATHER), "left_anti")
+    # An append to a shared folder would also commit the files that a killed merge left waiting there.
+    write_table(wanted, f"{path}/merge_id={uuid.uuid4()}")
     return read_like(wanted, path)
 
 

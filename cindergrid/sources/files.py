@@ -25,6 +25,11 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    file_system, location = _resolve(spark, folder)
+    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """The path from the file system's root, without scheme or host."""
     file_system, location = _resolve(spark, path)

@@ -18,6 +18,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# What restarts rely on, whatever the cluster's defaults: a whole table is replaced, and marked once complete.
+WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+
 
 def table_writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
     """A writer that replaces a whole table.
@@ -27,7 +30,7 @@ def table_writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     """
     if partition_by:
         rows = spread_by(rows, *partition_by) if has_small_input(rows) else rows.hint("rebalance", *partition_by)
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+    return rows.write.mode("overwrite").options(**WRITE_OPTIONS).partitionBy(*partition_by)
 
 
 def partition_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cindergrid.sources.files import exists, is_complete, make_folder
+from cindergrid.sources.files import exists, is_complete, make_folder, names_in
 from cindergrid.sources.sinks import replace_partitions, write_table
 
 
@@ -13,13 +13,13 @@ class UpsertTable:
     """A plain Parquet table, of which each update rewrites only the partitions that it touches.
 
     The new partitions are staged in full before they replace the old ones. After a stop, the next
-    update finishes the staged one first, and an update whose id is already staged is not applied
+    update finishes the staged one first. Each update leaves a mark with its id and is not applied
     twice, so even adding to counts is safe to repeat.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition: str):
         self.spark, self.path, self.schema, self.partition = spark, path, schema, partition
-        self._staging = f"{path}/_staging"
+        self._staging, self._applied = f"{path}/_staging", f"{path}/_applied"
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         if not exists(self.spark, self.path):
@@ -35,16 +35,18 @@ class UpsertTable:
 
     def recover(self) -> None:
         """Finish an update that was staged but not swapped in to the end."""
-        published = f"{self._staging}/_published"
-        if is_complete(self.spark, self._staging) and not exists(self.spark, published):
-            staged = self.spark.read.schema(self.schema).parquet(self._staging)
-            replace_partitions(staged.drop("update_id"), self.path, [self.partition])
-            make_folder(self.spark, published)
+        if not is_complete(self.spark, self._staging):
+            return
+        for name in names_in(self.spark, self._staging):
+            if name.startswith("update_id=") and not exists(self.spark, f"{self._applied}/{name}"):
+                staged = self.spark.read.schema(self.schema).parquet(f"{self._staging}/{name}")
+                replace_partitions(staged, self.path, [self.partition])
+                make_folder(self.spark, f"{self._applied}/{name}")
 
     def update(self, update_id: int | str, new_partitions: Callable[[], DataFrame]) -> None:
         """Replace the partitions that ``new_partitions`` returns in full. It may read this table."""
         self.recover()
-        if is_complete(self.spark, self._staging) and exists(self.spark, f"{self._staging}/update_id={update_id}"):
+        if exists(self.spark, f"{self._applied}/update_id={update_id}"):
             return
         write_table(new_partitions().withColumn("update_id", F.lit(update_id)), self._staging, ["update_id"])
         self.recover()

@@ -44,6 +44,7 @@ def _sometimes(rng: random.Random, row: dict, choices: dict[str, list]) -> dict:
 def _gazetteer_lines() -> list[dict]:
     lines = [f"AA\t{geoid}\tCounty {geoid}\t{lat}\t{lon}   " for geoid, lat, lon in LISTED]
     lines[1] = lines[1].replace("AA", "").replace("County", 'Doña "Ana", County')
+    lines[2] = lines[2].replace("County", " #Back\\slash\rCounty")
     odd = ["AK\t02001\tOutlying\t60\t-150", "  ", "ak\t02003\tKept\t60.00004\t-150", "BB\t\tNo id\tn/a\t1", "BB\t03001"]
     return gazetteer(*lines, *odd, lines[0])
 
@@ -75,6 +76,7 @@ def _runs() -> list[dict]:
         run(9, "fire", moment(9)),
         run(19, "weather", moment(8, 9), store_ok=None),
         run(20, "Fire", moment(4)),
+        run(21, "weather", moment(4), date_arg="../06/01: {later}* 50%"),
     ]
 
 
@@ -121,6 +123,7 @@ def _responses(rng: random.Random) -> list[dict]:
         (17, 1): elements(0, 103, 7),
         (18, 1): elements(0, 12, 32),
         (19, 1): elements(0, 12, 7),
+        (21, 1): elements(0, 12, 7),
         (99, 1): elements(1, 4, 1),
     }
     texts = {unit: json.dumps(body) for unit, body in bodies.items()}

@@ -79,6 +79,17 @@ def test_a_weather_merge_inserts_only_what_is_missing(spark, tables, out):
     assert before < files_in(f"{out}/merged_weather")
 
 
+def test_a_weather_merge_ignores_what_a_killed_one_left_behind(spark, tables, out):
+    maintenance.weather_merge(spark, tables.add("county_weather", [forecast()]).dir, out)
+    for file in files_in(f"{out}/merged_weather"):
+        # A task's finished output waits here until its job commits.
+        waiting = file.parent / "_temporary" / "0" / "task_202506010000_0001_m_000000"
+        waiting.mkdir(parents=True, exist_ok=True)
+        (waiting / f"part-killed-{file.name}").write_bytes(file.read_bytes())
+    merged = maintenance.weather_merge(spark, tables.add("county_weather", [forecast(geoid=2)]).dir, out)
+    assert rows_of(merged, "geoid") == [(2,), (1001,)]
+
+
 def test_a_summary_merge_can_be_repeated_and_catches_up_on_missed_days(spark, tables, out):
     def merge(*rows: dict) -> list[tuple]:
         merged = maintenance.fire_county_day_merge(spark, tables.add("fire_detections", rows).dir, out)
@@ -91,7 +102,9 @@ def test_a_summary_merge_can_be_repeated_and_catches_up_on_missed_days(spark, ta
     assert merge(missed, newest) == [(None, 1, 5.0, "inserted"), (1001, 3, 7.0, "updated")]
 
 
-def test_a_staged_update_is_finished_and_never_applied_twice(spark, out, monkeypatch):
+@pytest.mark.parametrize("marks_success", [True, False])
+def test_a_staged_update_is_finished_and_never_applied_twice(spark, out, monkeypatch, configure, marks_success):
+    configure("mapreduce.fileoutputcommitter.marksuccessfuljobs", marks_success)
     table = upserts.UpsertTable(spark, out, "total bigint, part bigint", "part")
     table.replace(spark.range(2).selectExpr("10L AS total", "id AS part"))
 

@@ -36,18 +36,22 @@ def stop_after_the_writes(_spark):
 
 
 @pytest.mark.parametrize("job", STREAMED_TABLES, ids=lambda job: job.__name__)
-def test_shuffled_deliveries_with_a_stop(spark, tables, out, configure, monkeypatch, job):
+def test_shuffled_deliveries_with_stops(spark, tables, out, configure, monkeypatch, job):
+    def run_and_stop() -> None:
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped on purpose"):
+            patch.setattr(batches, "scratch_scope", stop_after_the_writes)
+            job(spark, tables.dir, out)
+
     rows, streamed = odd_rows(), STREAMED_TABLES[job]
     for name in rows:
         random.Random(5).shuffle(rows[name])
         tables.add(name, rows[name][::3] if name in streamed else rows[name])
+    run_and_stop()
     job(spark, tables.dir, out)
 
     for name in streamed:
         tables.add(name, rows[name][1::3])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped on purpose"):
-        patch.setattr(batches, "scratch_scope", stop_after_the_writes)
-        job(spark, tables.dir, out)
+    run_and_stop()
 
     configure(BATCH_BYTES.key, 1)
     for name in streamed:
