@@ -8,17 +8,31 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from cindergrid.settings import BROADCAST_ROWS, SMALL_INPUT_BYTES
+from cindergrid.settings import BROADCAST_BYTES, SMALL_INPUT_BYTES
 
+# What a row's place in a hash table takes, and what is allowed for an id or a name beyond its field.
+ENTRY_BYTES, TEXT_BYTES = 16, 24
 
-def can_broadcast(spark: SparkSession, n_rows: int) -> bool:
-    return n_rows <= BROADCAST_ROWS.get(spark)
+
+def _width(kind: T.DataType) -> int:
+    """The bytes of a value in memory, with one element in each of its arrays."""
+    if isinstance(kind, T.StructType):
+        return 8 + sum(_width(field.dataType) for field in kind)
+    if isinstance(kind, T.ArrayType):
+        return 8 + _width(kind.elementType)
+    return 8 + TEXT_BYTES * isinstance(kind, (T.StringType, T.BinaryType))
+
+
+def can_broadcast(side: DataFrame, n_rows: int) -> bool:
+    """Whether counted rows fit the broadcast limit. For rows with arrays, count the arrays' elements."""
+    return n_rows * (ENTRY_BYTES + _width(side.schema)) <= BROADCAST_BYTES.get(side.sparkSession)
 
 
 def broadcast_if_small(side: DataFrame, n_rows: int) -> DataFrame:
     """Broadcast a join side of known size. A larger one is left to be shuffled."""
-    return F.broadcast(side) if can_broadcast(side.sparkSession, n_rows) else side
+    return F.broadcast(side) if can_broadcast(side, n_rows) else side
 
 
 def input_bytes(rows: DataFrame) -> int:

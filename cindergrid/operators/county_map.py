@@ -12,12 +12,15 @@ from cindergrid.operators.containment import cell_key, containing_counties, cove
 from cindergrid.operators.joins import Lookup
 from cindergrid.operators.nearest_border import BorderTiles
 from cindergrid.operators.shapes import feature_edges, has_length, usable_features
-from cindergrid.settings import BROADCAST_ROWS
+from cindergrid.settings import BROADCAST_BYTES
 from cindergrid.sources.scratch import materialize, materialize_measured
 
 # Indexing one more cell costs about as much as this many lookups gain from the finer grid.
 LOOKUPS_PER_CELL = 8
 
+# What one cell of the index takes in a broadcast.
+CELL_BYTES = 64
+
 
 def _grid_resolution(n_cells: int, area: float, squared_lengths: float) -> float:
     """Cells per degree, a power of two, at which neither the shapes nor their edges' boxes exceed ``n_cells``."""
@@ -63,7 +66,7 @@ class CountyMap:
         n_edges = size.pop("n_edges")
         if not n_edges:
             raise ValueError("no county shape has both an id and vertices")
-        affordable = min(expected_lookups // LOOKUPS_PER_CELL, BROADCAST_ROWS.get(shapes.sparkSession))
+        affordable = min(expected_lookups // LOOKUPS_PER_CELL, BROADCAST_BYTES.get(shapes.sparkSession) // CELL_BYTES)
         self.cells_per_degree = _grid_resolution(max(n_edges // 2 + 1, affordable), **size)
 
         (self._interior, self._border), self._tiles = side_by_side(

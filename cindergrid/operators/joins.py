@@ -53,8 +53,11 @@ class _Slices:
 
 
 def _sliced_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, slices: _Slices) -> DataFrame:
-    # The input partition tells even exact copies apart, and unlike a random number it is the same in a retry.
-    return slices.cut(rows, F.spark_partition_id()).join(slices.copy(lookup), [*keys, "slice"], how).drop("slice")
+    # The columns tell apart the rows of one input partition, and the partition tells apart exact copies. Unlike a
+    # random number, both are the same in a retry. Maps cannot be hashed.
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    salt = F.xxhash64(F.spark_partition_id(), *hashable)
+    return slices.cut(rows, salt).join(slices.copy(lookup), [*keys, "slice"], how).drop("slice")
 
 
 def skewed_join(rows: DataFrame, n_rows: int, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -69,7 +72,7 @@ class Lookup:
 
     def __init__(self, table: DataFrame, n_rows: int, keys: Sequence[str]):
         self.table, self.n_rows, self.keys = table, n_rows, list(keys)
-        self.is_broadcast = can_broadcast(table.sparkSession, n_rows)
+        self.is_broadcast = can_broadcast(table, n_rows)
 
     def join(self, rows: DataFrame, how: str = "left", source: DataFrame | None = None) -> DataFrame:
         """Broadcast a small table. Shuffle with a larger one, and share out the rows' hot keys among tasks.

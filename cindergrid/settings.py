@@ -16,8 +16,8 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# Narrow rows that a join side may hold and still be broadcast; larger sides are shuffled.
-BROADCAST_ROWS = Limit("spark.cindergrid.broadcastRows", 4_000_000)
+# Bytes of memory that a join side may take and still be broadcast; larger sides are shuffled.
+BROADCAST_BYTES = Limit("spark.cindergrid.broadcastBytes", 128 * 1024**2)
 
 # Bytes of input files up to which work is spread by key alone; beyond it, hot keys are split.
 SMALL_INPUT_BYTES = Limit("spark.cindergrid.smallInputBytes", 32 * 1024**2)

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from cindergrid.schemas import FIRE, TABLES, WEATHER
-from cindergrid.settings import BROADCAST_ROWS, CELL_POINTS, SMALL_INPUT_BYTES, TASK_ROWS
+from cindergrid.settings import BROADCAST_BYTES, CELL_POINTS, SMALL_INPUT_BYTES, TASK_ROWS
 from cindergrid.sources.forecast_json import DAILY_FIELDS
 
 VERTEX = pa.struct({"x": pa.float64(), "y": pa.float64()})
@@ -30,7 +30,7 @@ ARROW_TYPES = {
 
 # Size limits so low that a few rows take the paths that are meant for very many.
 AS_IF_LARGE = {
-    BROADCAST_ROWS.key: 0,
+    BROADCAST_BYTES.key: 0,
     SMALL_INPUT_BYTES.key: 0,
     TASK_ROWS.key: 20,
     CELL_POINTS.key: 50,

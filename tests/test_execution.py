@@ -14,7 +14,7 @@ from cindergrid.operators.joins import Lookup, apply_in_slices, skewed_join
 from cindergrid.operators.ordered import count_before
 from cindergrid.plans.enrichment import enriched_rows, landed_rows
 from cindergrid.plans.risk import stored_scoring
-from cindergrid.settings import BROADCAST_ROWS
+from cindergrid.settings import BROADCAST_BYTES
 from cindergrid.sources.scratch import materialize, scratch_path, scratch_scope
 from cindergrid.sources.sinks import write_table
 from cindergrid.sources.tables import read_table, stream_table
@@ -57,7 +57,7 @@ def test_enriched_rows_meet_no_shuffle_and_no_python(spark, odd_dir, plan):
 
 def test_a_side_beyond_the_limit_is_not_broadcast(spark, configure, plan):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure(BROADCAST_ROWS.key, 5)
+    configure(BROADCAST_BYTES.key, 5 * 32)
     for n_rows, join in ((5, "BroadcastHashJoin"), (6, "SortMergeJoin")):
         assert join in operators(plan(spark.range(9).join(broadcast_if_small(spark.range(n_rows), n_rows), "id")))
 
