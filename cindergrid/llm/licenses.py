@@ -7,6 +7,7 @@ A winner is confirmed if few words differ, and none of them changes the legal me
 """
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
 from typing import NamedTuple
@@ -25,7 +26,10 @@ from cindergrid.llm.rows import whole_text
 FINDINGS = "array<struct<license: string, start: int, end: int, reduction: double, differences: array<string>>>"
 
 # Every template holds one of these.
-CUES = "(?i)licen[cs]|copyright|reserved|redistribut|permission|domain|(?:released|distributed|published|available)\\s+under"
+CUES = (
+    r"(?i)licen[cs]|copyright|reserved|redistribut|permission|domain"
+    r"|(?:released|distributed|published|available)\s+under"
+)
 
 WORD = re.compile(r"[0-9]+(?:\.[0-9]+)*|[^\W\d_]+")
 
@@ -48,7 +52,10 @@ NEGATIONS = frozenset({"no", "not", "never", "neither", "nor"})
 DECISIVE = NEGATIONS | {"lesser", "library", "affero", "nc", "nd", "sa", "noncommercial", "noderivatives", "sharealike"}
 
 # The share of a template's own reduction that makes it a winner in a block.
-MIN_REDUCTION = 0.25
+MIN_REDUCTION = 0.1
+
+# The fewest words that a block has on either side of a cue.
+MIN_REACH = 16
 
 
 class Match(NamedTuple):
@@ -115,13 +122,20 @@ class _Scanner:
     def __init__(self, templates: Sequence[Template], tolerance: float):
         # A dictionary without any words keeps the settings equal, so that only the wording makes a difference.
         self._unaided = _compressor(bytes(64))
-        self._wordings = [_Wording(template, self._unaided) for template in templates]
         self._tolerance = tolerance
-        self._reach = round((1 + tolerance) * max(len(wording.words) for wording in self._wordings))
+        # Templates of about one length share their blocks. In a much longer block, a saving would drown in noise.
+        self._wordings: dict[int, list[_Wording]] = {}
+        for wording in (_Wording(template, self._unaided) for template in templates):
+            reach = max(1 << int((1 + tolerance) * len(wording.words)).bit_length(), MIN_REACH)
+            self._wordings.setdefault(reach, []).append(wording)
 
     def scan(self, text: str) -> list[tuple]:
         words, places = _words(text)
-        matches = [match for block in self._blocks(text, places) for match in self._matches(words, *block)]
+        cues = [bisect_right(places, cue.start(), key=re.Match.end) for cue in re.finditer(CUES, text)]
+        matches = []
+        for reach, wordings in self._wordings.items():
+            for first in {cue - cue % reach for cue in cues}:
+                matches += self._matches(wordings, words, max(first - reach, 0), min(first + 2 * reach, len(words)))
         taken, findings = set(), []
         for match in sorted(matches, reverse=True):
             if taken.isdisjoint(range(match.first, match.end)):
@@ -132,18 +146,11 @@ class _Scanner:
                     findings.append((match.license, start, end, match.reduction, match.differences))
         return sorted(findings, key=lambda finding: finding[1])
 
-    def _blocks(self, text: str, places: list[re.Match]) -> Iterator[tuple[int, int]]:
-        """Each stretch of words that has a cue, with room for the longest template on either side."""
-        for first in range(0, len(places), self._reach):
-            last = places[min(first + self._reach, len(places) - 1)]
-            if re.compile(CUES).search(text, places[first].start(), last.end()):
-                yield max(0, first - self._reach), min(first + 2 * self._reach, len(places))
-
-    def _matches(self, words: list[str], first: int, end: int) -> Iterator[Match]:
+    def _matches(self, wordings: list[_Wording], words: list[str], first: int, end: int) -> Iterator[Match]:
         """The best confirmed winner of a block, and then those of the words before and after it."""
         block = _as_bytes(words[first:end])
         size = len(self._unaided.compress(block))
-        ranked = sorted(((wording.reduction(block, size), wording) for wording in self._wordings), key=lambda r: -r[0])
+        ranked = sorted(((wording.reduction(block, size), wording) for wording in wordings), key=lambda r: -r[0])
         confirmed = (
             wording.confirm(words, first, end, reduction, self._tolerance)
             for reduction, wording in ranked
@@ -151,8 +158,8 @@ class _Scanner:
         )
         if best := max(filter(None, confirmed), key=lambda match: match.evidence, default=None):
             yield best
-            yield from self._matches(words, first, best.first)
-            yield from self._matches(words, best.end, end)
+            yield from self._matches(wordings, words, first, best.first)
+            yield from self._matches(wordings, words, best.end, end)
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, tolerance: float = 0.15) -> DataFrame:
