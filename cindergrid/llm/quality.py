@@ -98,7 +98,7 @@ def _norms(scored: DataFrame) -> DataFrame:
     return quantiles.selectExpr("key", f"struct(quartiles[1] AS center, {deviation} AS deviation, usual_chars) AS value")
 
 
-def judge_quality(docs: DataFrame, model: NgramModel, below: float = 4.0, above: float = 6.0) -> DataFrame:
+def judge_quality(docs: DataFrame, model: NgramModel, below: float = 3.0, above: float = 3.0) -> DataFrame:
     """A row for each row: ``doc_id``, ``lang``, the text measures, ``perplexity``, its band, and ``kept``.
 
     A language's band reaches ``below`` and ``above`` robust standard deviations from its median log
