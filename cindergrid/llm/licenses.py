@@ -81,7 +81,8 @@ def _as_bytes(words: list[str]) -> bytes:
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
-    return zstandard.ZstdCompressor(9, zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT))
+    # Only the optimal parser of the highest levels never overlooks a match in a tiny dictionary.
+    return zstandard.ZstdCompressor(19, zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT))
 
 
 class _Wording:
