@@ -1,14 +1,14 @@
 """Fuzzy deduplication of lines across a corpus, by MinHash. No Python runs on executors.
 
 1. Each distinct line gets a MinHash signature of its character shingles, cut into bands.
-2. Lines that share a band are candidates. Each is compared with one pivot of the band's bucket, by the
-   exact Jaccard similarity of their shingle sets, and union-find connects the similar ones.
-3. Candidates that are still in different components are compared too, unless their distances from the
-   pivot rule a match out. So no link of a bucket is lost, and yet a group of near copies costs about one
-   comparison per line and band.
+2. Lines that share a band are candidates. Each is compared with one central pivot of the band's bucket, by
+   the exact Jaccard similarity of their shingle sets, and union-find connects the similar ones. So a group
+   of near copies costs about one comparison per line.
+3. Candidates that are still in different components are compared too, unless a bitmap of their shingles
+   proves that they differ too much. So no link of a bucket is lost.
 4. The first line of each component stays, by ``doc_id`` and then by line number.
 
-Equal lines are recognized by a 64-bit hash, and are combined before they are shuffled.
+Lines and shingles are told apart by 64-bit hashes. Equal lines are combined before they are shuffled.
 """
 
 import random
@@ -17,19 +17,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cindergrid.execution import with_costly_columns
 from cindergrid.llm.rows import attach, document_key, spare_name, stored_lookup, whole_text
 from cindergrid.llm.union_find import union_find
 from cindergrid.operators.joins import Lookup, skewed_join
 from cindergrid.sources.scratch import materialize, materialize_counted
 
-# Shingles that one generated row holds. Updating the signature costs far more than hashing a shingle.
-SHINGLES_PER_ROW = 16
+# One generated row holds several shingles, because aggregating a row costs far more than hashing a shingle.
+HASHES = tuple(f"hash_{n}" for n in range(16))
+
+# The 64-bit words of a line's bitmap. It rules out pairs of lines of up to a few thousand characters.
+BITMAP_WORDS = 32
 
 # Line numbers that take as much memory as the rest of a document's row.
 NUMBERS_PER_ROW = 16
 
-# Leeway for rounding where similarities are subtracted.
+# Leeway for rounding in the bound on differing shingles.
 ROUNDING = 1e-9
 
 
@@ -63,70 +65,81 @@ def _lines(docs: DataFrame) -> DataFrame:
     return split.where(_has_content(F.col("line"))).select(F.xxhash64("line").alias("line_id"), "line", place)
 
 
+def _shingle_runs(lines: DataFrame, n_chars: int) -> DataFrame:
+    """Replace each ``line`` by rows with the ``HASHES`` of its shingles. The last shingle fills up the last row."""
+    keys = [name for name in lines.columns if name != "line"]
+    # At four bytes per character, a shingle is found without walking the line from its start.
+    wide = lines.selectExpr(*keys, "encode(line, 'UTF-32') AS wide")
+    wide = wide.withColumn("last", F.expr(f"greatest(length(wide) - {4 * n_chars - 1}, 1)"))
+    runs = wide.withColumn("start", F.expr(f"explode(sequence(1, last, {4 * len(HASHES)}))"))
+    shingles = (f"substring(wide, least(start + {4 * n}, last), {4 * n_chars})" for n in range(len(HASHES)))
+    return runs.selectExpr(*keys, *(f"xxhash64({shingle}) AS {name}" for shingle, name in zip(shingles, HASHES)))
+
+
 def _signed(lines: DataFrame, similarity: Similarity) -> DataFrame:
     """Replace each ``line`` by ``buckets``, the keys of its signature's bands.
 
     The lines must be distinct. If they are partitioned by ``line_id``, no shingle is ever shuffled.
     """
-    keys = [name for name in lines.columns if name != "line"]
-    # At four bytes per character, a shingle is found without walking the line from its start.
-    width = 4 * similarity.shingle_chars
-    wide = lines.selectExpr(*keys, "encode(line, 'UTF-32') AS wide")
-    wide = wide.withColumn("last", F.expr(f"greatest(length(wide) - {width - 1}, 1)"))
-    runs = wide.withColumn("start", F.expr(f"explode(sequence(1, last, {4 * SHINGLES_PER_ROW}))"))
-    hashes = {f"h{n}": f"xxhash64(substring(wide, least(start + {4 * n}, last), {width}))" for n in range(SHINGLES_PER_ROW)}
-    hashed = runs.selectExpr(*keys, *(f"{value} AS {name}" for name, value in hashes.items()))
-
     masks = random.Random(0)
 
     def minimum() -> str:
         mask = masks.getrandbits(64) - 2**63
-        return f"min(least({', '.join(f'{name} ^ {mask}L' for name in hashes)}))"
+        return f"min(least({', '.join(f'{name} ^ {mask}L' for name in HASHES)}))"
 
     bands = (f"xxhash64({', '.join(minimum() for _ in range(similarity.rows))})" for _ in range(similarity.bands))
-    return hashed.groupBy(*keys).agg(F.expr(f"array({', '.join(bands)}) AS buckets"))
+    per_line = _shingle_runs(lines, similarity.shingle_chars).groupBy(*lines.drop("line").columns)
+    return per_line.agg(F.expr(f"array({', '.join(bands)}) AS buckets"))
 
 
 def _bucket_members(signed: DataFrame) -> DataFrame:
-    """The lines of each ``bucket`` that has several."""
+    """The lines of each ``bucket`` that has several, with their ``count``."""
     entries = signed.select(F.explode("buckets").alias("bucket"), "line_id")
-    shared = entries.groupBy("bucket").count().where("count > 1").select("bucket")
-    return stored_lookup(shared, "shared-buckets", "bucket").join(entries, "left_semi")
-
-
-def _compared(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct pairs of line ids ``a`` and ``b``, with the exact ``jaccard`` similarity of their shingles."""
+    shared = entries.groupBy("bucket").count().where("count > 1")
+    return stored_lookup(shared, "shared-buckets", "bucket").join(entries, "inner")
 
-    def shingles(line: str) -> Column:
-        n_chars = similarity.shingle_chars
-        every = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{n_chars}}}))."))
-        return F.when(F.length(line) < n_chars, F.array(line)).otherwise(F.array_distinct(every))
 
+def _similar(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs of line ids ``a`` and ``b`` whose exact Jaccard similarity reaches the threshold."""
     pairs, n_pairs = materialize_counted(pairs.distinct(), "line-pairs")
     both = skewed_join(pairs, n_pairs, texts.toDF("a", "line_a"), ["a"]).join(texts.toDF("b", "line_b"), "b")
-    sets = with_costly_columns(both, {"of_a": shingles("line_a"), "of_b": shingles("line_b")})
-    sizes = sets.selectExpr("a", "b", "size(array_intersect(of_a, of_b)) AS shared", "size(of_a) + size(of_b) AS total")
-    return materialize(sizes.selectExpr("a", "b", "shared / (total - shared) AS jaccard"), "line-similarities")
+    sides = both.selectExpr("a", "b", "stack(2, true, line_a, false, line_b) AS (is_a, line)")
+    runs = _shingle_runs(sides, similarity.shingle_chars).withColumn("hashes", F.array(*HASHES))
+    of_a, of_b = (f"flatten(collect_list(hashes) FILTER (WHERE {side}))" for side in ("is_a", "NOT is_a"))
+    jaccard = F.expr(f"size(array_intersect({of_a}, {of_b})) / size(array_union({of_a}, {of_b})) AS jaccard")
+    return runs.groupBy("a", "b").agg(jaccard).where(F.col("jaccard") >= similarity.threshold).drop("jaccard")
 
 
-def _open_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
+def _bitmaps(lines: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each line's number of distinct shingles as ``size``, and a ``bitmap`` in which each of them flips one bit."""
+    runs = _shingle_runs(lines.repartition("line_id"), similarity.shingle_chars)
+    distinct = runs.groupBy("line_id").agg(F.explode(F.array_distinct(F.flatten(F.collect_list(F.array(*HASHES))))))
+    bits = distinct.selectExpr("line_id", f"pmod(col >> 6, {BITMAP_WORDS}) AS word", "1L << int(col & 63) AS bit")
+    words = bits.groupBy("line_id", "word").agg(F.count("*").alias("size"), F.bit_xor("bit").alias("bits"))
+    bitmap = ", ".join(f"bit_or(if(word = {word}, bits, 0))" for word in range(BITMAP_WORDS))
+    return words.groupBy("line_id").agg(F.sum("size").alias("size"), F.expr(f"array({bitmap}) AS bitmap"))
+
+
+def _open_pairs(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of a bucket that lie in different components and could still be similar.
 
-    One line of such a pair is outside the bucket's largest component, so only those lines search. Jaccard
-    distance is a metric, so they search only the rings around the pivot that are near their own.
+    One line of such a pair is outside the bucket's largest component, so only those lines search. Two bitmaps
+    never differ in more bits than their lines do in shingles.
     """
-    reach = 1 - similarity.threshold + ROUNDING
-    members = members.withColumn("ring", F.floor(F.col("jaccard") / (reach / 2)))
     sizes = members.groupBy("bucket", "root").count()
     buckets = sizes.groupBy("bucket").agg(F.expr("max_by(root, count) AS largest"), F.count("*").alias("n_roots"))
-    mixed = stored_lookup(buckets.where("n_roots > 1").drop("n_roots"), "mixed-buckets", "bucket").join(members, "inner")
-    searches = mixed.where("root != largest").selectExpr(
-        "bucket", "explode(sequence(ring - 2, ring + 2)) AS ring", "struct(line_id, root, jaccard) AS other"
-    )
-    met = stored_lookup(searches, "searching-lines", "bucket", "ring").join(mixed, "inner")
+    mixed = stored_lookup(buckets.where("n_roots > 1"), "mixed-buckets", "bucket").join(members, "inner")
+    bitmaps = _bitmaps(texts.join(mixed.select("line_id"), "line_id", "left_semi"), similarity)
+    mixed = stored_lookup(bitmaps, "bitmaps", "line_id", weight=F.lit(BITMAP_WORDS // 4)).join(mixed, "inner")
+    searches = mixed.where("root != largest").selectExpr("bucket", "struct(line_id, root, size, bitmap) AS other")
+    searches = stored_lookup(searches, "searching-lines", "bucket", weight=F.lit(BITMAP_WORDS // 4))
+
+    differing = " + ".join(f"bit_count(bitmap[{word}] ^ other.bitmap[{word}])" for word in range(BITMAP_WORDS))
+    allowed = (1 - similarity.threshold) / (1 + similarity.threshold) + ROUNDING
     return (
-        met.where("root = largest OR root > other.root")
-        .where(F.abs(F.col("jaccard") - F.col("other.jaccard")) <= reach)
+        searches.join(mixed, "inner")
+        .where("root = largest OR root > other.root")
+        .where(F.expr(differing) <= allowed * F.expr("size + other.size"))
         .selectExpr("least(line_id, other.line_id) AS a", "greatest(line_id, other.line_id) AS b")
     )
 
@@ -144,18 +157,16 @@ def line_components(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     distinct = _lines(docs).groupBy("line_id").agg(F.min("place").alias("first"), F.first("line").alias("line"))
     signed = materialize(_signed(distinct, similarity), "signed-lines")
     members = materialize(_bucket_members(signed), "bucket-members")
-    candidates = stored_lookup(members.select("line_id").distinct(), "candidate-lines", "line_id")
+    # A line is the more central, the more lines it meets in all its buckets.
+    candidates = members.groupBy("line_id").agg(F.sum("count").alias("centrality"))
+    candidates = stored_lookup(candidates, "candidate-lines", "line_id")
     texts = materialize(candidates.join(_lines(docs).drop("place"), "left_semi").distinct(), "candidate-texts")
+    pivots = candidates.join(members).groupBy("bucket").agg(F.expr("max((centrality, line_id)).line_id AS pivot"))
+    members = stored_lookup(pivots, "pivots", "bucket").join(members, "inner").where("line_id != pivot")
+    roots = _roots(_similar(members.selectExpr("pivot AS a", "line_id AS b"), texts, similarity))
 
-    is_similar = F.col("jaccard") >= similarity.threshold
-    pivots = stored_lookup(members.groupBy("bucket").agg(F.min("line_id").alias("pivot")), "pivots", "bucket")
-    members = pivots.join(members, "inner").where("line_id != pivot")
-    to_pivots = _compared(members.selectExpr("pivot AS a", "line_id AS b"), texts, similarity)
-    roots = _roots(to_pivots.where(is_similar))
-
-    placed = members.join(to_pivots.toDF("pivot", "line_id", "jaccard"), ["pivot", "line_id"])
-    placed = materialize(_with_root(placed, roots), "placed-members")
-    more = _compared(_open_pairs(placed, similarity), texts, similarity).where(is_similar).select("a", "b")
+    placed = materialize(_with_root(members.select("bucket", "line_id"), roots), "placed-members")
+    more = materialize(_similar(_open_pairs(placed, texts, similarity), texts, similarity), "further-links")
     if not more.isEmpty():
         roots = _roots(more.union(roots.table))
     return _with_root(signed.drop("buckets"), roots)
