@@ -24,9 +24,8 @@ MAX_LANGUAGES = 512
 # A text is compressed in pieces of this size. Longer ones would profit more from themselves than from a dictionary.
 PIECE_BYTES = 2048
 
-# A text below this size gets the slow, optimal parser, because every byte of it decides.
-SHORT_TEXT_BYTES = 256
-FAST_LEVEL, THOROUGH_LEVEL = 6, 19
+# Lower levels overlook short words, and the highest ones favor matches that any language has.
+LEVEL = 6
 
 # What a zstandard frame adds to every piece.
 FRAME_BYTES = 9
@@ -67,13 +66,9 @@ def learn_languages(labelled: DataFrame, sample_texts: int = 2000, dictionary_by
 
 class _Classifier:
     def __init__(self, dictionaries: dict[str, bytes]):
-        def compressor(content: bytes, level: int) -> zstandard.ZstdCompressor:
-            dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
-            return zstandard.ZstdCompressor(level, dictionary, write_content_size=False)
-
+        contents = (zstandard.ZstdCompressionDict(words, zstandard.DICT_TYPE_RAWCONTENT) for words in dictionaries.values())
         self._languages = list(dictionaries)
-        self._fast = [compressor(content, FAST_LEVEL) for content in dictionaries.values()]
-        self._thorough = [compressor(content, THOROUGH_LEVEL) for content in dictionaries.values()]
+        self._compressors = [zstandard.ZstdCompressor(LEVEL, content, write_content_size=False) for content in contents]
 
     def classify(self, words: bytes, has_letter: bool) -> tuple[str, float]:
         """The language that compresses the words best, and its margin."""
@@ -83,8 +78,7 @@ class _Classifier:
             return self._languages[0], 1.0
         words = b" %b " % words.strip()
         pieces = [words[start : start + PIECE_BYTES] for start in range(0, len(words), PIECE_BYTES)]
-        compressors = self._thorough if len(words) < SHORT_TEXT_BYTES else self._fast
-        sizes = [sum(len(one.compress(piece)) - FRAME_BYTES for piece in pieces) for one in compressors]
+        sizes = [sum(len(one.compress(piece)) - FRAME_BYTES for piece in pieces) for one in self._compressors]
         best, runner_up = sorted(sizes)[:2]
         return self._languages[sizes.index(best)], 1 - best / runner_up
 
