@@ -1,7 +1,9 @@
 """A byte n-gram language model per language, with interpolated modified Kneser-Ney smoothing.
 
 Spark counts every n-gram of the corpus and estimates the model, after Chen and Goodman (1998). Bytes need
-no vocabulary or word splitter, and nothing is pruned.
+no vocabulary or word splitter, and nothing is pruned. A model would know its own texts by heart, garbled ones
+best of all. So each language's texts hash into two halves, and a text is scored by the half that holds neither
+it nor its copies.
 
 The model is stored so that a log probability is a plain sum. Each context has an entry with its log backoff
 weight, each n-gram has one with what it adds to backing off, and whatever is absent adds nothing. So the
@@ -57,8 +59,9 @@ def _tag(order: int, is_context: bool) -> int:
     return (2 * order + is_context) << 8 * MAX_ORDER
 
 
-def _language() -> Column:
-    return F.xxhash64("lang")
+def model_key(own_half: bool = False) -> Column:
+    """A hash of the row's language and of the half of its texts that the row is scored by, or else counted in."""
+    return F.xxhash64("lang", (F.xxhash64("text") < 0) == own_half)
 
 
 def _ngrams(texts: pa.Array, languages: pa.Array, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -94,7 +97,7 @@ def _counts(docs: DataFrame, order: int) -> DataFrame:
                     grams, counts = np.unique(grams, return_counts=True)
                     yield pa.record_batch({"language": np.full(len(grams), language), "gram": grams, "n": counts})
 
-    texts = docs.select(whole_text().alias("text"), _language().alias("language"))
+    texts = docs.select(whole_text().alias("text"), model_key(own_half=True).alias("language"))
     longest = texts.mapInArrow(count, "language bigint, gram bigint, n bigint").groupBy("language", "gram").sum("n")
     suffixes = ", ".join(f"{n}, gram & {_mask(n)}, gram & {_mask(min(n + 1, order))}" for n in range(1, order + 1))
     extended = longest.toDF("language", "gram", "n").selectExpr(
@@ -194,18 +197,20 @@ def _rare_weights(docs: DataFrame, arrays: PerWorker, rare: DataFrame, order: in
         for batch in batches:
             for run in slices(batch["text"], TEXT_BYTES):
                 for language, rows, grams, bounds in _ngrams(batch["text"][run], batch["language"][run], order):
-                    owners = np.repeat(batch["owner"][run].to_numpy()[rows], np.diff(bounds))
+                    places = np.repeat(rows, np.diff(bounds))
                     for keys in _keys(language, grams, order):
-                        absent = pa.table({"owner": owners, "key": keys}).filter(~arrays.get().holds(keys))
-                        yield from absent.group_by(["owner", "key"]).aggregate([([], "count_all")]).to_batches()
+                        # Copies of a text share their owner, so they are counted by row and made distinct later.
+                        absent = pa.table({"row": places, "key": keys}).filter(~arrays.get().holds(keys))
+                        counts = absent.group_by(["row", "key"]).aggregate([([], "count_all")])
+                        yield from counts.set_column(0, "owner", batch["owner"][run].take(counts["row"])).to_batches()
 
-    texts = docs.select(F.xxhash64("lang", "text").alias("owner"), whole_text().alias("text"), _language().alias("language"))
+    texts = docs.select(F.xxhash64("lang", "text").alias("owner"), whole_text().alias("text"), model_key().alias("language"))
     wanted = texts.mapInArrow(lacking, "owner bigint, key bigint, count_all bigint").distinct()
     return wanted.join(rare, "key").groupBy("owner").agg(F.expr("sum(count_all * weight)")).toDF("key", "value")
 
 
 def with_perplexity(docs: DataFrame, model: NgramModel) -> DataFrame:
-    """Add the ``perplexity`` per byte of each text, its end included. It is 256 in an unknown language."""
+    """Add the ``perplexity`` per byte of each text, its end included. It is 256 if nothing was counted for it."""
     arrays, rare = _split(model)
     order = model.order
 
@@ -218,7 +223,7 @@ def with_perplexity(docs: DataFrame, model: NgramModel) -> DataFrame:
         return pa.array(totals)
 
     name = spare_name(docs)
-    total = sliced_udf(frequent_weights, "double", 2 * TEXT_BYTES)(whole_text(), _language())
+    total = sliced_udf(frequent_weights, "double", 2 * TEXT_BYTES)(whole_text(), model_key())
     if rare is not None:
         rest = stored_lookup(_rare_weights(docs, arrays, rare, order), "rare-weights", "key")
         docs = attach(docs, name, F.xxhash64("lang", "text"), rest)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cindergrid.llm.batches import bounds_of, raw_bytes, sliced_udf, sums_between
-from cindergrid.llm.kneser_ney import NgramModel, with_perplexity
+from cindergrid.llm.kneser_ney import NgramModel, model_key, with_perplexity
 from cindergrid.llm.rows import attach, stored_lookup, whole_text
 from cindergrid.sources.scratch import materialize
 
@@ -85,12 +85,12 @@ def with_text_measures(docs: DataFrame) -> DataFrame:
 
 
 def _norms(scored: DataFrame) -> DataFrame:
-    """Per language, the center and deviation of log perplexity and the usual length, over distinct texts.
+    """Per language model, the center and deviation of log perplexity and the usual length, over distinct texts.
 
     Values are rounded first, so that exact quantiles need only a small histogram.
     """
-    distinct = scored.where("NOT base_failed").dropDuplicates(["lang", "text_hash"])
-    quantiles = distinct.groupBy(F.xxhash64("lang").alias("key")).agg(
+    distinct = scored.where("NOT base_failed").dropDuplicates(["model", "text_hash"])
+    quantiles = distinct.groupBy(F.col("model").alias("key")).agg(
         F.expr("percentile(round(ln(perplexity), 3), array(0.25, 0.5, 0.75)) AS quartiles"),
         F.expr("exp(median(round(ln(word_chars), 1))) AS usual_chars"),
     )
@@ -107,12 +107,13 @@ def judge_quality(docs: DataFrame, model: NgramModel, below: float = 3.0, above:
     is null in a language none of whose texts pass the base rules. A null ``lang`` is a language of its own.
     """
     measured = with_text_measures(with_perplexity(docs.select("doc_id", "lang", "text"), model))
-    scored = materialize(measured.withColumn("text_hash", F.xxhash64("text")).drop("text"), "scored-texts")
-    normed = attach(scored, "norm", F.xxhash64("lang"), stored_lookup(_norms(scored), "perplexity-norms", "key"))
+    keyed = measured.withColumns({"text_hash": F.xxhash64("text"), "model": model_key()})
+    scored = materialize(keyed.drop("text"), "scored-texts")
+    normed = attach(scored, "norm", F.col("model"), stored_lookup(_norms(scored), "perplexity-norms", "key"))
     deviation = F.expr("norm.deviation * sqrt(greatest(try_divide(norm.usual_chars, word_chars), 1))")
     center = F.col("norm.center")
     banded = normed.withColumns(
         {"lowest_perplexity": F.exp(center - below * deviation), "highest_perplexity": F.exp(center + above * deviation)}
     )
     kept = F.expr("NOT base_failed AND perplexity BETWEEN lowest_perplexity AND highest_perplexity")
-    return banded.withColumn("kept", kept).drop("text_hash", "norm")
+    return banded.withColumn("kept", kept).drop("text_hash", "model", "norm")
