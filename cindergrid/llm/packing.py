@@ -6,6 +6,7 @@ size, and each group is partitioned into as few windows of near-equal fill as di
 
 import heapq
 import math
+import os
 import zlib
 from bisect import insort
 from collections.abc import Sequence
@@ -29,6 +30,8 @@ WORDS_PER_CALL = 4096
 
 
 def _encoder(definition: str) -> WordCache:
+    # A task has one core, on which the library's own threads would only compete.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -41,16 +44,28 @@ def _encoder(definition: str) -> WordCache:
     return WordCache(encode_words, (token.content for token in tokenizer.get_added_tokens_decoder().values()))
 
 
+def _checked_definition(path: str) -> str:
+    definition = read_tokenizer(path)
+    splitter = Tokenizer.from_str(definition).pre_tokenizer
+
+    def split(*texts: str) -> list[str]:
+        return [piece for text in texts for piece, _ in splitter.pre_tokenize_str(text)]
+
+    if splitter is None or split("one, two.\nthree") != split("one", ",", " two", ".", "\n", "three"):
+        raise ValueError(f"{path} does not split texts into words, punctuation and white space")
+    return definition
+
+
 def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
     """Tokenize each text, append ``end_id``, and cut after every ``capacity`` ids.
 
     A piece has its ``doc_id``, its ``start`` among the document's ``doc_tokens`` ids, its ``length``, its
     ``token_ids``, and their ``ids_crc32`` as little-endian 32-bit numbers. A null or empty text gives one
-    piece that holds ``end_id``. The tokenizer's tokens must not reach over the space before a word.
+    piece that holds ``end_id``. The tokenizer must split texts into words, punctuation and white space.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold a token")
-    encoder = PerWorker(docs.sparkSession, read_tokenizer(tokenizer_path), _encoder)
+    encoder = PerWorker(docs.sparkSession, _checked_definition(tokenizer_path), _encoder)
 
     def pieces_of(texts: pa.Array) -> pa.ListArray:
         encoded = encoder.get().encode(texts)

@@ -1,6 +1,7 @@
 """Tokenizing each distinct word once instead of every time it occurs."""
 
 import os
+import string
 from collections.abc import Callable, Iterable
 from pathlib import Path
 
@@ -14,12 +15,19 @@ from cindergrid.llm.batches import joined_lists, raw_bytes
 TEXT_BYTES = 8 * 1024**2
 
 # Bytes of words and ids that a worker remembers from one slice to the next.
-CACHE_BYTES = 24 * 1024**2
+CACHE_BYTES = 40 * 1024**2
 
-SPACE = 0x20
+SPACE, LINE_FEED = b" \n"
 
 # The bytes with which white space beyond ASCII starts in UTF-8.
-WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+
+# Punctuation that is cut off the end of a word.
+MARKS = b",.!?;:"
+
+
+def _table(members: Iterable[int]) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
 
 
 def read_tokenizer(path: str) -> str:
@@ -29,22 +37,30 @@ def read_tokenizer(path: str) -> str:
 
 
 class WordCache:
-    """Encodes texts with a tokenizer whose tokens never reach over the space before a word.
+    """Encodes texts with a tokenizer that splits them into words, punctuation and white space first.
 
-    Texts are cut before each space that something other than white space or an added token follows.
-    ``encode_words`` gets the distinct new pieces, leading space included, and returns their ids.
+    Texts are cut only where such a tokenizer splits whatever comes before and after: ahead of the space that
+    starts a word, between a letter and a punctuation mark, and around a lone line feed. Added tokens stay
+    whole. ``encode_words`` gets the distinct new pieces, leading space included, and returns their ids.
     """
 
     def __init__(self, encode_words: Callable[[list[str]], pa.ListArray], added_tokens: Iterable[str]):
         self._encode_words = encode_words
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
-        self._starts_word = np.arange(256) > SPACE
-        self._starts_word[[*WIDE_SPACE_LEADS, *(token.encode()[0] for token in added_tokens)]] = False
+        added = [token.encode() for token in added_tokens]
+        self._starts_word = _table(set(range(SPACE + 1, 256)) - set(WIDE_SPACE_LEADS) - {token[0] for token in added})
+        self._is_mark = _table(set(MARKS).difference(*added))
+        self._is_letter, self._is_visible = _table(string.ascii_letters.encode()), _table(range(SPACE + 1, 0x7F))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         data, bounds = raw_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == SPACE) & self._starts_word[data[1:]]
+        spaces, feeds = np.flatnonzero(data[:-1] == SPACE), 1 + np.flatnonzero(data[1:-1] == LINE_FEED)
+        marks = 1 + np.flatnonzero(self._is_mark[data[1:]])
+        is_cut[spaces] = self._starts_word[data[spaces + 1]]
+        is_cut[marks] = self._is_letter[data[marks - 1]]
+        lone_feeds = feeds[self._is_visible[data[feeds - 1]] & self._is_letter[data[feeds + 1]]]
+        is_cut[lone_feeds] = is_cut[lone_feeds + 1] = True
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
@@ -52,10 +68,13 @@ class WordCache:
         return joined_lists(self._ids_of(words.dictionary).take(words.indices), np.searchsorted(cuts, bounds))
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
-        places = pc.index_in(words, value_set=self._words).fill_null(-1).to_numpy()
+        # The remembered words are looked up among the slice's, which makes the smaller hash table.
+        found = pc.index_in(self._words, value_set=words)
+        places = np.full(len(words), -1)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid())
         is_new = places < 0
         new_words = words.filter(is_new)
-        places = np.where(is_new, len(self._words) + np.cumsum(is_new) - 1, places)
+        places[is_new] = len(self._words) + np.arange(len(new_words))
         ids = pa.concat_arrays([self._ids, self._encode_words(new_words.to_pylist())])
         if self._words.nbytes + self._ids.nbytes < CACHE_BYTES:
             self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
