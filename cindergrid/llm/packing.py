@@ -10,7 +10,7 @@ import os
 import zlib
 from bisect import insort
 from collections.abc import Sequence
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,19 +29,44 @@ PIECE_COLUMNS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens")
 WORDS_PER_CALL = 4096
 
 
+class _WordTokenizer:
+    """Gets the ids of many single words from the ``tokenizers`` library."""
+
+    def __init__(self, definition: str):
+        # A task has one core, on which the library's own threads would only compete.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._library = Tokenizer.from_str(definition)
+        self._library.no_truncation()
+        self._library.no_padding()
+        self.added_tokens = [token.content for token in self._library.get_added_tokens_decoder().values()]
+        suffix = getattr(self._library.model, "end_of_word_suffix", None)
+        self._word_ends = [n for token, n in self._library.get_vocab().items() if suffix and token.endswith(suffix)]
+
+    def __call__(self, words: list[str]) -> pa.ListArray:
+        is_plain = np.array([word.removeprefix(" ").isalpha() for word in words], bool)
+        parts = [self._one_by_one([])]
+        for chosen, encode in ((~is_plain, self._one_by_one), (is_plain, self._together)):
+            some = list(compress(words, chosen))
+            parts += (encode(some[start : start + WORDS_PER_CALL]) for start in range(0, len(some), WORDS_PER_CALL))
+        return pa.concat_arrays(parts).take(is_plain.argsort(stable=True).argsort())
+
+    def _one_by_one(self, words: list[str]) -> pa.ListArray:
+        encoded = self._library.encode_batch_fast(words, add_special_tokens=False)
+        return pa.array([one.ids for one in encoded], pa.list_(pa.int32()))
+
+    def _together(self, words: list[str]) -> pa.ListArray:
+        """Words of letters as one text, which is faster, if tokens that end words tell them apart again."""
+        if self._word_ends:
+            ids = self._one_by_one([" ".join(map(str.lstrip, words))]).values
+            ends = np.flatnonzero(np.isin(ids, self._word_ends))
+            if len(ends) == len(words):
+                return pa.ListArray.from_arrays(np.append(0, ends + 1), ids)
+        return self._one_by_one(words)
+
+
 def _encoder(definition: str) -> WordCache:
-    # A task has one core, on which the library's own threads would only compete.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode_words(words: list[str]) -> pa.ListArray:
-        calls = (words[start : start + WORDS_PER_CALL] for start in range(0, len(words), WORDS_PER_CALL))
-        encoded = (one.ids for some in calls for one in tokenizer.encode_batch_fast(some, add_special_tokens=False))
-        return pa.array(encoded, pa.list_(pa.int32()), size=len(words))
-
-    return WordCache(encode_words, (token.content for token in tokenizer.get_added_tokens_decoder().values()))
+    tokenizer = _WordTokenizer(definition)
+    return WordCache(tokenizer, tokenizer.added_tokens)
 
 
 def _checked_definition(path: str) -> str:
