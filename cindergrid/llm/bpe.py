@@ -142,12 +142,18 @@ def _encoder(text: str) -> WordCache:
         symbol_of[ord(character)] = vocabulary[character]
     added_pattern = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True))) or '(?!)'})")
     split = ByteLevel(add_prefix_space=False).pre_tokenize_str
+    ((space, _),) = split(" ")
 
     def encode_words(words: list[str]) -> pa.ListArray:
         pieces, word_bounds = [], [0]
         for word in words:
             for part in added_pattern.split(word):
-                pieces += [stand_ins[part]] if part in added else [piece for piece, _ in split(part)]
+                if part in added:
+                    pieces.append(stand_ins[part])
+                elif part.isascii() and part.removeprefix(" ").isalpha():
+                    pieces.append(part.replace(" ", space))
+                else:
+                    pieces += (piece for piece, _ in split(part))
             word_bounds.append(len(pieces))
         symbols = symbol_of[np.frombuffer("".join(pieces).encode("utf-32-le"), np.uint32)]
         ids, piece_bounds = PairIndex(symbols, bounds_of(list(map(len, pieces))), merges).merge_all()
