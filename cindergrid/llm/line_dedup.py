@@ -11,7 +11,6 @@
 Lines and shingles are told apart by 64-bit hashes. Equal lines are combined before they are shuffled.
 """
 
-import random
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +24,9 @@ from cindergrid.sources.scratch import materialize, materialize_counted
 # One generated row holds several shingles, because aggregating a row costs far more than hashing a shingle.
 HASHES = tuple(f"hash_{n}" for n in range(16))
 
+BIN_BITS = 6
+N_BINS = 1 << BIN_BITS
+
 # The 64-bit words of a line's bitmap. It rules out pairs of lines of up to a few thousand characters.
 BITMAP_WORDS = 32
 
@@ -49,7 +51,8 @@ class Similarity:
     rows: int = 4
 
     def __post_init__(self):
-        if not (0 < self.threshold <= 1 and min(self.shingle_chars, self.bands, self.rows) > 0):
+        is_positive = min(self.threshold, self.shingle_chars, self.bands, self.rows) > 0
+        if not (is_positive and self.threshold <= 1 and self.bands * self.rows <= N_BINS):
             raise ValueError(f"impossible settings: {self}")
 
 
@@ -79,17 +82,32 @@ def _shingle_runs(lines: DataFrame, n_chars: int) -> DataFrame:
 def _signed(lines: DataFrame, similarity: Similarity) -> DataFrame:
     """Replace each ``line`` by ``buckets``, the keys of its signature's bands.
 
-    The lines must be distinct. If they are partitioned by ``line_id``, no shingle is ever shuffled.
+    The signature comes from one permutation (Shrivastava and Li, 2014): the top bits of a hash name its bin,
+    each bin keeps its least hash, and an empty bin borrows from the next one that is filled. The lines must be
+    distinct. If they are partitioned by ``line_id``, no shingle is ever shuffled.
     """
-    masks = random.Random(0)
-
-    def minimum() -> str:
-        mask = masks.getrandbits(64) - 2**63
-        return f"min(least({', '.join(f'{name} ^ {mask}L' for name in HASHES)}))"
-
-    bands = (f"xxhash64({', '.join(minimum() for _ in range(similarity.rows))})" for _ in range(similarity.bands))
-    per_line = _shingle_runs(lines, similarity.shingle_chars).groupBy(*lines.drop("line").columns)
-    return per_line.agg(F.expr(f"array({', '.join(bands)}) AS buckets"))
+    keys, shift = lines.drop("line").columns, 64 - BIN_BITS
+    filled = " | ".join(f"(1L << int({name} >>> {shift}))" for name in HASHES)
+    runs = _shingle_runs(lines, similarity.shingle_chars).selectExpr("*", f"{filled} AS filled")
+
+    def least_in(number: int) -> Column:
+        # The mask turns the hashes of this bin into the smallest of all signed numbers.
+        masked = ", ".join(f"{name} ^ {(number << shift) - 2**63}L" for name in HASHES)
+        return F.expr(f"min(least({masked})) FILTER (WHERE ((filled >> {number}) & 1) = 1)")
+
+    minima = F.array_except(F.array(*map(least_in, range(N_BINS))), F.array(F.lit(None)))
+    signatures = runs.groupBy(*keys).agg(F.bit_or("filled").alias("filled"), minima.alias("minima"))
+    # Merged into the aggregate, the band keys would make its generated code too long for the JVM to compile.
+    signatures = signatures.selectExpr(*keys, "filled", "explode(array(flatten(array_repeat(minima, 2)))) AS circle")
+
+    def band_key(band: int) -> str:
+        # A band's bins lie far apart, so that they rarely borrow from the same one.
+        n_values = similarity.bands * similarity.rows
+        bins = (place * N_BINS // n_values for place in range(band, n_values, similarity.bands))
+        values = (f"get(circle, bit_count(filled & {(1 << number) - 1}L))" for number in bins)
+        return f"xxhash64({band}, {', '.join(values)})"
+
+    return signatures.selectExpr(*keys, f"array({', '.join(map(band_key, range(similarity.bands)))}) AS buckets")
 
 
 def _bucket_members(signed: DataFrame) -> DataFrame:
