@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cindergrid.llm.rows import attach, document_key, spare_name, stored_lookup, whole_text
+from cindergrid.llm.rows import attach, constant, document_key, spare_name, stored_lookup, whole_text
 from cindergrid.llm.union_find import union_find
 from cindergrid.operators.joins import Lookup, skewed_join
 from cindergrid.sources.scratch import materialize, materialize_counted
@@ -80,7 +80,7 @@ def _shingle_runs(lines: DataFrame, n_chars: int) -> DataFrame:
 
 
 def _signed(lines: DataFrame, similarity: Similarity) -> DataFrame:
-    """Replace each ``line`` by ``buckets``, the keys of its signature's bands.
+    """Replace each ``line`` by a row for each ``band`` of its signature, with that band's ``bucket``.
 
     The signature comes from one permutation (Shrivastava and Li, 2014): the top bits of a hash name its bin,
     each bin keeps its least hash, and an empty bin borrows from the next one that is filled. The lines must be
@@ -97,22 +97,19 @@ def _signed(lines: DataFrame, similarity: Similarity) -> DataFrame:
 
     minima = F.array_except(F.array(*map(least_in, range(N_BINS))), F.array(F.lit(None)))
     signatures = runs.groupBy(*keys).agg(F.bit_or("filled").alias("filled"), minima.alias("minima"))
-    # Merged into the aggregate, the band keys would make its generated code too long for the JVM to compile.
-    signatures = signatures.selectExpr(*keys, "filled", "explode(array(flatten(array_repeat(minima, 2)))) AS circle")
 
-    def band_key(band: int) -> str:
-        # A band's bins lie far apart, so that they rarely borrow from the same one.
-        n_values = similarity.bands * similarity.rows
-        bins = (place * N_BINS // n_values for place in range(band, n_values, similarity.bands))
-        values = (f"get(circle, bit_count(filled & {(1 << number) - 1}L))" for number in bins)
-        return f"xxhash64({band}, {', '.join(values)})"
-
-    return signatures.selectExpr(*keys, f"array({', '.join(map(band_key, range(similarity.bands)))}) AS buckets")
+    # A band's bins lie far apart, so that they rarely borrow from the same one. Each is given by the bins below it.
+    n_values = similarity.bands * similarity.rows
+    below = [(1 << place * N_BINS // n_values) - 1 for place in range(n_values)]
+    bands = constant([below[band :: similarity.bands] for band in range(similarity.bands)], "array<array<bigint>>")
+    values = (f"minima[bit_count(filled & below[{row}]) % size(minima)]" for row in range(similarity.rows))
+    banded = signatures.select("*", F.posexplode(bands).alias("band", "below"))
+    return banded.selectExpr(*keys, "band", f"xxhash64(band, {', '.join(values)}) AS bucket")
 
 
 def _bucket_members(signed: DataFrame) -> DataFrame:
     """The lines of each ``bucket`` that has several, with their ``count``."""
-    entries = signed.select(F.explode("buckets").alias("bucket"), "line_id")
+    entries = signed.select("bucket", "line_id")
     shared = entries.groupBy("bucket").count().where("count > 1")
     return stored_lookup(shared, "shared-buckets", "bucket").join(entries, "inner")
 
@@ -173,7 +170,8 @@ def _with_root(lines: DataFrame, roots: Lookup) -> DataFrame:
 def line_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Each distinct line that is not blank: its ``line_id``, its ``first`` place, and its component's ``root``."""
     distinct = _lines(docs).groupBy("line_id").agg(F.min("place").alias("first"), F.first("line").alias("line"))
-    signed = materialize(_signed(distinct, similarity), "signed-lines")
+    signed = _signed(distinct, similarity).selectExpr("line_id", "bucket", "if(band = 0, first, NULL) AS first")
+    signed = materialize(signed, "signed-lines")
     members = materialize(_bucket_members(signed), "bucket-members")
     # A line is the more central, the more lines it meets in all its buckets.
     candidates = members.groupBy("line_id").agg(F.sum("count").alias("centrality"))
@@ -187,7 +185,7 @@ def line_components(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     more = materialize(_similar(_open_pairs(placed, texts, similarity), texts, similarity), "further-links")
     if not more.isEmpty():
         roots = _roots(more.union(roots.table))
-    return _with_root(signed.drop("buckets"), roots)
+    return _with_root(signed.where("first IS NOT NULL").drop("bucket"), roots)
 
 
 def remove_duplicate_lines(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

@@ -53,8 +53,8 @@ def test_banding_finds_nearly_all_pairs_at_the_threshold(spark):
     pairs = [(line, line[:167] + prose(n, 20, "de")[:20]) for n, line in enumerate(originals)]
     assert all(0.79 < len(shingles(a) & shingles(b)) / len(shingles(a) | shingles(b)) < 0.83 for a, b in pairs[:20])
     lines = spark.createDataFrame([(2 * n + side, pair[side]) for n, pair in enumerate(pairs) for side in (0, 1)])
-    buckets = dict(line_dedup._signed(lines.toDF("line_id", "line"), Similarity()).collect())
-    assert sum(not set(buckets[2 * n]).isdisjoint(buckets[2 * n + 1]) for n in range(600)) >= 590
+    entries = set(rows_of(line_dedup._signed(lines.toDF("line_id", "line"), Similarity()), "line_id", "bucket"))
+    assert len({line_id for line_id, bucket in entries if line_id % 2 and (line_id - 1, bucket) in entries}) >= 590
 
 
 @pytest.mark.parametrize("step", [1, 77], ids=["ordered", "scattered"])
