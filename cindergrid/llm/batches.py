@@ -33,7 +33,9 @@ def sliced_udf(function: Callable[..., pa.Array], ddl: str, size: int = SLICE_SI
     """An Arrow UDF that sees one slice at a time, measured on its first argument, however large a batch is."""
 
     def apply(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(*(column[run] for column in columns)) for run in slices(columns[0], size)])
+        result = pa.concat_arrays([function(*(column[run] for column in columns)) for run in slices(columns[0], size)])
+        pa.default_memory_pool().release_unused()
+        return result
 
     return F.arrow_udf(apply, ddl)
 

@@ -11,6 +11,7 @@ entries can be kept anywhere: the most frequent go to every worker as a sorted a
 that do not fit the broadcast limit, which are rare and so never hot, are added by a join.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -40,7 +41,7 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 ENTRY_BYTES = 32
 
 # Bytes of text at a time. Each becomes several numbers.
-TEXT_BYTES = 1024**2
+TEXT_BYTES = 4 * 1024**2
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,9 @@ def model_key(own_half: bool = False) -> Column:
     return F.xxhash64("lang", (F.xxhash64("text") < 0) == own_half)
 
 
-def _ngrams(texts: pa.Array, languages: pa.Array, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+def _ngrams(
+    texts: pa.Array, languages: pa.Array, order: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """Per language: its hash, its rows, the n-gram that ends at each of their symbols, and each row's bounds."""
     padded = pc.binary_join_element_wise(BEGIN * MAX_ORDER, texts.cast(pa.binary()), END, b"")
     languages = languages.to_numpy()
@@ -76,12 +79,10 @@ def _ngrams(texts: pa.Array, languages: pa.Array, order: int) -> Iterator[tuple[
         yield language, rows, grams, bounds_of(np.diff(bounds) - MAX_ORDER)
 
 
-def _keys(language: int, grams: np.ndarray, order: int) -> Iterator[np.ndarray]:
-    """The keys of all entries that add up to the log probabilities of these n-grams."""
-    for length in range(1, order + 1):
-        suffixes = grams & _mask(length)
-        yield (suffixes | _tag(length, False)) ^ language
-        yield (suffixes >> 8 | _tag(length, True)) ^ language
+def _keys(language: int, grams: np.ndarray, length: int) -> list[np.ndarray]:
+    """The keys of the n-grams' suffixes of one length, and of their contexts. All lengths add up to a probability."""
+    suffixes = grams & _mask(length)
+    return [(suffixes | _tag(length, False)) ^ language, (suffixes >> 8 | _tag(length, True)) ^ language]
 
 
 def _counts(docs: DataFrame, order: int) -> DataFrame:
@@ -92,21 +93,24 @@ def _counts(docs: DataFrame, order: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for run in slices(batch["text"], 2 * TEXT_BYTES):
+            counted = defaultdict(list)
+            for run in slices(batch["text"], TEXT_BYTES):
                 for language, _, grams, _ in _ngrams(batch["text"][run], batch["language"][run], order):
-                    grams, counts = np.unique(grams, return_counts=True)
-                    yield pa.record_batch({"language": np.full(len(grams), language), "gram": grams, "n": counts})
+                    counted[language].append(np.unique(grams, return_counts=True))
+            for language, parts in counted.items():
+                grams, counts = np.concatenate(parts, axis=1)
+                by_gram = grams.argsort(stable=True)
+                firsts = np.flatnonzero(np.diff(grams[by_gram], prepend=-1))
+                totals = {"gram": grams[by_gram[firsts]], "n": np.add.reduceat(counts[by_gram], firsts)}
+                yield pa.record_batch({"language": np.full(len(firsts), language)} | totals)
 
     texts = docs.select(whole_text().alias("text"), model_key(own_half=True).alias("language"))
-    longest = texts.mapInArrow(count, "language bigint, gram bigint, n bigint").groupBy("language", "gram").sum("n")
-    suffixes = ", ".join(f"{n}, gram & {_mask(n)}, gram & {_mask(min(n + 1, order))}" for n in range(1, order + 1))
-    extended = longest.toDF("language", "gram", "n").selectExpr(
-        "language", "n", f"stack({order}, {suffixes}) AS (length, suffix, extension)"
-    )
-    extensions = extended.groupBy("language", "length", "suffix", "extension").agg(F.sum("n").alias("n"))
-    return extensions.groupBy("language", "length", F.col("suffix").alias("gram")).agg(
-        F.sum("n").alias("frequency"), F.expr(f"if(length = {order}, sum(n), count(*)) AS count")
-    )
+    level = texts.mapInArrow(count, "language bigint, gram bigint, n bigint").groupBy("language", "gram")
+    levels = [level.agg(F.sum("n").alias("frequency"), F.sum("n").alias("count"), F.lit(order).alias("length"))]
+    for length in range(order - 1, 0, -1):
+        level = levels[-1].groupBy("language", F.col("gram").bitwiseAND(_mask(length)).alias("gram"))
+        levels.append(level.agg(F.sum("frequency").alias("frequency"), F.count("*"), F.lit(length)))
+    return reduce(DataFrame.union, levels)
 
 
 def _discounts(counts: DataFrame) -> DataFrame:
@@ -138,7 +142,9 @@ def train_model(docs: DataFrame, order: int = 5) -> NgramModel:
         "frequency",
         ((F.col("count") - F.col("discount")) / total).alias("share"),
         (F.sum("discount").over(context) / total).alias("backoff"),
-        F.when(F.col("gram") == F.min("gram").over(context), F.sum("frequency").over(context)).alias("context_frequency"),
+        F.when(
+            F.col("gram") == F.min("gram").over(context), F.sum("frequency").over(context)
+        ).alias("context_frequency"),
     )
     shares = materialize(shares, "ngram-shares")
 
@@ -155,7 +161,9 @@ def train_model(docs: DataFrame, order: int = 5) -> NgramModel:
         if shorter is None:
             level = level.withColumn("lower", F.lit(1 / N_SYMBOLS))
         else:
-            level = level.withColumn("suffix", F.expr(f"gram & {_mask(length - 1)}")).join(shorter, ["language", "suffix"])
+            level = level.withColumn(
+                "suffix", F.expr(f"gram & {_mask(length - 1)}")
+            ).join(shorter, ["language", "suffix"])
         parts.append(entries(level, "gram", _tag(length, False), "1 + share / (backoff * lower)", "frequency"))
         shorter = level.selectExpr("language", "gram AS suffix", "share + backoff * lower AS lower")
     return NgramModel(materialize(reduce(DataFrame.union, parts), "ngram-model"), order)
@@ -165,15 +173,35 @@ class _HashArrays:
     """Entries as sorted keys and their weights. A last key beyond all others keeps every search in range."""
 
     def __init__(self, arrays: tuple[np.ndarray, np.ndarray]):
-        keys, weights = arrays
-        self._keys, self._weights = np.append(keys, np.iinfo(np.int64).max), np.append(weights, 0.0)
+        self._keys, self._values = arrays
 
     def holds(self, keys: np.ndarray) -> np.ndarray:
         return self._keys[self._keys.searchsorted(keys)] == keys
 
-    def weights(self, keys: np.ndarray) -> np.ndarray:
+    def _weights(self, keys: np.ndarray) -> np.ndarray:
         places = self._keys.searchsorted(keys)
-        return self._weights[places] * (self._keys[places] == keys)
+        return self._values[places] * (self._keys[places] == keys)
+
+    def totals(self, language: int, grams: np.ndarray, length: int) -> np.ndarray:
+        """The weights of each n-gram up to a length. Every distinct suffix is looked up once, and in order."""
+        coded = pa.array(grams & _mask(length)).dictionary_encode()
+        by_suffix = coded.dictionary.to_numpy().argsort()
+        suffixes = coded.dictionary.to_numpy()[by_suffix]
+        totals = np.empty(len(suffixes))
+        totals[by_suffix] = sum(map(self._weights, _keys(language, suffixes, length)))
+        if length > 1:
+            totals[by_suffix] += self.totals(language, suffixes, length - 1)
+        return totals.take(coded.indices.to_numpy())
+
+
+def _sorted_arrays(entries: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Collect a bounded number of entries, one range of keys at a time, which keeps the copies small."""
+    parts = []
+    for top_bits in range(-4, 4):
+        some = entries.where(F.shiftright("key", 61) == top_bits).select("key", "weight").toArrow().sort_by("key")
+        parts.append((some["key"].to_numpy(), some["weight"].to_numpy()))
+    keys, weights = zip(*parts, ([np.iinfo(np.int64).max], [0.0]))
+    return np.concatenate(keys), np.concatenate(weights)
 
 
 def _split(model: NgramModel) -> tuple[PerWorker, DataFrame | None]:
@@ -185,8 +213,7 @@ def _split(model: NgramModel) -> tuple[PerWorker, DataFrame | None]:
         if room < 0:
             left_out = tier
             break
-    frequent = model.entries.where(F.col("tier") > left_out).select("key", "weight").toArrow().sort_by("key")
-    arrays = PerWorker(spark, (frequent["key"].to_numpy(), frequent["weight"].to_numpy()), _HashArrays)
+    arrays = PerWorker(spark, _sorted_arrays(model.entries.where(F.col("tier") > left_out)), _HashArrays)
     return arrays, model.entries.where(F.col("tier") <= left_out) if left_out >= 0 else None
 
 
@@ -198,13 +225,15 @@ def _rare_weights(docs: DataFrame, arrays: PerWorker, rare: DataFrame, order: in
             for run in slices(batch["text"], TEXT_BYTES):
                 for language, rows, grams, bounds in _ngrams(batch["text"][run], batch["language"][run], order):
                     places = np.repeat(rows, np.diff(bounds))
-                    for keys in _keys(language, grams, order):
+                    for keys in (keys for length in range(order) for keys in _keys(language, grams, length + 1)):
                         # Copies of a text share their owner, so they are counted by row and made distinct later.
                         absent = pa.table({"row": places, "key": keys}).filter(~arrays.get().holds(keys))
                         counts = absent.group_by(["row", "key"]).aggregate([([], "count_all")])
                         yield from counts.set_column(0, "owner", batch["owner"][run].take(counts["row"])).to_batches()
 
-    texts = docs.select(F.xxhash64("lang", "text").alias("owner"), whole_text().alias("text"), model_key().alias("language"))
+    texts = docs.select(
+        F.xxhash64("lang", "text").alias("owner"), whole_text().alias("text"), model_key().alias("language")
+    )
     wanted = texts.mapInArrow(lacking, "owner bigint, key bigint, count_all bigint").distinct()
     return wanted.join(rare, "key").groupBy("owner").agg(F.expr("sum(count_all * weight)")).toDF("key", "value")
 
@@ -217,13 +246,11 @@ def with_perplexity(docs: DataFrame, model: NgramModel) -> DataFrame:
     def frequent_weights(texts: pa.Array, languages: pa.Array) -> pa.Array:
         totals = np.zeros(len(texts))
         for language, rows, grams, bounds in _ngrams(texts, languages, order):
-            coded = pa.array(grams).dictionary_encode()
-            weights = sum(map(arrays.get().weights, _keys(language, coded.dictionary.to_numpy(), order)))
-            totals[rows] = sums_between(weights[coded.indices.to_numpy()], bounds, np.float64)
+            totals[rows] = sums_between(arrays.get().totals(language, grams, order), bounds, np.float64)
         return pa.array(totals)
 
     name = spare_name(docs)
-    total = sliced_udf(frequent_weights, "double", 2 * TEXT_BYTES)(whole_text(), model_key())
+    total = sliced_udf(frequent_weights, "double", TEXT_BYTES)(whole_text(), model_key())
     if rare is not None:
         rest = stored_lookup(_rare_weights(docs, arrays, rare, order), "rare-weights", "key")
         docs = attach(docs, name, F.xxhash64("lang", "text"), rest)
