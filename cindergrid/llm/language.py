@@ -66,7 +66,9 @@ def learn_languages(labelled: DataFrame, sample_texts: int = 2000, dictionary_by
 
 class _Classifier:
     def __init__(self, dictionaries: dict[str, bytes]):
-        contents = (zstandard.ZstdCompressionDict(words, zstandard.DICT_TYPE_RAWCONTENT) for words in dictionaries.values())
+        contents = (
+            zstandard.ZstdCompressionDict(words, zstandard.DICT_TYPE_RAWCONTENT) for words in dictionaries.values()
+        )
         self._languages = list(dictionaries)
         self._compressors = [zstandard.ZstdCompressor(LEVEL, content, write_content_size=False) for content in contents]
 

@@ -85,7 +85,9 @@ def surviving_pairs(
 def _scan(probes: pa.Table, part: dict, geometry: Geometry, k: int, significance: float) -> pa.Table:
     """The ``k`` best survivors of one part for each probe, other than the query's own row."""
     vec_ids = np.array(part["vec_ids"])
-    originals, *blocks = (np.frombuffer(data).reshape(len(vec_ids), -1) for data in (part["originals"], *part["blocks"]))
+    originals, *blocks = (
+        np.frombuffer(data).reshape(len(vec_ids), -1) for data in (part["originals"], *part["blocks"])
+    )
     query_ids, bounds = probes["query_id"].to_numpy(), probes["bound"].to_numpy() ** 2
     vectors = matrix(probes["vector"], originals.shape[1])
     hits = []
@@ -112,7 +114,8 @@ def _probe(index: VectorIndex, queries: DataFrame, k: int, significance: float)
     probes = queries.select("query_id", "vector", "bound", F.explode("lists").alias("list_id"))
     demand = dict(probes.groupBy("list_id").count().collect())
     batches = [math.ceil(demand.get(list_id, 0) * index.n_dimensions / PART_VALUES) for list_id in range(index.n_lists)]
-    n_batches, n_parts = (F.get(constant(counts, "array<int>"), "list_id") for counts in (batches, index.parts_per_list))
+    n_batches = F.get(constant(batches, "array<int>"), "list_id")
+    n_parts = F.get(constant(index.parts_per_list, "array<int>"), "list_id")
     probes = probes.where(n_parts > 0).withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
     probes = probes.withColumn("batch", F.pmod(F.xxhash64("query_id"), n_batches).cast("int"))
     parts = index.parts.where(n_batches > 0).withColumn("batch", F.explode(F.sequence(F.lit(0), n_batches - 1)))
@@ -126,7 +129,8 @@ def _probe(index: VectorIndex, queries: DataFrame, k: int, significance: float)
 
 
 def _search(index: VectorIndex, queries: DataFrame, k: int, n_probed: int, significance: float) -> DataFrame:
-    routed = materialize(queries.withColumn("lists", nearest_lists(index.geometry, index.n_dimensions, n_probed)), "routes")
+    lists = nearest_lists(index.geometry, index.n_dimensions, n_probed)
+    routed = materialize(queries.withColumn("lists", lists), "routes")
     n_first = math.ceil(n_probed / FIRST_LISTS)
     nearest = routed.withColumns({"lists": F.slice("lists", 1, n_first), "bound": F.lit(math.inf)})
     first = _best(_probe(index, nearest, k, significance), k, "first-neighbors")
@@ -173,7 +177,9 @@ def nearest_neighbors(
     sample = materialize(queries.orderBy(F.xxhash64("query_id")).limit(sample_queries), "sampled-queries")
     truth = _brute_force(index, sample, k)
     routes = sample.select("query_id", nearest_lists(index.geometry, index.n_dimensions, index.n_lists).alias("lists"))
-    depths = sorted(row[0] for row in truth.join(routes, "query_id").selectExpr("array_position(lists, list_id)").collect())
+    depths = sorted(
+        row[0] for row in truth.join(routes, "query_id").selectExpr("array_position(lists, list_id)").collect()
+    )
 
     def measured(n_probed: int, test: float) -> Neighbors:
         rows = _search(index, queries, k, n_probed, test)

@@ -103,7 +103,9 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int)
         cuts = np.append(bounds_of(doc_tokens)[owners] + starts, len(ids))
         checksums = np.array([zlib.crc32(ids[start:end]) for start, end in pairwise(cuts)], np.int64)
         columns = [starts, np.diff(cuts), checksums, doc_tokens[owners], pa.ListArray.from_arrays(cuts, ids)]
-        return pa.ListArray.from_arrays(piece_bounds, pa.StructArray.from_arrays(columns, [*PIECE_COLUMNS[1:], "token_ids"]))
+        return pa.ListArray.from_arrays(
+            piece_bounds, pa.StructArray.from_arrays(columns, [*PIECE_COLUMNS[1:], "token_ids"])
+        )
 
     piece = "struct<start: bigint, length: bigint, ids_crc32: bigint, doc_tokens: bigint, token_ids: array<int>>"
     return docs.select("doc_id", F.inline(sliced_udf(pieces_of, f"array<{piece}>", TEXT_BYTES)(whole_text())))
@@ -159,10 +161,14 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = 2048) -> D
         raise ValueError(f"{found['n_unfit']} pieces are empty or longer than {capacity}")
     n_groups = max(math.ceil(found["n_pieces"] / group_pieces), 1)
     identity = ["doc_id", "start", "ids_crc32"]
-    grouped = numbered.select("piece", "length", *identity, F.pmod(F.xxhash64(*identity), F.lit(n_groups)).alias("group"))
+    grouped = numbered.select(
+        "piece", "length", *identity, F.pmod(F.xxhash64(*identity), F.lit(n_groups)).alias("group")
+    )
     crowded = grouped.groupBy("group").count().where(F.col("count") > 2 * group_pieces)
     again = F.when(F.col("count").isNotNull(), F.pmod(F.xxhash64("piece"), F.lit(n_groups)))
-    grouped = stored_lookup(crowded, "crowded-groups", "group").join(grouped).withColumn("group", F.coalesce(again, "group"))
+    grouped = stored_lookup(crowded, "crowded-groups", "group").join(grouped).withColumn(
+        "group", F.coalesce(again, "group")
+    )
 
     def place(group: pa.Table) -> pa.Table:
         group = group.sort_by([(name, "ascending") for name in (*identity, "piece")])
@@ -184,8 +190,10 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = 2048) -> D
 
 
 def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
-    """One row per ``sequence_id``: its ``token_ids`` padded to ``capacity``, ``n_tokens`` and the pieces' ``offsets``."""
+    """One row per ``sequence_id``: ``token_ids`` padded to ``capacity``, ``n_tokens`` and piece ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "token_ids"))).alias("pieces")
     sequences = packed.groupBy("sequence_id").agg(pieces, F.sum("length").cast("int").alias("n_tokens"))
     padded = F.concat(F.flatten("pieces.token_ids"), F.array_repeat(F.lit(pad_id), capacity - F.col("n_tokens")))
-    return sequences.select("sequence_id", padded.alias("token_ids"), "n_tokens", F.col("pieces.offset").alias("offsets"))
+    return sequences.select(
+        "sequence_id", padded.alias("token_ids"), "n_tokens", F.col("pieces.offset").alias("offsets")
+    )

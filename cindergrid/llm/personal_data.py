@@ -151,7 +151,9 @@ def _edits(docs: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
     exposed = materialize(exposed.dropDuplicates(["key"]), "exposed-texts")
 
     # A term is looked up as itself and as its generalisation, which may reveal another entity of the same text.
-    forms = exposed.select("key", F.explode("terms").alias("word")).withColumn("broader", policy.generalise(F.col("word")))
+    forms = exposed.select("key", F.explode("terms").alias("word")).withColumn(
+        "broader", policy.generalise(F.col("word"))
+    )
     forms = forms.withColumn("term", F.explode(F.array("word", "broader")))
     hits = stored_lookup(revealing.select("term", "entity"), "revealing-terms", "term").join(forms, "inner")
     hits = hits.join(exposed.select("key", F.explode("entities").alias("entity")), ["key", "entity"], "left_semi")

@@ -95,7 +95,9 @@ def _norms(scored: DataFrame) -> DataFrame:
         F.expr("exp(median(round(ln(word_chars), 1))) AS usual_chars"),
     )
     deviation = f"greatest((quartiles[2] - quartiles[0]) / {QUARTILE_RANGE}, {MIN_DEVIATION})"
-    return quantiles.selectExpr("key", f"struct(quartiles[1] AS center, {deviation} AS deviation, usual_chars) AS value")
+    return quantiles.selectExpr(
+        "key", f"struct(quartiles[1] AS center, {deviation} AS deviation, usual_chars) AS value"
+    )
 
 
 def judge_quality(docs: DataFrame, model: NgramModel, below: float = 3.0, above: float = 3.0) -> DataFrame:
@@ -113,7 +115,9 @@ def judge_quality(docs: DataFrame, model: NgramModel, below: float = 3.0, above:
     deviation = F.expr("norm.deviation * sqrt(greatest(try_divide(norm.usual_chars, word_chars), 1))")
     center = F.col("norm.center")
     banded = normed.withColumns(
-        {"lowest_perplexity": F.exp(center - below * deviation), "highest_perplexity": F.exp(center + above * deviation)}
+        {"lowest_perplexity": F.exp(
+            center - below * deviation
+        ), "highest_perplexity": F.exp(center + above * deviation)}
     )
     kept = F.expr("NOT base_failed AND perplexity BETWEEN lowest_perplexity AND highest_perplexity")
     return banded.withColumn("kept", kept).drop("text_hash", "model", "norm")

@@ -101,7 +101,9 @@ def _versions(spark: SparkSession, folder: str) -> list[int]:
 def load_shard_map(spark: SparkSession, folder: str, version: int | None = None) -> ShardMap | None:
     """A stored version of the map. The default is the newest that was written to its end, or None without any."""
     if version is None:
-        whole = (number for number in _versions(spark, folder)[::-1] if is_complete(spark, f"{folder}/version={number}"))
+        whole = (
+            number for number in _versions(spark, folder)[::-1] if is_complete(spark, f"{folder}/version={number}")
+        )
         if (version := next(whole, None)) is None:
             return None
     slots = sorted(spark.read.parquet(f"{folder}/version={version}").collect())

@@ -73,8 +73,12 @@ class Geometry:
         return [np.ascontiguousarray(rotated[:, start : start + BLOCK_DIMENSIONS]) for start in starts]
 
     def nearest_lists(self, vectors: np.ndarray, n_lists: int) -> np.ndarray:
-        distances = (squared_distances(run - self._center, self._centroids) for run in in_runs(vectors, len(self._centroids)))
-        ranked = (d.argmin(axis=1, keepdims=True) if n_lists == 1 else d.argsort(axis=1, stable=True) for d in distances)
+        distances = (
+            squared_distances(run - self._center, self._centroids) for run in in_runs(vectors, len(self._centroids))
+        )
+        ranked = (
+            d.argmin(axis=1, keepdims=True) if n_lists == 1 else d.argsort(axis=1, stable=True) for d in distances
+        )
         return np.concatenate([lists[:, :n_lists].astype(np.int32) for lists in ranked])
 
 

@@ -9,7 +9,9 @@ from cindergrid.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from cindergrid.llm.word_cache import read_tokenizer
 from tests.llm.corpus import ODD_ROWS, documents, keeps_extras
 
-AWKWARD = [*" \n\t\r\x00\x1c\x85\xa0 　'.0aé火😀", "  ", "'ll", "aaaa", "====", "<|endoftext|>", "<|", " the", "s,", "a\nb"]
+AWKWARD = [
+    *" \n\t\r\x00\x1c\x85\xa0 　'.0aé火😀", "  ", "'ll", "aaaa", "====", "<|endoftext|>", "<|", " the", "s,", "a\nb"
+]
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +43,9 @@ def test_odd_rows_survive_a_round_trip(spark, library):
 def test_broken_ids_decode_as_in_the_library(spark, library):
     cut = library.encode("a😀").ids[:-1]
     rows = spark.createDataFrame([(cut,), ([64, None, -5, 99999, 50256],), (None,)], "token_ids array<int>")
-    assert [row.decoded for row in bpe.decode(rows, BYTE_TOKENIZER).collect()] == [library.decode(cut), "a<|endoftext|>", ""]
+    assert [
+        row.decoded for row in bpe.decode(rows, BYTE_TOKENIZER).collect()
+    ] == [library.decode(cut), "a<|endoftext|>", ""]
 
 
 def test_invalid_bytes_are_encoded_as_the_replacement_character(spark, library):

@@ -63,14 +63,18 @@ def test_token_checksums(results, sample):
 
 def test_span_lists(results, sample):
     for row in results[queries.personal_data_spans]:
-        spans = ",".join(f"{kind}:{start}:{end}" for kind, start, end, _ in find_identifiers(sample[row.doc_id]["text"]))
+        spans = ",".join(
+            f"{kind}:{start}:{end}" for kind, start, end, _ in find_identifiers(sample[row.doc_id]["text"])
+        )
         assert row.spans.startswith(spans) and (row.base_sha256, row.n_card) == (sha256(spans), spans.count("card"))
 
 
 def test_every_license_line_is_found_and_no_other(results, sample):
     for row in results[queries.document_licenses]:
         text = sample[row.doc_id]["text"]
-        assert ("MIT" in row.licenses, "Reserved" in row.licenses) == ("under the MIT License" in text, "rights reserved" in text)
+        assert ("MIT" in row.licenses, "Reserved" in row.licenses) == (
+            "under the MIT License" in text, "rights reserved" in text
+        )
 
 
 def test_held_out_languages(results, sample):
@@ -80,7 +84,9 @@ def test_held_out_languages(results, sample):
 
 def test_the_band_keeps_good_documents(results, sample_dir):
     quality = {row["doc_id"]: row["quality"] for row in pq.read_table(f"{sample_dir}/labels.parquet").to_pylist()}
-    verdicts = Counter((quality.get(row.doc_id), row.kept) for row in results[queries.document_quality] if not row.base_failed)
+    verdicts = Counter(
+        (quality.get(row.doc_id), row.kept) for row in results[queries.document_quality] if not row.base_failed
+    )
     assert verdicts[1, False] < 0.03 * verdicts[1, True] and verdicts[0, False] > 0.25 * verdicts[0, True]
 
 

@@ -17,14 +17,18 @@ def test_the_model_is_bounded_and_knows_only_labels_with_letters(model):
 
 
 def test_unseen_texts_are_identified_whatever_their_case_and_label(spark, model):
-    rows = [(n, prose(1000 + n, 8 + n, lang).upper().replace(" ", "!! "), lang) for lang in SYLLABLES for n in range(40)]
+    rows = [
+        (n, prose(1000 + n, 8 + n, lang).upper().replace(" ", "!! "), lang) for lang in SYLLABLES for n in range(40)
+    ]
     result = identify_languages(documents(spark, rows), model)
     assert rows_of(result, "lang", "lang_pred", "lang_accepted") == sorted((lang, lang, True) for *_, lang in rows)
 
 
 def test_the_whole_text_counts_and_narrow_margins_are_rejected(spark, model):
     texts = [prose(1, 500, "en") + " " + prose(2, 5000, "de"), "ελληνικά γράμματα " * 30]
-    rows = rows_of(identify_languages(documents(spark, list(enumerate(texts))), model), "doc_id", "lang_pred", "lang_accepted")
+    rows = rows_of(
+        identify_languages(documents(spark, list(enumerate(texts))), model), "doc_id", "lang_pred", "lang_accepted"
+    )
     assert rows[0] == (0, "de", True) and rows[1][1] in SYLLABLES and not rows[1][2]
 
 

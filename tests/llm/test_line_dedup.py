@@ -44,7 +44,9 @@ def test_texts_equal_those_of_comparing_all_pairs(spark, request, is_large):
         lines.append(" ".join(words))
     rows = [(n, "\n".join(rng.choices(lines, k=5))) for n in range(50)] + ODD_ROWS + [(None, lines[0] + "\nlast")]
     result, expected = remove_duplicate_lines(documents(spark, rows)), brute_force(rows)
-    assert sorted(rows_of(result, "doc_id", "text"), key=str) == sorted(((row[0], expected[row[:2]]) for row in rows), key=str)
+    assert sorted(rows_of(result, "doc_id", "text"), key=str) == sorted(
+        ((row[0], expected[row[:2]]) for row in rows), key=str
+    )
     assert keeps_extras(result)
 
 

@@ -10,7 +10,9 @@ from tests.support import rows_of
 
 
 def embeddings(spark, rows):
-    return spark.createDataFrame(rows, "vec_id bigint, embedding array<double>").selectExpr("*", "1 AS vector", "2 AS rank")
+    return spark.createDataFrame(
+        rows, "vec_id bigint, embedding array<double>"
+    ).selectExpr("*", "1 AS vector", "2 AS rank")
 
 
 def test_the_test_abandons_far_candidates_early_and_keeps_the_nearest():

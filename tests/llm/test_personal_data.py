@@ -52,7 +52,9 @@ def test_disclosure_is_mutual_information_over_information_content(spark):
     rows = MENTIONS + COPIES + CLEAN
     disclosures = {(row.entity, row.term): row.disclosure for row in term_disclosures(documents(spark, rows)).collect()}
     common = math.log((3 / 52) / (3 / 52 * 48 / 52)) / -math.log(3 / 52)
-    expected = dict.fromkeys(("zoologist", "quuxville", "quu*"), 1) | dict.fromkeys(("the", "the*", "of", "of*", "zoo*"), common)
+    expected = dict.fromkeys(("zoologist", "quuxville", "quu*"), 1) | dict.fromkeys(
+        ("the", "the*", "of", "of*", "zoo*"), common
+    )
     assert disclosures == pytest.approx({(f"email:{MAIL}", term): value for term, value in expected.items()})
 
 

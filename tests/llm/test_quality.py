@@ -81,8 +81,11 @@ def test_both_ends_of_the_band_reject(spark, model):
     rows = quality.judge_quality(documents(spark, ROWS), model).collect()
     by_id = {row.doc_id: row for row in rows}
     assert len(rows) == len(ROWS) and all(by_id[n].kept for n, *_ in GOOD)
-    assert by_id[100].perplexity > by_id[100].highest_perplexity and by_id[101].perplexity < by_id[101].lowest_perplexity
-    assert [(by_id[n].base_failed, by_id[n].kept) for n in (100, 101, 901, 902)] == [(False, False)] * 2 + [(True, False)] * 2
+    assert by_id[100].perplexity > by_id[100].highest_perplexity
+    assert by_id[101].perplexity < by_id[101].lowest_perplexity
+    assert [
+        (by_id[n].base_failed, by_id[n].kept) for n in (100, 101, 901, 902)
+    ] == [(False, False)] * 2 + [(True, False)] * 2
     assert by_id[0].highest_perplexity > by_id[1].highest_perplexity
 
 
@@ -91,12 +94,16 @@ def plain_measures(text: str) -> dict:
     lines = [line for line in text.split("\n") if re.search(r"[^ \t-\r]", line)]
     windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
     repeated = {start + n for start, window in enumerate(windows) if windows.count(window) > 1 for n in range(8)}
-    counts = len(words), len("".join(words)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated)
+    counts = len(words), len("".join(words)), len(
+        re.findall("[#*$%&|<>]", text)
+    ), len(lines) - len(set(lines)), len(repeated)
     return dict(zip(quality.MEASURES, counts))
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.lists(st.sampled_from([*"aé#|\n\r\x0b\x1c\xa0 ", "a b c d ", "a\n"]), max_size=30).map("".join), max_size=5))
+@given(st.lists(
+    st.lists(st.sampled_from([*"aé#|\n\r\x0b\x1c\xa0 ", "a b c d ", "a\n"]), max_size=30).map("".join), max_size=5
+))
 def test_measures_equal_plain_counting(texts):
     texts = texts + [text * 3 for text in texts]
     assert quality._measures(pa.array(["skipped", *texts])[1:]).to_pylist() == list(map(plain_measures, texts))

@@ -8,7 +8,9 @@ from tests.llm.corpus import ODD_ROWS, documents, keeps_extras, prose
 from tests.support import rows_of
 
 LONG = prose(1, 3000)
-ROWS = [(5, LONG), (3, LONG + " more"), (4, LONG.upper().replace(" ", "\n")), (None, LONG), (6, prose(2, 3000)), *ODD_ROWS]
+ROWS = [
+    (5, LONG), (3, LONG + " more"), (4, LONG.upper().replace(" ", "\n")), (None, LONG), (6, prose(2, 3000)), *ODD_ROWS
+]
 
 
 def classes(nodes, links) -> set[frozenset]:
@@ -20,7 +22,9 @@ def classes(nodes, links) -> set[frozenset]:
 
 def test_a_fingerprint_is_the_majority_of_sparks_own_hashes(spark):
     texts = [None, "A  Éb", "a b c d", "a\tb\x0bc d E"]
-    short, x, y, z = spark.sql("SELECT xxhash64('a Éb'), xxhash64('a b c'), xxhash64('b c d'), xxhash64('c d e')").first()
+    short, x, y, z = spark.sql(
+        "SELECT xxhash64('a Éb'), xxhash64('a b c'), xxhash64('b c d'), xxhash64('c d e')"
+    ).first()
     prints = documents(spark, list(enumerate(texts))).select("doc_id", fingerprint(3))
     assert [value for _, value in rows_of(prints)] == [0, short, x & y, x & y | x & z | y & z]
 
