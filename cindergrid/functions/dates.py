@@ -2,12 +2,16 @@
 
 import datetime as dt
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ALL_DAYS = "all"
 
+# The folder of rows without a date.
+UNDATED = "undated"
+
 # The zone by which forecasts count their days.
 FORECAST_ZONE = "America/Los_Angeles"
 
@@ -36,7 +40,19 @@ def month_start(date: str | Column) -> Column:
 
 def month_folder(date: str | Column) -> Column:
     """The partition value of a date: its month as yyyy-MM, or ``undated``."""
-    return F.coalesce(F.substring_index(F.to_date(date).cast("string"), "-", 2), F.lit("undated"))
+    return F.coalesce(F.substring_index(F.to_date(date).cast("string"), "-", 2), F.lit(UNDATED))
+
+
+def month_name(date: dt.date | str | None) -> str:
+    """What ``month_folder`` gives for one date, which may be written as text."""
+    return str(date or "").rpartition("-")[0] or UNDATED
+
+
+def is_among(date: str, dates: Iterable[dt.date | None]) -> Column:
+    """Like ``isin``, but None among the dates matches a null."""
+    dates = set(dates)
+    is_listed = F.col(date).isin(sorted(dates - {None}))
+    return is_listed | F.col(date).isNull() if None in dates else is_listed
 
 
 def seen_at() -> Column:

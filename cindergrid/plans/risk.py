@@ -14,8 +14,8 @@ from cindergrid.operators.risk import (
     scaled_inputs,
     weighted_score,
 )
-from cindergrid.sources.scratch import materialize, materialize_counted, output_folder
-from cindergrid.sources.sinks import swap_in
+from cindergrid.sources.commits import swap_in
+from cindergrid.sources.scratch import materialize, materialize_counted, output_folder, scratch_scope
 from cindergrid.sources.tables import read_table
 
 RISK_TABLE = "risk"
@@ -42,8 +42,9 @@ def stored_scoring(spark: SparkSession, data_dir: str) -> RiskScoring:
 
 
 def publish_risk(weather: DataFrame, detections: DataFrame, out: str) -> DataFrame:
-    """Replace the risk table below ``out``. A refresh that fails leaves the old table in place."""
-    return swap_in(RiskScoring.from_detections(weather, detections).table(), f"{out}/{RISK_TABLE}")
+    """Replace the risk table below ``out`` in one commit. A refresh that fails leaves the old table in place."""
+    with scratch_scope(weather.sparkSession):
+        return swap_in(RiskScoring.from_detections(weather, detections).table(), f"{out}/{RISK_TABLE}")
 
 
 def risk_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -28,8 +28,8 @@ TASK_ROWS = Limit("spark.cindergrid.taskRows", 250_000)
 # Points that a grid cell may hold before a proximity search subdivides it.
 CELL_POINTS = Limit("spark.cindergrid.cellPoints", 100_000)
 
-# Boxes of burned ground that one outline may be drawn from; a larger event is drawn in sheets.
-OUTLINE_BOXES = Limit("spark.cindergrid.outlineBoxes", 100_000)
-
 # Input bytes per micro-batch of a streaming job; a batch always takes at least one file.
 BATCH_BYTES = Limit("spark.cindergrid.batchBytes", 256 * 1024**3)
+
+# Batches whose rows a stream's ledger keeps apart before it compacts them; fixed when the stream first starts.
+LEDGER_BATCHES = Limit("spark.cindergrid.ledgerBatches", 16)

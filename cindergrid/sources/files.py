@@ -1,7 +1,11 @@
 """Questions about paths, answered by whichever file system Spark itself would use."""
 
 import uuid
+from collections.abc import Iterable
+from contextlib import closing
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -30,10 +34,37 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
-def absolute_path(spark: SparkSession, path: str) -> str:
-    """The path from the file system's root, without scheme or host."""
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and host, from the file system's root."""
     file_system, location = _resolve(spark, path)
-    return file_system.makeQualified(location).toUri().getPath()
+    return file_system.makeQualified(location).toString()
+
+
+def edition_of(spark: SparkSession, files: Iterable[str]) -> tuple:
+    """A value that changes whenever one of a few files, given by URI, does."""
+    entries = (_resolve(spark, unquote(file)) for file in sorted(files))
+    statuses = (file_system.getFileStatus(location) for file_system, location in entries)
+    return tuple((status.getPath().toString(), status.getLen(), status.getModificationTime()) for status in statuses)
+
+
+def read_small_file(spark: SparkSession, path: str) -> str:
+    """The text of a file that the driver can hold. It is empty if the file is missing or a stop tore its write."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return ""
+    with closing(file_system.open(location)) as stream:
+        try:
+            return bytes(stream.readAllBytes()).decode(errors="replace")
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() != "ChecksumException":
+                raise
+            return ""
+
+
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -54,6 +54,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+@contextmanager
+def outside_any_scope() -> Iterator[None]:
+    """Let the scratch tables made inside the block last as long as the application."""
+    token = _scope_folder.set(None)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+
+
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """Where a job publishes: the folder asked for, or else a scratch folder."""
     return str(out_dir).rstrip("/") if out_dir else scratch_path(spark, "output")

@@ -3,8 +3,9 @@
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cindergrid.execution import has_small_input, spread_by
 from cindergrid.functions.dates import ALL_DAYS
@@ -22,23 +23,30 @@ CSV_OPTIONS = {
 WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
 
-def table_writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
+def table_writer(rows: DataFrame, partition_by: Sequence[str] = (), observed: Sequence = ()) -> DataFrameWriter:
     """A writer that replaces a whole table.
 
     Rebalancing gives a small partition one file and spreads a large one over many tasks. A small table
-    spends its time on making folders instead, so those are shared out among all cores.
+    spends its time on making folders instead, so those are shared out among all cores. ``observed`` are
+    arguments for ``DataFrame.observe``. That must follow the shuffle, which Spark drops if it is empty.
     """
     if partition_by:
         rows = spread_by(rows, *partition_by) if has_small_input(rows) else rows.hint("rebalance", *partition_by)
+    if observed:
+        rows = rows.observe(*observed)
     return rows.write.mode("overwrite").options(**WRITE_OPTIONS).partitionBy(*partition_by)
 
 
-def partition_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+def partition_writer(rows: DataFrame, partition_by: Sequence[str], observed: Sequence = ()) -> DataFrameWriter:
     """A writer that replaces only the partitions that the rows fall in.
 
     Spark stages the files and swaps each folder in at the end, so none is left half written.
     """
-    return table_writer(rows, partition_by).option("partitionOverwriteMode", "dynamic")
+    return table_writer(rows, partition_by, observed).option("partitionOverwriteMode", "dynamic")
+
+
+def no_rows(spark: SparkSession, ddl: str) -> DataFrame:
+    return spark.range(0).select(F.lit(None).cast(StructType.fromDDL(ddl)).alias("row")).select("row.*").limit(0)
 
 
 def read_like(rows: DataFrame, path: str) -> DataFrame:
@@ -56,27 +64,14 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
     return read_like(rows, path)
 
 
-def swap_in(rows: DataFrame, path: str) -> DataFrame:
-    """Like ``publish``, but the old table stays readable until the new one is complete, also after a failure.
-
-    Spark stages and swaps only partitions, so the table lives in a single one, ``edition=current``.
-    """
-    written, current = Observation(), f"{path}/edition=current"
-    edition = rows.observe(written, F.count("*").alias("n_rows")).withColumn("edition", F.lit("current"))
-    edition.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("edition").parquet(path)
-    if not written.get["n_rows"]:
-        write_table(rows.limit(0), current)
-    return read_like(rows, current)
-
-
 def seed_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a table's first content, unless an earlier run finished doing so."""
     if not is_complete(rows.sparkSession, path):
         write_table(rows, path, partition_by)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    partition_writer(rows, partition_by).parquet(path)
+def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], observed: Sequence = ()) -> None:
+    partition_writer(rows, partition_by, observed).parquet(path)
 
 
 def replace_day(rows: DataFrame, path: str, day: dt.date) -> DataFrame:
@@ -85,6 +80,10 @@ def replace_day(rows: DataFrame, path: str, day: dt.date) -> DataFrame:
     return stored.withColumn("run_date", F.lit(day)).select(*rows.columns)
 
 
+def report_path(path: str, day: dt.date | None) -> str:
+    return f"{path}/days={day or ALL_DAYS}"
+
+
 def write_report(rows: DataFrame, path: str, day: dt.date | None) -> None:
     """Replace the report of a run over one day, or over all days, and keep those of other runs."""
-    write_table(rows, f"{path}/days={day or ALL_DAYS}")
+    write_table(rows, report_path(path, day))

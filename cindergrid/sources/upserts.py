@@ -2,51 +2,59 @@
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cindergrid.sources.files import exists, is_complete, make_folder, names_in
-from cindergrid.sources.sinks import replace_partitions, write_table
+from cindergrid.sources.commits import Manifest
+from cindergrid.sources.files import exists, names_in
+from cindergrid.sources.sinks import no_rows, replace_partitions, write_table
 
 
 class UpsertTable:
     """A plain Parquet table, of which each update rewrites only the partitions that it touches.
 
     The new partitions are staged in full before they replace the old ones. After a stop, the next
-    update finishes the staged one first. Each update leaves a mark with its id and is not applied
-    twice, so even adding to counts is safe to repeat.
+    update finishes the staged one first. The last update's id is kept, and that update is not applied
+    again, so even adding to counts is safe to repeat.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition: str):
         self.spark, self.path, self.schema, self.partition = spark, path, schema, partition
-        self._staging, self._applied = f"{path}/_staging", f"{path}/_applied"
+        self._staging, self._last_update = f"{path}/_staging", Manifest(spark, path)
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         if not exists(self.spark, self.path):
-            return self.empty()
+            return no_rows(self.spark, self.schema)
         rows = self.spark.read.schema(self.schema).parquet(self.path)
         return rows if partitions is None else rows.where(F.col(self.partition).isin(list(partitions)))
 
-    def empty(self) -> DataFrame:
-        return self.spark.range(0).select(F.lit(None).cast(f"struct<{self.schema}>").alias("row")).select("row.*")
+    def partitions(self) -> list[str]:
+        prefix = f"{self.partition}="
+        return [name.removeprefix(prefix) for name in names_in(self.spark, self.path) if name.startswith(prefix)]
 
     def replace(self, rows: DataFrame) -> None:
         write_table(rows, self.path, [self.partition])
 
     def recover(self) -> None:
         """Finish an update that was staged but not swapped in to the end."""
-        if not is_complete(self.spark, self._staging):
-            return
-        for name in names_in(self.spark, self._staging):
-            if name.startswith("update_id=") and not exists(self.spark, f"{self._applied}/{name}"):
-                staged = self.spark.read.schema(self.schema).parquet(f"{self._staging}/{name}")
-                replace_partitions(staged, self.path, [self.partition])
-                make_folder(self.spark, f"{self._applied}/{name}")
-
-    def update(self, update_id: int | str, new_partitions: Callable[[], DataFrame]) -> None:
-        """Replace the partitions that ``new_partitions`` returns in full. It may read this table."""
+        update = self._last_update.read()
+        if update.get("is_staged"):
+            staged = self.spark.read.schema(self.schema).parquet(self._staging)
+            replace_partitions(staged, self.path, [self.partition])
+            for name in update["emptied"]:
+                write_table(staged.limit(0).drop(self.partition), f"{self.path}/{self.partition}={name}")
+            self._last_update.write(update_id=update["update_id"])
+
+    def update(self, update_id: int | str, new_partitions: Callable[[], DataFrame], touched: Iterable = ()) -> None:
+        """Replace the partitions that ``new_partitions`` returns in full. It may read this table.
+
+        A ``touched`` partition for which it returns no row is emptied.
+        """
         self.recover()
-        if exists(self.spark, f"{self._applied}/update_id={update_id}"):
+        if self._last_update.read().get("update_id") == update_id:
             return
-        write_table(new_partitions().withColumn("update_id", F.lit(update_id)), self._staging, ["update_id"])
+        staged = Observation()
+        write_table(new_partitions().observe(staged, F.collect_set(self.partition).alias("filled")), self._staging)
+        emptied = sorted(set(touched) - set(staged.get["filled"]))
+        self._last_update.write(update_id=update_id, is_staged=True, emptied=emptied)
         self.recover()
