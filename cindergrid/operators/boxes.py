@@ -1,10 +1,6 @@
 """Rows that are upright boxes on the map: ``west``, ``south``, ``east`` and ``north`` in degrees."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cindergrid.functions.geometry import EARTH_RADIUS_KM, snapped
@@ -31,48 +27,41 @@ def cut_along_grid(boxes: DataFrame, cells_per_degree: float | Column) -> DataFr
     return boxes
 
 
-def _disjoint(boxes: np.ndarray) -> np.ndarray:
-    """Boxes that cover the same ground without overlap: the runs between the boxes' own grid lines.
-
-    Equal runs in consecutive rows become one box.
-    """
-    xs, (west, east) = np.unique(boxes[:, 0::2].T, return_inverse=True)
-    ys, (south, north) = np.unique(boxes[:, 1::2].T, return_inverse=True)
-    depth = np.zeros((len(ys), len(xs) + 1), np.int32)
-    for row, column, sign in ((south, west, 1), (south, east, -1), (north, west, -1), (north, east, 1)):
-        np.add.at(depth, (row, column + 1), sign)
-    covered = depth.cumsum(axis=0).cumsum(axis=1) > 0
-    row, column = np.nonzero(covered[:, 1:] != covered[:, :-1])
-    start, stop, row = column[0::2], column[1::2], row[0::2]
-    runs = np.sort((start * len(xs) + stop) * len(ys) + row)
-    breaks = np.flatnonzero(np.diff(runs) != 1)
-    span, bottom = np.divmod(runs[np.append(0, breaks + 1)], len(ys))
-    top = runs[np.append(breaks, -1)] % len(ys) + 1
-    return np.column_stack([xs[span // len(xs)], ys[bottom], xs[span % len(xs)], ys[top]])
+def _on_lattice(low: str, high: str) -> dict[str, Column]:
+    """Two opposite sides on their nearest lattice lines. Sides that would meet there move outward instead."""
+    nearest_low, nearest_high = snapped(low, LATTICE_PER_DEGREE), snapped(high, LATTICE_PER_DEGREE)
+    below = F.floor(F.col(low) * LATTICE_PER_DEGREE)
+    above = F.greatest(F.ceil(F.col(high) * LATTICE_PER_DEGREE), below + 1)
+    has_width = nearest_low < nearest_high
+    return {
+        low: F.when(has_width, nearest_low).otherwise(below / LATTICE_PER_DEGREE),
+        high: F.when(has_width, nearest_high).otherwise(above / LATTICE_PER_DEGREE),
+    }
 
 
 def unite_boxes(boxes: DataFrame, key: str) -> DataFrame:
-    """The ground that the boxes of each bigint ``key`` cover, as boxes that do not overlap.
+    """The ground that the boxes of each ``key`` cover, as boxes on the lattice that do not overlap.
 
-    Of the boxes in a tile that share three sides only the widest matters, so the lattice bounds a
-    tile to about a million of them however many there were.
+    A tile is cut into slabs at its boxes' southern and northern sides, and the boxes of a slab that meet are
+    joined. Of those that share three sides only the widest matters, so the lattice bounds a tile's work.
     """
-
-    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sides = batch["boxes"].flatten().flatten().to_numpy().reshape(-1, 4)
-            tiles = np.split(sides, np.cumsum(batch["boxes"].value_lengths())[:-1])
-            united = [_disjoint(tile) if len(tile) > 1 else tile for tile in tiles]
-            keys = np.repeat(batch[key].to_numpy(), [len(tile) for tile in united])
-            yield pa.record_batch({key: keys, **dict(zip(BOX, np.concatenate(united).T))})
-
-    on_lattice = boxes.withColumns({side: snapped(side, LATTICE_PER_DEGREE) for side in BOX})
+    on_lattice = boxes.withColumns(_on_lattice("west", "east") | _on_lattice("south", "north"))
     tile = [key, "grid_x", "grid_y"]
-    return (
-        cut_along_grid(on_lattice.where("west < east AND south < north"), TILES_PER_DEGREE)
+    lines = F.array_union(*(F.collect_set(side).over(Window.partitionBy(*tile)) for side in ("south", "north")))
+    slabs = (
+        cut_along_grid(on_lattice, TILES_PER_DEGREE)
         .groupBy(*tile, "west", "south", "north")
         .agg(F.max("east").alias("east"))
-        .groupBy(*tile)
-        .agg(F.collect_list(F.array(*BOX)).alias("boxes"))
-        .mapInArrow(unite, ", ".join([f"{key} bigint", *(f"{side} double" for side in BOX)]))
+        .withColumn("lines", F.sort_array(lines))
+        .withColumn("slab", F.expr("explode(sequence(array_position(lines, south), array_position(lines, north) - 1))"))
+        .selectExpr(*tile, "west", "east", "lines[slab - 1] AS south", "lines[slab] AS north")
+    )
+    eastward = Window.partitionBy(*tile, "south").orderBy("west", "east")
+    covered_to = F.max("east").over(eastward.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        slabs.withColumn("after_gap", F.col("west") > covered_to)
+        .withColumn("run", F.count_if("after_gap").over(eastward))
+        .groupBy(*tile, "south", "north", "run")
+        .agg(F.min("west").alias("west"), F.max("east").alias("east"))
+        .select(key, *BOX)
     )

@@ -5,6 +5,7 @@ and time, whose size the grid bounds however many fires there are; only the piec
 block's edge go on to a graph search across blocks.
 """
 
+from collections.abc import Sequence
 from itertools import product
 
 import numpy as np
@@ -49,10 +50,10 @@ def _node_parts(node: str) -> list[Column]:
     return [part.cast("int") for part in (F.shiftright(node, 2 * SPAN_BITS), x, y)]
 
 
-def event_key() -> list[Column]:
-    """The columns of ``EVENT_KEY`` from an ``event``, which is the id of its first node."""
-    day, x, y = _node_parts("event")
-    return [part.alias(name) for part, name in zip((F.date_from_unix_date(day), x, y), EVENT_KEY)]
+def event_key(event: str = "event", names: Sequence[str] = tuple(EVENT_KEY)) -> list[Column]:
+    """The date and cell of an event, which is given as the id of its first node."""
+    day, x, y = _node_parts(event)
+    return [part.alias(name) for part, name in zip((F.date_from_unix_date(day), x, y), names)]
 
 
 def _connect_block(block: pa.Table) -> pa.Table:

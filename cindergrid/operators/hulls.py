@@ -1,57 +1,48 @@
 """Convex hulls of growing sets of grid cells."""
 
-from collections.abc import Iterable, Iterator
-
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-Point = tuple[int, int]
 
+def _envelope_areas(group: np.ndarray, y: np.ndarray, x: np.ndarray, n_groups: int) -> np.ndarray:
+    """Per group of points with rising y, the integral of the least concave function that no x exceeds.
 
-def _chain(points: Iterable[Point]) -> list[Point]:
-    """Half a hull of sorted points, by Andrew's monotone chain, without its last vertex."""
-    chain: list[Point] = []
-    for x, y in points:
-        while len(chain) > 1:
-            (ax, ay), (bx, by) = chain[-2:]
-            if (bx - ax) * (y - ay) > (by - ay) * (x - ax):
-                break
-            chain.pop()
-        chain.append((x, y))
-    return chain[:-1]
+    Every point that fails to stick out between its two neighbors is dropped, in all groups at once.
+    """
+    while True:
+        dy, dx, is_joined = np.diff(y), np.diff(x), np.diff(group) == 0
+        dents = 1 + np.flatnonzero(is_joined[:-1] & is_joined[1:] & (dx[:-1] * dy[1:] <= dx[1:] * dy[:-1]))
+        if not len(dents):
+            return np.bincount(group[1:], is_joined * dy * (x[:-1] + x[1:]) / 2, n_groups)
+        group, y, x = (np.delete(values, dents) for values in (group, y, x))
 
 
-def _grow_hulls(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Walk days in event order. Only the current hull is held, never an event's cells."""
-    current, hull = None, []
-    for batch in batches:
-        areas = []
-        for event, spans in zip(batch["event"].to_pylist(), batch["spans"].to_pylist()):
-            corners = set(hull) if event == current else set()
-            corners.update((x, y) for row, west, east in spans for x in (west, east + 1) for y in (row, row + 1))
-            ordered = sorted(corners)
-            current, hull = event, _chain(ordered) + _chain(reversed(ordered))
-            areas.append(sum(ax * by - bx * ay for (ax, ay), (bx, by) in zip(hull, hull[1:] + hull[:1])) / 2)
-        yield pa.record_batch({"event": batch["event"], "date": batch["date"], "hull_cells": areas})
+def _hull_areas(spans: pa.Array) -> pa.Array:
+    group = spans.value_parent_indices().to_numpy()
+    y, west, east = (column.to_numpy().astype(np.int64) for column in spans.flatten().flatten())
+    return pa.array(_envelope_areas(group, y, east, len(spans)) + _envelope_areas(group, y, -west, len(spans)))
 
 
 def hull_areas(new_cells: DataFrame) -> DataFrame:
     """``hull_cells``, the area of an event's hull, for each ``event`` and ``date`` on which it may grow.
 
-    The input has each cell once, on its first date. Only a cell that extends its grid row to the
-    west or east can change the hull, so an event's interior is dropped before it reaches Python.
+    The input has each cell once, on its first date. A hull depends only on how far the event reaches west
+    and east on each grid line, so an event's day is one row of at most as many spans as the grid has lines.
     """
-    before = Window.partitionBy("event", "cell_y").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    extends = (F.col("west") < F.min("west").over(before)) | (F.col("east") > F.max("east").over(before))
-    return (
-        new_cells.groupBy("event", "cell_y", "date")
-        .agg(F.min("cell_x").alias("west"), F.max("cell_x").alias("east"))
-        .withColumn("extends", extends)
-        .where("extends IS NOT FALSE")
-        .repartition("event")
-        .groupBy("event", "date")
-        .agg(F.collect_list(F.array("cell_y", "west", "east")).alias("spans"))
-        .sortWithinPartitions("event", "date")
-        .mapInArrow(_grow_hulls, "event bigint, date date, hull_cells double")
+    dates = new_cells.groupBy("event").agg(F.sort_array(F.collect_set("date")).alias("dates"))
+    line = Window.partitionBy("event", "y").orderBy("date")
+    spans = (
+        new_cells.selectExpr("event", "date", "cell_x", "explode(array(cell_y, cell_y + 1)) AS y")
+        .groupBy("event", "y", "date")
+        .agg(F.min("cell_x").alias("west"), (F.max("cell_x") + 1).alias("east"))
+        .withColumn(
+            "span", F.struct("y", F.min("west").over(line).alias("west"), F.max("east").over(line).alias("east"))
+        )
+        .withColumn("until", F.lead("date").over(line))
     )
+    while_current = F.expr("filter(dates, day -> day >= date AND (until IS NULL OR day < until))")
+    daily = spans.join(dates, "event").select("event", F.explode(while_current).alias("date"), "span")
+    days = daily.groupBy("event", "date").agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    return days.select("event", "date", F.arrow_udf(_hull_areas, "double")("spans").alias("hull_cells"))

@@ -1,107 +1,129 @@
-"""The outline of ground that is given as boxes which do not overlap."""
+"""The outline of ground that is given as boxes on the lattice which do not overlap.
 
-import json
-import math
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
+Box corners carry alternating signs, so all that lie inside the ground or along a straight border cancel in
+one aggregation. The rest are joined into edges along the lattice's lines, and the edges into rings by
+pointer doubling. No step ever holds a whole outline, and none runs Python.
+"""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cindergrid.execution import broadcast_if_small
 from cindergrid.functions.geometry import KM_PER_DEGREE
-from cindergrid.operators.boxes import BOX
+from cindergrid.operators.boxes import BOX, LATTICE_PER_DEGREE
+from cindergrid.sources.scratch import materialize_measured
+
+# A ring is drawn as lines of at most this many steps.
+STEPS_PER_LINE = 4096
+
+
+def _corners(ground: DataFrame, key: str) -> DataFrame:
+    """The lattice points where the outline turns. A ``sign`` of 2 or -2 marks two corners that touch."""
+    points = ground.select(key, *((F.col(side) * LATTICE_PER_DEGREE).cast("bigint").alias(side) for side in BOX))
+    signed = points.selectExpr(
+        key, "stack(4, west, south, 1, east, south, -1, east, north, 1, west, north, -1) AS (x, y, sign)"
+    )
+    return signed.groupBy(key, "x", "y").agg(F.sum("sign").alias("sign")).where("sign != 0")
+
+
+def _edges(corners: DataFrame, key: str, along: str, across: str, forward: int) -> DataFrame:
+    """The edges along one axis, from ``start`` to ``stop`` with the ground on their left.
+
+    On a lattice line, the running sum of the signs tells whether an edge follows, and which way it runs.
+    ``leaves`` and ``arrives`` are that direction at an end where two corners touch, and otherwise 0.
+    """
+    line = Window.partitionBy(key, across).orderBy(along)
+    corner = F.struct(F.col(along).alias("at"), (F.abs("sign") - 1).alias("touches"))
+    ends = corners.select(
+        key, across, (
+            forward * F.sum("sign").over(line)
+        ).alias("way"), F.array(corner, F.lead(corner).over(line)).alias("ends")
+    )
+    directed = ends.where("way != 0").selectExpr(key, across, "way", "if(way > 0, ends, reverse(ends)) AS ends")
+    return directed.selectExpr(
+        key,
+        across,
+        "ends[0].at AS start",
+        "ends[1].at AS stop",
+        "way * ends[0].touches AS leaves",
+        "way * ends[1].touches AS arrives",
+    )
+
+
+def _step_id(x: str, y: str, way: str) -> str:
+    """One number for where a step starts. These sort from south to north, and then from west to east."""
+    return f"({y} * {720 * LATTICE_PER_DEGREE} + {x}) * 3 + {way}"
+
+
+def outline_steps(ground: DataFrame, key: str) -> DataFrame:
+    """The outline of each ``key`` as steps from (x, y) east or west to ``next_x``, and then on to ``next_y``.
+
+    Each ``step`` names its ``next_step``. Where two corners touch, the outline keeps left.
+    """
+    corners = _corners(ground, key)
+    level = _edges(corners, key, "x", "y", 1).selectExpr(
+        key, f"{_step_id('start', 'y', 'leaves')} AS step", "start AS x", "y", "stop AS next_x", "arrives AS turn"
+    )
+    next_step = _step_id("x", "stop", "-arrives")
+    upright = _edges(corners, key, "y", "x", -1).selectExpr(
+        key, "x AS next_x", "start AS y", "leaves AS turn", "stop AS next_y", f"{next_step} AS next_step"
+    )
+    return level.join(upright, [key, "next_x", "y", "turn"]).drop("turn")
+
 
-Point = tuple[float, float]
-Ring = list[Point]
+def step_km() -> Column:
+    east_west = F.abs(F.col("next_x") - F.col("x")) * F.cos(F.radians(F.col("y") / LATTICE_PER_DEGREE))
+    return (east_west + F.abs(F.col("next_y") - F.col("y"))) * (KM_PER_DEGREE / LATTICE_PER_DEGREE)
 
 
-def _boundary(boxes: list[list[float]]) -> dict[Point, list[Point]]:
-    """Each corner of the outline and the corners that it leads to, with the ground on the left.
+def _ring_places(steps: DataFrame, key: str) -> DataFrame:
+    """Each ``step`` with its ``ring``, which is that ring's least step, and how many steps ``ahead`` that lies.
 
-    Box corners carry alternating signs, so those inside the ground cancel out. Along a grid line,
-    the running sum of the rest tells whether an edge follows, and on which side the ground lies.
+    A step knows the least of the next 1, 2, 4, ... steps, and learns that of as many more from the step after
+    them. Once both are the same, it has seen the whole ring. Steps of one ring finish at most one pass apart.
     """
-    signs = Counter()
-    for west, south, east, north in boxes:
-        signs[west, south] += 1
-        signs[east, south] -= 1
-        signs[east, north] += 1
-        signs[west, north] -= 1
-    corners = sorted(corner for corner, sign in signs.items() if sign)
-    exits = defaultdict(list)
-    for line_order, forward in ((corners, -1), (sorted(corners, key=lambda corner: corner[1]), 1)):
-        side = 0
-        for start, end in pairwise(line_order):
-            side += signs[start]
-            if side == forward:
-                exits[start].append(end)
-            elif side:
-                exits[end].append(start)
-    return exits
-
-
-def _turn(a: Point, b: Point, c: Point) -> float:
-    """Positive if the way from a through b to c turns left."""
-    return (b[0] - a[0]) * (c[1] - b[1]) - (b[1] - a[1]) * (c[0] - b[0])
-
-
-def _rings(exits: dict[Point, list[Point]]) -> Iterator[Ring]:
-    """Walk the boundary. Where two corners touch, keep left, and close a ring whenever a corner recurs."""
-    for start in list(exits):
-        path, places = [start], {start: 0}
-        while choices := exits[path[-1]]:
-            if len(choices) > 1 and len(path) > 1:
-                choices.sort(key=lambda corner: _turn(*path[-2:], corner))
-            corner = choices.pop()
-            if corner in places:
-                ring = path[places[corner] :]
-                first = ring.index(min(ring))
-                yield ring[first:] + ring[: first + 1]
-                for _ in ring:
-                    del places[path.pop()]
-            places[corner] = len(path)
-            path.append(corner)
-
-
-def _polygons(rings: list[Ring]) -> list[list[Ring]]:
-    """Nest rings, sorted by their first corner: a hole joins the polygon whose edge is next to its west."""
-    is_outer = [ring[0][1] == ring[1][1] for ring in rings]
-    if all(is_outer):
-        return [[ring] for ring in rings]
-    edges = [(a[0], b[1], a[1], number) for number, ring in enumerate(rings) for a, b in pairwise(ring) if b[1] < a[1]]
-    edge_x, edge_south, edge_north, edge_ring = np.array(edges).T
-    owners = []
-    for ring, outer in zip(rings, is_outer):
-        if outer:
-            owners.append([])
-        else:
-            x, y = ring[0]
-            beside = np.where((edge_x < x) & (edge_south <= y) & (y < edge_north), edge_x, -np.inf)
-            owners.append(owners[int(edge_ring[beside.argmax()])])
-        owners[-1].append(ring)
-    return [polygon for polygon, outer in zip(owners, is_outer) if outer]
-
-
-def draw_outlines(ground: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group of boxes, its ``outline`` as a GeoJSON MultiPolygon and that outline's ``perimeter_km``.
-
-    A group becomes one value, so the caller must keep groups to what a task can hold.
+    pending = steps.selectExpr(key, "step", "next_step AS beyond", "step AS ring", "0L AS ahead")
+    partners, finished, span = pending, [], 1
+    while True:
+        further = partners.selectExpr(key, "step AS beyond", "struct(beyond, ring, ahead) AS further")
+        doubled = pending.join(further, [key, "beyond"]).selectExpr(
+            key,
+            "step",
+            "further.beyond",
+            "least(ring, further.ring) AS ring",
+            f"if(further.ring < ring, {span}L + further.ahead, ahead) AS ahead",
+            "further.ring = ring AS is_done",
+        )
+        doubled, found = materialize_measured(doubled, "ring-places", n_rows=F.count("*"), n_done=F.count_if("is_done"))
+        finished.append(doubled.where("is_done").select(key, "step", "ring", "ahead"))
+        if found["n_done"] == found["n_rows"]:
+            return reduce(DataFrame.union, finished)
+        pending, partners, span = doubled.where("NOT is_done"), broadcast_if_small(doubled, found["n_rows"]), 2 * span
+
+
+def draw_rings(steps: DataFrame, key: str) -> DataFrame:
+    """Each ``ring`` of stored steps as GeoJSON lines, which follow each other by ``line_no`` and close it.
+
+    Most rings are one closed ``line``. They run counter-clockwise, unless the ring ``is_hole``.
     """
 
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            outlines, lengths = [], []
-            for boxes in batch["boxes"]:
-                rings = sorted(_rings(_boundary(boxes.values.flatten().to_numpy().reshape(-1, 4).tolist())))
-                geometry = {"type": "MultiPolygon", "coordinates": _polygons(rings)}
-                outlines.append(json.dumps(geometry, separators=(",", ":")))
-                edges = (edge for ring in rings for edge in pairwise(ring))
-                degrees = sum(abs(b[0] - a[0]) * math.cos(math.radians(a[1])) + abs(b[1] - a[1]) for a, b in edges)
-                lengths.append(degrees * KM_PER_DEGREE)
-            yield pa.record_batch({**{key: batch[key] for key in keys}, "perimeter_km": lengths, "outline": outlines})
-
-    groups = ground.groupBy(*keys).agg(F.collect_list(F.array(*BOX)).alias("boxes"))
-    return groups.mapInArrow(draw, f"{groups.select(*keys).schema.toDDL()}, perimeter_km double, outline string")
+    def point(x: str, y: str) -> Column:
+        return F.array(F.col(x) / LATTICE_PER_DEGREE, F.col(y) / LATTICE_PER_DEGREE)
+
+    # Counted backwards from a ring's least step, the lines are cut without knowing the ring's length.
+    placed = steps.join(_ring_places(steps, key), [key, "step"]).withColumn(
+        "from_end", F.expr(f"ahead DIV {STEPS_PER_LINE}")
+    )
+    turns = F.struct("ahead", F.array(point("next_x", "y"), point("next_x", "next_y")).alias("points"))
+    points = F.concat(
+        F.array(F.max_by(point("x", "y"), "ahead")), F.flatten(F.sort_array(F.collect_list(turns), asc=False)["points"])
+    )
+    lines = placed.groupBy(key, "ring", "from_end").agg(
+        F.to_json(F.struct(F.lit("LineString").alias("type"), points.alias("coordinates"))).alias("line"),
+        F.expr("bool_or(ahead = 0 AND next_x < x) AS is_hole"),
+    )
+    ring = Window.partitionBy(key, "ring")
+    line_no = F.max("from_end").over(ring) - F.col("from_end") + 1
+    return lines.select(key, "ring", F.max("is_hole").over(ring).alias("is_hole"), line_no.alias("line_no"), "line")

@@ -7,29 +7,25 @@ connects them. An event is named by the date and cell of its first fire.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cindergrid.execution import broadcast_if_small, side_by_side
-from cindergrid.functions.geometry import KM_PER_DEGREE, grid_cell
+from cindergrid.execution import side_by_side
+from cindergrid.functions.geometry import KM_PER_DEGREE
 from cindergrid.operators.boxes import box_km2, unite_boxes
 from cindergrid.operators.events import CELLS_PER_DEGREE, EVENT_KEY, event_key, with_events
 from cindergrid.operators.fires import FIRE_IDENTITY, fire_reports, fires_in_cells, with_cells
 from cindergrid.operators.hulls import hull_areas
-from cindergrid.operators.outlines import draw_outlines
+from cindergrid.operators.ignitions import ignitions
+from cindergrid.operators.outlines import draw_rings, outline_steps, step_km
 from cindergrid.plans.enrichment import county_map
-from cindergrid.settings import OUTLINE_BOXES
-from cindergrid.sources.scratch import materialize, materialize_counted, output_folder
-from cindergrid.sources.sinks import publish
+from cindergrid.sources.scratch import materialize, output_folder, scratch_scope
+from cindergrid.sources.sinks import publish, write_table
 from cindergrid.sources.tables import read_table
 
-# The side of a pixel straight below the satellite, used where a size is missing or impossible.
+# The side of a pixel straight below the satellite, used where a size is missing or not positive.
 NOMINAL_PIXEL_KM = 0.375
-LARGEST_PIXEL_KM = 10.0
 
 # Burned ground on a county border is divided in steps of about 50 m.
 BORDER_PARTS_PER_DEGREE = 2048
 
-# An outline too large for one row is drawn on map sheets of a quarter degree.
-SHEETS_PER_DEGREE = 4
-
 
 def _placed_fires(spark: SparkSession, data_dir: str) -> DataFrame:
     return fires_in_cells(read_table(spark, data_dir, "fire_detections"), CELLS_PER_DEGREE)
@@ -40,8 +36,9 @@ def fire_events(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     Every fire goes to ``event_fires`` with the key of its event.
     """
-    keyed = with_events(_placed_fires(spark, data_dir)).select(*event_key(), "*").drop("event")
-    fires = publish(keyed, f"{output_folder(spark, out_dir)}/event_fires")
+    path = f"{output_folder(spark, out_dir)}/event_fires"
+    with scratch_scope(spark):
+        fires = publish(with_events(_placed_fires(spark, data_dir)).select(*event_key(), "*").drop("event"), path)
     return fires.groupBy(*EVENT_KEY).agg(
         F.max("date").alias("end_date"),
         F.count("*").alias("n_fires"),
@@ -52,6 +49,20 @@ def fire_events(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     )
 
 
+def fire_ignitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find where and when each new fire started, and when it ran into an older one.
+
+    An ignition is a day's linked fires that touch no earlier fire, named like an event. ``merged_on`` is the
+    first date on which they are linked to a fire with a lesser name, and ``into_date``, ``into_x`` and
+    ``into_y`` are the least name by then. Ignitions that never merge are the events of ``fire_events``.
+    """
+    return ignitions(_placed_fires(spark, data_dir)).select(
+        *event_key("ignition"), "n_first_fires", "geoid", "merged_on", *event_key(
+            "into", ["into_date", "into_x", "into_y"]
+        )
+    )
+
+
 def fire_event_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each event day by day: new cells, cells so far, their convex hull and their reach.
 
@@ -87,7 +98,7 @@ def fire_event_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def _footprints(detections: DataFrame) -> DataFrame:
     """Each fire's pixel as a box, ``scan`` km wide and ``track`` km high, with its date and cell."""
     sizes = ["scan", "track"]
-    possible = (F.when((F.col(name) > 0) & (F.col(name) <= LARGEST_PIXEL_KM), F.col(name)) for name in sizes)
+    possible = (F.when(F.col(name) > 0, F.col(name)) for name in sizes)
     largest = (F.max(size).alias(name) for size, name in zip(possible, sizes))
     fires = fire_reports(detections, *sizes).groupBy(*FIRE_IDENTITY).agg(*largest)
     x, y = F.col("longitude"), F.col("latitude")
@@ -104,47 +115,39 @@ def _footprints(detections: DataFrame) -> DataFrame:
     )
 
 
-def _with_sheets(ground: DataFrame) -> DataFrame:
-    """Add the ``sheet`` to draw each box on: ``whole``, unless its event is too large for one row."""
-    huge = ground.groupBy("event").count().where(F.col("count") > OUTLINE_BOXES.get(ground.sparkSession))
-    name = F.concat_ws(",", grid_cell("west", SHEETS_PER_DEGREE), grid_cell("south", SHEETS_PER_DEGREE))
-    sheet = F.when(F.col("count").isNull(), "whole").otherwise(name)
-    marked = ground.join(broadcast_if_small(*materialize_counted(huge, "huge-events")), "event", "left")
-    return marked.select(*ground.columns, sheet.alias("sheet"))
-
-
-def fire_event_perimeters(spark: SparkSession, data_dir: str) -> DataFrame:
+def fire_event_perimeters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Draw each event's burned outline from its pixels' footprints, and split its area among counties.
 
-    Ground that several pixels saw counts once. Counties follow the current borders, and water goes
-    to the nearest one. There is one row per event and county, with that county's ``burned_km2`` and
-    ``share`` of the event. ``outline`` is the event's GeoJSON MultiPolygon, unburned islands included.
-    An event too large for one value has these rows per map ``sheet``, each with that sheet's part.
+    Ground that several pixels saw counts once. Counties follow the current borders, and water goes to the
+    nearest one. ``burned_areas`` has one row per event and county, with that county's ``burned_km2`` and
+    ``share``, and the whole event's area and perimeter. ``event_outlines`` has every ring of every outline,
+    unburned islands included, as GeoJSON lines.
     """
+    out = output_folder(spark, out_dir)
     detections = read_table(spark, data_dir, "fire_detections")
 
-    def burned_ground() -> DataFrame:
-        footprints = with_events(_footprints(detections))
-        return _with_sheets(materialize(unite_boxes(footprints, "event"), "burned-ground"))
+    def burned_ground() -> tuple[DataFrame, DataFrame]:
+        boxes = materialize(unite_boxes(with_events(_footprints(detections)), "event"), "burned-ground")
+        return boxes, materialize(outline_steps(boxes, "event"), "outline-steps")
+
+    def burned_areas() -> DataFrame:
+        return (
+            counties.assign_boxes(ground, BORDER_PARTS_PER_DEGREE)
+            .groupBy("event", "county_geoid")
+            .agg(F.sum(box_km2()).alias("burned_km2"))
+            .withColumn("event_km2", F.sum("burned_km2").over(Window.partitionBy("event")))
+            .withColumn("share", F.try_divide("burned_km2", "event_km2"))
+            .join(steps.groupBy("event").agg(F.sum(step_km()).alias("perimeter_km")), "event")
+            .select(*event_key(), "county_geoid", "burned_km2", "share", "event_km2", "perimeter_km")
+        )
 
-    ground, counties = side_by_side(spark, burned_ground, lambda: county_map(data_dir, detections))
-    pieces, outlines = side_by_side(
-        spark,
-        lambda: counties.assign_boxes(ground, BORDER_PARTS_PER_DEGREE),
-        lambda: materialize(draw_outlines(ground, ["event", "sheet"]), "outlines"),
-    )
-    areas = (
-        pieces.groupBy("event", "sheet", "county_geoid")
-        .agg(F.sum(box_km2()).alias("burned_km2"))
-        .withColumn("event_km2", F.sum("burned_km2").over(Window.partitionBy("event")))
-    )
-    return areas.join(outlines, ["event", "sheet"]).select(
-        *event_key(),
-        "sheet",
-        "county_geoid",
-        "burned_km2",
-        (F.col("burned_km2") / F.col("event_km2")).alias("share"),
-        "event_km2",
-        "perimeter_km",
-        "outline",
-    )
+    with scratch_scope(spark):
+        (ground, steps), counties = side_by_side(spark, burned_ground, lambda: county_map(data_dir, detections))
+        areas, _ = side_by_side(
+            spark,
+            lambda: publish(burned_areas(), f"{out}/burned_areas"),
+            lambda: write_table(
+                draw_rings(steps, "event").select(*event_key(), "*").drop("event"), f"{out}/event_outlines"
+            ),
+        )
+    return areas

@@ -4,15 +4,15 @@ import json
 import math
 import random
 from collections import defaultdict
-from itertools import permutations
+from itertools import groupby, permutations
 
 import pytest
 
 from cindergrid.functions.geometry import KM_PER_DEGREE
+from cindergrid.operators import outlines
 from cindergrid.operators.components import connected_components
-from cindergrid.plans.fire_events import fire_event_growth, fire_event_perimeters, fire_events
+from cindergrid.plans.fire_events import fire_event_growth, fire_event_perimeters, fire_events, fire_ignitions
 from cindergrid.plans.fire_events_sql import EVENT_FIRES, EVENTS
-from cindergrid.settings import OUTLINE_BOXES
 from tests.plain_geometry import contains, signed_area
 from tests.support import assert_rows, assert_same, box, day, detection, rows_of, run_sql, shape, stored
 
@@ -76,9 +76,12 @@ def test_fires_that_meet_later_grow_as_one_event(spark, tables):
     ]
 
 
-@pytest.mark.parametrize("outline_boxes", [100_000, 10], ids=["whole", "in_sheets"])
-def test_outlines_and_county_areas_match_the_counted_ground(spark, tables, configure, outline_boxes):
-    configure(OUTLINE_BOXES.key, outline_boxes)
+@pytest.mark.parametrize("is_large", [False, True], ids=["small", "large"])
+def test_outlines_and_county_areas_match_the_counted_ground(spark, tables, out, request, monkeypatch, is_large):
+    """The event lies across the borders of four tiles."""
+    if is_large:
+        request.getfixturevalue("as_if_large")
+        monkeypatch.setattr(outlines, "STEPS_PER_LINE", 5)
     rng = random.Random(3)
     pixels = {(rng.randint(-12, 12), rng.randint(-12, 12)): (rng.randint(1, 2), 1) for _ in range(110)}
     burned = {(x + dx, y + dy) for (x, y), (w, h) in pixels.items() for dx in range(-w, w) for dy in range(-h, h)}
@@ -89,23 +92,53 @@ def test_outlines_and_county_areas_match_the_counted_ground(spark, tables, confi
     ]
     shapes = [shape(1, "00001", box(-1, -1, 3 * UNIT, 1)), shape(2, "00002", box(3 * UNIT, -1, 1, 1))]
     tables.add("county_shapes", shapes).add("fire_detections", [*fires, fires[0], detection(latitude=None)])
-    rows = fire_event_perimeters(spark, tables.dir).collect()
+    rows = fire_event_perimeters(spark, tables.dir, out).collect()
 
     for geoid, n_squares in (("00001", sum(x < 3 for x, _ in burned)), ("00002", sum(x >= 3 for x, _ in burned))):
         area = sum(row.burned_km2 for row in rows if row.county_geoid == geoid)
         assert area == pytest.approx(n_squares * km**2, rel=1e-6)
     assert sum(row.share for row in rows) == pytest.approx(1)
 
-    sheets = {row.sheet: json.loads(row.outline)["coordinates"] for row in rows}
-    polygons = [polygon for sheet in sheets.values() for polygon in sheet]
-    assert len(sheets) == (1 if outline_boxes > 10 else 4)
-    assert any(len(polygon) > 1 for polygon in polygons)
-    for outer, *holes in polygons:
-        assert outer[0] == outer[-1] and signed_area(outer) > 0 and all(signed_area(hole) < 0 for hole in holes)
+    sides = sum((x + dx, y + dy) not in burned for x, y in burned for dx, dy in ((0, 1), (1, 0), (0, -1), (-1, 0)))
+    assert [row.perimeter_km for row in rows] == pytest.approx([sides * km] * 2, rel=1e-6)
+
+    rings = []
+    for (_, is_hole), lines in groupby(
+        stored(f"{out}/event_outlines", "ring", "is_hole", "line_no", "line"), lambda row: row[:2]
+    ):
+        ring = [point for *_, line in lines for point in json.loads(line)["coordinates"]]
+        assert ring[0] == ring[-1] and (signed_area(ring) < 0) == is_hole
+        rings.append(ring)
+    assert any(signed_area(ring) < 0 for ring in rings)
     for x in range(-15, 15):
         for y in range(-15, 15):
-            n_around = sum(contains(polygon, (x + 0.5) * UNIT, (y + 0.5) * UNIT) for polygon in polygons)
-            assert n_around == ((x, y) in burned)
+            assert contains(rings, (x + 0.5) * UNIT, (y + 0.5) * UNIT) == ((x, y) in burned)
+
+
+def test_very_large_and_very_small_pixels_both_get_their_event_an_outline(spark, tables):
+    fires = [detection(scan=10.5, track=1.0), detection(acq_date=day(9), scan=0.01, track=0.01)]
+    tables.add("county_shapes", [shape(1, "00001", box(0, 0, 1, 1))]).add("fire_detections", fires)
+    (_, large), (_, small) = rows_of(fire_event_perimeters(spark, tables.dir), "start_date", "event_km2")
+    assert large == pytest.approx(10.5, rel=0.05) and 0.01**2 <= small < 0.003
+
+
+def test_ignitions_agree_with_events_formed_day_by_day(spark, tables):
+    rng = random.Random(8)
+    nodes = sorted({(rng.randint(1, 9), rng.randint(-9, 9), rng.randint(-9, 9)) for _ in range(260)})
+    name, found = {}, {}
+    for date, todays in groupby(nodes, lambda node: node[0]):
+        for node in todays:
+            near = {name[o] for o in name if date - o[0] <= 2 and max(abs(node[1] - o[1]), abs(node[2] - o[2])) <= 1}
+            name[node] = min(near | {node})
+            name.update({other: name[node] for other in name if name[other] in near})
+        for first in set(name.values()) - found.keys():
+            found[first] = [day(first[0]), *first[1:], list(name.values()).count(first), 1001, None, None, None, None]
+        for first, row in found.items():
+            if name[first] != first and row[5] is None:
+                row[5:] = day(date), day(name[first][0]), *name[first][1:]
+    tables.add("fire_detections", [fire_in_cell(x, y, date) for date, x, y in nodes])
+    assert rows_of(fire_ignitions(spark, tables.dir)) == sorted(map(tuple, found.values()))
+    assert sum(row[5] is not None for row in found.values()) > 10
 
 
 def test_a_pixel_without_a_size_gets_the_nominal_one(spark, tables):
