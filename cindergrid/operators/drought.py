@@ -1,8 +1,7 @@
 """The drought index of Keetch and Byram (1968), with the correction by Alexander (1990)."""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 # The index is the soil's missing water in hundredths of an inch: 0 is saturated, this much is bone dry.
 SOIL_CAPACITY = 800.0
@@ -13,34 +12,39 @@ INTERCEPTED_INCHES = 0.2
 DAYS_PER_YEAR = 365.25
 
 
-def _drying_rate(temp_max_f: np.ndarray, annual_rain_in: float) -> np.ndarray:
+def _drying_rate(annual_rain_in: Column) -> Column:
     """The share of its remaining water that the soil loses in a day. A cold or unknown day takes none."""
-    rate = (0.968 * np.exp(0.0486 * temp_max_f) - 8.30) / (1 + 10.88 * np.exp(-0.0441 * annual_rain_in)) / 1000
-    return np.clip(np.nan_to_num(rate), 0, 1)
+    rate = (0.968 * F.exp(0.0486 * F.col("temp_max_f")) - 8.30) / (1 + 10.88 * F.exp(-0.0441 * annual_rain_in)) / 1000
+    return F.least(F.greatest(rate, F.lit(0.0)), F.lit(1.0))
 
 
-def _follow_county(days: pa.Table) -> pa.Table:
-    days = days.sort_by("date")
-    rain = np.maximum(days["rain_sum_in"].to_numpy(), 0)
-    annual_rain = DAYS_PER_YEAR * np.nansum(rain) / max(1, np.count_nonzero(~np.isnan(rain)))
-    follows_on = np.diff(days["date"].to_numpy().astype(int), prepend=0) == 1
-    rates = _drying_rate(days["temp_max_f"].to_numpy(), annual_rain)
+def _next_day(history: Column, day: Column) -> Column:
+    wetted = F.greatest(F.element_at(history, -1) - 100 * day["soaked_in"], F.lit(0.0))
+    return F.concat(history, F.array(wetted + (SOIL_CAPACITY - wetted) * day["rate"]))
 
-    index, spell_rain, history = 0.0, 0.0, []
-    for inches, rate, is_next_day in zip(np.nan_to_num(rain).tolist(), rates.tolist(), follows_on.tolist()):
-        rain_before = spell_rain if inches and is_next_day else 0.0
-        spell_rain = rain_before + inches
-        soaked_in = max(0.0, spell_rain - max(rain_before, INTERCEPTED_INCHES))
-        index = max(0.0, index - 100 * soaked_in)
-        index += (SOIL_CAPACITY - index) * rate
-        history.append(index)
-    return days.select(["geoid", "date"]).append_column("drought_index", pa.array(history, pa.float64()))
 
+def drought_index(county_days: DataFrame, normals: DataFrame) -> DataFrame:
+    """The ``drought_index`` of each county-day, which depends on that of the day before and on no later one.
 
-def drought_index(county_days: DataFrame) -> DataFrame:
-    """The ``drought_index`` of each county-day, which depends on that of the day before.
-
-    Each county is followed by one task, and the calendar bounds its rows.
+    A county's annual rain is its positive ``annual_rain_in`` among the normals, or else is scaled up from
+    its days so far. Each county is followed in one row, which the calendar bounds.
     """
-    days = county_days.select("geoid", "date", "temp_max_f", "rain_sum_in")
-    return days.groupBy("geoid").applyInArrow(_follow_county, "geoid bigint, date date, drought_index double")
+    so_far = Window.partitionBy("geoid").orderBy("date")
+    rain = F.expr("if(rain_sum_in < 0, 0, rain_sum_in)")
+    inches = F.coalesce(rain, F.lit(0.0))
+    goes_on = (inches > 0) & (F.datediff("date", F.lag("date").over(so_far)) == 1)
+    days = (
+        county_days.join(normals.where("annual_rain_in > 0"), "geoid", "left")
+        .withColumn(
+            "rate", _drying_rate(F.coalesce("annual_rain_in", DAYS_PER_YEAR * F.avg(rain).over(so_far), F.lit(0.0)))
+        )
+        .withColumn("starts_spell", ~goes_on)
+        .withColumn("spell", F.count_if("starts_spell").over(so_far))
+    )
+    spell_rain = F.sum(inches).over(Window.partitionBy("geoid", "spell").orderBy("date"))
+    days = days.withColumn("soaked_in", F.least(inches, F.greatest(spell_rain - INTERCEPTED_INCHES, F.lit(0.0))))
+    counties = days.groupBy("geoid").agg(
+        F.sort_array(F.collect_list(F.struct("date", "soaked_in", "rate"))).alias("days")
+    )
+    indexes = F.slice(F.aggregate("days", F.array(F.lit(0.0)), _next_day), 2, F.size("days"))
+    return counties.select("geoid", F.inline(F.arrays_zip("days.date", indexes)).alias("date", "drought_index"))

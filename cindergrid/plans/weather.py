@@ -50,10 +50,11 @@ def weather_drought_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each county's Keetch-Byram drought index, from 0 for wet soil to 800 for bone dry.
 
     The risk score sees only one day; this remembers every hot and rainy day before it. A county starts
-    saturated on its first date, and its annual rain is scaled up from its own history, so the first
-    months read low. Missing days and values neither wet nor dry the soil.
+    saturated on its first date, so the first months read low. Its annual rain comes from
+    ``county_rain_normals``, or else from its days so far; later days never change an earlier index.
+    Missing days and values neither wet nor dry the soil.
     """
-    return drought_index(_county_days(spark, data_dir))
+    return drought_index(_county_days(spark, data_dir), read_table(spark, data_dir, "county_rain_normals"))
 
 
 def weather_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,6 +86,7 @@ TABLES = {
     "fire_landed": {"file_path": "string", **LANDED_FIRE},
     "fire_detections": {"run_date": "date", **FIRE, "county_geoid": "string"},
     "county_weather": WEATHER,
+    "county_rain_normals": {"geoid": "bigint", "annual_rain_in": "double"},
 }
 
 

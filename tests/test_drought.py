@@ -11,15 +11,16 @@ from cindergrid.plans.weather import weather_drought_index
 from tests.support import assert_rows, day, forecast, rows_of, run_sql
 
 
-def by_hand(days: list[tuple]) -> list[tuple]:
+def by_hand(days: list[tuple], normals: dict) -> list[tuple]:
     rain = {date: max(inches, 0) for _, date, _, inches in days if inches is not None}
-    annual = 365.25 * sum(rain.values()) / max(len(rain), 1)
 
     def spell_rain(date: dt.date) -> float:
         return rain[date] + spell_rain(date - dt.timedelta(days=1)) if rain.get(date) else 0
 
     index, rows = 0.0, []
     for geoid, date, heat, _ in days:
+        so_far = [inches for earlier, inches in rain.items() if earlier <= date]
+        annual = normals.get(geoid) or 365.25 * sum(so_far) / max(len(so_far), 1)
         index = max(0.0, index - 100 * min(rain.get(date, 0), max(0, spell_rain(date) - 0.2)))
         if heat is not None:
             drying = (800 - index) * (0.968 * math.exp(0.0486 * heat) - 8.3) / (1 + 10.88 * math.exp(-0.0441 * annual))
@@ -32,7 +33,8 @@ def by_hand(days: list[tuple]) -> list[tuple]:
 def test_every_county_day(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     days = rows_of(run_sql(COUNTY_DAYS, data_dir), "geoid", "date", "temp_max_f", "rain_sum_in")
-    expected = [row for _, county in groupby(days, key=lambda row: row[0]) for row in by_hand(list(county))]
+    normals = dict(rows_of(run_sql("FROM county_rain_normals WHERE annual_rain_in > 0", data_dir)))
+    expected = [row for _, county in groupby(days, key=lambda row: row[0]) for row in by_hand(list(county), normals)]
     assert_rows(rows_of(weather_drought_index(spark, data_dir)), expected)
 
 
@@ -43,3 +45,14 @@ def test_only_rain_beyond_the_canopy_wets_the_soil(spark, tables):
     driest = indexes[9]
     assert indexes[:10] == sorted(set(indexes[:10]))
     assert indexes[10:] == pytest.approx([driest, driest - 10, driest - 10, 0])
+
+
+def test_later_days_change_no_earlier_index(spark, tables):
+    def indexes(number: int, rain: float) -> list[tuple]:
+        tables.add("county_weather", [forecast(geoid=geoid, date=day(number), rain_sum_in=rain) for geoid in (1, 2, 3)])
+        return rows_of(weather_drought_index(spark, tables.dir), "date", "geoid", "drought_index")
+
+    tables.add("county_rain_normals", [{"geoid": 1, "annual_rain_in": 50.0}, {"geoid": 2, "annual_rain_in": -9999.0}])
+    first_day = indexes(1, 0.0)
+    assert [index for *_, index in first_day] == pytest.approx([14.17, 2.62, 2.62], abs=0.01)
+    assert indexes(2, 9.0)[:3] == first_day
