@@ -2,51 +2,49 @@
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cindergrid.execution import side_by_side, use_all_cores
-from cindergrid.functions.dates import month_folder
-from cindergrid.operators.fires import COUNTY_DAY, counted_fires, county_fire_days, county_number, fire_reports
+from cindergrid.functions.dates import is_among, month_folder, month_name
+from cindergrid.operators.fires import COUNTY_DAY, counted_fires, county_fire_days, county_number
 from cindergrid.operators.joins import match_rows
 from cindergrid.plans.enrichment import enriched_rows, landed_rows
 from cindergrid.schemas import WEATHER
-from cindergrid.sources.files import exists, is_complete
-from cindergrid.sources.scratch import materialize, materialize_measured, output_folder
-from cindergrid.sources.sinks import read_like, replace_partitions, seed_table, write_table
-from cindergrid.sources.tables import read_table
+from cindergrid.sources.changes import FILE, DayChanges, in_files, list_files
+from cindergrid.sources.commits import CommittedTable
+from cindergrid.sources.files import exists
+from cindergrid.sources.scratch import materialize, materialize_measured, output_folder, scratch_scope
+from cindergrid.sources.sinks import read_like, replace_day, replace_partitions, seed_table
+from cindergrid.sources.tables import read_table, table_path
 from cindergrid.sources.upserts import UpsertTable
 from cindergrid.sources.weather_csv import check_objects, loadable_rows
 
-SUMMARY = "geoid bigint, date date, num_fires bigint, avg_bright double, avg_frp double, merged_through date"
-
-
-def _day_checksums(landed: DataFrame) -> DataFrame:
-    """A number per ``run_date`` that changes with the day's rows, but not with their order."""
-    checksum = F.sum(F.xxhash64(*landed.columns).cast("decimal(38, 0)"))
-    return landed.groupBy("run_date").agg(checksum.alias("checksum"))
+SUMMARY = "geoid bigint, date date, num_fires bigint, avg_bright double, avg_frp double, month string"
 
 
 def load_fire_table(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     """Replace the landed days in ``<out>/fire_table``, which starts as the stored history, and read it.
 
-    A load ends by noting each day's checksum, so the next one enriches only the days that are new or
-    have changed. After a stop, the days that were not noted are simply loaded again.
+    A later load opens only the landed files that hold a new or changed day. A day that is no longer landed
+    goes back to its stored rows. After a stop, the days that were not noted as loaded are loaded again.
     """
-    path, notes = f"{out}/fire_table", f"{out}/fire_table/_checksums"
-    stored, landed = read_table(spark, data_dir, "fire_detections"), landed_rows(spark, data_dir)
-    checksums = materialize(_day_checksums(landed), "day-checksums")
-    if is_complete(spark, notes):
-        changed_days = checksums.subtract(read_like(checksums, notes)).agg(F.collect_set("run_date")).first()[0]
-        if not changed_days:
-            return read_like(stored, path)
-        landed = landed.where(F.col("run_date").isin(changed_days))
-
-    enriched, _ = side_by_side(
-        spark, lambda: enriched_rows(data_dir, landed), lambda: seed_table(stored, path, ["run_date"])
-    )
-    replace_partitions(enriched, path, ["run_date"])
-    table, _ = side_by_side(spark, lambda: read_like(stored, path), lambda: write_table(checksums, notes))
+    path = f"{out}/fire_table"
+    stored = read_table(spark, data_dir, "fire_detections")
+    with scratch_scope(spark):
+        changes = DayChanges(
+            landed_rows(spark, data_dir), table_path(data_dir, "fire_landed"), "run_date", f"{path}/_loaded"
+        )
+        landed = changes.rows()
+        if changes.days != []:
+            enriched, _ = side_by_side(
+                spark, lambda: enriched_rows(data_dir, landed), lambda: seed_table(stored, path, ["run_date"])
+            )
+            replace_partitions(enriched, path, ["run_date"])
+        if changes.days:
+            for withdrawn in set(changes.days) - set(landed.agg(F.collect_set("run_date")).first()[0]):
+                replace_day(stored.where(F.col("run_date") == withdrawn), path, withdrawn)
+        table, _ = side_by_side(spark, lambda: read_like(stored, path), changes.commit)
     return table
 
 
@@ -71,57 +69,65 @@ def weather_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Keep each distinct stored or newly announced weather row once, in ``merged_weather``.
 
     Only exact repeats go; differing forecasts all stay, so risk comes out as after a plain append.
-    ``is_new`` marks rows that the stored table lacks. A later run inserts only what is missing.
+    ``is_new`` marks rows that the stored table lacks. A later run reads only the input files that are
+    new or rewritten, compares their rows with their own months alone, and inserts what is missing.
     """
     path = f"{output_folder(spark, out_dir)}/merged_weather"
-    stored = read_table(spark, data_dir, "county_weather").withColumn("is_new", F.lit(False))
-    incoming = loadable_rows(check_objects(use_all_cores(read_table(spark, data_dir, "bucket_events"))))
-    rows = stored.unionByName(incoming.withColumn("is_new", F.lit(True)))
-    wanted = rows.groupBy(*WEATHER).agg(F.min("is_new").alias("is_new"))
-    if exists(spark, path):
-        wanted = match_rows(wanted, read_like(wanted, path).select(*WEATHER), list(WEATHER), "left_anti")
+    merged_files = CommittedTable(spark, f"{path}/_merged")
+
+    def unmerged(name: str) -> tuple[DataFrame, DataFrame]:
+        rows = read_table(spark, data_dir, name)
+        files = list_files(rows, table_path(data_dir, name))
+        if merged_files.parts():
+            rows = in_files(rows, files.join(merged_files.read(), FILE, "left_anti"))
+        return rows, files
+
+    (stored, stored_files), (events, event_files) = unmerged("county_weather"), unmerged("bucket_events")
+    incoming = loadable_rows(check_objects(use_all_cores(events)))
+    both = stored.withColumn("is_new", F.lit(False)).union(incoming.withColumn("is_new", F.lit(True)))
+    distinct = both.groupBy(*WEATHER).agg(F.min("is_new").alias("is_new"))
     # An append to a shared folder would also commit the files that a killed merge left waiting there.
-    write_table(wanted, f"{path}/merge_id={uuid.uuid4()}")
-    return read_like(wanted, path)
+    missing = distinct.withColumns({"month": month_folder("date"), "merge_id": F.lit(f"m{uuid.uuid4().hex}")})
+    with scratch_scope(spark):
+        if exists(spark, path):
+            missing, found = materialize_measured(missing, "incoming-weather", months=F.collect_set("month"))
+            present = read_like(missing, path).where(F.col("month").isin(list(found["months"])))
+            missing = match_rows(missing, present.select(*WEATHER), list(WEATHER), "left_anti")
+        replace_partitions(missing, path, ["month", "merge_id"])
+    merged_files.commit(stored_files.union(event_files))
+    return read_like(distinct, path)
 
 
 def fire_county_day_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the newest delivery day into the county-day summary ``fire_days``.
+    """Merge new and changed deliveries into the county-day summary ``fire_days``.
 
-    The first run summarizes all earlier deliveries; later runs also catch up on days they missed.
-    Only the county-days that the deliveries touch are recounted, from all their rows, so a fire that
-    was delivered before is not counted again. ``row_state`` tells what this run did to each row.
+    The first run summarizes all but the newest delivery day, and then merges that. A later run merges every
+    day that was added, backfilled, replaced or removed since. The dates that these touch now or touched
+    before are recounted from all their rows, so the summary always equals one made at once. ``row_state``
+    tells whether this run inserted a county-day, raised its count, or did neither.
     """
-    table = UpsertTable(spark, f"{output_folder(spark, out_dir)}/fire_days", f"{SUMMARY}, month string", "month")
+    table = UpsertTable(spark, f"{output_folder(spark, out_dir)}/fire_days", SUMMARY, "month")
     detections = read_table(spark, data_dir, "fire_detections")
-    newest = F.lit(detections.agg(F.max("run_date")).first()[0]).cast("date")
+    changes = DayChanges(detections, table_path(data_dir, "fire_detections"), "acq_date", f"{table.path}/_merged")
 
-    def summary(fires: DataFrame, merged_through: Column) -> DataFrame:
-        return county_fire_days(fires).withColumns({"merged_through": merged_through, "month": month_folder("date")})
+    def summary(rows: DataFrame) -> DataFrame:
+        return county_fire_days(counted_fires(rows)).withColumn("month", month_folder("date"))
 
-    if not is_complete(spark, table.path):
-        table.replace(summary(counted_fires(detections.where(F.col("run_date") < newest)), F.date_sub(newest, 1)))
+    dates = changes.days
+    if dates is None:
+        is_newest = F.col("run_date") == detections.agg(F.max("run_date")).first()[0]
+        dates = [row.acq_date for row in detections.where(is_newest).select("acq_date").distinct().collect()]
+        table.replace(summary(detections.where(~is_newest)))
     table.recover()
-    old = table.read()
 
-    merged_through = old.agg(F.max("merged_through")).first()[0]
-    is_due = (F.col("run_date") == newest) | (F.col("run_date") > merged_through if merged_through else F.lit(True))
-    touched = fire_reports(detections.where(is_due)).select(*COUNTY_DAY).distinct()
-    touched, found = materialize_measured(
-        touched, "touched-days", dates=F.collect_set("date"), months=F.collect_set(month_folder("date"))
-    )
-    reports = fire_reports(detections.where(F.col("acq_date").isin(found["dates"])))
-    recounted = summary(match_rows(reports, touched, COUNTY_DAY, "left_semi").distinct(), newest)
+    months = set(map(month_name, dates))
+    old = table.read(months)
     row_state = F.when(F.col("old_fires").isNull(), "inserted").when(F.col("num_fires") > F.col("old_fires"), "updated")
+    recounted = summary(changes.rows().where(is_among("acq_date", dates)))
     compared = match_rows(recounted, old.selectExpr(*COUNTY_DAY, "num_fires AS old_fires"), COUNTY_DAY, "left")
-    changed = compared.withColumn("row_state", row_state).where("row_state IS NOT NULL").drop("old_fires")
-    changed = materialize(changed, "changed-days")
-
-    def merged_months() -> DataFrame:
-        others = match_rows(table.read(found["months"]), changed.select(*COUNTY_DAY), COUNTY_DAY, "left_anti")
-        return others.unionByName(changed.drop("row_state"))
-
-    table.update(uuid.uuid4().hex, merged_months)
-    merged = table.read().drop("merged_through", "month")
-    states = changed.select(*COUNTY_DAY, "row_state")
-    return match_rows(merged, states, COUNTY_DAY, "left").fillna({"row_state": "kept"})
+    recounted = materialize(compared.withColumn("row_state", row_state).drop("old_fires"), "recounted-days")
+    untouched = old.where(~is_among("date", dates).eqNullSafe(True))
+    table.update(uuid.uuid4().hex, lambda: untouched.unionByName(recounted.drop("row_state")), months)
+    changes.commit()
+    states = recounted.select(*COUNTY_DAY, "row_state")
+    return match_rows(table.read().drop("month"), states, COUNTY_DAY, "left").fillna({"row_state": "kept"})

@@ -4,6 +4,7 @@ import csv
 import datetime as dt
 import io
 import math
+import os
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -56,6 +57,27 @@ class Tables:
         (self.root / "next").rename(folder / f"part-{len(list(folder.iterdir())):04}.parquet")
         return self
 
+    def rewrite(self, name: str, file_no: int, rows: Iterable[dict]) -> "Tables":
+        """Replace what an earlier ``add`` wrote, under the same file name."""
+        pq.write_table(arrow_table(name, rows), self.root / f"{name}.parquet" / f"part-{file_no:04}.parquet")
+        return self
+
+    def spoil(self, name: str, file_no: int) -> "Tables":
+        """Make a file unreadable but keep its size and time, to show that nothing opens it."""
+        spoil(self.root / f"{name}.parquet" / f"part-{file_no:04}.parquet")
+        return self
+
+
+def spoil(file: Path) -> None:
+    before = file.stat()
+    file.write_bytes(bytes(before.st_size))
+    os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+def stop(*_args, **_options):
+    """Stands in for any step during which a job dies."""
+    raise RuntimeError("stopped on purpose")
+
 
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), pa.schema({key: ARROW_TYPES[kind] for key, kind in TABLES[name].items()}))

@@ -1,11 +1,14 @@
 """Jobs that keep tables can be stopped and run again."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from cindergrid.plans import chains, maintenance
 from cindergrid.sources import upserts
-from cindergrid.sources.sinks import swap_in
+from cindergrid.sources.changes import DayChanges
+from cindergrid.sources.commits import CommittedTable, Manifest, swap_in
 from tests.odd_data import odd_rows
 from tests.stated_results import STATED_RESULTS
 from tests.support import (
@@ -20,15 +23,13 @@ from tests.support import (
     rows_of,
     run_sql,
     shape,
+    spoil,
+    stop,
     stored,
     weather_csv,
 )
 
 
-def stop(*_args, **_options):
-    raise RuntimeError("stopped on purpose")
-
-
 def test_the_whole_chain_can_be_run_again_after_a_stop(spark, odd_dir, out, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="on purpose"):
         patch.setattr(chains, "publish_risk", stop)
@@ -123,5 +124,66 @@ def test_a_swap_keeps_the_old_table_if_the_write_fails(spark, out):
     swap_in(spark.range(2), out)
     with pytest.raises(Exception, match="on purpose"):
         swap_in(spark.range(9).selectExpr("if(id = 8, raise_error('stopped on purpose'), id) AS id"), out)
-    assert stored(out, "id") == [(0,), (1,)]
+    assert rows_of(CommittedTable(spark, out).read()) == [(0,), (1,)]
     assert rows_of(swap_in(spark.range(0), out)) == []
+
+
+def test_a_torn_manifest_leaves_the_one_before(spark, out):
+    manifest = Manifest(spark, out)
+    for value in ("old", "new"):
+        manifest.write(value=value)
+    newer = Path(out, "_manifest-1.json")
+    newer.write_bytes(newer.read_bytes()[:9])
+    assert manifest.read()["value"] == "old"
+    manifest.write(value="newest")
+    assert manifest.read()["value"] == "newest"
+
+
+def test_a_summary_merge_equals_a_recount_after_any_change(spark, tables, out):
+    def merged() -> list[tuple]:
+        return rows_of(maintenance.fire_county_day_merge(spark, tables.dir, out), "date", "num_fires", "avg_frp")
+
+    july = detection(run_date=day(40), acq_date=day(40))
+    tables.add("fire_detections", [detection(), detection(frp=7.0)]).add("fire_detections", [july])
+    assert merged() == [(day(1), 2, 6.0), (day(40), 1, 5.0)]
+    tables.rewrite("fire_detections", 0, [detection(), detection(frp=70.0)]).spoil("fire_detections", 1)
+    assert merged() == [(day(1), 2, 37.5), (day(40), 1, 5.0)], "a corrected value"
+    tables.rewrite("fire_detections", 0, [detection()])
+    assert merged() == [(day(1), 1, 5.0), (day(40), 1, 5.0)], "a dropped fire"
+    tables.rewrite("fire_detections", 0, [detection(confidence="l")])
+    assert merged() == [(day(40), 1, 5.0)], "an emptied county-day and month"
+    tables.add("fire_detections", [detection(run_date=day(9), acq_date=day(8))])
+    assert merged() == [(day(8), 1, 5.0), (day(40), 1, 5.0)], "a backfilled day"
+
+
+def test_a_later_load_opens_only_changed_days_and_misses_no_change(spark, tables, out, monkeypatch):
+    def loaded() -> list[tuple]:
+        return rows_of(maintenance.load_fire_table(spark, tables.dir, out), "run_date", "frp")
+
+    before, after = landed(-100, 40, 2, frp=None), landed(-100, 40, 2, bright_ti5=None, frp=290.0)
+    tables.add("county_shapes", [shape(1, "00007", box(-101, 39, -99, 41))])
+    tables.add("fire_detections", [detection(run_date=day(2), frp=1.0)])
+    tables.add("fire_landed", [landed(-100, 40, 1)]).add("fire_landed", [before])
+    assert loaded() == [(day(1), 5.0), (day(2), None)]
+    tables.spoil("fire_landed", 0).rewrite("fire_landed", 1, [after])
+    assert loaded() == [(day(1), 5.0), (day(2), 290.0)], "a value moved into a null column"
+
+    tables.rewrite("fire_landed", 1, [before])
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="on purpose"):
+        patch.setattr(DayChanges, "commit", stop)
+        loaded()
+    tables.rewrite("fire_landed", 1, [after])
+    assert loaded() == [(day(1), 5.0), (day(2), 290.0)], "a change that was undone after a stop"
+    tables.rewrite("fire_landed", 1, [])
+    assert loaded() == [(day(1), 5.0), (day(2), 1.0)], "a withdrawn day"
+
+
+def test_a_later_weather_merge_opens_only_new_files_and_their_months(spark, tables, out):
+    maintenance.weather_merge(spark, tables.add("county_weather", [forecast(), forecast(date=day(40))]).dir, out)
+    for june_file in files_in(f"{out}/merged_weather/month=2025-06"):
+        spoil(june_file)
+    july = weather_csv([forecast(date=day(40)), forecast(date=day(41))])
+    maintenance.weather_merge(
+        spark, tables.spoil("county_weather", 0).add("bucket_events", [event(1, "a.csv", july)]).dir, out
+    )
+    assert stored(f"{out}/merged_weather/month=2025-07", "date", "is_new") == [(day(40), False), (day(41), True)]
