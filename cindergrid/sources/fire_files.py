@@ -1,6 +1,7 @@
 """Raw satellite CSV files, one per day and source."""
 
 import datetime as dt
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 from cindergrid.execution import broadcast_if_small, with_costly_columns
 from cindergrid.functions.parsing import to_date, typed, unescape_path
 from cindergrid.schemas import FIRE
-from cindergrid.sources.scratch import materialize_measured
-from cindergrid.sources.sinks import partition_writer
+from cindergrid.sources.files import make_folder
+from cindergrid.sources.objects import read_objects, write_objects
+from cindergrid.sources.scratch import materialize, materialize_measured
 
 FILE_SUFFIX = "-raw.csv"
 
@@ -37,19 +39,16 @@ def path_source() -> Column:
     return F.regexp_extract("file_path", PLAIN_PATH, 2)
 
 
-def write_fire_files(files: DataFrame, root: str) -> None:
-    """Store each ``body`` as text under its ``run_date`` and ``source``, replacing only those folders.
+def write_fire_files(files: DataFrame, root: str) -> DataFrame:
+    """Store each ``body``, byte for byte, as the one file of its ``run_date`` and ``source``.
 
-    The file is the body itself, with a line end added if its last line has none.
+    Returns the rows with the text that their files hold.
     """
-    # The writer appends a line feed, which must not turn a final carriage return into a line end.
-    body = F.col("body")
-    text = (
-        F.when(body.endswith("\n"), F.left(body, F.length(body) - 1))
-        .when(body.endswith("\r"), F.concat(body, F.lit("\r")))
-        .otherwise(body)
-    )
-    partition_writer(files.select("run_date", "source", text.alias("text")), ["run_date", "source"]).text(root)
+    source = F.replace(F.url_encode("source"), F.lit("+"), F.lit("%20"))
+    name = F.format_string("run_date=%s/source=%s/part-raw.csv", F.col("run_date").cast("string"), source)
+    make_folder(files.sparkSession, root)
+    stored = materialize(write_objects(files.withColumn("name", name), root), "stored-files")
+    return read_objects(stored, root).select(*files.columns)
 
 
 def _provenance(file: Column) -> list[Column]:
@@ -82,6 +81,17 @@ def _headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_unread_files(headers: DataFrame, listed: list[str]) -> DataFrame:
+    """Add the listed files that have no bytes, and which a scan therefore never opens."""
+
+    def without_scheme(files: DataFrame) -> DataFrame:
+        return files.withColumn("path", F.regexp_replace("file", r"\A[^/]*:/*", ""))
+
+    files = headers.sparkSession.range(1).select(F.explode(F.from_json(F.lit(json.dumps(listed)), "array<string>")))
+    joined = without_scheme(files.toDF("file")).toDF("listed", "path").join(without_scheme(headers), "path", "full")
+    return joined.withColumn("file", F.coalesce("file", "listed")).select(*headers.columns).fillna({"is_empty": True})
+
+
 def _checked_files(headers: DataFrame) -> DataFrame:
     """Add provenance, the ``places`` of the fire columns, and the ``reason`` for rejecting the file, if any."""
     names, wanted = F.split("header", ","), F.lit(list(FIRE))
@@ -116,6 +126,7 @@ class FireFiles:
         )
         # A block is read in order by one task, so these numbers order its lines.
         headers = _headers(lines.withColumn("place", F.monotonically_increasing_id()))
+        headers = _with_unread_files(headers, lines.inputFiles())
         self._files, found = materialize_measured(
             _checked_files(headers), "fire-files", n_files=F.count("*"), days=F.collect_set("run_date")
         )

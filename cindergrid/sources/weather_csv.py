@@ -7,10 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cindergrid.execution import with_costly_columns
-from cindergrid.functions.parsing import USUAL_CELLS, matches, non_empty, quoted_cells, text_lines, typed, unescape_path
+from cindergrid.functions.parsing import USUAL_CELLS, matches, non_empty, quoted_cells, text_lines, typed
 from cindergrid.schemas import WEATHER, ddl
-from cindergrid.settings import BATCH_BYTES
-from cindergrid.sources.files import absolute_path
 from cindergrid.sources.sinks import CSV_OPTIONS, partition_writer
 
 # The files keep county ids as text, with their leading zeros.
@@ -28,25 +26,6 @@ def read_weather_days(spark: SparkSession, root: str) -> DataFrame:
     return reader.csv(root, mode="FAILFAST", lineSep="\n", **CSV_OPTIONS).select("run_day", *DAY_FILE)
 
 
-def stream_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """New files below a folder, as a stream with the columns of ``bucket_events``.
-
-    Spark announces each path once and skips names that start with a dot or an underscore.
-    """
-    files = spark.readStream.options(maxBytesPerTrigger=BATCH_BYTES.get(spark), maxFileAge="36500d").text(
-        folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv"
-    )
-    root = absolute_path(spark, folder).rstrip("/")
-    path = unescape_path(F.regexp_replace("_metadata.file_path", r"\A[^/]*:(?://[^/]*)?", ""))
-    return files.select(
-        F.xxhash64(path).alias("event_id"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("event_time"),
-        F.lit(root).alias("bucket_name"),
-        F.substr(path, F.lit(len(root) + 2)).alias("object_name"),
-        F.col("value").alias("body"),
-    )
-
-
 def is_data_object() -> Column:
     """Whether an event names a weather file. Only a dot that starts the whole name hides it."""
     name = F.col("object_name")
@@ -72,8 +51,8 @@ def check_objects(events: DataFrame) -> DataFrame:
     return with_costly_columns(objects.drop("body"), {"n_bad_lines": F.array_size(F.filter(unusual, _is_bad))})
 
 
-def loadable_rows(objects: DataFrame) -> DataFrame:
-    """The weather rows of the checked objects that have no bad line."""
-    lines = objects.where("n_bad_lines = 0").select(F.explode("lines").alias("line"))
+def loadable_rows(objects: DataFrame, *carried: str) -> DataFrame:
+    """The weather rows of the checked objects that have no bad line, after some columns of their object."""
+    lines = objects.where("n_bad_lines = 0").select(*carried, F.explode("lines").alias("line"))
     values = (non_empty(F.get("cells", place)).cast(kind) for place, kind in enumerate(WEATHER.values()))
-    return lines.select(quoted_cells(F.col("line")).alias("cells")).select(*values).toDF(*WEATHER)
+    return lines.withColumn("cells", quoted_cells(F.col("line"))).select(*carried, *values).toDF(*carried, *WEATHER)

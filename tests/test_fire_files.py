@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from cindergrid.plans.enrichment import fire_county_restate, fire_enrich
+from cindergrid.plans.enrichment import county_map, fire_county_restate, fire_enrich, landed_rows
 from cindergrid.plans.fire_intake import fire_area_filter, fire_day_scan, fire_ingest
 from cindergrid.schemas import FIRE
 from cindergrid.sources.fire_files import FireFiles
@@ -103,3 +103,22 @@ def test_restating_changes_nothing_but_the_county(spark, mapped, out):
     assert rows_of(moves) == [(9, 1001, 2, day(1), day(1))]
     before = stored(f"{mapped.dir}/fire_detections.parquet", "run_date", *FIRE)
     assert stored(f"{out}/restated_fires", "run_date", *FIRE, "county_geoid") == [(*row, "01001") for row in before]
+
+
+def test_bodies_are_stored_and_read_back_exactly(spark, tables, out):
+    bodies = {"NULL": None, "OPEN": "a\nb", "CR": "1\r", "../ %é": "é\r\n\n"}
+    tables.add("ingest_runs", [run(1, "fire", moment(2))])
+    tables.add("fire_fetches", [fetch(number, 1, source, body=bodies[source]) for number, source in enumerate(bodies)])
+    assert dict(rows_of(fire_ingest(spark, tables.dir, out), "source", "body")) == bodies | {"NULL": ""}
+    for source in ("NULL", "OPEN", "CR"):
+        assert text_in(f"{out}/fire_files/run_date={day(1)}/source={source}") == (bodies[source] or "")
+    rejected = set(rows_of(FireFiles(spark, f"{out}/fire_files").rejected(), "source", "reason"))
+    assert rejected == {(source, "bad_header" if body else "empty_file") for source, body in bodies.items()}
+
+
+def test_the_border_index_is_built_once_per_edition(spark, mapped):
+    rows = landed_rows(spark, mapped.dir)
+    first = county_map(mapped.dir, rows)
+    assert county_map(mapped.dir, rows) is first
+    mapped.rewrite("county_shapes", 0, [shape(1, "02002", box(-101, 39, -99, 41))])
+    assert county_map(mapped.dir, rows) is not first
