@@ -6,15 +6,16 @@ keyed by that id. Batch 0 starts its tables afresh, as the stream then starts fr
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cindergrid.functions.dates import month_folder
+from cindergrid.functions.dates import UNDATED, month_folder, month_name
 from cindergrid.operators.joins import match_rows
-from cindergrid.sources.files import exists
+from cindergrid.settings import LEDGER_BATCHES
+from cindergrid.sources.commits import CommittedTable
 from cindergrid.sources.scratch import materialize_measured, scratch_scope
-from cindergrid.sources.sinks import replace_partitions, write_table
+from cindergrid.sources.sinks import publish
 from cindergrid.sources.upserts import UpsertTable
 
 
@@ -52,37 +53,77 @@ def fold_into(table: UpsertTable, changes: DataFrame, batch_id: int, fold: Calla
     table.update(batch_id, lambda: fold(table.read(found["partitions"]).unionByName(folded)))
 
 
+def _date_part() -> Column:
+    return F.coalesce(F.col("date").cast("string"), F.lit(UNDATED))
+
+
 class Ledger:
-    """Every distinct row seen so far, filed by the month of its ``date`` and the batch that brought it.
+    """Every distinct row seen so far, with the ``month`` of its ``date`` and the ``batch_id`` that brought it.
 
-    It stands in for ``dropDuplicates``, whose state would grow forever without a watermark. A batch
-    reads back only the dates that it holds itself.
+    It stands in for ``dropDuplicates``, whose state would grow forever without a watermark. The last few
+    batches lie in a ring of folders. When that is full, they are compacted into one part per date, in a single
+    commit. So the folders never outnumber twice the dates plus the ring, and a batch reads only its own dates.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark, self.path, self.columns = spark, path, schema.names
-        self._stored_schema = StructType(list(schema)).add("month", "string").add("batch_id", "long")
+        self._compacted, self._last_batch = CommittedTable(spark, path), 0
 
     def read(self, months: Iterable[str] | None = None) -> DataFrame:
-        """The rows with their ``month`` and ``batch_id``. Other months' folders are not even listed."""
-        folders = [self.path] if months is None else [f"{self.path}/month={month}" for month in months]
-        folders = [folder for folder in folders if exists(self.spark, folder)]
-        if not folders:
-            return self.spark.createDataFrame([], self._stored_schema).limit(0)
-        return self.spark.read.schema(self._stored_schema).option("basePath", self.path).parquet(*folders)
+        """The rows up to the batch that was last admitted."""
+        if months is None:
+            return self._read(None)
+        months = list(months)
+        dates = [date for date in self._compacted.parts() if month_name(date) in months]
+        return self._read(dates).where(F.col("month").isin(months))
 
     def admit(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Record and return the distinct rows that no earlier batch held."""
         fresh = rows.select(*self.columns).distinct()
         fresh = fresh.withColumns({"month": month_folder("date"), "batch_id": F.lit(batch_id).cast("bigint")})
         if batch_id == 0:
-            write_table(fresh, self.path, ["month", "batch_id"])
+            self._compacted.commit(fresh, _date_part(), through=0, ring=LEDGER_BATCHES.get(self.spark))
             return self.read()
-        fresh, found = materialize_measured(
-            fresh, "arrivals", months=F.collect_set("month"), dates=F.collect_set("date")
-        )
-        same_dates = F.col("date").isin(list(found["dates"])) | F.col("date").isNull()
-        seen = self.read(found["months"]).where((F.col("batch_id") < batch_id) & same_dates)
+
+        self._last_batch = batch_id - 1
+        notes = self._compacted.notes()
+        if self._last_batch - notes["through"] == notes["ring"]:
+            self._compact(notes)
+        fresh, found = materialize_measured(fresh, "arrivals", dates=F.collect_set(_date_part()))
+        seen = self._read(found["dates"]).where(_date_part().isin(list(found["dates"])))
         unseen = match_rows(fresh, seen.select(*self.columns), self.columns, "left_anti")
-        replace_partitions(unseen, self.path, ["month", "batch_id"])
-        return self.read(found["months"]).where(F.col("batch_id") == batch_id)
+        self._last_batch = batch_id
+        return publish(unseen, self._recent_folders()[-1])
+
+    def _recent_folders(self) -> list[str]:
+        notes = self._compacted.notes()
+        return [f"{self.path}/_recent/{n % notes['ring']}" for n in range(notes["through"] + 1, self._last_batch + 1)]
+
+    def _read(self, dates: Iterable[str] | None) -> DataFrame:
+        """The compacted rows of some dates, and all recent rows."""
+        rows, folders = self._compacted.read(dates), self._recent_folders()
+        return rows.union(self.spark.read.schema(rows.schema).parquet(*folders)) if folders else rows
+
+    def _compact(self, notes: dict) -> None:
+        dates = self._read([]).agg(F.collect_set(_date_part())).first()[0]
+        self._compacted.commit(
+            self._read(dates), _date_part(), keep_others=True, **notes | {"through": self._last_batch}
+        )
+
+
+def with_known_runs(rows: DataFrame, runs: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Join the rows of a batch with their runs. Rows whose run is not known yet wait at ``path`` for a later batch.
+
+    What a batch found is committed, so that it finds the same when it is repeated after more runs have arrived.
+    """
+    joined = CommittedTable(rows.sparkSession, path)
+    if batch_id == 0 or joined.notes()["batch_id"] != batch_id:
+        if batch_id:
+            rows = rows.union(joined.read().where("started_at IS NULL").select(*rows.columns))
+        joined.commit(rows.join(runs, "run_id", "left"), batch_id=batch_id)
+    return joined.read().where("started_at IS NOT NULL")
+
+
+def woken_by(stream: DataFrame, other: DataFrame) -> DataFrame:
+    """The stream, with a batch also when only the other one has news. None of the other's rows are added."""
+    return stream.unionByName(other.where(F.lit(False)).select(), allowMissingColumns=True)

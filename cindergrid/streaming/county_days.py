@@ -11,8 +11,9 @@ from cindergrid.functions.dates import month_folder
 from cindergrid.operators.fires import COUNTY_DAY, fire_reports
 from cindergrid.operators.risk import WEIGHTS, input_extremes, risk_index, risk_table, scaled_inputs
 from cindergrid.schemas import MEASURES, ddl
+from cindergrid.sources.commits import CommittedTable
 from cindergrid.sources.scratch import output_folder
-from cindergrid.sources.sinks import publish, read_like, replace_partitions
+from cindergrid.sources.sinks import no_rows, replace_partitions
 from cindergrid.sources.tables import stream_table
 from cindergrid.sources.upserts import UpsertTable
 from cindergrid.streaming.batches import Ledger, fold_into, run_batches
@@ -72,9 +73,12 @@ def _rewrite(table: UpsertTable, rows: DataFrame, batch_id: int) -> None:
         replace_partitions(rows, table.path, ["month"])
 
 
-def _all_time_extremes(monthly: DataFrame) -> Row:
-    columns = ((end, f"{end}_{name}") for name in WEIGHTS for end in ("min", "max"))
-    return monthly.selectExpr(*(f"{end}({column}) AS {column}" for end, column in columns)).first()
+def _all_time_extremes(monthly: dict[str, dict]) -> dict:
+    """The extremes of all months' extremes. The calendar bounds those."""
+    ends = ((end, f"{end.__name__}_{name}") for name in WEIGHTS for end in (min, max))
+    return {key: end(
+        (month[key] for month in monthly.values() if month[key] is not None), default=None
+    ) for end, key in ends}
 
 
 def stream_fire_county_day(
@@ -136,7 +140,8 @@ def stream_risk_refresh(
     """Keep ``live_risk`` equal to a full refresh over all weather and fires that have arrived.
 
     A batch rescores the months that it touches. The rest of the history is rescored only when an
-    all-time extreme moves, which is found from extremes kept per month.
+    all-time extreme moves, which is found from extremes kept per month. All months of a batch are
+    published in one commit, so a reader never meets two scalings.
     """
     out = output_folder(spark, out_dir)
     reports, forecasts = _report_stream(spark, data_dir), stream_table(spark, data_dir, "county_weather")
@@ -144,7 +149,7 @@ def stream_risk_refresh(
     weather = Ledger(spark, f"{out}/live_risk_weather", forecasts.schema)
     columns = {"date": "date", "geoid": "string", **dict.fromkeys(MEASURES, "double"), "num_fires": "bigint"}
     columns |= dict.fromkeys(("avg_bright", "avg_frp", "risk_index"), "double")
-    risk = UpsertTable(spark, f"{out}/live_risk", ddl({**columns, "month": "string"}), "month")
+    risk = CommittedTable(spark, f"{out}/live_risk")
 
     def joined(months: list[str] | None) -> DataFrame:
         return weather.read(months).join(totals.table.read(months), list(KEY), "left")
@@ -155,19 +160,20 @@ def stream_risk_refresh(
             lambda: totals.add(batch.where("is_fire"), batch_id),
             lambda: weather.admit(batch.where("NOT is_fire"), batch_id),
         )
+        published = risk.notes() if batch_id else {}
+        if published.get("batch_id") == batch_id:
+            return
         months = _touched_months(batch_id, new_fires, new_forecasts)
 
         # A late fire can lower a mean, so a month's extremes are taken anew and not merely widened.
-        monthly, extremes_before = joined(months).groupBy("month").agg(*input_extremes()), None
-        if batch_id > 0:
-            earlier = read_like(monthly, f"{out}/live_risk_extremes/batch_id={batch_id - 1}")
-            monthly = monthly.unionByName(earlier.where(~F.col("month").isin(months)))
-            extremes_before = _all_time_extremes(earlier)
-        extremes = _all_time_extremes(publish(monthly, f"{out}/live_risk_extremes/batch_id={batch_id}"))
-
-        stale = joined(months if extremes == extremes_before else None)
-        rows = risk_table(stale, risk_index(scaled_inputs(extremes)))
-        _rewrite(risk, rows.withColumn("month", month_folder("date")), batch_id)
+        before = published.get("extremes", {})
+        monthly = before | {
+            row.month: row.asDict() for row in joined(months).groupBy("month").agg(*input_extremes()).collect()
+        }
+        extremes = _all_time_extremes(monthly)
+        stale = joined(months if extremes == _all_time_extremes(before) else None)
+        rows = risk_table(stale, risk_index(scaled_inputs(Row(**extremes))))
+        risk.commit(rows, month_folder("date"), keep_others=batch_id > 0, batch_id=batch_id, extremes=monthly)
 
     run_batches(_interleaved(reports, forecasts), f"{out}/checkpoints/live_risk", republish, every)
-    return risk.read().select(*columns)
+    return risk.read() if risk.notes() else no_rows(spark, ddl(columns))

@@ -5,19 +5,20 @@ from pyspark.sql import functions as F
 
 from cindergrid.execution import side_by_side, use_all_cores
 from cindergrid.functions.dates import month_folder
-from cindergrid.operators.runs import RUN_ORDER, weather_runs
+from cindergrid.operators.runs import RUN_ORDER
 from cindergrid.plans.counties import county_list
 from cindergrid.plans.enrichment import county_map, with_positions
+from cindergrid.plans.weather_folder import append_weather_files
 from cindergrid.schemas import FIRE, MEASURES, WEATHER, ddl
-from cindergrid.sources.files import make_folder
+from cindergrid.sources.files import exists, make_folder
 from cindergrid.sources.fire_files import path_day
 from cindergrid.sources.forecast_json import first_day, parse_responses
-from cindergrid.sources.scratch import materialize, output_folder
+from cindergrid.sources.scratch import materialize, output_folder, scratch_path
 from cindergrid.sources.sinks import replace_partitions, write_table
 from cindergrid.sources.tables import read_table, stream_table
 from cindergrid.sources.upserts import UpsertTable
-from cindergrid.sources.weather_csv import check_objects, is_data_object, loadable_rows, stream_drop_folder
-from cindergrid.streaming.batches import fold_into, run_batches
+from cindergrid.sources.weather_csv import check_objects, is_data_object, loadable_rows
+from cindergrid.streaming.batches import fold_into, run_batches, with_known_runs, woken_by
 
 
 def append_weather_objects(events: DataFrame, table: str, every: str | None = None) -> DataFrame:
@@ -50,11 +51,18 @@ def weather_load(
     """Append every newly announced weather CSV to ``loaded_weather``, and ignore other objects.
 
     An object loads whole or, with one bad line, not at all. Nothing is deduplicated: an event that
-    is delivered twice is appended twice. With ``csv_dir``, new files below that folder stand in
-    for ``bucket_events``.
+    is delivered twice is appended twice. With ``csv_dir``, the new and rewritten files below that
+    folder stand in for ``bucket_events``, as in ``weather_folder_load``. One table takes one of the two.
     """
-    events = stream_drop_folder(spark, csv_dir) if csv_dir else stream_table(spark, data_dir, "bucket_events")
-    return append_weather_objects(events, f"{output_folder(spark, out_dir)}/loaded_weather", every)
+    table = f"{output_folder(spark, out_dir)}/loaded_weather"
+    if exists(spark, f"{table}/{'_checkpoint' if csv_dir else '_deliveries'}"):
+        raise ValueError(f"{table} is loaded from {'events' if csv_dir else 'a folder'}")
+    if not csv_dir:
+        return append_weather_objects(stream_table(spark, data_dir, "bucket_events"), table, every)
+    if every:
+        ticks = spark.readStream.format("rate").load()
+        run_batches(ticks, scratch_path(spark, "ticks"), lambda *_: append_weather_files(spark, csv_dir, table), every)
+    return append_weather_files(spark, csv_dir, table).select(*WEATHER)
 
 
 def stream_fire_enrich(
@@ -88,7 +96,8 @@ def stream_forecast_upsert(
     """Keep the newest forecast of each county and day in ``current_forecasts``.
 
     Newest means by the run's start, not by arrival, so a late response never overwrites a newer
-    one. Failed and malformed responses go to ``unusable_responses``.
+    one. Failed and malformed responses go to ``unusable_responses``. A response that arrives before
+    its run waits for it.
     """
     out = output_folder(spark, out_dir)
     counties = county_list(spark, data_dir)
@@ -104,18 +113,19 @@ def stream_forecast_upsert(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         # Each batch reads the runs anew, so that a stream that keeps running knows those started since.
-        runs = weather_runs(read_table(spark, data_dir, "ingest_runs")).select(*RUN_ORDER)
+        runs = read_table(spark, data_dir, "ingest_runs").select(*RUN_ORDER, "job")
         parsed = parse_responses(use_all_cores(batch))
         parsed = materialize(parsed.withColumn("body", F.expr("if(problem IS NULL, NULL, body)")), "responses")
         unusable = parsed.where("problem IS NOT NULL").drop("elements")
         write_table(unusable, f"{out}/unusable_responses/batch_id={batch_id}")
+        known = with_known_runs(parsed.where("problem IS NULL"), runs, f"{out}/waiting_responses", batch_id)
         forecasts = (
-            counties.pair(parsed.join(runs, "run_id"))
+            counties.pair(known.where("job = 'weather'"))
             .select("geoid", *rank, *first_day(F.col("element")), F.lit(1).alias("n_forecasts"))
             .dropna(subset=["geoid", "date"])
         )
         fold_into(table, forecasts.withColumn("month", month_folder("date")), batch_id, newest)
 
-    responses = stream_table(spark, data_dir, "forecast_responses")
+    responses = woken_by(*(stream_table(spark, data_dir, name) for name in ("forecast_responses", "ingest_runs")))
     run_batches(responses, f"{out}/checkpoints/current_forecasts", upsert, every)
     return table.read().select("geoid", "date", "run_id", *MEASURES, "n_forecasts")

@@ -1,22 +1,24 @@
 """Watching the fire feeds: activity per satellite, episodes per county, outages per source."""
 
+import datetime as dt
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cindergrid.functions.dates import epoch_minute, month_folder, seen_at
+from cindergrid.functions.dates import epoch_minute, month_folder, month_name, seen_at
 from cindergrid.operators.fires import COUNTY_DAY, county_number, is_confident
 from cindergrid.operators.ordered import count_before
-from cindergrid.operators.runs import RUN_ORDER, fire_runs, is_answered
-from cindergrid.sources.scratch import output_folder
+from cindergrid.operators.runs import RUN_ORDER, is_answered
+from cindergrid.sources.scratch import materialize_measured, output_folder
 from cindergrid.sources.tables import read_table, stream_table
 from cindergrid.sources.upserts import UpsertTable
-from cindergrid.streaming.batches import Ledger, fold_into, run_batches
+from cindergrid.streaming.batches import Ledger, fold_into, run_batches, with_known_runs, woken_by
 
 SPAN_LENGTH, SPAN_STEP = "24 hours", "6 hours"
 
 # A county's episode ends after a longer pause than this.
 EPISODE_GAP_HOURS = 36
-COUNTY_GROUPS = 8
 
 ATTEMPT_ORDER = [*RUN_ORDER, "fetch_id"]
 
@@ -64,13 +66,14 @@ def _merge_episodes(pieces: DataFrame) -> DataFrame:
     return (
         pieces.withColumn("opens", epoch_minute("first_seen") - busy_until > EPISODE_GAP_HOURS * 60)
         .withColumn("episode", F.count_if("opens").over(order))
-        .groupBy("geoid", "county_group", "episode")
+        .groupBy("geoid", "episode")
         .agg(
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
             F.sum("n_sightings").alias("n_sightings"),
             F.max("max_frp").alias("max_frp"),
         )
+        .withColumn("months", F.concat_ws("_", month_folder("first_seen"), month_folder("last_seen")))
         .drop("episode")
     )
 
@@ -80,7 +83,8 @@ def stream_fire_episodes(
 ) -> DataFrame:
     """Keep each county's episodes of trusted detections, which a pause of over 36 hours ends.
 
-    A late detection can bridge two rows of ``fire_episodes``, which one then replaces.
+    A late detection can bridge two rows of ``fire_episodes``, which one then replaces. The table is filed
+    by the months of an episode's start and end, and a batch rewrites only those near its own dates.
     """
     out = output_folder(spark, out_dir)
     rows = (
@@ -92,7 +96,7 @@ def stream_fire_episodes(
     )
     sightings = Ledger(spark, f"{out}/fire_episodes_ledger", rows.drop("frp").schema)
     schema = "geoid bigint, first_seen timestamp_ntz, last_seen timestamp_ntz, n_sightings bigint, max_frp double"
-    table = UpsertTable(spark, f"{out}/fire_episodes", f"{schema}, county_group int", "county_group")
+    table = UpsertTable(spark, f"{out}/fire_episodes", f"{schema}, months string", "months")
 
     def extend(batch: DataFrame, batch_id: int) -> None:
         # Only new sightings count, but a repeated one may still bring a greater power.
@@ -107,12 +111,21 @@ def stream_fire_episodes(
                 F.count("is_new").alias("n_sightings"),
                 F.max("frp").alias("max_frp"),
             )
-            .withColumn("county_group", F.pmod(F.hash("geoid"), COUNTY_GROUPS))
         )
-        fold_into(table, days, batch_id, _merge_episodes)
+        if batch_id == 0:
+            table.replace(_merge_episodes(days))
+            return
+        days, found = materialize_measured(days, "active-days", dates=F.collect_set("date"))
+        reach = dt.timedelta(days=math.ceil(EPISODE_GAP_HOURS / 24))
+        near = {month_name(date + way * reach) for date in found["dates"] for way in (-1, 1)}
+        spans = (name.split("_") for name in table.partitions())
+        touched = [f"{first}_{last}" for first, last in spans if any(first <= month <= last for month in near)]
+        table.update(
+            batch_id, lambda: _merge_episodes(table.read(touched).drop("months").union(days.drop("date"))), touched
+        )
 
     run_batches(rows, f"{out}/checkpoints/fire_episodes", extend, every)
-    return table.read().drop("county_group")
+    return table.read().drop("months")
 
 
 def _outages(attempts: DataFrame) -> DataFrame:
@@ -138,16 +151,16 @@ def stream_source_outages(
     """Keep each satellite source's runs of failed downloads in ``source_outages``, open ones included.
 
     A late success can split an outage, so a batch reworks its sources from its earliest attempt on.
+    A fetch that arrives before its run waits for it.
     """
     out = output_folder(spark, out_dir)
     fetches = stream_table(spark, data_dir, "fire_fetches").withColumn("is_down", ~is_answered())
     fetches = fetches.select("source", "run_id", "fetch_id", "is_down")
 
-    def attempts(batch: DataFrame) -> DataFrame:
-        runs = fire_runs(read_table(spark, data_dir, "ingest_runs"))
-        return batch.join(runs.select(*RUN_ORDER, F.col("started_at").cast("date").alias("date")), "run_id")
+    def runs() -> DataFrame:
+        return read_table(spark, data_dir, "ingest_runs").selectExpr(*RUN_ORDER, "job", "date(started_at) AS date")
 
-    ledger = Ledger(spark, f"{out}/source_outages_ledger", attempts(fetches).schema)
+    ledger = Ledger(spark, f"{out}/source_outages_ledger", fetches.join(runs(), "run_id").drop("job").schema)
     first_type = "struct<started_at: timestamp_ntz, run_id: bigint, fetch_id: bigint>"
     schema = f"source string, first {first_type}, n_failures bigint, recovered_at timestamp_ntz, source_hash bigint"
     table = UpsertTable(spark, f"{out}/source_outages", schema, "source_hash")
@@ -163,13 +176,15 @@ def stream_source_outages(
         return _outages(recent).unionByName(stored.where(is_settled).drop("earliest"))
 
     def track(batch: DataFrame, batch_id: int) -> None:
-        new = ledger.admit(attempts(batch), batch_id)
+        attempts = with_known_runs(batch, runs(), f"{out}/waiting_fetches", batch_id).where("job = 'fire'")
+        new = ledger.admit(attempts, batch_id)
         if batch_id:
             table.update(batch_id, lambda: reworked(new))
         else:
             table.replace(_outages(new))
 
-    run_batches(fetches, f"{out}/checkpoints/source_outages", track, every)
+    woken = woken_by(fetches, stream_table(spark, data_dir, "ingest_runs"))
+    run_batches(woken, f"{out}/checkpoints/source_outages", track, every)
     return table.read().selectExpr(
         "source", "first.run_id AS first_run_id", "first.started_at AS down_at", "n_failures", "recovered_at"
     )

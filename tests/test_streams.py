@@ -1,19 +1,37 @@
 """Streams end in the same table whatever the order of arrival, the batching and the stops."""
 
+import json
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cindergrid.schemas import MEASURES
-from cindergrid.settings import BATCH_BYTES
+from cindergrid.settings import BATCH_BYTES, LEDGER_BATCHES
+from cindergrid.sources.commits import CommittedTable, Manifest
 from cindergrid.streaming import batches, county_days, loads, monitoring
 from tests.odd_data import odd_rows
 from tests.stated_results import STATED_RESULTS
-from tests.support import assert_same, day, detection, fetch, files_in, forecast, moment, rows_of, run, run_sql
+from tests.support import (
+    assert_same,
+    day,
+    detection,
+    element,
+    fetch,
+    files_in,
+    forecast,
+    gazetteer,
+    moment,
+    response,
+    rows_of,
+    run,
+    run_sql,
+    stop,
+)
 
 STREAMED_TABLES = {
     loads.weather_load: ["bucket_events"],
@@ -42,6 +60,7 @@ def test_shuffled_deliveries_with_stops(spark, tables, out, configure, monkeypat
             patch.setattr(batches, "scratch_scope", stop_after_the_writes)
             job(spark, tables.dir, out)
 
+    configure(LEDGER_BATCHES.key, 2)
     rows, streamed = odd_rows(), STREAMED_TABLES[job]
     for name in rows:
         random.Random(5).shuffle(rows[name])
@@ -101,7 +120,85 @@ def test_history_is_rescored_only_when_an_extreme_moves(spark, tables, out):
 
     tables.add("fire_detections", [detection()]).add("county_weather", [forecast(**dict.fromkeys(MEASURES, 10.0))])
     assert june_score(0.0, 2) == 0.4
-    june = files_in(f"{out}/live_risk/month=2025-06")
+    june = files_in(f"{out}/live_risk/_parts/part=2025-06")
     assert june_score(5.0, 40) == 0.4
-    assert files_in(f"{out}/live_risk/month=2025-06") == june
+    assert june and files_in(f"{out}/live_risk/_parts/part=2025-06") == june
     assert june_score(20.0, 41) == 0.3
+
+
+@contextmanager
+def stopped_before_the_commit_of(monkeypatch, note: str):
+    """Lets a table whose commits carry that note write all its files, and stops before its manifest."""
+    write = Manifest.write
+
+    def write_others(manifest: Manifest, **fields) -> None:
+        (stop if note in fields.get("notes", {}) else write)(manifest, **fields)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        patch.setattr(Manifest, "write", write_others)
+        yield
+
+
+def test_a_stopped_rescale_leaves_the_whole_old_table(spark, tables, out, monkeypatch):
+    def weather(level: float, *dates: int) -> list[dict]:
+        return [forecast(date=day(date), **dict.fromkeys(MEASURES, level)) for date in dates]
+
+    def scores() -> list[tuple]:
+        return rows_of(CommittedTable(spark, f"{out}/live_risk").read().dropna(), "risk_index")
+
+    tables.add("fire_detections", [detection(acq_date=day(date)) for date in (1, 40, 70)])
+    county_days.stream_risk_refresh(
+        spark, tables.add("county_weather", weather(10.0, 1, 40, 70) + weather(0.0, 2)).dir, out
+    )
+    with stopped_before_the_commit_of(monkeypatch, "extremes"):
+        county_days.stream_risk_refresh(spark, tables.add("county_weather", weather(20.0, 71)).dir, out)
+    assert scores() == [(0.4,)] * 3
+    county_days.stream_risk_refresh(spark, tables.dir, out)
+    assert scores() == [(0.3,)] * 3
+
+
+def test_many_batches_and_a_stopped_compaction_leave_few_folders(spark, tables, out, configure, monkeypatch):
+    def deliver(numbers: range) -> list[tuple]:
+        for number in numbers:
+            tables.add("fire_detections", [detection(frp=float(number)), detection(frp=float(number // 2))])
+        return rows_of(county_days.stream_fire_county_day(spark, tables.dir, out), "num_fires")
+
+    def folders() -> set[Path]:
+        return {path for path in Path(out).rglob("*") if path.is_dir()}
+
+    configure(BATCH_BYTES.key, 1)
+    configure(LEDGER_BATCHES.key, 2)
+    with stopped_before_the_commit_of(monkeypatch, "through"):
+        deliver(range(1))
+    assert deliver(range(1, 3)) == [(3,)]
+    with stopped_before_the_commit_of(monkeypatch, "through"):
+        deliver(range(3, 4))
+    assert deliver(range(4, 5)) == [(5,)]
+    settled = folders()
+    assert deliver(range(5, 9)) == [(9,)]
+    assert folders() == settled
+
+
+def test_only_episodes_near_a_batch_are_rewritten(spark, tables, out):
+    def episodes(*dates: int) -> list[tuple]:
+        tables.add("fire_detections", [detection(acq_date=day(date)) for date in dates])
+        return rows_of(monitoring.stream_fire_episodes(spark, tables.dir, out), "first_seen", "n_sightings")
+
+    episodes(5, 61)
+    june = files_in(f"{out}/fire_episodes/months=2025-06_2025-06")
+    assert episodes(62) == [(moment(5, 12), 1), (moment(61, 12), 2)]
+    assert june and files_in(f"{out}/fire_episodes/months=2025-06_2025-06") == june
+
+
+def test_rows_that_arrive_before_their_run_wait_for_it(spark, tables, out):
+    def n_rows() -> list[int]:
+        return [job(spark, tables.dir, out).count() for job in (
+            monitoring.stream_source_outages, loads.stream_forecast_upsert
+        )]
+
+    tables.add("gazetteer_lines", gazetteer("AA\t00001\tAlder\t1\t1"))
+    tables.add("fire_fetches", [fetch(1, 1, "A", http_status=500)])
+    tables.add("forecast_responses", [response(1, 2, 1, json.dumps([element(1, 1, day(1), 70)]))])
+    assert n_rows() == [0, 0]
+    tables.add("ingest_runs", [run(1, "fire", moment(1)), run(2, "weather", moment(1))])
+    assert n_rows() == [1, 1]
