@@ -1,15 +1,28 @@
 """The command line: ``python -m cindergrid <job> --data <folder> [--out <folder>]``."""
 
 import argparse
+import datetime as dt
 import inspect
 import logging
+import sys
 from collections.abc import Sequence
 
-from cindergrid.functions.dates import resolve_day
+from pyspark.sql import SparkSession
+
+from cindergrid.functions.dates import ALL_DAYS, resolve_day
 from cindergrid.jobs import IMPORTS, JOBS
+from cindergrid.plans.fire_intake import fire_ingest
+from cindergrid.plans.verdicts import stored_verdict
+from cindergrid.plans.weather_intake import weather_ingest
 from cindergrid.session import build_session
+from cindergrid.sources.scratch import output_folder, scratch_scope
 from cindergrid.sources.sinks import write_table
 
+log = logging.getLogger("cindergrid")
+
+# The jobs that take in a daily download, whose outcome decides their exit code.
+DOWNLOADS = {fire_ingest: "fire", weather_ingest: "weather"}
+
 # The help of each job parameter that becomes an option.
 OPTIONS = {
     "day": "the day to run as yyyy-MM-dd, or 'all' (default: yesterday in UTC)",
@@ -35,22 +48,39 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _tell_outcome(spark: SparkSession, out_dir: str, download: str, day: dt.date) -> None:
+    """Log how the day's last download ended, and exit with an error if it failed wholly."""
+    verdict = stored_verdict(spark, out_dir, download, day)
+    if verdict is None:
+        log.warning("there is no %s download for %s", download, day)
+        return
+    log.info("%s download for %s: status %d, failed: %s", download, day, verdict.status, verdict.failed_units)
+    if verdict.exit_failure:
+        sys.exit(f"the last {download} download for {day} failed")
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job. A report, which publishes nothing itself, is saved as ``<out>/<job>``."""
     parser = _parser()
     options = vars(parser.parse_args(argv))
     job, data_dir, out_dir = (options.pop(name) for name in ("job", "data", "out"))
     try:
-        resolve_day(options.get("day"))
+        day = resolve_day(options.get("day", ALL_DAYS))
     except ValueError as error:
         parser.error(str(error))
+    if day:
+        options["day"] = day
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("cindergrid").setLevel(logging.INFO)
+    log.setLevel(logging.INFO)
 
     spark = build_session(f"cindergrid {job.__name__}")
-    if not out_dir:
-        job(spark, data_dir, **options).show()
-    elif "out_dir" in inspect.signature(job).parameters:
-        job(spark, data_dir, out_dir, **options)
-    else:
-        write_table(job(spark, data_dir, **options), f"{out_dir}/{job.__name__}")
+    publishes = "out_dir" in inspect.signature(job).parameters
+    with scratch_scope(spark):
+        out = output_folder(spark, out_dir)
+        result = job(spark, data_dir, out, **options) if publishes else job(spark, data_dir, **options)
+        if not out_dir:
+            result.show()
+        elif not publishes:
+            write_table(result, f"{out}/{job.__name__}")
+        if day and job in DOWNLOADS:
+            _tell_outcome(spark, out, DOWNLOADS[job], day)

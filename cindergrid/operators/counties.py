@@ -62,11 +62,16 @@ class CountyList:
         remaining = self.size - (batch_no.cast("bigint") - 1) * BATCH_SIZE
         return F.when(batch_no.between(1, self.n_batches), F.least(remaining, F.lit(BATCH_SIZE))).otherwise(0)
 
+    def batch_label(self, batch_no: Column) -> Column:
+        """The places in the list of a batch's first and last county."""
+        before = (batch_no.cast("bigint") - 1) * BATCH_SIZE
+        return F.format_string("counties %d–%d", before + 1, before + self.batch_size(batch_no))
+
     def batches(self) -> DataFrame:
         """One row per batch: its ``label`` and its counties' ids and coordinates in list order."""
         batch_no = F.ceil(F.col("list_no") / BATCH_SIZE).cast("int")
         batches = self.rows.groupBy(batch_no.alias("batch_no")).agg(
-            F.format_string("counties %d–%d", F.min("list_no"), F.max("list_no")).alias("label"),
+            self.batch_label(F.min(batch_no)).alias("label"),
             F.sort_array(F.collect_list(F.struct("list_no", "geoid", "lat", "lon"))).alias("members"),
         )
         arrays = ["members.geoid AS geoids", "members.lat AS latitudes", "members.lon AS longitudes"]

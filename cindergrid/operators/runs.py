@@ -30,7 +30,7 @@ def with_run_day(runs: DataFrame) -> DataFrame:
 
 
 def fire_runs(runs: DataFrame) -> DataFrame:
-    return with_run_day(runs.where(F.col("job") == "fire")).select(*RUN_ORDER, "run_date")
+    return with_run_day(runs.where(F.col("job") == "fire")).select(*RUN_ORDER, "run_day", "run_date")
 
 
 def weather_runs(runs: DataFrame) -> DataFrame:
@@ -74,3 +74,16 @@ def with_outcome(report: DataFrame) -> DataFrame:
     """Spell out each run's ``status`` as its ``outcome``."""
     names = F.map_from_arrays(F.lit(list(STATUS.values())), F.lit(list(STATUS)))
     return report.withColumn("outcome", names[F.col("status")])
+
+
+def day_verdicts(job: str, report: DataFrame) -> DataFrame:
+    """One row per ``run_day`` of a job's runs, whose ``status`` and ``failed_units`` are those of the last."""
+    has_failed = F.col("status") == STATUS["failure"]
+    days = report.groupBy("run_day").agg(
+        F.count("*").alias("n_runs"),
+        F.max(F.struct(*RUN_ORDER, "status", "failed_units")).alias("last"),
+        F.max(F.when(~has_failed, F.struct(*RUN_ORDER)))["run_id"].alias("last_good_run_id"),
+    )
+    last = (f"last.{name}" for name in ("run_id", "status", "failed_units"))
+    verdicts = days.select(F.lit(job).alias("job"), "run_day", "n_runs", *last, "last_good_run_id")
+    return verdicts.withColumn("exit_failure", has_failed)

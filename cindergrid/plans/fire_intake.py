@@ -37,21 +37,26 @@ def _outcomes(runs: DataFrame, fetches: DataFrame) -> DataFrame:
         # An outer join could not split a run with very many fetches; an inner one and a union can.
         fetches.join(runs, "run_id")
         .unionByName(runs, allowMissingColumns=True)
-        .groupBy("run_id", "run_date")
+        .groupBy(*runs.columns)
         .agg(
             F.count_if(has_landed()).alias("n_landed"),
             F.count_if(failed).alias("n_failed"),
-            F.sort_array(F.collect_list(F.when(failed, F.col("source")))).alias("failed_sources"),
+            F.sort_array(F.collect_list(F.when(failed, F.col("source")))).alias("failed_units"),
         )
     )
     status = run_status(F.expr("run_date IS NULL OR (n_failed > 0 AND n_landed = 0)"), F.col("n_failed") > 0)
     return counts.withColumn("status", status)
 
 
+def fire_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fire run with its ``status``, and its failed sources as ``failed_units``."""
+    return _outcomes(*_runs_and_fetches(spark, data_dir))
+
+
 def fire_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None, day: Day = ALL_DAYS) -> DataFrame:
     """Store the newest successful download of each day and satellite source.
 
-    The raw text goes to ``fire_files`` and replaces only its own day and source, so a failed source
+    The exact text goes to ``fire_files`` and replaces only its own day and source, so a failed source
     neither stops the others nor removes an earlier copy. Runs with an invalid day land nothing.
     ``fire_ingest_report`` tells how each run ended. ``day=None`` means yesterday in UTC.
     """
@@ -60,10 +65,9 @@ def fire_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     runs, fetches = _runs_and_fetches(spark, data_dir)
     if run_date:
         runs = runs.where(F.col("run_date") == run_date)
-    files = current_files(runs, fetches)
-    side_by_side(
+    files, _ = side_by_side(
         spark,
-        lambda: write_fire_files(files, f"{out}/{FIRE_FILES}"),
+        lambda: write_fire_files(current_files(runs, fetches), f"{out}/{FIRE_FILES}"),
         lambda: write_report(with_outcome(_outcomes(runs, fetches)), f"{out}/fire_ingest_report", run_date),
     )
     return files
@@ -75,7 +79,9 @@ def fire_ingest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     The status is 200 without failures, 207 if some sources landed and others failed, and 500 if
     all failed or the day asked for is no real date.
     """
-    return _outcomes(*_runs_and_fetches(spark, data_dir))
+    return fire_run_report(spark, data_dir).selectExpr(
+        "run_id", "run_date", "n_landed", "n_failed", "failed_units AS failed_sources", "status"
+    )
 
 
 def fire_day_scan(

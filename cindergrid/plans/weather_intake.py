@@ -48,7 +48,7 @@ def _run_report(runs: DataFrame, responses: DataFrame, counties: CountyList) ->
         runs.join(answers, "run_id", "left")
         .fillna({"n_rows": 0})
         .withColumn("failed_batches", F.array_except(counties.batch_numbers(), F.coalesce("answered", F.array())))
-        .withColumn("status", status)
+        .withColumns({"failed_units": F.transform("failed_batches", counties.batch_label), "status": status})
         .drop("answered")
     )
 
@@ -59,7 +59,8 @@ def _stored_runs(report: DataFrame) -> DataFrame:
     return report.where("store_ok AND n_rows > 0").groupBy("run_day").agg(last).select("run_day", "last.*")
 
 
-def _all_runs_report(spark: SparkSession, data_dir: str, counties: CountyList) -> DataFrame:
+def weather_run_report(spark: SparkSession, data_dir: str, counties: CountyList) -> DataFrame:
+    """Every weather run with its ``status``, and the labels of its failed batches as ``failed_units``."""
     # Counting elements needs none of their measures, and the parser skips those faster than it reads them.
     responses = parse_responses(_responses(spark, data_dir), POSITION_FIELDS)
     return _run_report(weather_runs(read_table(spark, data_dir, "ingest_runs")), responses, counties)
@@ -130,7 +131,7 @@ def weather_ingest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     The status is 500 if the run has no rows or could not store them, 207 if some batch failed or
     went unanswered, and otherwise 200.
     """
-    report = _all_runs_report(spark, data_dir, county_list(spark, data_dir))
+    report = weather_run_report(spark, data_dir, county_list(spark, data_dir))
     return report.select("run_id", "run_day", "n_rows", "failed_batches", "status")
 
 
@@ -218,7 +219,7 @@ def ingest_backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     fetches = read_table(spark, data_dir, "fire_fetches").where(F.col("source").isin(*FIRE_SOURCES))
     fire_files = landings(fire_runs(runs), fetches).selectExpr("run_date", "source AS unit", "1L AS n_rows").distinct()
-    weather_files = _stored_runs(_all_runs_report(spark, data_dir, counties)).select(
+    weather_files = _stored_runs(weather_run_report(spark, data_dir, counties)).select(
         to_date(F.col("run_day")).alias("run_date"), F.lit("weather").alias("unit"), "n_rows"
     )
     tries = with_run_day(runs).groupBy("run_date", "job").agg(F.count("*").alias("n_runs"))

@@ -7,7 +7,7 @@ import pytest
 
 from cindergrid.cli import main
 from cindergrid.jobs import IMPORTS, JOBS
-from tests.support import GAZETTEER_HEADER, stored, text_in
+from tests.support import GAZETTEER_HEADER, day, fetch, gazetteer, moment, run, stored, text_in
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -44,3 +44,21 @@ def test_a_mistyped_day_is_a_usage_error(odd_dir, capsys):
     with pytest.raises(SystemExit):
         main(["fire_enrich", "--data", odd_dir, "--day", "06/01/2025"])
     assert "yyyy-MM-dd" in capsys.readouterr().err
+
+
+def test_the_last_download_of_the_day_decides_the_exit_code(tables, out, caplog):
+    options = ["--data", tables.dir, "--out", out, "--day", str(day(1))]
+    tables.add("ingest_runs", [run(1, "fire", moment(2))])
+    tables.add("fire_fetches", [fetch(1, 1, "A", body="kept"), fetch(2, 1, "B", http_status=503)])
+    main(["fire_ingest", *options])
+    assert "status 207, failed: ['B']" in caplog.text
+
+    tables.add("ingest_runs", [run(2, "fire", moment(2, 7)), run(3, "weather", moment(2))])
+    tables.add(
+        "fire_fetches", [fetch(3, 2, "A", store_ok=False)]
+    ).add("gazetteer_lines", gazetteer("AA\t1\tAlder\t1\t1"))
+    for job in ("fire_ingest", "weather_ingest"):
+        with pytest.raises(SystemExit, match="failed"):
+            main([job, *options])
+    assert "status 500, failed: ['counties 1–1']" in caplog.text
+    assert text_in(f"{out}/fire_files") == "kept"
