@@ -14,7 +14,9 @@ from cindergrid.plans import (
     risk,
     risk_evaluation,
     risk_reports,
+    verdicts,
     weather,
+    weather_folder,
     weather_intake,
 )
 from cindergrid.streaming import county_days, loads, monitoring
@@ -38,10 +40,13 @@ JOBS = (
     weather_intake.forecast_realign,
     weather_intake.weather_load_audit,
     weather_intake.ingest_backfill_plan,
+    weather_folder.weather_folder_load,
+    verdicts.ingest_day_verdict,
     enrichment.fire_enrich,
     enrichment.fire_fallback_audit,
     enrichment.fire_county_restate,
     enrichment.approx_county_lookup,
+    enrichment.county_overlap_audit,
     maintenance.fire_table_load,
     maintenance.weather_merge,
     maintenance.fire_county_day_merge,
@@ -76,7 +81,9 @@ JOBS = (
     fire_activity.county_hops_to_fire,
     fire_activity.approx_fire_power_quantiles,
     fire_activity.approx_burning_cells,
+    fire_activity.fire_season_calendar,
     fire_events.fire_events,
+    fire_events.fire_ignitions,
     fire_events.fire_event_growth,
     fire_events.fire_event_perimeters,
     weather.weather_dryness,

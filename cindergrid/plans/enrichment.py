@@ -1,6 +1,7 @@
 """Giving detections their county."""
 
 import logging
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,13 @@ from cindergrid.functions.parsing import coordinate
 from cindergrid.operators.county_map import CountyMap
 from cindergrid.operators.fires import county_number
 from cindergrid.operators.nearest_border import TIE_DEGREES
+from cindergrid.operators.overlaps import count_on_shared_ground, shared_ground
+from cindergrid.operators.shapes import feature_edges, usable_features
 from cindergrid.schemas import FIRE, LANDED_FIRE
+from cindergrid.settings import BROADCAST_BYTES
+from cindergrid.sources.files import edition_of
 from cindergrid.sources.fire_files import FireFiles, path_day
-from cindergrid.sources.scratch import materialize, output_folder
+from cindergrid.sources.scratch import materialize, output_folder, outside_any_scope
 from cindergrid.sources.sinks import read_like, replace_day, replace_partitions, write_report, write_table
 from cindergrid.sources.tables import read_table
 
@@ -26,15 +31,31 @@ BORDER_LATTICE = 512
 # About what a detection takes up in a Parquet file.
 BYTES_PER_DETECTION = 20
 
+# Counties that share no more square degrees than this only touch.
+LEAST_OVERLAP = 1e-9
+
 ENRICHED_FIRES = "enriched_fires"
 
 log = logging.getLogger(__name__)
 
 
+@lru_cache(maxsize=8)
+def _indexed_borders(
+    spark: SparkSession, data_dir: str, n_lookups: int, lattice: int | None, edition: tuple
+) -> CountyMap:
+    with outside_any_scope():
+        return CountyMap(read_table(spark, data_dir, "county_shapes"), n_lookups, lattice)
+
+
 def county_map(data_dir: str, detections: DataFrame, lattice: int | None = None) -> CountyMap:
-    """The borders in ``data_dir``, indexed as finely as pays off for that many detections."""
-    shapes = read_table(detections.sparkSession, data_dir, "county_shapes")
-    return CountyMap(shapes, input_bytes(detections) // BYTES_PER_DETECTION, lattice)
+    """The borders in ``data_dir``, indexed as finely as pays off for about that many detections.
+
+    The stored index serves all jobs of the session, until the border files or the broadcast limit change.
+    """
+    spark = detections.sparkSession
+    n_lookups = 1 << (input_bytes(detections) // BYTES_PER_DETECTION).bit_length()
+    edition = edition_of(spark, read_table(spark, data_dir, "county_shapes").inputFiles()), BROADCAST_BYTES.get(spark)
+    return _indexed_borders(spark, str(data_dir), n_lookups, lattice, edition)
 
 
 def with_positions(landed: DataFrame) -> DataFrame:
@@ -139,3 +160,30 @@ def approx_county_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     moved = {"exact": F.struct(*POSITION), **{name: snapped(name, POSITION_LATTICE) for name in POSITION}}
     return counties.assign(positions.withColumns(moved)).select("exact.*", "county_geoid", "n_rows")
+
+
+def county_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find ground that two counties' borders both claim, and count the landed detections on it.
+
+    The lookup gives those to the smaller id. ``overlap_deg2`` is the shared area in square degrees, and
+    ``share`` and ``other_share`` are its part of either county. A common border is no overlap.
+    """
+    pair = ["geoid", "other_geoid"]
+    edges = feature_edges(usable_features(read_table(spark, data_dir, "county_shapes")))
+    strips = materialize(shared_ground(edges), "shared-ground")
+    areas = strips.groupBy(*pair).agg(F.sum("area").alias("overlap_deg2"))
+    whole = areas.where("geoid = other_geoid").drop("other_geoid")
+    counts = count_on_shared_ground(_landed_positions(spark, data_dir), strips.where("geoid != other_geoid"), edges)
+    return (
+        areas.where((F.col("geoid") != F.col("other_geoid")) & (F.col("overlap_deg2") > LEAST_OVERLAP))
+        .join(whole.toDF("geoid", "area"), "geoid")
+        .join(whole.toDF("other_geoid", "other_area"), "other_geoid")
+        .join(counts, pair, "left")
+        .selectExpr(
+            *pair,
+            "overlap_deg2",
+            "overlap_deg2 / area AS share",
+            "overlap_deg2 / other_area AS other_share",
+            "coalesce(n_rows, 0) AS n_rows",
+        )
+    )

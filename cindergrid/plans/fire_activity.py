@@ -50,6 +50,9 @@ QUANTILE_ACCURACY = 2000
 GROUND_CELLS_PER_DEGREE = 256
 SKETCH_BITS = 14
 
+# The percentage of a year's fires by which its season starts, is half over, and ends.
+SEASON_MARKS = {"season_start": 10, "season_middle": 50, "season_end": 90}
+
 
 def _detections(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fire_detections")
@@ -234,3 +237,28 @@ def approx_burning_cells(spark: SparkSession, data_dir: str, out_dir: str | None
         {"county_month": ["geoid", "month_start"], "county": ["geoid"], "month": ["month_start"], "all": []},
         F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("n_cells"),
     )
+
+
+def fire_season_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each county and calendar year when its fire season starts, peaks and ends.
+
+    The marks are the first dates by which 10%, 50% and 90% of the year's fires have occurred. The peak is
+    the earliest run of seven days with the most fires of that year.
+    """
+    fires = counted_fires(_detections(spark, data_dir)).where("geoid IS NOT NULL")
+    year = Window.partitionBy("geoid", "fire_year")
+    by_date = year.orderBy(F.unix_date("date"))
+    days = fires.groupBy(*COUNTY_DAY, F.year("date").alias("fire_year")).count()
+    days = days.withColumns(
+        {
+            "n_fires": F.sum("count").over(year),
+            "so_far": F.sum("count").over(by_date),
+            "in_week": F.sum("count").over(by_date.rangeBetween(-6, 0)),
+        }
+    )
+    marks = (f"min(if(100 * so_far >= {part} * n_fires, date, NULL)) AS {name}" for name, part in SEASON_MARKS.items())
+    return days.groupBy("geoid", "fire_year", "n_fires").agg(
+        *map(F.expr, marks),
+        F.expr("min_by(date, struct(-in_week, date)) AS peak_week_end"),
+        F.max("in_week").alias("peak_week_fires"),
+    )

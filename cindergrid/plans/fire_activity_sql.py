@@ -88,3 +88,18 @@ SELECT month_start, geoid, count(*) AS n_counties, sum(x)::BIGINT AS n_fires,
 FROM (({NEIGHBORS}) UNION ALL SELECT geoid, geoid FROM counties) JOIN counts USING (neighbor_geoid)
 GROUP BY month_start, geoid, mean, deviation, n_all HAVING n_fires > 0
 """
+
+SEASON_CALENDAR = f"""
+WITH days AS (SELECT geoid, year(date)::INT AS fire_year, date, num_fires FROM ({FIRE_DAYS}) WHERE geoid IS NOT NULL),
+counted AS (
+    SELECT geoid, fire_year, d.date, sum(o.num_fires)::BIGINT AS n_fires,
+           sum(o.num_fires) FILTER (o.date <= d.date) AS so_far,
+           (sum(o.num_fires) FILTER (o.date BETWEEN d.date - 6 AND d.date))::BIGINT AS in_week
+    FROM days d JOIN days o USING (geoid, fire_year) GROUP BY ALL
+)
+SELECT geoid, fire_year, n_fires, min(date) FILTER (10 * so_far >= n_fires) AS season_start,
+       min(date) FILTER (2 * so_far >= n_fires) AS season_middle,
+       min(date) FILTER (10 * so_far >= 9 * n_fires) AS season_end,
+       first(date ORDER BY in_week DESC, date) AS peak_week_end, max(in_week) AS peak_week_fires
+FROM counted GROUP BY geoid, fire_year, n_fires
+"""

@@ -23,6 +23,8 @@ from cindergrid.plans import (
     risk_reports,
     risk_reports_sql,
     risk_sql,
+    verdicts,
+    verdicts_sql,
     weather,
     weather_intake,
     weather_intake_sql,
@@ -80,6 +82,8 @@ STATED_RESULTS = {
     fire_activity.fire_neighbor_exposure: fire_activity_sql.NEIGHBOR_EXPOSURE,
     fire_activity.fire_hot_spots: fire_activity_sql.HOT_SPOTS,
     fire_activity.county_hops_to_fire: fire_activity_sql.HOPS_TO_FIRE,
+    fire_activity.fire_season_calendar: fire_activity_sql.SEASON_CALENDAR,
+    verdicts.ingest_day_verdict: verdicts_sql.DAY_VERDICTS,
     fire_events.fire_events: fire_events_sql.EVENTS,
     weather.weather_dryness: weather_sql.DRYNESS,
     weather.weather_anomalies: weather_sql.ANOMALIES,
