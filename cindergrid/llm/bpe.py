@@ -171,6 +171,13 @@ def _token_bytes(text: str) -> pa.Array:
     return pa.array([bytes(map(alphabet.get, t)) if alphabet.keys() >= set(t) else t.encode() for t in listed])
 
 
+def _texts_of(lists: pa.ListArray, token_bytes: pa.Array) -> pa.Array:
+    ids = np.minimum(lists.flatten().fill_null(-1).to_numpy().view(np.uint32), len(token_bytes) - 1)
+    bounds = bounds_of(pc.list_value_length(lists).fill_null(0))
+    joined = pc.binary_join(pa.ListArray.from_arrays(bounds, token_bytes.take(ids)), b"")
+    return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
+
+
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``token_ids``, which is empty for a null or empty text.
 
@@ -187,12 +194,18 @@ def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
     Null lists, null ids and unknown ids give no text. Bytes that form no character become U+FFFD.
     """
     token_bytes = PerWorker(rows.sparkSession, _checked_definition(tokenizer_path), _token_bytes)
+    decoded = sliced_udf(lambda lists: _texts_of(lists, token_bytes.get()), "string")
+    return rows.withColumn("decoded", decoded(F.col("token_ids").cast("array<int>")))
+
+
+def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``decode`` after ``encode``, in one pass. Given the two apart, Spark would encode once for each column."""
+    codec = PerWorker(docs.sparkSession, _checked_definition(tokenizer_path), lambda d: (_encoder(d), _token_bytes(d)))
 
-    def texts_of(lists: pa.ListArray) -> pa.Array:
-        tokens = token_bytes.get()
-        ids = np.minimum(lists.flatten().fill_null(-1).to_numpy().view(np.uint32), len(tokens) - 1)
-        bounds = bounds_of(pc.list_value_length(lists).fill_null(0))
-        joined = pc.binary_join(pa.ListArray.from_arrays(bounds, tokens.take(ids)), b"")
-        return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
+    def both(texts: pa.Array) -> pa.StructArray:
+        encoder, token_bytes = codec.get()
+        lists = encoder.encode(texts)
+        return pa.StructArray.from_arrays([lists, _texts_of(lists, token_bytes)], ["token_ids", "decoded"])
 
-    return rows.withColumn("decoded", sliced_udf(texts_of, "string")(F.col("token_ids").cast("array<int>")))
+    result = sliced_udf(both, "struct<token_ids: array<int>, decoded: string>", TEXT_BYTES)(whole_text())
+    return docs.withColumns({"token_ids": result["token_ids"], "decoded": result["decoded"]})

@@ -60,8 +60,7 @@ def document_shards(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_path: str = BYTE_TOKENIZER) -> DataFrame:
     """Encode and decode every document, and report the number of ids and the checksums of both results."""
-    decoded = bpe.decode(bpe.encode(read_documents(spark, data_dir), tokenizer_path), tokenizer_path)
-    return decoded.select(
+    return bpe.round_trip(read_documents(spark, data_dir), tokenizer_path).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         _sha256_of_list(F.col("token_ids")).alias("ids_sha256"),
