@@ -131,8 +131,8 @@ def _bitmaps(lines: DataFrame, similarity: Similarity) -> DataFrame:
     distinct = runs.groupBy("line_id").agg(F.explode(F.array_distinct(F.flatten(F.collect_list(F.array(*HASHES))))))
     bits = distinct.selectExpr("line_id", f"pmod(col >> 6, {BITMAP_WORDS}) AS word", "1L << int(col & 63) AS bit")
     words = bits.groupBy("line_id", "word").agg(F.count("*").alias("size"), F.bit_xor("bit").alias("bits"))
-    bitmap = ", ".join(f"bit_or(if(word = {word}, bits, 0))" for word in range(BITMAP_WORDS))
-    return words.groupBy("line_id").agg(F.sum("size").alias("size"), F.expr(f"array({bitmap}) AS bitmap"))
+    bitmap = ", ".join(f"bit_or(if(word = {word}, bits, 0)) AS word_{word}" for word in range(BITMAP_WORDS))
+    return words.groupBy("line_id").agg(F.sum("size").alias("size"), F.expr(f"struct({bitmap}) AS bitmap"))
 
 
 def _open_pairs(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -146,15 +146,18 @@ def _open_pairs(members: DataFrame, texts: DataFrame, similarity: Similarity) ->
     mixed = stored_lookup(buckets.where("n_roots > 1"), "mixed-buckets", "bucket").join(members, "inner")
     bitmaps = _bitmaps(texts.join(mixed.select("line_id"), "line_id", "left_semi"), similarity)
     mixed = stored_lookup(bitmaps, "bitmaps", "line_id", weight=F.lit(BITMAP_WORDS // 4)).join(mixed, "inner")
-    searches = mixed.where("root != largest").selectExpr("bucket", "struct(line_id, root, size, bitmap) AS other")
+    searches = mixed.where("root != largest").selectExpr(
+        "bucket", "struct(line_id, root, size) AS other", "bitmap AS other_bitmap"
+    )
     searches = stored_lookup(searches, "searching-lines", "bucket", weight=F.lit(BITMAP_WORDS // 4))
 
-    differing = " + ".join(f"bit_count(bitmap[{word}] ^ other.bitmap[{word}])" for word in range(BITMAP_WORDS))
-    allowed = (1 - similarity.threshold) / (1 + similarity.threshold) + ROUNDING
+    differing = " + ".join(f"bit_count(bitmap.word_{n} ^ other_bitmap.word_{n})" for n in range(BITMAP_WORDS))
+    allowed = F.expr("size + other.size") * ((1 - similarity.threshold) / (1 + similarity.threshold) + ROUNDING)
     return (
         searches.join(mixed, "inner")
         .where("root = largest OR root > other.root")
-        .where(F.expr(differing) <= allowed * F.expr("size + other.size"))
+        .where(F.expr("abs(size - other.size)") <= allowed)
+        .where(F.expr(differing) <= allowed)
         .selectExpr("least(line_id, other.line_id) AS a", "greatest(line_id, other.line_id) AS b")
     )
 
