@@ -18,7 +18,7 @@ from cindergrid.llm.rows import constant, whole_text
 
 UNDETERMINED = "und"
 
-# The most languages that a model may have, which bounds what the driver collects and broadcasts.
+# The most languages that a model may have, which bounds what is collected and broadcast.
 MAX_LANGUAGES = 512
 
 # A text is compressed in pieces of this size. Longer ones would profit more from themselves than from a dictionary.

@@ -117,7 +117,7 @@ def plan_shards(
     """Measure the documents, and store the next version of the map in ``folder``.
 
     The first version fixes the number of slots. Later ones edit their predecessor, for other documents or
-    another number of shards. The driver only ever sees one row per slot.
+    another number of shards. Only one row per slot is ever collected.
     """
     spark = docs.sparkSession
     last = load_shard_map(spark, folder)

@@ -117,7 +117,7 @@ def _centroids(sample: np.ndarray, n_lists: int, random: np.random.Generator) ->
 def build_index(rows: DataFrame, sample_values: int = 4 * 1024**2, seed: int = 0) -> VectorIndex:
     """Index every usable vector that has the most common length; among equally common lengths, the shortest.
 
-    The centroids are learned on the driver, from a sample of at most ``sample_values`` numbers. There are
+    The centroids are learned from a collected sample of at most ``sample_values`` numbers. There are
     about as many lists as vectors in each, as far as the sample allows.
     """
     spark, random = rows.sparkSession, np.random.default_rng(seed)

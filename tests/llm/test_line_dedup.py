@@ -33,7 +33,7 @@ def brute_force(rows: list[tuple]) -> dict[tuple, str | None]:
 
 
 @pytest.mark.parametrize("is_large", [False, True], ids=["small", "large"])
-def test_texts_equal_those_of_comparing_all_pairs(spark, request, is_large):
+def test_texts_equal_those_of_comparing_all_pairs(spark, request, without_python_workers, is_large):
     if is_large:
         request.getfixturevalue("as_if_large")
     rng = random.Random(4)

@@ -2,6 +2,7 @@ import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -9,6 +10,8 @@ from cindergrid.llm.sharding import assign_shards, balance, load_shard_map, plan
 from tests.llm.corpus import ODD_ROWS, documents, keeps_extras, prose
 from tests.support import rows_of, stored
 
+pytestmark = pytest.mark.usefixtures("without_python_workers")
+
 ROWS = [(n, prose(n % 900, 5 + n % 45)) for n in range(1000)]
 
 
