@@ -66,18 +66,32 @@ def _headers(lines: DataFrame) -> DataFrame:
     """Per ``file``, its first non-empty line as ``header``, and that line's ``n_repeats`` further down.
 
     A line that lacks one of the column names cannot be a usable header. All those count as one null
-    line, so that only a few rows per file reach the shuffle.
+    line, so that only a few rows per file reach the shuffle. ``open_end`` is the place of the last line
+    if no line feed follows it.
     """
     candidate = F.when(F.col("line").contains("latitude"), F.col("line")).alias("header")
     start = F.when(F.col("place").isNotNull(), F.struct("block", "place"))
+    n_bytes = F.sum("n_bytes").alias("n_bytes")
+    # Every line is counted with a line feed, and a byte order mark is not read.
+    open_end = F.expr("if(file_size + 1 - sum(n_bytes) IN (0, 3), max(end).last, NULL) AS open_end")
     return (
-        lines.groupBy("file", "block", candidate)
-        .agg(F.expr("min(place) FILTER (WHERE line != '') AS place"), F.count("*").alias("n_lines"))
-        .groupBy("file", "header")
-        .agg(F.min(start).alias("start"), (F.sum("n_lines") - 1).cast("int").alias("n_repeats"))
-        .groupBy("file")
-        .agg(F.min_by(F.struct("header", "n_repeats"), "start").alias("first"))
-        .select("file", "first.*", F.isnull("first").alias("is_empty"))
+        lines.groupBy("file", "file_size", "block", candidate)
+        .agg(
+            F.expr("min(place) FILTER (WHERE line != '') AS place"),
+            F.max("place").alias("last"),
+            F.count("*").alias("n_lines"),
+            n_bytes,
+        )
+        .groupBy("file", "file_size", "header")
+        .agg(
+            F.min(start).alias("start"),
+            F.max(F.struct("block", "last")).alias("end"),
+            (F.sum("n_lines") - 1).cast("int").alias("n_repeats"),
+            n_bytes,
+        )
+        .groupBy("file", "file_size")
+        .agg(F.min_by(F.struct("header", "n_repeats"), "start").alias("first"), open_end)
+        .select("file", "first.*", F.isnull("first").alias("is_empty"), "open_end")
     )
 
 
@@ -121,18 +135,23 @@ class FireFiles:
         folder = f"{root}/{{{day},run_date={day}}}" if day else root
         lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
             "_metadata.file_path AS file",
+            "_metadata.file_size",
             "_metadata.file_block_start AS block",
+            # A block is read in order by one task, so these numbers order its lines.
+            "monotonically_increasing_id() AS place",
+            "value",
+            "octet_length(value) + 1 AS n_bytes",
             r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
         )
-        # A block is read in order by one task, so these numbers order its lines.
-        headers = _headers(lines.withColumn("place", F.monotonically_increasing_id()))
-        headers = _with_unread_files(headers, lines.inputFiles())
+        headers = _with_unread_files(_headers(lines), lines.inputFiles())
         self._files, found = materialize_measured(
             _checked_files(headers), "fire-files", n_files=F.count("*"), days=F.collect_set("run_date")
         )
         self.days: list[dt.date] = sorted(found["days"])
         files = broadcast_if_small(self._files, found["n_files"] * HEADER_WEIGHT)
-        self._lines = lines.where("line != ''").join(files, "file")
+        # A carriage return belongs to the line end only if a line feed follows it.
+        lines = lines.join(files, "file").withColumn("line", F.expr("if(place = open_end, value, line)"))
+        self._lines = lines.where("line != ''")
 
     def rows(self, columns: Mapping[str, str] = FIRE) -> DataFrame:
         """``run_date``, ``source`` and the typed cells of every good line. An unfit cell is null."""
