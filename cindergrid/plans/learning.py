@@ -26,6 +26,7 @@ from cindergrid.sources.tables import read_table
 LOW_CODES = ("L", "l")
 
 N_REGIMES = 6
+REGIME_STEPS = 40
 SEED = 7
 
 
@@ -103,7 +104,8 @@ def learn_risk_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_weather_regimes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sort county-days into six weather types by k-means on their standardized measures.
 
-    ``weather_regimes`` gets each type's mean weather, size and share of days with fire.
+    ``weather_regimes`` gets each type's mean weather, size and share of days with fire, and whether the
+    search ``converged`` before its last allowed step.
     """
     weather, detections = stored_history(spark, data_dir)
     burning = fire_reports(detections).select(*COUNTY_DAY, F.lit(True).alias("had_fire")).distinct()
@@ -119,14 +121,15 @@ def learn_weather_regimes(spark: SparkSession, data_dir: str, out_dir: str | Non
     if any(found[f"stddev_pop_{name}"] for name in MEASURES):
         inputs = {f"z_{name}": standardized(name) for name in MEASURES}
         points = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(days.withColumns(inputs))
-        model = KMeans(k=N_REGIMES, seed=SEED, maxIter=40, tol=0.01, predictionCol="regime").fit(points)
-        sorted_days = model.transform(points)
+        model = KMeans(k=N_REGIMES, seed=SEED, maxIter=REGIME_STEPS, tol=0.01, predictionCol="regime").fit(points)
+        sorted_days, converged = model.transform(points), model.summary.numIter < REGIME_STEPS
     else:
-        sorted_days = days.withColumn("regime", F.lit(0))
+        sorted_days, converged = days.withColumn("regime", F.lit(0)), True
     profiles = sorted_days.groupBy("regime").agg(
         *(F.avg(name).alias(name) for name in MEASURES),
         F.count("*").alias("n_county_days"),
         F.avg(F.col("had_fire").cast("double")).alias("fire_share"),
+        F.lit(converged).alias("converged"),
     )
     write_table(profiles, f"{output_folder(spark, out_dir)}/weather_regimes")
     return sorted_days.select(*COUNTY_DAY, "regime", "had_fire")

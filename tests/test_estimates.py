@@ -144,7 +144,7 @@ def test_weather_regimes_are_tight_clusters(spark, sample_dir, out):
     assert_rows(stored(f"{out}/weather_regimes", "regime", "n_county_days", "temp_max_f"), profiles)
 
 
-def test_six_distinct_climates_become_the_six_regimes(spark, tables):
+def test_six_distinct_climates_become_the_six_regimes(spark, tables, out):
     days = [
         forecast(geoid=climate, date=day(n), temp_max_f=30.0 * (climate % 3) + n / 50, rain_sum_in=climate // 3)
         for climate in range(6)
@@ -152,6 +152,7 @@ def test_six_distinct_climates_become_the_six_regimes(spark, tables):
     ]
     odd = [days[0], days[0] | {"temp_max_f": -99.0}, forecast(date=None), forecast(temp_min_f=None)]
     tables.add("county_weather", days + odd).add("fire_detections", [detection(county_geoid="5")])
-    rows = rows_of(learning.learn_weather_regimes(spark, tables.dir), "geoid", "regime", "had_fire")
+    rows = rows_of(learning.learn_weather_regimes(spark, tables.dir, out), "geoid", "regime", "had_fire")
+    assert stored(f"{out}/weather_regimes", "converged") == [(True,)] * 6
     assert len(rows) == 120 and [geoid for geoid, _, had_fire in rows if had_fire] == [5]
     assert sorted(regime for _, regime in {row[:2] for row in rows}) == list(range(6))
