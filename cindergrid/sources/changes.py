@@ -1,7 +1,7 @@
 """What changed in an input table since a job last ran.
 
-Files are told apart by path, size and modification time, so an unchanged one is never opened. The driver
-sees names of files and days, but no rows.
+Files are told apart by path, size and modification time, so an unchanged one is never opened. Names of
+files and days are collected, but no rows.
 """
 
 import datetime as dt

@@ -48,7 +48,7 @@ def edition_of(spark: SparkSession, files: Iterable[str]) -> tuple:
 
 
 def read_small_file(spark: SparkSession, path: str) -> str:
-    """The text of a file that the driver can hold. It is empty if the file is missing or a stop tore its write."""
+    """The text of a file that fits in memory. It is empty if the file is missing or a stop tore its write."""
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
         return ""

@@ -31,7 +31,7 @@ def _uri(spark: SparkSession, folder: str) -> str:
 def list_objects(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below the folder: its relative ``name``, ``n_bytes`` and ``modified_ns``.
 
-    The driver lists only the top level. Tasks list what lies below it.
+    Only the top level is listed here. Tasks list what lies below it.
     """
     uri = _uri(spark, folder)
 

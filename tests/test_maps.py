@@ -1,13 +1,18 @@
-"""Borders on their way in from and out to GeoJSON."""
+"""Borders on their way in from and out to GeoJSON, and where they overlap."""
 
 import json
+import random
+from collections import defaultdict
+
+import pytest
 
 from cindergrid.plans.counties import county_shape_catalog
 from cindergrid.plans.counties_sql import SHAPE_CATALOG
+from cindergrid.plans.enrichment import county_overlap_audit
 from cindergrid.plans.imports import import_borders
 from cindergrid.plans.risk_reports import risk_map_export
 from cindergrid.plans.risk_sql import DAY_SCORES
-from tests.plain_geometry import signed_area
+from tests.plain_geometry import contains, signed_area
 from tests.support import assert_rows, box, rows_of, run_sql, shape, stored, text_in
 
 MEASURED = ["geoid", "n_rings", "n_edges", "x_min", "y_min", "x_max", "y_max", "perimeter_deg", "area_deg2"]
@@ -44,3 +49,18 @@ def test_a_collection_is_imported_whichever_way_its_rings_run(spark, tmp_path, o
     assert rows_of(county_shape_catalog(spark, out, out), "geoid", "area_deg2") == [("00001", 8.0)]
     assert stored(f"{out}/skipped_shapes", "geoid", "skip_reason") == [(None, "no_id"), ("00002", "no_vertices")]
     assert stored(f"{out}/usable_shapes", "geoid") == [("00001",)]
+
+
+def test_sample_overlaps_agree_with_counted_points(spark, sample_dir):
+    counties = defaultdict(list)
+    for row in run_sql("FROM county_shapes WHERE len(rings) > 0", sample_dir).to_pylist():
+        rings = [[(vertex["x"], vertex["y"]) for vertex in ring] for ring in row["rings"]]
+        counties[row["geoid_upper"] or row["geoid_lower"]].append(rings)
+    overlaps, rng = county_overlap_audit(spark, sample_dir).collect(), random.Random(1)
+    assert overlaps
+    for row in overlaps:
+        xs, ys = zip(*(vertex for rings in counties[row.geoid] for ring in rings for vertex in ring))
+        points = [(rng.uniform(min(xs), max(xs)), rng.uniform(min(ys), max(ys))) for _ in range(600)]
+        inside = [point for point in points if any(contains(rings, *point) for rings in counties[row.geoid])]
+        n_shared = sum(any(contains(rings, *point) for rings in counties[row.other_geoid]) for point in inside)
+        assert row.share == pytest.approx(n_shared / len(inside), abs=0.06)

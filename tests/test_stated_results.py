@@ -22,6 +22,7 @@ CASES = [*((data, job) for data in ("sample", "odd") for job in STATED_RESULTS),
 # The rows that a job without SQL has even when there is no fire and no weather.
 STANDING_ROWS = {
     "risk_map_export": 15,
+    "county_overlap_audit": 2,
     "approx_fire_power_quantiles": 1,
     "approx_burning_cells": 1,
     "learn_risk_weights": 9,
