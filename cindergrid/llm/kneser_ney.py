@@ -37,6 +37,9 @@ MAX_ORDER = 7
 # The discounts for counts of one, two and more, where too few n-grams exist to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
+# A text is scored in this many parts of equal length.
+N_PARTS = 9
+
 # What an entry takes while it is collected and sorted.
 ENTRY_BYTES = 32
 
@@ -79,6 +82,12 @@ def _ngrams(
         yield language, rows, grams, bounds_of(np.diff(bounds) - MAX_ORDER)
 
 
+def _part_bounds(bounds: np.ndarray) -> np.ndarray:
+    """The bounds of the parts of all texts, given those of the texts."""
+    starts = bounds[:-1, None] + np.diff(bounds)[:, None] * np.arange(N_PARTS) // N_PARTS
+    return np.append(starts, bounds[-1])
+
+
 def _keys(language: int, grams: np.ndarray, length: int) -> list[np.ndarray]:
     """The keys of the n-grams' suffixes of one length, and of their contexts. All lengths add up to a probability."""
     suffixes = grams & _mask(length)
@@ -218,41 +227,57 @@ def _split(model: NgramModel) -> tuple[PerWorker, DataFrame | None]:
 
 
 def _rare_weights(docs: DataFrame, arrays: PerWorker, rare: DataFrame, order: int) -> DataFrame:
-    """Per ``key`` of language and text, as ``value`` the weights of the entries that the arrays lack."""
+    """Per ``key`` of language and text, as ``value`` each part's weights of the entries that the arrays lack."""
 
     def lacking(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run in slices(batch["text"], TEXT_BYTES):
                 for language, rows, grams, bounds in _ngrams(batch["text"][run], batch["language"][run], order):
-                    places = np.repeat(rows, np.diff(bounds))
+                    owners = batch["owner"][run].to_numpy()[rows]
+                    places = np.repeat(np.arange(len(rows) * N_PARTS), np.diff(_part_bounds(bounds)))
                     for keys in (keys for length in range(order) for keys in _keys(language, grams, length + 1)):
                         # Copies of a text share their owner, so they are counted by row and made distinct later.
-                        absent = pa.table({"row": places, "key": keys}).filter(~arrays.get().holds(keys))
-                        counts = absent.group_by(["row", "key"]).aggregate([([], "count_all")])
-                        yield from counts.set_column(0, "owner", batch["owner"][run].take(counts["row"])).to_batches()
+                        absent = pa.table({"place": places, "key": keys}).filter(~arrays.get().holds(keys))
+                        counts = absent.group_by(["place", "key"]).aggregate([([], "count_all")])
+                        row, part = np.divmod(counts["place"].to_numpy(), N_PARTS)
+                        found = {"owner": owners[row], "part": part, "key": counts["key"], "n": counts["count_all"]}
+                        yield from pa.table(found).to_batches()
 
     texts = docs.select(
         F.xxhash64("lang", "text").alias("owner"), whole_text().alias("text"), model_key().alias("language")
     )
-    wanted = texts.mapInArrow(lacking, "owner bigint, key bigint, count_all bigint").distinct()
-    return wanted.join(rare, "key").groupBy("owner").agg(F.expr("sum(count_all * weight)")).toDF("key", "value")
+    wanted = texts.mapInArrow(lacking, "owner bigint, part bigint, key bigint, n bigint").distinct()
+    totals = F.array(*(F.expr(f"sum(if(part = {part}, n * weight, 0))") for part in range(N_PARTS)))
+    return wanted.join(rare, "key").groupBy("owner").agg(totals).toDF("key", "value")
 
 
 def with_perplexity(docs: DataFrame, model: NgramModel) -> DataFrame:
-    """Add the ``perplexity`` per byte of each text, its end included. It is 256 if nothing was counted for it."""
+    """Add the ``perplexity`` per byte of each text, its end included. It is 256 if nothing was counted for it.
+
+    ``typical_perplexity`` is the median over the text's parts, which a quotation or an address hardly moves.
+    """
     arrays, rare = _split(model)
     order = model.order
 
-    def frequent_weights(texts: pa.Array, languages: pa.Array) -> pa.Array:
-        totals = np.zeros(len(texts))
+    def frequent_weights(texts: pa.Array, languages: pa.Array) -> pa.ListArray:
+        totals = np.zeros((len(texts), N_PARTS))
         for language, rows, grams, bounds in _ngrams(texts, languages, order):
-            totals[rows] = sums_between(arrays.get().totals(language, grams, order), bounds, np.float64)
-        return pa.array(totals)
+            weights = arrays.get().totals(language, grams, order)
+            totals[rows] = sums_between(weights, _part_bounds(bounds), np.float64).reshape(-1, N_PARTS)
+        return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * N_PARTS, totals.ravel())
 
     name = spare_name(docs)
-    total = sliced_udf(frequent_weights, "double", TEXT_BYTES)(whole_text(), model_key())
+    weights = sliced_udf(frequent_weights, "array<double>", TEXT_BYTES)(whole_text(), model_key())
     if rare is not None:
-        rest = stored_lookup(_rare_weights(docs, arrays, rare, order), "rare-weights", "key")
+        rest = stored_lookup(_rare_weights(docs, arrays, rare, order), "rare-weights", "key", weight=F.lit(2))
         docs = attach(docs, name, F.xxhash64("lang", "text"), rest)
-        total += F.coalesce(name, F.lit(0.0))
-    return docs.withColumn("perplexity", N_SYMBOLS * F.exp(-total / (F.octet_length(whole_text()) + 1))).drop(name)
+        weights = F.zip_with(weights, F.coalesce(name, F.array()), lambda own, more: own + F.zeroifnull(more))
+    measured = F.struct(weights.alias("weights"), (F.octet_length(whole_text()) + 1).cast("bigint").alias("n"))
+    part_size = f"{name}.n * (part + 1) DIV {N_PARTS} - {name}.n * part DIV {N_PARTS}"
+    means = f"sort_array(array_compact(transform({name}.weights, (total, part) -> try_divide(total, {part_size}))))"
+    per_byte = {
+        "perplexity": f"aggregate({name}.weights, 0D, (total, more) -> total + more) / {name}.n",
+        "typical_perplexity": f"{means}[int(least({name}.n, {N_PARTS}) DIV 2)]",
+    }
+    scores = {score: N_SYMBOLS * F.exp(-F.expr(mean)) for score, mean in per_byte.items()}
+    return docs.withColumn(name, measured).withColumns(scores).drop(name)

@@ -91,7 +91,7 @@ def _norms(scored: DataFrame) -> DataFrame:
     """
     distinct = scored.where("NOT base_failed").dropDuplicates(["model", "text_hash"])
     quantiles = distinct.groupBy(F.col("model").alias("key")).agg(
-        F.expr("percentile(round(ln(perplexity), 3), array(0.25, 0.5, 0.75)) AS quartiles"),
+        F.expr("percentile(round(ln(typical_perplexity), 3), array(0.25, 0.5, 0.75)) AS quartiles"),
         F.expr("exp(median(round(ln(word_chars), 1))) AS usual_chars"),
     )
     deviation = f"greatest((quartiles[2] - quartiles[0]) / {QUARTILE_RANGE}, {MIN_DEVIATION})"
@@ -101,12 +101,12 @@ def _norms(scored: DataFrame) -> DataFrame:
 
 
 def judge_quality(docs: DataFrame, model: NgramModel, below: float = 3.0, above: float = 3.0) -> DataFrame:
-    """A row for each row: ``doc_id``, ``lang``, the text measures, ``perplexity``, its band, and ``kept``.
+    """A row for each row: ``doc_id``, ``lang``, the text measures, both perplexities, their band, and ``kept``.
 
-    A language's band reaches ``below`` and ``above`` robust standard deviations from its median log
-    perplexity. It widens for texts shorter than usual, whose perplexity varies more by chance. A text is
-    kept if it passes the base rules and lies from ``lowest_perplexity`` to ``highest_perplexity``. The band
-    is null in a language none of whose texts pass the base rules. A null ``lang`` is a language of its own.
+    A text is kept if it passes the base rules and its ``typical_perplexity`` lies from ``lowest_perplexity`` to
+    ``highest_perplexity``. On a log scale, these are ``below`` and ``above`` robust standard deviations from the
+    language's median. The band widens for texts shorter than usual, which vary more by chance. It is null where
+    no text passes the base rules. A null ``lang`` is a language of its own.
     """
     measured = with_text_measures(with_perplexity(docs.select("doc_id", "lang", "text"), model))
     keyed = measured.withColumns({"text_hash": F.xxhash64("text"), "model": model_key()})
@@ -119,5 +119,5 @@ def judge_quality(docs: DataFrame, model: NgramModel, below: float = 3.0, above:
             center - below * deviation
         ), "highest_perplexity": F.exp(center + above * deviation)}
     )
-    kept = F.expr("NOT base_failed AND perplexity BETWEEN lowest_perplexity AND highest_perplexity")
+    kept = F.expr("NOT base_failed AND typical_perplexity BETWEEN lowest_perplexity AND highest_perplexity")
     return banded.withColumn("kept", kept).drop("text_hash", "model", "norm")

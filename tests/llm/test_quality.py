@@ -2,6 +2,7 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from statistics import mean, median_high
 
 import pyarrow as pa
 import pytest
@@ -70,6 +71,8 @@ def test_perplexity_equals_the_textbook_recursion(spark, model, configure, limit
         probability = textbook_model(halves[row.lang, not row.half])
         logs = [math.log(probability(gram)) for gram in grams(row.text)]
         assert row.perplexity == pytest.approx(math.exp(-sum(logs) / len(logs)))
+        parts = (logs[len(logs) * n // 9 : len(logs) * (n + 1) // 9] for n in range(9))
+        assert row.typical_perplexity == pytest.approx(math.exp(-median_high(map(mean, filter(None, parts)))))
     assert keeps_extras(result)
 
 
