@@ -117,9 +117,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and judge it by the base rules and by a language model of the whole corpus."""
     docs = read_documents(spark, data_dir)
-    return judge_quality(docs, train_model(docs)).select(
-        "doc_id", *MEASURES, "base_failed", "kept", "perplexity", "lowest_perplexity", "highest_perplexity"
-    )
+    scores = ("perplexity", "typical_perplexity", "lowest_perplexity", "highest_perplexity")
+    return judge_quality(docs, train_model(docs)).select("doc_id", *MEASURES, "base_failed", "kept", *scores)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,3 +138,17 @@ def embedding_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
     found = nearest_neighbors(build_index(vectors), vectors.where("vec_id % 100 = 0"), k=10)
     return found.rows.withColumn("sampled_recall", F.lit(found.recall))
+
+
+JOBS = (
+    document_shards,
+    token_round_trip,
+    personal_data_spans,
+    deduplicated_lines,
+    document_licenses,
+    document_languages,
+    document_quality,
+    near_duplicate_documents,
+    packed_sequences,
+    embedding_neighbors,
+)

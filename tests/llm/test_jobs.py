@@ -10,22 +10,15 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from cindergrid.llm import queries
+from cindergrid.llm.__main__ import main
 from cindergrid.llm.identifiers import find_identifiers
+from cindergrid.llm.queries import JOBS
 from cindergrid.llm.word_cache import read_tokenizer
 from cindergrid.sources.scratch import materialize
 from tests.llm.corpus import ODD_ROWS, documents, keeps_extras, prose
+from tests.support import stored
 
-PER_DOCUMENT = (
-    queries.deduplicated_lines,
-    queries.document_shards,
-    queries.token_round_trip,
-    queries.personal_data_spans,
-    queries.document_licenses,
-    queries.document_languages,
-    queries.document_quality,
-    queries.near_duplicate_documents,
-)
-JOBS = (*PER_DOCUMENT, queries.packed_sequences, queries.embedding_neighbors)
+PER_DOCUMENT = [job for job in JOBS if job not in (queries.packed_sequences, queries.embedding_neighbors)]
 
 
 def run_all(spark, data_dir: str, jobs) -> dict:
@@ -90,6 +83,12 @@ def test_the_band_keeps_good_documents(results, sample_dir):
     assert verdicts[1, False] < 0.03 * verdicts[1, True] and verdicts[0, False] > 0.25 * verdicts[0, True]
 
 
+def test_the_command_line_rebalances_the_map_of_its_last_run(spark, sample_dir, out):
+    for _ in range(2):
+        main(["document_shards", "--data", sample_dir, "--out", out])
+    assert set(stored(f"{out}/document_shards", "map_version")) == {(2,)}
+
+
 def test_empty_tables_give_empty_results(spark, out):
     documents(spark, []).write.parquet(f"{out}/documents.parquet")
     spark.createDataFrame([], "vec_id bigint, embedding array<float>").write.parquet(f"{out}/embeddings.parquet")
