@@ -13,6 +13,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cindergrid.execution import has_small_input
 from cindergrid.sources.files import TemporaryFolder
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -72,6 +73,9 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once, so that several later steps can read them."""
     path = scratch_path(rows.sparkSession, label)
+    if has_small_input(rows):
+        # With many shuffle partitions, a small table would spend its time on making files.
+        rows = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -15,7 +15,7 @@ from cindergrid.operators.ordered import count_before
 from cindergrid.plans.enrichment import enriched_rows, landed_rows
 from cindergrid.plans.risk import stored_scoring
 from cindergrid.settings import BROADCAST_BYTES
-from cindergrid.sources.scratch import materialize, scratch_path, scratch_scope
+from cindergrid.sources.scratch import materialize, materialize_counted, scratch_path, scratch_scope
 from cindergrid.sources.sinks import write_table
 from cindergrid.sources.tables import read_table, stream_table
 from cindergrid.streaming.batches import run_batches
@@ -117,6 +117,14 @@ def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
     assert not list(shared.glob("*/*/scoped-*"))
 
 
+def test_a_small_table_is_stored_in_few_files_and_counted_whole(spark):
+    table, n_rows = materialize_counted(
+        spark.range(0, 500, 1, 100).selectExpr("monotonically_increasing_id() AS id"), "few"
+    )
+    assert len(table.inputFiles()) <= spark.sparkContext.defaultParallelism
+    assert n_rows == table.distinct().count() == 500
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
