@@ -197,7 +197,7 @@ class _HashArrays:
         by_suffix = coded.dictionary.to_numpy().argsort()
         suffixes = coded.dictionary.to_numpy()[by_suffix]
         totals = np.empty(len(suffixes))
-        totals[by_suffix] = sum(map(self._weights, _keys(language, suffixes, length)))
+        totals[by_suffix] = np.add(*map(self._weights, _keys(language, suffixes, length)), dtype=np.float64)
         if length > 1:
             totals[by_suffix] += self.totals(language, suffixes, length - 1)
         return totals.take(coded.indices.to_numpy())
@@ -205,12 +205,15 @@ class _HashArrays:
 
 def _sorted_arrays(entries: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Collect a bounded number of entries, one range of keys at a time, which keeps the copies small."""
-    parts = []
+    size, filled = entries.count() + 1, 0
+    keys, weights = np.full(size, np.iinfo(np.int64).max), np.zeros(size, np.float32)
     for top_bits in range(-4, 4):
-        some = entries.where(F.shiftright("key", 61) == top_bits).select("key", "weight").toArrow().sort_by("key")
-        parts.append((some["key"].to_numpy(), some["weight"].to_numpy()))
-    keys, weights = zip(*parts, ([np.iinfo(np.int64).max], [0.0]))
-    return np.concatenate(keys), np.concatenate(weights)
+        some = entries.where(F.shiftright("key", 61) == top_bits).selectExpr("key", "float(weight) AS weight")
+        some = some.toArrow().sort_by("key")
+        keys[filled : filled + len(some)], weights[filled : filled + len(some)] = some["key"], some["weight"]
+        filled += len(some)
+        pa.default_memory_pool().release_unused()
+    return keys, weights
 
 
 def _split(model: NgramModel) -> tuple[PerWorker, DataFrame | None]:
