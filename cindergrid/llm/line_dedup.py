@@ -12,11 +12,12 @@ Lines and shingles are told apart by 64-bit hashes. Equal lines are combined bef
 """
 
 from dataclasses import dataclass
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cindergrid.llm.rows import attach, constant, document_key, spare_name, stored_lookup, whole_text
+from cindergrid.llm.rows import attach, document_key, spare_name, stored_lookup, whole_text
 from cindergrid.llm.union_find import union_find
 from cindergrid.operators.joins import Lookup, skewed_join
 from cindergrid.sources.scratch import materialize, materialize_counted
@@ -24,8 +25,8 @@ from cindergrid.sources.scratch import materialize, materialize_counted
 # One generated row holds several shingles, because aggregating a row costs far more than hashing a shingle.
 HASHES = tuple(f"hash_{n}" for n in range(16))
 
-BIN_BITS = 6
-N_BINS = 1 << BIN_BITS
+# The most values in a signature. Each is a column of one aggregation.
+MAX_MINIMA = 64
 
 # The 64-bit words of a line's bitmap. It rules out pairs of lines of up to a few thousand characters.
 BITMAP_WORDS = 32
@@ -42,7 +43,7 @@ class Similarity:
     """When two lines are near copies. A line shorter than a shingle is its own only shingle.
 
     A pair with similarity s becomes a candidate with a chance of about 1 - (1 - s^rows)^bands. By default
-    that is 99.8% at the threshold, and 99.999% at 0.9.
+    that is 99.8% at the threshold, and 99.999% at 0.9, for lines of any length.
     """
 
     threshold: float = 0.8
@@ -52,7 +53,7 @@ class Similarity:
 
     def __post_init__(self):
         is_positive = min(self.threshold, self.shingle_chars, self.bands, self.rows) > 0
-        if not (is_positive and self.threshold <= 1 and self.bands * self.rows <= N_BINS):
+        if not (is_positive and self.threshold <= 1 and self.bands * self.rows <= MAX_MINIMA):
             raise ValueError(f"impossible settings: {self}")
 
 
@@ -79,32 +80,28 @@ def _shingle_runs(lines: DataFrame, n_chars: int) -> DataFrame:
     return runs.selectExpr(*keys, *(f"xxhash64({shingle}) AS {name}" for shingle, name in zip(shingles, HASHES)))
 
 
+def _minimum(number: int) -> Column:
+    """The least of a line's 32-bit ``HASHES`` under the permutation with this number."""
+    # An odd factor permutes the 32-bit numbers, and with 31 bits its product cannot overflow.
+    factor = int.from_bytes(sha256(bytes([number])).digest()[:4], "big") >> 1 | 1
+    permuted = ", ".join(f"({name} * {factor}L) & {2**32 - 1}L" for name in HASHES)
+    return F.expr(f"min(least({permuted}))")
+
+
 def _signed(lines: DataFrame, similarity: Similarity) -> DataFrame:
     """Replace each ``line`` by a row for each ``band`` of its signature, with that band's ``bucket``.
 
-    The signature comes from one permutation (Shrivastava and Li, 2014): the top bits of a hash name its bin,
-    each bin keeps its least hash, and an empty bin borrows from the next one that is filled. The lines must be
-    distinct. If they are partitioned by ``line_id``, no shingle is ever shuffled.
+    Every value is the minimum of all shingles under a permutation of its own, so the bands are independent
+    however few shingles a line has. The lines must be distinct. If they are partitioned by ``line_id``, no
+    shingle is ever shuffled.
     """
-    keys, shift = lines.drop("line").columns, 64 - BIN_BITS
-    filled = " | ".join(f"(1L << int({name} >>> {shift}))" for name in HASHES)
-    runs = _shingle_runs(lines, similarity.shingle_chars).selectExpr("*", f"{filled} AS filled")
-
-    def least_in(number: int) -> Column:
-        # The mask turns the hashes of this bin into the smallest of all signed numbers.
-        masked = ", ".join(f"{name} ^ {(number << shift) - 2**63}L" for name in HASHES)
-        return F.expr(f"min(least({masked})) FILTER (WHERE ((filled >> {number}) & 1) = 1)")
-
-    minima = F.array_except(F.array(*map(least_in, range(N_BINS))), F.array(F.lit(None)))
-    signatures = runs.groupBy(*keys).agg(F.bit_or("filled").alias("filled"), minima.alias("minima"))
-
-    # A band's bins lie far apart, so that they rarely borrow from the same one. Each is given by the bins below it.
-    n_values = similarity.bands * similarity.rows
-    below = [(1 << place * N_BINS // n_values) - 1 for place in range(n_values)]
-    bands = constant([below[band :: similarity.bands] for band in range(similarity.bands)], "array<array<bigint>>")
-    values = (f"minima[bit_count(filled & below[{row}]) % size(minima)]" for row in range(similarity.rows))
-    banded = signatures.select("*", F.posexplode(bands).alias("band", "below"))
-    return banded.selectExpr(*keys, "band", f"xxhash64(band, {', '.join(values)}) AS bucket")
+    keys = lines.drop("line").columns
+    runs = _shingle_runs(lines, similarity.shingle_chars)
+    runs = runs.selectExpr(*keys, *(f"{name} >>> 32 AS {name}" for name in HASHES))
+    minima = [f"minimum_{number}" for number in range(similarity.bands * similarity.rows)]
+    signatures = runs.groupBy(*keys).agg(*(_minimum(number).alias(name) for number, name in enumerate(minima)))
+    buckets = (F.xxhash64(F.lit(band), *minima[band :: similarity.bands]) for band in range(similarity.bands))
+    return signatures.select(*keys, F.posexplode(F.array(*buckets)).alias("band", "bucket"))
 
 
 def _bucket_members(signed: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 import random
 from itertools import combinations
+from string import ascii_lowercase
 
 import pytest
 
@@ -59,6 +60,22 @@ def test_banding_finds_nearly_all_pairs_at_the_threshold(spark):
     assert len({line_id for line_id, bucket in entries if line_id % 2 and (line_id - 1, bucket) in entries}) >= 590
 
 
+def near_copies(n_chars: int, n_pairs: int) -> list[tuple[str, str]]:
+    """Lines of random letters, made up for the test, each with its shortest prefix that reaches the threshold."""
+    rng = random.Random(n_chars)
+    lines = ("".join(rng.choices(ascii_lowercase, k=n_chars)) for _ in range(n_pairs))
+    return [(line, line[: n_chars - (n_chars - 7) // 5]) for line in lines]
+
+
+@pytest.mark.parametrize("n_chars", [12, 16, 25, 35])
+def test_banding_finds_nearly_all_pairs_of_short_lines(spark, n_chars):
+    pairs = near_copies(n_chars, 2000)
+    assert all(0.8 <= len(shingles(a) & shingles(b)) / len(shingles(a) | shingles(b)) < 0.9 for a, b in pairs)
+    lines = spark.createDataFrame([(2 * n + side, pair[side]) for n, pair in enumerate(pairs) for side in (0, 1)])
+    entries = set(rows_of(line_dedup._signed(lines.toDF("line_id", "line"), Similarity()), "line_id", "bucket"))
+    assert len({line_id for line_id, bucket in entries if line_id % 2 and (line_id - 1, bucket) in entries}) >= 1990
+
+
 @pytest.mark.parametrize("step", [1, 77], ids=["ordered", "scattered"])
 def test_union_find_joins_long_paths_and_stars(spark, step):
     path = spark.range(100).selectExpr(f"100 + id * {step} % 101 AS a", f"100 + (id + 1) * {step} % 101 AS b")
