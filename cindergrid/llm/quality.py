@@ -6,7 +6,7 @@ Garbled text is less predictable than the band allows, and boilerplate or paddin
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cindergrid.llm.batches import bounds_of, raw_bytes, sliced_udf, sums_between
@@ -25,6 +25,12 @@ QUARTILE_RANGE = 1.349
 # The least standard deviation of log perplexity that is assumed, for a language with few or uniform texts.
 MIN_DEVIATION = 0.02
 
+# Each perplexity that is judged, with the columns for the ends of its band.
+BANDS = {
+    "typical_perplexity": ("lowest_perplexity", "highest_perplexity"),
+    "perplexity": ("lowest_whole_perplexity", "highest_whole_perplexity"),
+}
+
 
 def _codes(*columns: np.ndarray | pa.Array) -> np.ndarray:
     """Number the distinct values of one column, or the distinct pairs of two columns of such numbers."""
@@ -85,39 +91,43 @@ def with_text_measures(docs: DataFrame) -> DataFrame:
 
 
 def _norms(scored: DataFrame) -> DataFrame:
-    """Per language model, the center and deviation of log perplexity and the usual length, over distinct texts.
+    """Per language model, the center and deviation of each log perplexity and the usual length, over distinct texts.
 
     Values are rounded first, so that exact quantiles need only a small histogram.
     """
+
+    def norm(score: str) -> Column:
+        quartiles = F.percentile(F.round(F.ln(score), 3), [0.25, 0.5, 0.75])
+        deviation = F.greatest((quartiles[2] - quartiles[0]) / QUARTILE_RANGE, F.lit(MIN_DEVIATION))
+        return F.struct(quartiles[1].alias("center"), deviation.alias("deviation")).alias(score)
+
     distinct = scored.where("NOT base_failed").dropDuplicates(["model", "text_hash"])
-    quantiles = distinct.groupBy(F.col("model").alias("key")).agg(
-        F.expr("percentile(round(ln(typical_perplexity), 3), array(0.25, 0.5, 0.75)) AS quartiles"),
-        F.expr("exp(median(round(ln(word_chars), 1))) AS usual_chars"),
-    )
-    deviation = f"greatest((quartiles[2] - quartiles[0]) / {QUARTILE_RANGE}, {MIN_DEVIATION})"
-    return quantiles.selectExpr(
-        "key", f"struct(quartiles[1] AS center, {deviation} AS deviation, usual_chars) AS value"
-    )
-
-
-def judge_quality(docs: DataFrame, model: NgramModel, below: float = 3.0, above: float = 3.0) -> DataFrame:
-    """A row for each row: ``doc_id``, ``lang``, the text measures, both perplexities, their band, and ``kept``.
-
-    A text is kept if it passes the base rules and its ``typical_perplexity`` lies from ``lowest_perplexity`` to
-    ``highest_perplexity``. On a log scale, these are ``below`` and ``above`` robust standard deviations from the
-    language's median. The band widens for texts shorter than usual, which vary more by chance. It is null where
-    no text passes the base rules. A null ``lang`` is a language of its own.
+    usual_chars = F.expr("exp(median(round(ln(word_chars), 1)))").alias("usual_chars")
+    return distinct.groupBy(F.col("model").alias("key")).agg(F.struct(*map(norm, BANDS), usual_chars).alias("value"))
+
+
+def judge_quality(
+    docs: DataFrame, model: NgramModel, below: float = 3.0, above: float = 3.0, whole_factor: float = 3.0
+) -> DataFrame:
+    """A row for each row: ``doc_id``, ``lang``, the text measures, both perplexities, their bands, and ``kept``.
+
+    A text is kept if it passes the base rules and both perplexities lie in their bands. That of the
+    ``typical_perplexity`` runs from ``lowest_perplexity`` to ``highest_perplexity``: on a log scale, ``below`` and
+    ``above`` robust standard deviations from the language's median. That of the whole text's ``perplexity``, which
+    every garbled part raises, runs from ``lowest_whole_perplexity`` to ``highest_whole_perplexity``. It spans
+    ``whole_factor`` times as many of its own deviations, to leave room for a quotation or an address.
+
+    The bands widen for texts shorter than usual, which vary more by chance. They are null where no text passes
+    the base rules. A null ``lang`` is a language of its own.
     """
     measured = with_text_measures(with_perplexity(docs.select("doc_id", "lang", "text"), model))
     keyed = measured.withColumns({"text_hash": F.xxhash64("text"), "model": model_key()})
     scored = materialize(keyed.drop("text"), "scored-texts")
     normed = attach(scored, "norm", F.col("model"), stored_lookup(_norms(scored), "perplexity-norms", "key"))
-    deviation = F.expr("norm.deviation * sqrt(greatest(try_divide(norm.usual_chars, word_chars), 1))")
-    center = F.col("norm.center")
-    banded = normed.withColumns(
-        {"lowest_perplexity": F.exp(
-            center - below * deviation
-        ), "highest_perplexity": F.exp(center + above * deviation)}
-    )
-    kept = F.expr("NOT base_failed AND typical_perplexity BETWEEN lowest_perplexity AND highest_perplexity")
-    return banded.withColumn("kept", kept).drop("text_hash", "model", "norm")
+    widening = F.expr("sqrt(greatest(try_divide(norm.usual_chars, word_chars), 1))")
+    ends, kept = {}, ~F.col("base_failed")
+    for (score, (lowest, highest)), factor in zip(BANDS.items(), (1, whole_factor)):
+        center, deviation = F.col(f"norm.{score}.center"), F.col(f"norm.{score}.deviation") * widening * factor
+        ends |= {lowest: F.exp(center - below * deviation), highest: F.exp(center + above * deviation)}
+        kept &= F.col(score).between(F.col(lowest), F.col(highest))
+    return normed.withColumns(ends).withColumn("kept", kept).drop("text_hash", "model", "norm")

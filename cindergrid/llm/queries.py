@@ -16,7 +16,7 @@ from cindergrid.llm.line_dedup import remove_duplicate_lines
 from cindergrid.llm.neighbors import nearest_neighbors
 from cindergrid.llm.packing import cut_pieces, pack_pieces
 from cindergrid.llm.personal_data import sanitise
-from cindergrid.llm.quality import MEASURES, judge_quality
+from cindergrid.llm.quality import BANDS, MEASURES, judge_quality
 from cindergrid.llm.sharding import plan_shards, shard_manifest
 from cindergrid.llm.simhash import near_duplicate_classes
 from cindergrid.llm.vector_index import build_index
@@ -117,7 +117,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and judge it by the base rules and by a language model of the whole corpus."""
     docs = read_documents(spark, data_dir)
-    scores = ("perplexity", "typical_perplexity", "lowest_perplexity", "highest_perplexity")
+    scores = ("perplexity", "typical_perplexity", *BANDS["typical_perplexity"], *BANDS["perplexity"])
     return judge_quality(docs, train_model(docs)).select("doc_id", *MEASURES, "base_failed", "kept", *scores)
 
 

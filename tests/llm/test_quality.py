@@ -92,6 +92,17 @@ def test_both_ends_of_the_band_reject(spark, model):
     assert by_id[0].highest_perplexity > by_id[1].highest_perplexity
 
 
+def test_a_text_that_is_one_third_garbage_is_rejected(spark, model):
+    # Good texts whose last third is deliberately garbled, made up for the test. The model has not seen the garbage.
+    texts = [prose(n, 100) for n in range(200, 205)]
+    garbage = "".join(random.Random(200).choices("abcdefghijklmnopqrstuvwxyz    ", k=1000))
+    spoiled = [(200 + n, text[: -(len(text) // 3)] + garbage[: len(text) // 3], "en") for n, text in enumerate(texts)]
+    rows = quality.judge_quality(documents(spark, GOOD + spoiled), model).collect()
+    assert sorted(row.doc_id for row in rows if row.kept) == [n for n, *_ in GOOD]
+    assert any(row.typical_perplexity <= row.highest_perplexity for row in rows if not row.kept)
+    assert all(row.perplexity > row.highest_whole_perplexity for row in rows if not row.kept)
+
+
 def plain_measures(text: str) -> dict:
     words = re.findall(r"[^ \t-\r]+", text)
     lines = [line for line in text.split("\n") if re.search(r"[^ \t-\r]", line)]
