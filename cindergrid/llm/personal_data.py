@@ -3,27 +3,28 @@
 Masking an address is not enough if the words around it give it away. For a protected entity c and a
 term t, the corpus tells how much of the entity's information the term discloses:
 
-    disclosure(c, t) = PMI(c, t) / IC(c) = log(p(c, t) / (p(c) p(t))) / -log p(c)
+    disclosure(c, t) = PMI(c, t) / IC(c) = log(p(c | t) / p(c)) / -log p(c)
 
-Probabilities are shares of all documents, and p(c, t) counts those with t near c. In a document that
-mentions c, a term at or above the threshold is generalised. If even its generalisation discloses too
-much, it is removed. Documents that mention no protected entity stay as they are.
+All counts are of whole documents, and every entity is scored, however rare. p(c) is the share of documents
+that mention c. p(c | t) is their share among those with t, smoothed towards p(c) to damp chance meetings:
+
+    p(c | t) = (n(c, t) + smoothing * p(c)) / (n(t) + smoothing)
+
+In a document that mentions c, a term at or above the threshold is generalised. If even its generalisation
+discloses too much, it is removed. Documents that mention no protected entity stay as they are.
 """
 
 import re
-from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cindergrid.execution import broadcast_if_small
 from cindergrid.llm.batches import per_text_udf
 from cindergrid.llm.identifiers import Span, digits_of, find_identifiers, replace_spans
 from cindergrid.llm.rows import attach, spare_name, stored_lookup, whole_text
-from cindergrid.sources.scratch import materialize, materialize_counted
+from cindergrid.sources.scratch import materialize
 
 TERM = re.compile(r"[^\W\d_]+")
 REMOVED = "[REDACTED]"
@@ -39,15 +40,13 @@ def stem(term: Column) -> Column:
 class Policy:
     """What is protected, and how strictly.
 
-    ``names`` are phrases to protect beside the identifiers, in any letter case. A term is near an entity
-    within ``window`` words on either side. It must be seen there in ``min_contexts`` different
-    surroundings, so that neither a chance meeting nor its copies count as evidence. ``generalise`` maps
+    ``names`` are phrases to protect beside the identifiers, in any letter case. Each term counts as if
+    ``smoothing`` more documents, drawn at random, held it, which damps a rare term most. ``generalise`` maps
     a term to a broader one, for instance through a taxonomy, or to null where there is none.
     """
 
     threshold: float = 0.9
-    window: int = 10
-    min_contexts: int = 3
+    smoothing: float = 0.5
     names: Sequence[str] = ()
     generalise: Callable[[Column], Column] = stem
 
@@ -58,7 +57,6 @@ class _Reader:
     def __init__(self, policy: Policy):
         names = "|".join(map(re.escape, sorted(filter(None, policy.names), key=len, reverse=True)))
         self._names = re.compile(rf"(?<!\w)(?:{names})(?!\w)", re.IGNORECASE) if names else None
-        self._window = policy.window
 
     def _mentions(self, text: str) -> list[Span]:
         names = self._names.finditer(text) if self._names else ()
@@ -81,18 +79,6 @@ class _Reader:
     def terms(text: str) -> list[str]:
         return list(set(map(str.lower, TERM.findall(text))))
 
-    def surroundings(self, text: str) -> list[tuple[str, int, list[str]]]:
-        """Each entity with a hash of the terms near its mentions, and those terms."""
-        mentions = self._mentions(text)
-        words = self._words_outside(text, mentions) if mentions else []
-        near: dict[str, set[str]] = {}
-        for span in mentions:
-            place = bisect_left(words, span.start, key=re.Match.start)
-            around = words[max(0, place - self._window) : place + self._window]
-            near.setdefault(self._entity(text, span), set()).update(word[0].lower() for word in around)
-        listed = ((entity, sorted(terms)) for entity, terms in near.items())
-        return [(entity, xxhash.xxh32_intdigest(" ".join(terms).encode()), terms) for entity, terms in listed]
-
     def exposure(self, text: str) -> list[tuple[list[str], list[str]]]:
         """The entities and all terms, or nothing for a text without an entity."""
         entities = {self._entity(text, span) for span in self._mentions(text)}
@@ -111,44 +97,55 @@ def _with_generalisations(terms: Column, policy: Policy) -> Column:
     return F.array_union(terms, F.transform(terms, policy.generalise))
 
 
-def term_disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """The ``disclosure`` of each ``entity`` by each ``term`` or generalisation seen near it often enough.
+def _exposed(docs: DataFrame, policy: Policy) -> DataFrame:
+    """Each distinct text that mentions an entity: its ``key``, ``n_copies``, ``entities`` and ``terms``."""
+    exposure = per_text_udf(_Reader(policy).exposure, "array<struct<entities: array<string>, terms: array<string>>>")
+    exposed = docs.select(F.xxhash64("text").alias("key"), F.inline(exposure(whole_text())))
+    lists = (F.first(name).alias(name) for name in ("entities", "terms"))
+    return materialize(exposed.groupBy("key").agg(F.count("*").alias("n_copies"), *lists), "exposed-texts")
 
-    An entity that every document mentions carries no information, and nothing discloses it.
-    """
-    reader = _Reader(policy)
-    surroundings = per_text_udf(
-        reader.surroundings, "array<struct<entity: string, context: bigint, terms: array<string>>>"
-    )
-    mentions = materialize(docs.select(F.inline(surroundings(whole_text()))), "mentions")
-    near = mentions.select("entity", "context", F.explode(_with_generalisations(F.col("terms"), policy)).alias("term"))
-    pairs = near.groupBy("entity", "term").agg(
-        F.count("*").alias("n_both"), F.count_distinct("context").alias("n_contexts")
-    )
-    pairs, n_pairs = materialize_counted(pairs.where(F.col("n_contexts") >= policy.min_contexts), "entity-terms")
 
-    terms = docs.select(per_text_udf(reader.terms, "array<string>")(whole_text()).alias("terms"))
-    terms = terms.select(F.explode(_with_generalisations(F.col("terms"), policy)).alias("term"))
-    wanted = stored_lookup(pairs.select("term").distinct(), "paired-terms", "term")
+def _entities(exposed: DataFrame) -> DataFrame:
+    """Each ``entity``, its number of documents as ``n_entity``, and a 64-bit hash of the set of their ``texts``."""
+    mentions = exposed.select("key", "n_copies", F.explode("entities").alias("entity"))
+    return mentions.groupBy("entity").agg(F.sum("n_copies").alias("n_entity"), F.bit_xor("key").alias("texts"))
+
+
+def _disclosures(docs: DataFrame, exposed: DataFrame, entities: DataFrame, policy: Policy) -> DataFrame:
+    each_term = F.explode(_with_generalisations(F.col("terms"), policy)).alias("term")
+    terms = docs.select(per_text_udf(_Reader.terms, "array<string>")(whole_text()).alias("terms")).select(each_term)
+    wanted = stored_lookup(exposed.select(each_term).distinct(), "paired-terms", "term")
     if wanted.is_broadcast:
         # Otherwise all terms are counted, which combines the frequent ones before they are shuffled.
         terms = wanted.join(terms, "left_semi")
-    term_counts = terms.groupBy("term").agg(F.count("*").alias("n_term"))
-    counted = materialize(term_counts.join(broadcast_if_small(pairs, n_pairs), "term"), "counted-terms")
+    term_counts = stored_lookup(terms.groupBy("term").agg(F.count("*").alias("n_term")), "counted-terms", "term")
+
+    mentions = exposed.select("key", F.explode("entities").alias("entity"))
+    mentions = stored_lookup(entities.select("entity", "n_entity"), "entities", "entity").join(mentions, "inner")
+    meetings = mentions.join(exposed.drop("entities"), "key").select("entity", "n_entity", "n_copies", each_term)
+    pairs = meetings.groupBy("entity", "n_entity", "term").agg(F.sum("n_copies").alias("n_both"))
+
+    share = F.col("n_entity") / docs.count()
+    share_given_term = (F.col("n_both") + policy.smoothing * share) / (F.col("n_term") + policy.smoothing)
+    disclosure = F.coalesce(F.try_divide(F.log(share_given_term / share), -F.log(share)), F.lit(0.0))
+    return term_counts.join(pairs, "inner", meetings).select("entity", "term", disclosure.alias("disclosure"))
+
+
+def term_disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
+    """The ``disclosure`` of each ``entity`` by each ``term`` or generalisation that shares a document with it.
 
-    entity_counts = mentions.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    entity_counts = stored_lookup(entity_counts.where(F.col("n_entity") >= policy.min_contexts), "entities", "entity")
-    information = F.log(F.lit(docs.count()) / F.col("n_entity"))
-    mutual_information = information + F.log(F.col("n_both") / F.col("n_term"))
-    disclosure = F.coalesce(F.try_divide(mutual_information, information), F.lit(0.0))
-    return entity_counts.join(counted, "inner").select("entity", "term", disclosure.alias("disclosure"))
+    An entity that every document mentions carries no information, and nothing discloses it.
+    """
+    exposed = _exposed(docs, policy)
+    return _disclosures(docs, exposed, _entities(exposed), policy)
 
 
-def _edits(docs: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
+def _edits(docs: DataFrame, policy: Policy) -> DataFrame:
     """The ``key`` of each text that holds terms which reveal its entities, and as ``value`` their replacements."""
-    exposure = per_text_udf(_Reader(policy).exposure, "array<struct<entities: array<string>, terms: array<string>>>")
-    exposed = docs.select(F.xxhash64("text").alias("key"), F.inline(exposure(whole_text())))
-    exposed = materialize(exposed.dropDuplicates(["key"]), "exposed-texts")
+    exposed = _exposed(docs, policy)
+    # Entities of the very same texts have the same disclosures, so one stands for all those of an address list.
+    entities = _entities(exposed).groupBy("texts", "n_entity").agg(F.min("entity").alias("entity"))
+    revealing = _disclosures(docs, exposed, entities, policy).where(F.col("disclosure") >= policy.threshold)
 
     # A term is looked up as itself and as its generalisation, which may reveal another entity of the same text.
     forms = exposed.select("key", F.explode("terms").alias("word")).withColumn(
@@ -170,8 +167,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     Spans are ordered by kind (email, ip, card, phone, name, term) and then by start. A text without
     spans, also a null one, is returned as it came.
     """
-    revealing = term_disclosures(docs, policy).where(F.col("disclosure") >= policy.threshold)
-    edits = stored_lookup(_edits(docs, revealing, policy), "term-edits", "key", weight=2 * F.size("value"))
+    edits = stored_lookup(_edits(docs, policy), "term-edits", "key", weight=2 * F.size("value"))
     name = spare_name(docs)
     apply = per_text_udf(_Reader(policy).sanitise, f"struct<spans: {SPANS}, text: string>")
     edited = attach(docs, name, F.xxhash64("text"), edits).withColumn(name, apply(whole_text(), name))

@@ -48,14 +48,40 @@ def test_overlapping_spans_are_replaced_together():
     assert replace_spans(text, find_identifiers(text)) == "to [EMAIL] now"
 
 
+def plain_disclosures(rows: list[tuple], smoothing: float) -> dict[tuple[str, str], float]:
+    words = [re.findall("[a-z]+", text.lower()) for _, text in rows]
+    terms, expected = [{form for word in some for form in (word, f"{word[:3]}*")} for some in words], {}
+    for kind, value in (("email", MAIL), ("ip", "10.0.0.1")):
+        own = [some for some, (_, text) in zip(terms, rows) if value in text]
+        share = len(own) / len(rows)
+        for term in set().union(*own):
+            n_both, n_term = (sum(term in some for some in group) for group in (own, terms))
+            given_term = (n_both + smoothing * share) / (n_term + smoothing)
+            expected[f"{kind}:{value}", term] = math.log(given_term / share) / -math.log(share)
+    return expected
+
+
 def test_disclosure_is_mutual_information_over_information_content(spark):
     rows = MENTIONS + COPIES + CLEAN
-    disclosures = {(row.entity, row.term): row.disclosure for row in term_disclosures(documents(spark, rows)).collect()}
+    plain, smoothed = (
+        {(row.entity, row.term): row.disclosure for row in term_disclosures(documents(spark, rows), policy).collect()}
+        for policy in (Policy(smoothing=0), Policy())
+    )
     common = math.log((3 / 52) / (3 / 52 * 48 / 52)) / -math.log(3 / 52)
     expected = dict.fromkeys(("zoologist", "quuxville", "quu*"), 1) | dict.fromkeys(
         ("the", "the*", "of", "of*", "zoo*"), common
     )
-    assert disclosures == pytest.approx({(f"email:{MAIL}", term): value for term, value in expected.items()})
+    assert {term: plain[f"email:{MAIL}", term] for term in expected} == pytest.approx(expected)
+    assert plain == pytest.approx(plain_disclosures(rows, 0))
+    assert smoothed == pytest.approx(plain_disclosures(rows, 0.5))
+
+
+def test_a_unique_word_reveals_a_one_off_address_from_anywhere_in_its_text(spark):
+    filler = "the zoo of " * 20
+    rows = [(1, f"Quuxley of {MAIL}"), (2, f"Zoonberg {filler}lee@example.com 10.0.0.2"), (3, "Vexworth of the zoo")]
+    clean = [(20 + n, f"the zoo of {prose(n, 5)}") for n in range(100)]
+    texts = {row.doc_id: row.text for row in sanitise(documents(spark, rows + clean)).collect()}
+    assert [texts[n] for n in (1, 2, 3)] == ["[REDACTED] of [EMAIL]", f"zoo* {filler}[EMAIL] [IP]", rows[2][1]]
 
 
 @pytest.mark.parametrize("is_large", [False, True], ids=["small", "large"])
@@ -68,7 +94,10 @@ def test_revealing_terms_are_generalised_or_removed(spark, request, is_large):
     changed = {row.doc_id: row for row in rows if row.pii_spans}
     assert changed[0].text == "ask the zoo* of [REDACTED] [EMAIL]"
     assert [span[:3] for span in changed[0].pii_spans] == [("email", 31, 46), ("term", 8, 17), ("term", 21, 30)]
-    assert (changed[10].text, changed[99].text) == ("chance meeting [IP]", "by [NAME], not Ada Stones")
+    # The words of these two texts occur nowhere but beside their entity.
+    assert changed[10].text == "[REDACTED] [REDACTED] [IP]"
+    assert changed[99].text == "[REDACTED] [NAME], [REDACTED] [REDACTED] [REDACTED]"
+    assert [span[:3] for span in changed[99].pii_spans if span.kind != "term"] == [("name", 3, 12)]
     untouched = [(row.doc_id, row.text) for row in rows if not row.pii_spans]
     assert sorted(untouched, key=str) == sorted((row[:2] for row in CLEAN + ODD_ROWS), key=str)
     assert keeps_extras(result)
