@@ -51,6 +51,16 @@ SYNONYMS = {
 NEGATIONS = frozenset({"no", "not", "never", "neither", "nor"})
 DECISIVE = NEGATIONS | {"lesser", "library", "affero", "nc", "nd", "sa", "noncommercial", "noderivatives", "sharealike"}
 
+# Even a short statement may gain this many words, such as "terms and conditions of", but no more than it has.
+MAX_INSERTED = 4
+
+# Words that it may not gain, because they would except the license or name a stricter one.
+RESTRICTING = frozenset(
+    "but except other than unlike without instead non commercial share alike derivatives derivs noderivs".split()
+)
+
+SENTENCE_END = re.compile(r"[.!?;]\s+[^\W\d_]|\n\s*\n")
+
 # The share of a template's own reduction that makes it a winner in a block.
 MIN_REDUCTION = 0.1
 
@@ -59,7 +69,10 @@ MIN_REACH = 16
 
 
 class Match(NamedTuple):
-    """Words ``first`` up to ``end`` follow a template. The ``evidence`` is the equal words less the different ones."""
+    """Words ``first`` up to ``end`` follow a template. The ``evidence`` is the equal words less the different ones.
+
+    A match ``is_stretched`` if its inserted words take it beyond the tolerance. It then counts only within a sentence.
+    """
 
     evidence: int
     license: str
@@ -67,6 +80,7 @@ class Match(NamedTuple):
     end: int
     reduction: float
     differences: list[str]
+    is_stretched: bool
 
 
 def _words(text: str) -> tuple[list[str], list[re.Match]]:
@@ -98,11 +112,24 @@ class _Wording:
         return (unaided_size - len(self._aided.compress(block))) / self._own_saving
 
     def confirm(self, words: list[str], first: int, end: int, reduction: float, tolerance: float) -> Match | None:
-        """Align the template with the words around their longest common run, and judge what differs."""
+        """Align the template around each place of its longest run in the words, at first within the tolerance."""
         own, allowed = self.words, int(tolerance * len(self.words))
         anchor = SequenceMatcher(None, own, words[first:end], autojunk=False).find_longest_match()
-        expected = first + anchor.b - anchor.a
-        first, end = max(first, expected - allowed), min(end, expected + len(own) + allowed)
+        run = own[anchor.a : anchor.a + anchor.size]
+        places = range(first + anchor.b, end - len(run) + 1) if run else ()
+        starts = [place - anchor.a for place in places if words[place : place + len(run)] == run]
+        insertable = min(MAX_INSERTED, len(own)) if tolerance else 0
+        for room in sorted({allowed, max(allowed, insertable)}):
+            for start in starts:
+                # Nothing is aligned before a run that opens the template.
+                window = max(first, start - room if anchor.a else start), min(end, start + len(own) + room)
+                if match := self._align(words, *window, reduction, allowed, room):
+                    return match
+        return None
+
+    def _align(self, words: list[str], first: int, end: int, reduction: float, allowed: int, room: int) -> Match | None:
+        """Judge what differs: ``allowed`` words in any way, or up to ``room`` if the further ones are insertions."""
+        own = self.words
         steps = SequenceMatcher(None, own, words[first:end], autojunk=False).get_opcodes()
         equal = [(start, stop) for tag, _, _, start, stop in steps if tag == "equal"]
         n_different, lost, added = 0, [], []
@@ -112,11 +139,15 @@ class _Wording:
                 n_different += max(own_stop - own_start, len(inside))
                 lost += own[own_start:own_stop]
                 added += inside
-        if n_different > allowed or DECISIVE.intersection(lost + added) or any(word[0].isdigit() for word in lost):
+        if n_different > room or DECISIVE.intersection(lost + added) or any(word[0].isdigit() for word in lost):
+            return None
+        is_stretched = n_different > allowed
+        if is_stretched and (len(lost) > allowed or any(word in RESTRICTING or word[0].isdigit() for word in added)):
             return None
         evidence = sum(stop - start for start, stop in equal) - n_different
         differences = [f"-{word}" for word in lost] + [f"+{word}" for word in added]
-        return Match(evidence, self.license, first + equal[0][0], first + equal[-1][1], reduction, differences)
+        first, end = first + equal[0][0], first + equal[-1][1]
+        return Match(evidence, self.license, first, end, reduction, differences, is_stretched)
 
 
 class _Scanner:
@@ -139,9 +170,11 @@ class _Scanner:
                 matches += self._matches(wordings, words, max(first - reach, 0), min(first + 2 * reach, len(words)))
         taken, findings = set(), []
         for match in sorted(matches, reverse=True):
+            start, end = places[match.first].start(), places[match.end - 1].end()
+            if match.is_stretched and SENTENCE_END.search(text, start, end):
+                continue
             if taken.isdisjoint(range(match.first, match.end)):
                 taken.update(range(match.first, match.end))
-                start, end = places[match.first].start(), places[match.end - 1].end()
                 negated = match.first and words[match.first - 1] in NEGATIONS
                 if not (negated and text[places[match.first - 1].end() : start] == " "):
                     findings.append((match.license, start, end, match.reduction, match.differences))
@@ -168,7 +201,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, to
 
     A finding has the ``license``, its ``start`` and ``end`` in code points, the size ``reduction``, and the
     ``differences``: words of the template that are lost (-) and others that are added (+). At most
-    ``tolerance`` of a template's words may differ. A notice right after a negation does not count.
+    ``tolerance`` of a template's words may differ. Unless that is 0, even a short statement may gain up to four
+    words that do not change its meaning. A notice right after a negation does not count.
     """
     if not 0 <= tolerance < 1:
         raise ValueError("the tolerance is a share below 1")

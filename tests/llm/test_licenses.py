@@ -34,6 +34,25 @@ def test_wording_decides_between_a_variant_and_another_meaning(spark):
     assert others == [[]] * 4
 
 
+def test_a_short_statement_takes_a_few_inserted_words(spark):
+    cases = {
+        "Licensed under the terms of the MIT License": [("MIT", ["+terms", "+of"])],
+        "Licensed under the GNU GPL v3": [("GPL-3.0", ["+gnu"])],
+        "Licensed under the terms of the GNU LGPL v2.1": [("LGPL-2.1", ["+terms", "+of", "+gnu"])],
+        "Released under the terms of the GNU General Public License v. 2": [("GPL-2.0", ["+terms", "+of"])],
+        "Published under a pen name. Licensed under the terms of the ISC License": [("ISC", ["+terms", "+of"])],
+        "Not licensed under the terms of the MIT License": [],
+        "Licensed under anything but the MIT License": [],
+        "Licensed under the terms of the Acme License": [],
+        "Licensed under the Apache License 1.1, section 2": [],
+        "Licensed under a Creative Commons Attribution Non-Commercial 4.0": [],
+        "We respect all rights. Seats are reserved.": [],
+    }
+    texts = [*cases, *(f"{prose(n, 50)}\n{text}\n{prose(n, 50)}" for n, text in enumerate(cases))]
+    findings = [[(found.license, found.differences) for found in some] for some in scan(spark, texts)]
+    assert findings == [*cases.values()] * 2
+
+
 def test_all_notices_of_a_long_text_are_found(spark):
     text = f"Released under the MIT licence. {prose(1, 9000)} " + "All rights reserved. " * 40
     assert [found.license for found in scan(spark, [text])[0]] == ["MIT"] + ["LicenseRef-All-Rights-Reserved"] * 40
