@@ -5,7 +5,7 @@ each block a hypothesis test abandons the candidates that are very unlikely to b
 k-th distance. Survivors are scored exactly, on the original vectors.
 
 How many lists must be probed depends on the data. It is learned from a brute-force search for a sample of
-the queries, against which the recall of the result is then measured.
+the queries. The recall of the result is then measured on a second sample, which had no say in that choice.
 """
 
 import logging
@@ -29,7 +29,7 @@ from cindergrid.llm.vector_index import (
     squared_distances,
     usable_vectors,
 )
-from cindergrid.sources.scratch import materialize
+from cindergrid.sources.scratch import materialize, materialize_counted
 
 log = logging.getLogger(__name__)
 
@@ -141,6 +141,10 @@ def _search(index: VectorIndex, queries: DataFrame, k: int, n_probed: int, signi
     return _best(_probe(index, others, k, significance).unionByName(first.drop("rank")), k, "neighbors")
 
 
+def _sample(queries: DataFrame, size: int) -> DataFrame:
+    return materialize(queries.orderBy(F.xxhash64("query_id")).limit(size), "sampled-queries")
+
+
 def _brute_force(index: VectorIndex, sample: DataFrame, k: int) -> DataFrame:
     """The true neighbours of a bounded sample of queries: every part is scanned, without the hypothesis test."""
     probes = sample.withColumn("bound", F.lit(math.inf)).toArrow()
@@ -168,18 +172,24 @@ def nearest_neighbors(
     are not usable vectors of the index's length get no rows.
 
     Enough lists are probed to lose only half of what ``min_recall`` allows for ``sample_queries`` of the
-    queries. Should their measured recall still fall short, all lists are scanned without the test.
+    queries. Recall is measured on as many other queries, or exactly, on all, if there are too few for two
+    samples. Should it fall short, all lists are scanned without the test.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     queries = usable_vectors(queries).where(F.size("vector") == index.n_dimensions).toDF("query_id", "vector")
-    queries = materialize(queries, "queries")
-    sample = materialize(queries.orderBy(F.xxhash64("query_id")).limit(sample_queries), "sampled-queries")
+    queries, n_queries = materialize_counted(queries, "queries")
+    sample = _sample(queries, sample_queries)
     truth = _brute_force(index, sample, k)
     routes = sample.select("query_id", nearest_lists(index.geometry, index.n_dimensions, index.n_lists).alias("lists"))
     depths = sorted(
         row[0] for row in truth.join(routes, "query_id").selectExpr("array_position(lists, list_id)").collect()
     )
+    if n_queries > sample_queries:
+        others = _sample(queries.join(F.broadcast(sample), "query_id", "left_anti"), sample_queries)
+        held_out = _brute_force(index, others, k)
+        truth = held_out if n_queries >= 2 * sample_queries else truth.unionByName(held_out)
+    n_true = truth.count()
 
     def measured(n_probed: int, test: float) -> Neighbors:
         rows = _search(index, queries, k, n_probed, test)
@@ -188,8 +198,8 @@ def nearest_neighbors(
             filled = rows.join(unfilled, "query_id", "left_anti")
             rows = filled.unionByName(_search(index, unfilled, k, index.n_lists, math.inf))
         n_found = rows.join(F.broadcast(truth), ["query_id", "vec_id"], "left_semi").count()
-        recall = n_found / len(depths) if depths else 1.0
-        log.info("probed %d of %d lists; recall %.3f on %d neighbours", n_probed, index.n_lists, recall, len(depths))
+        recall = n_found / n_true if n_true else 1.0
+        log.info("probed %d of %d lists; recall %.3f on %d neighbours", n_probed, index.n_lists, recall, n_true)
         return Neighbors(rows.select("query_id", "rank", "vec_id", "score"), n_probed, recall)
 
     found = measured(depths[math.ceil((1 + min_recall) / 2 * len(depths)) - 1] if depths else 1, significance)

@@ -50,6 +50,22 @@ def test_recall_against_brute_force_with_a_third_of_the_vectors_equal(spark, mon
     assert n_right >= 0.9 * 1200
 
 
+def test_recall_is_judged_by_other_queries_than_those_that_chose_the_lists(spark):
+    ids = spark.range(60).selectExpr("id", "xxhash64(id) AS hash").orderBy("hash")
+    easy = [row.id for row in ids.take(10)]
+    # The first sample finds all its neighbours in one list, unlike any other query.
+    vectors = np.random.default_rng(2).normal(size=(900, 32))
+    vectors[easy + list(range(880, 900))] = vectors[easy[0]]
+    rows = embeddings(spark, list(enumerate(vectors.tolist())))
+    found = nearest_neighbors(build_index(rows), rows.where("vec_id < 60"), sample_queries=10)
+
+    truth = set()
+    for query in range(60):
+        nearest = np.linalg.norm(vectors - vectors[query], axis=1).argsort(stable=True)
+        truth.update((query, n) for n in nearest[nearest != query][:10])
+    assert len(truth.intersection(rows_of(found.rows, "query_id", "vec_id"))) >= 0.94 * len(truth)
+
+
 def test_unusable_vectors_take_no_part(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [1.0, 1.0, 1.0]]
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (1, [9.0, 0.0]), (3, [4.0, 4.0]), (2, [4.0, -4.0]), (None, [1.0, 0.0])]
