@@ -2,7 +2,8 @@
 
 Every node of an event drains to its least linked node, down to one without a lesser neighbor, which names
 its *basin*. A node is connected with its basin on its own day already. So only links between different basins
-can merge anything, and those few are replayed day by day.
+can merge anything, and those few are replayed day by day. The days of an event that is too large for one task
+are halved until each range fits.
 """
 
 import math
@@ -12,10 +13,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cindergrid.execution import broadcast_if_small
 from cindergrid.operators.components import connected_components, smallest_connected
 from cindergrid.operators.events import FORWARD_STEPS, SPAN_BITS, node_id
+from cindergrid.operators.joins import skewed_join
 from cindergrid.settings import TASK_ROWS
-from cindergrid.sources.scratch import materialize, materialize_counted
+from cindergrid.sources.scratch import materialize, materialize_counted, materialize_measured
+
+MERGES = "basin bigint, day int, into bigint"
 
 
 def _day(node: str) -> Column:
@@ -35,17 +40,48 @@ def _replay(contacts: pa.Table) -> pa.Table:
     return pa.table({"basin": basins, "day": merged_on, "into": basins[into]}).filter(into != own)
 
 
+def _merges_by_halves(contacts: DataFrame) -> DataFrame:
+    """What ``_replay`` gives, for any number of contacts.
+
+    The later half of the days needs nothing from the earlier half but the names that it leaves, which are its
+    components. Renaming also drops the contacts between basins that are one by then.
+    """
+    ordered = contacts.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "day")
+    earliest = ordered.groupBy("a", "b").agg(F.min("day").alias("day"))
+    contacts, span = materialize_measured(earliest, "day-range", n=F.count("*"), first=F.min("day"), last=F.max("day"))
+    if span["n"] <= TASK_ROWS.get(contacts.sparkSession):
+        return contacts.withColumn("task", F.lit(0)).groupBy("task").applyInArrow(_replay, MERGES)
+    if span["first"] == span["last"]:
+        merged = connected_components(contacts).where("node != component")
+        return merged.select("node", F.lit(span["first"]), "component").toDF("basin", "day", "into")
+
+    is_early = F.col("day") <= (span["first"] + span["last"]) // 2
+    early, late = contacts.where(is_early), contacts.where(~is_early)
+    names = materialize(connected_components(early), "early-names")
+    for end in ("a", "b"):
+        ends = contacts.where(~is_early).select(F.col(end).alias("node")).distinct().join(names, "node", "left")
+        renamed = ends.selectExpr(f"node AS {end}", "coalesce(component, node) AS name")
+        late = skewed_join(late, span["n"], renamed, [end]).drop(end).withColumnRenamed("name", end)
+    return materialize(_merges_by_halves(early).unionByName(_merges_by_halves(late)), "range-merges")
+
+
 def _merges(links: DataFrame, basins: DataFrame) -> DataFrame:
-    """Replay the first contacts between basins. A task gets those of whole events, and of many small ones."""
+    """Replay the first contacts between basins. A task gets those of many small events; large ones are split."""
     for end in ("a", "b"):
         links = links.join(basins.selectExpr(f"node AS {end}", f"basin AS basin_{end}"), end)
     crossing = links.where("basin_a != basin_b").groupBy(F.col("basin_a"), F.col("basin_b")).agg(F.min(_day("b")))
     contacts, n_contacts = materialize_counted(crossing.toDF("a", "b", "day"), "basin-contacts")
-    n_tasks = math.ceil((n_contacts + 1) / TASK_ROWS.get(links.sparkSession))
-    tasks = connected_components(contacts).select("node", F.pmod(F.xxhash64("component"), F.lit(n_tasks)))
-    return contacts.join(tasks.toDF("a", "task"), "a").groupBy("task").applyInArrow(
-        _replay, "basin bigint, day int, into bigint"
-    )
+    task_rows = TASK_ROWS.get(links.sparkSession)
+    events = connected_components(contacts).toDF("a", "event")
+    contacts = materialize(skewed_join(contacts, n_contacts, events, ["a"]), "event-contacts")
+    large = contacts.groupBy("event").count().where(F.col("count") > task_rows)
+    large, n_large = materialize_counted(large, "large-events")
+    large = broadcast_if_small(large, n_large)
+
+    task = F.pmod(F.xxhash64("event"), F.lit(math.ceil((n_contacts + 1) / task_rows)))
+    small = contacts.join(large, "event", "left_anti").withColumn("task", task)
+    merges = small.groupBy("task").applyInArrow(_replay, MERGES)
+    return merges.unionByName(_merges_by_halves(contacts.join(large, "event", "left_semi"))) if n_large else merges
 
 
 def ignitions(fires: DataFrame) -> DataFrame:

@@ -9,10 +9,11 @@ from itertools import groupby, permutations
 import pytest
 
 from cindergrid.functions.geometry import KM_PER_DEGREE
-from cindergrid.operators import outlines
+from cindergrid.operators import ignitions, outlines
 from cindergrid.operators.components import connected_components
 from cindergrid.plans.fire_events import fire_event_growth, fire_event_perimeters, fire_events, fire_ignitions
 from cindergrid.plans.fire_events_sql import EVENT_FIRES, EVENTS
+from cindergrid.settings import TASK_ROWS
 from tests.plain_geometry import contains, signed_area
 from tests.support import assert_rows, assert_same, box, day, detection, rows_of, run_sql, shape, stored
 
@@ -141,6 +142,24 @@ def test_ignitions_agree_with_events_formed_day_by_day(spark, tables):
     assert sum(row[5] is not None for row in found.values()) > 10
 
 
+def test_no_task_replays_all_of_a_large_event(spark, tables, configure, monkeypatch):
+    # A row of separate fires whose gaps close over three days, most of them on the first, and a small event apart.
+    fires = [(2 * n, 0, 1) for n in range(31)] + [(2 * n + 1, 0, (2, 2, 3, 2, 2, 4)[n % 6]) for n in range(30)]
+    fires += [(2 * n, 0, 2) for n in range(31)] + [(0, 9, 1), (2, 9, 1), (1, 9, 2)]
+    tables.add("fire_detections", [fire_in_cell(*fire) for fire in fires])
+    expected, replay = rows_of(fire_ignitions(spark, tables.dir)), ignitions._replay
+
+    def bounded_replay(contacts):
+        if len(contacts) > 15:
+            raise ValueError(f"{len(contacts)} contacts in one task")
+        return replay(contacts)
+
+    configure(TASK_ROWS.key, 15)
+    monkeypatch.setattr(ignitions, "_replay", bounded_replay)
+    assert rows_of(fire_ignitions(spark, tables.dir)) == expected
+    assert {row[5] for row in expected} == {None, day(2), day(3), day(4)}
+
+
 def test_a_pixel_without_a_size_gets_the_nominal_one(spark, tables):
     tables.add("county_shapes", [shape(1, "00001", box(0, 0, 1, 1))])
     tables.add("fire_detections", [detection(scan=None, track=-1.0)])
