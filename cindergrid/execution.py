@@ -1,5 +1,6 @@
 """Choices of how work is laid out on the cluster. Nothing here changes a result."""
 
+import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cindergrid.settings import BROADCAST_BYTES, SMALL_INPUT_BYTES
+from cindergrid.settings import BROADCAST_BYTES, SMALL_INPUT_BYTES, TASK_ROWS
 
 # What a row's place in a hash table takes, and what is allowed for an id or a name beyond its field.
 ENTRY_BYTES, TEXT_BYTES = 16, 24
@@ -46,13 +47,18 @@ def has_small_input(rows: DataFrame) -> bool:
     return input_bytes(rows) <= SMALL_INPUT_BYTES.get(rows.sparkSession)
 
 
-def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by the keys, or evenly without any, into one partition per core.
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """One task per core, and more if that would leave each with too many of the rows."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / TASK_ROWS.get(spark)))
 
-    Meant for bounded rows that cost far more time than their bytes suggest. Left to itself, Spark
+
+def spread_by(rows: DataFrame, *keys: str, n_rows: int = 0) -> DataFrame:
+    """Partition by the keys, or evenly without any, into one partition per core, or as many as ``n_rows`` need.
+
+    Meant for rows that cost far more time or memory than their bytes suggest. Left to itself, Spark
     would pack them into a handful of tasks.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    return rows.repartition(task_count(rows.sparkSession, n_rows), *keys)
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cindergrid.execution import spread_by
 from cindergrid.functions.geometry import EARTH_RADIUS_KM, snapped
 
 BOX = ["west", "south", "east", "north"]
@@ -39,17 +40,18 @@ def _on_lattice(low: str, high: str) -> dict[str, Column]:
     }
 
 
-def unite_boxes(boxes: DataFrame, key: str) -> DataFrame:
+def unite_boxes(boxes: DataFrame, key: str, n_boxes: int) -> DataFrame:
     """The ground that the boxes of each ``key`` cover, as boxes on the lattice that do not overlap.
 
     A tile is cut into slabs at its boxes' southern and northern sides, and the boxes of a slab that meet are
     joined. Of those that share three sides only the widest matters, so the lattice bounds a tile's work.
+    ``n_boxes`` may be an estimate: it only sets the number of tasks.
     """
     on_lattice = boxes.withColumns(_on_lattice("west", "east") | _on_lattice("south", "north"))
     tile = [key, "grid_x", "grid_y"]
     lines = F.array_union(*(F.collect_set(side).over(Window.partitionBy(*tile)) for side in ("south", "north")))
     slabs = (
-        cut_along_grid(on_lattice, TILES_PER_DEGREE)
+        spread_by(cut_along_grid(on_lattice, TILES_PER_DEGREE), *tile, n_rows=n_boxes)
         .groupBy(*tile, "west", "south", "north")
         .agg(F.max("east").alias("east"))
         .withColumn("lines", F.sort_array(lines))

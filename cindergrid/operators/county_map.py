@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cindergrid.execution import broadcast_if_small, side_by_side
+from cindergrid.execution import broadcast_if_small, has_small_input, side_by_side, spread_by
 from cindergrid.functions.geometry import EDGE_ENDS, POSITION, grid_cell, snapped
 from cindergrid.operators.boxes import cut_along_grid
 from cindergrid.operators.containment import cell_key, containing_counties, cover_index
@@ -13,7 +13,7 @@ from cindergrid.operators.joins import Lookup
 from cindergrid.operators.nearest_border import BorderTiles
 from cindergrid.operators.shapes import feature_edges, has_length, usable_features
 from cindergrid.settings import BROADCAST_BYTES
-from cindergrid.sources.scratch import materialize, materialize_measured
+from cindergrid.sources.scratch import materialize, materialize_counted, materialize_measured
 
 # Indexing one more cell costs about as much as this many lookups gain from the finer grid.
 LOOKUPS_PER_CELL = 8
@@ -21,6 +21,9 @@ LOOKUPS_PER_CELL = 8
 # What one cell of the index takes in a broadcast.
 CELL_BYTES = 64
 
+# Boxes are dealt into this many batches, which their pieces never leave.
+BOX_BATCHES = 2**20
+
 
 def _grid_resolution(n_cells: int, area: float, squared_lengths: float) -> float:
     """Cells per degree, a power of two, at which neither the shapes nor their edges' boxes exceed ``n_cells``."""
@@ -97,17 +100,30 @@ class CountyMap:
     def assign_boxes(self, boxes: DataFrame, parts_per_degree: int) -> DataFrame:
         """Cut boxes into pieces that each have one ``county_geoid``, that of their center.
 
-        Only a box that a border may run through is cut as finely as ``parts_per_degree``.
+        Only a box that a border may run through is cut as finely as ``parts_per_degree``. The boxes are read
+        several times, so they should be stored.
         """
-        touches = F.expr(
-            "box_cell = cell AND least(x1, x2) < east AND greatest(x1, x2) > west AND y1 < north AND y2 > south"
-        )
+        boxes, columns = boxes.withColumn("batch", F.pmod(F.xxhash64(*boxes.columns), BOX_BATCHES)), boxes.columns
+        marked = self._marked(self._pieces(boxes, parts_per_degree))
+        settled = marked.where("NOT is_open").select(*columns, F.col("interior_geoid").alias("county_geoid"))
+        # Boxes are fewer than their pieces, so they are shuffled first and cut in the task that tests them.
+        n_open = marked.where("is_open").count()
+        spread = self._marked(self._pieces(spread_by(boxes, "batch", n_rows=n_open), parts_per_degree))
+        pieces = spread.where("is_open").groupBy(*boxes.columns, *POSITION, "cell").agg(F.count("*").alias("n_rows"))
+        contained, strays, _ = self._decide(self._tested(pieces, n_open).drop("batch"))
+        decided = contained.unionByName(strays, allowMissingColumns=True)
+        copies = decided.withColumn("copy", F.explode(F.sequence(F.lit(1), "n_rows")))
+        return settled.unionByName(copies.select(*settled.columns))
+
+    def _pieces(self, boxes: DataFrame, parts_per_degree: int) -> DataFrame:
+        """The boxes cut along the grid, and finer where a border may cross them, each with its center's position."""
         in_cells = cut_along_grid(boxes, self.cells_per_degree).select(*boxes.columns, cell_key().alias("box_cell"))
         border = broadcast_if_small(self._border.table, self._border.n_rows)
-        crossed, clear = (in_cells.join(border, touches, how) for how in ("left_semi", "left_anti"))
-        pieces = clear.unionByName(cut_along_grid(crossed, parts_per_degree), allowMissingColumns=True)
-        centers = pieces.selectExpr(*boxes.columns, "(west + east) / 2 AS longitude", "(south + north) / 2 AS latitude")
-        return self.assign(materialize(centers, "box-pieces")).select(*boxes.columns, "county_geoid")
+        touches = F.expr("least(x1, x2) < east AND greatest(x1, x2) > west AND y1 < north AND y2 > south")
+        is_crossed = border.where((F.col("cell") == F.col("box_cell").outer()) & touches).exists()
+        scaled = in_cells.withColumn("scale", F.when(is_crossed, parts_per_degree).otherwise(self.cells_per_degree))
+        pieces = cut_along_grid(scaled, F.col("scale"))
+        return pieces.selectExpr(*boxes.columns, "(west + east) / 2 AS longitude", "(south + north) / 2 AS latitude")
 
     def _marked(self, points: DataFrame) -> DataFrame:
         """Add each row's ``cell``, its ``interior_geoid``, and whether it ``is_open``: placed, but without one."""
@@ -120,8 +136,24 @@ class CountyMap:
         """The open positions that a county contains, the others with their nearest, and the count of both."""
         open_rows = marked.where("is_open")
         positions = open_rows.groupBy(*POSITION, "cell").agg(F.count("*").alias("n_rows"))
+        if has_small_input(open_rows):
+            return self._decide(containing_counties(self._border.join(positions, source=open_rows), positions.columns))
+        positions, n_positions = materialize_counted(positions, "open-positions")
+        if self._border.is_broadcast:
+            positions = spread_by(positions, *POSITION, n_rows=n_positions)
+        return self._decide(self._tested(positions, n_positions))
+
+    def _tested(self, positions: DataFrame, n_positions: int) -> DataFrame:
+        """Add the containing ``county_geoid`` to distinct rows. They stay in their tasks unless the join moves them."""
+        met = self._border.join(positions)
+        if not self._border.is_broadcast:
+            met = spread_by(met, *positions.columns, n_rows=n_positions)
+        return containing_counties(met, positions.columns)
+
+    def _decide(self, tested: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+        """The tested rows that have a county, the others with their nearest, and the count of both."""
         tested, size = materialize_measured(
-            containing_counties(self._border.join(positions, source=open_rows), positions.columns),
+            tested,
             "tested-positions",
             n_positions=F.count("*"),
             n_strays=F.expr("count_if(county_geoid IS NULL)"),

@@ -77,7 +77,7 @@ class BorderTiles:
 
     def nearest(self, positions: DataFrame, n_positions: int) -> DataFrame:
         """Add to distinct positions with their ``cell`` the nearest border's ``county_geoid`` and ``distance_deg``."""
-        met = skewed_join(positions, n_positions, self._candidate_edges(positions), ["cell"])
+        met = skewed_join(positions, n_positions, self._candidate_edges(positions, n_positions), ["cell"])
         return (
             met.groupBy(*positions.columns, "geoid")
             .agg(F.min(edge_distance(met, F.col("longitude"), F.col("latitude"))).alias("gap"))
@@ -87,7 +87,7 @@ class BorderTiles:
             .agg(F.min("geoid").alias("county_geoid"), F.min("gap").alias("distance_deg"))
         )
 
-    def _candidate_edges(self, positions: DataFrame) -> DataFrame:
+    def _candidate_edges(self, positions: DataFrame, n_positions: int) -> DataFrame:
         """Per ``cell`` of the positions, the edges among which each of them finds its nearest ones."""
         quadrants = ", ".join(_tile(QUADRANT_DEGREES, x, y) for x in ("-1", "1") for y in ("-1", "1"))
         probes = (
@@ -101,7 +101,7 @@ class BorderTiles:
             )
         )
         # Every later step works within a cell, so this one shuffle serves them all.
-        probes = spread_by(probes, "cell")
+        probes = spread_by(probes, "cell", n_rows=4 * n_positions)
         for _ in self._sides:
             probes = _plausible(probes, self._tiles).selectExpr(*PROBE, "inner AS tile")
         return _plausible(probes, self._leaves).select("cell", "geoid", *EDGE_ENDS)

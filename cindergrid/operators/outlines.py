@@ -2,22 +2,48 @@
 
 Box corners carry alternating signs, so all that lie inside the ground or along a straight border cancel in
 one aggregation. The rest are joined into edges along the lattice's lines, and the edges into rings by
-pointer doubling. No step ever holds a whole outline, and none runs Python.
+pointer doubling. Small outlines share tasks, whose number follows the counted rows, and are worked out there
+from start to end. An outline that is too large for that is shuffled for every step, so no task holds all of it.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cindergrid.execution import broadcast_if_small
+from cindergrid.execution import broadcast_if_small, spread_by, task_count
 from cindergrid.functions.geometry import KM_PER_DEGREE
 from cindergrid.operators.boxes import BOX, LATTICE_PER_DEGREE
-from cindergrid.sources.scratch import materialize_measured
+from cindergrid.settings import TASK_ROWS
+from cindergrid.sources.scratch import materialize_counted, materialize_measured
 
 # A ring is drawn as lines of at most this many steps.
 STEPS_PER_LINE = 4096
 
+# Batches of outlines go to tasks by hash, which is even only with several for each task.
+BATCHES_PER_TASK = 16
+
+
+def _by_size(
+    rows: DataFrame,
+    key: str,
+    for_small: Callable[[DataFrame, int], DataFrame],
+    for_large: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Unite the results for the keys whose stored rows fit a task, given the count of all rows, and for the others."""
+    n_rows, task_rows = rows.count(), TASK_ROWS.get(rows.sparkSession)
+    if n_rows > task_rows:
+        large, n_large = materialize_counted(rows.groupBy(key).count().where(F.col("count") > task_rows), "large-keys")
+        if n_large:
+            large = broadcast_if_small(large, n_large)
+            of_small, of_large = (rows.join(large, key, how) for how in ("left_anti", "left_semi"))
+            return for_small(of_small, n_rows).unionByName(for_large(of_large))
+    return for_small(rows, n_rows)
+
 
 def _corners(ground: DataFrame, key: str) -> DataFrame:
     """The lattice points where the outline turns. A ``sign`` of 2 or -2 marks two corners that touch."""
@@ -28,49 +54,59 @@ def _corners(ground: DataFrame, key: str) -> DataFrame:
     return signed.groupBy(key, "x", "y").agg(F.sum("sign").alias("sign")).where("sign != 0")
 
 
-def _edges(corners: DataFrame, key: str, along: str, across: str, forward: int) -> DataFrame:
-    """The edges along one axis, from ``start`` to ``stop`` with the ground on their left.
+def _step_id(x: str, y: str, way: str) -> str:
+    """One number for where a step starts. These sort from south to north, and then from west to east."""
+    return f"({y} * {720 * LATTICE_PER_DEGREE} + {x}) * 3 + {way}"
+
 
-    On a lattice line, the running sum of the signs tells whether an edge follows, and which way it runs.
-    ``leaves`` and ``arrives`` are that direction at an end where two corners touch, and otherwise 0.
+def _steps(ground: DataFrame, key: str) -> DataFrame:
+    """The steps around the ground, which lies on their left.
+
+    On a lattice line, the running sum of the signs tells whether an edge follows, and which way it runs. Each
+    corner first learns of those above and below it, so that a level edge knows how the outline goes on from its end.
     """
-    line = Window.partitionBy(key, across).orderBy(along)
-    corner = F.struct(F.col(along).alias("at"), (F.abs("sign") - 1).alias("touches"))
-    ends = corners.select(
-        key, across, (
-            forward * F.sum("sign").over(line)
-        ).alias("way"), F.array(corner, F.lead(corner).over(line)).alias("ends")
+    upright, level = (Window.partitionBy(key, across).orderBy(along) for across, along in ("xy", "yx"))
+    height, corner = F.struct("y", "touches"), F.struct("x", "touches", "rises", "above", "below")
+    corners = _corners(ground, key).withColumn("touches", F.abs("sign") - 1)
+    corners = corners.withColumns(
+        {
+            "rises": F.sum("sign").over(upright) < 0,
+            "above": F.lead(height).over(upright),
+            "below": F.lag(height).over(upright),
+        }
     )
-    directed = ends.where("way != 0").selectExpr(key, across, "way", "if(way > 0, ends, reverse(ends)) AS ends")
-    return directed.selectExpr(
-        key,
-        across,
-        "ends[0].at AS start",
-        "ends[1].at AS stop",
-        "way * ends[0].touches AS leaves",
-        "way * ends[1].touches AS arrives",
+    edges = corners.select(
+        key, "y", F.sum("sign").over(level).alias("way"), corner.alias("west"), F.lead(corner).over(level).alias("east")
+    )
+    return (
+        edges.where("way != 0")
+        .selectExpr(key, "y", "way", "if(way > 0, west, east) AS start", "if(way > 0, east, west) AS stop")
+        .withColumn("rises", F.expr("if(stop.touches = 1, way > 0, stop.rises)"))
+        .withColumn("next", F.expr("if(rises, stop.above, stop.below)"))
+        .selectExpr(
+            key,
+            f"{_step_id('start.x', 'y', 'way * start.touches')} AS step",
+            "start.x AS x",
+            "y",
+            "stop.x AS next_x",
+            "next.y AS next_y",
+            f"{_step_id('stop.x', 'next.y', 'if(rises, -1, 1) * next.touches')} AS next_step",
+        )
     )
-
-
-def _step_id(x: str, y: str, way: str) -> str:
-    """One number for where a step starts. These sort from south to north, and then from west to east."""
-    return f"({y} * {720 * LATTICE_PER_DEGREE} + {x}) * 3 + {way}"
 
 
 def outline_steps(ground: DataFrame, key: str) -> DataFrame:
     """The outline of each ``key`` as steps from (x, y) east or west to ``next_x``, and then on to ``next_y``.
 
-    Each ``step`` names its ``next_step``. Where two corners touch, the outline keeps left.
+    Each ``step`` names its ``next_step``. Where two corners touch, the outline keeps left. The ground is read
+    several times, so it should be stored.
     """
-    corners = _corners(ground, key)
-    level = _edges(corners, key, "x", "y", 1).selectExpr(
-        key, f"{_step_id('start', 'y', 'leaves')} AS step", "start AS x", "y", "stop AS next_x", "arrives AS turn"
-    )
-    next_step = _step_id("x", "stop", "-arrives")
-    upright = _edges(corners, key, "y", "x", -1).selectExpr(
-        key, "x AS next_x", "start AS y", "leaves AS turn", "stop AS next_y", f"{next_step} AS next_step"
+    return _by_size(
+        ground,
+        key,
+        lambda small, n_boxes: _steps(spread_by(small, key, n_rows=n_boxes), key),
+        lambda large: _steps(large, key),
     )
-    return level.join(upright, [key, "next_x", "y", "turn"]).drop("turn")
 
 
 def step_km() -> Column:
@@ -103,19 +139,35 @@ def _ring_places(steps: DataFrame, key: str) -> DataFrame:
         pending, partners, span = doubled.where("NOT is_done"), broadcast_if_small(doubled, found["n_rows"]), 2 * span
 
 
-def draw_rings(steps: DataFrame, key: str) -> DataFrame:
-    """Each ``ring`` of stored steps as GeoJSON lines, which follow each other by ``line_no`` and close it.
+def _placed_within_tasks(steps: DataFrame, key: str, n_steps: int) -> DataFrame:
+    """The steps with what ``_ring_places`` gives, partitioned by ``key``, for outlines known to fit a task."""
 
-    Most rings are one closed ``line``. They run counter-clockwise, unless the ring ``is_hole``.
-    """
+    def place(batch: pa.Table) -> pa.Table:
+        batch = batch.drop_columns("batch").sort_by([(key, "ascending"), ("step", "ascending")])
+        ring, ahead, span = np.arange(len(batch)), np.zeros(len(batch), np.int64), 1
+        # Every step follows exactly one other, so both columns sort into the same list.
+        beyond = np.empty_like(ring)
+        beyond[pc.sort_indices(batch, [(key, "ascending"), ("next_step", "ascending")]).to_numpy()] = ring
+        while (is_less := ring[beyond] < ring).any():
+            ring, ahead = np.where(is_less, ring[beyond], ring), np.where(is_less, span + ahead[beyond], ahead)
+            beyond, span = beyond[beyond], 2 * span
+        return batch.append_column("ring", batch["step"].take(ring)).append_column("ahead", pa.array(ahead))
+
+    schema = steps.selectExpr("*", "step AS ring", "step AS ahead").schema
+    n_batches = BATCHES_PER_TASK * task_count(steps.sparkSession, n_steps)
+    batches = steps.withColumn("batch", F.pmod(F.xxhash64(key), n_batches))
+    placed = spread_by(batches, "batch", n_rows=n_steps).groupBy("batch").applyInArrow(place, schema)
+    return spread_by(placed, key, n_rows=n_steps)
+
+
+def _lines(placed: DataFrame, key: str) -> DataFrame:
+    """The lines of steps that know their ``ring`` and their place in it."""
 
     def point(x: str, y: str) -> Column:
         return F.array(F.col(x) / LATTICE_PER_DEGREE, F.col(y) / LATTICE_PER_DEGREE)
 
     # Counted backwards from a ring's least step, the lines are cut without knowing the ring's length.
-    placed = steps.join(_ring_places(steps, key), [key, "step"]).withColumn(
-        "from_end", F.expr(f"ahead DIV {STEPS_PER_LINE}")
-    )
+    placed = placed.withColumn("from_end", F.expr(f"ahead DIV {STEPS_PER_LINE}"))
     turns = F.struct("ahead", F.array(point("next_x", "y"), point("next_x", "next_y")).alias("points"))
     points = F.concat(
         F.array(F.max_by(point("x", "y"), "ahead")), F.flatten(F.sort_array(F.collect_list(turns), asc=False)["points"])
@@ -127,3 +179,16 @@ def draw_rings(steps: DataFrame, key: str) -> DataFrame:
     ring = Window.partitionBy(key, "ring")
     line_no = F.max("from_end").over(ring) - F.col("from_end") + 1
     return lines.select(key, "ring", F.max("is_hole").over(ring).alias("is_hole"), line_no.alias("line_no"), "line")
+
+
+def draw_rings(steps: DataFrame, key: str) -> DataFrame:
+    """Each ``ring`` of stored steps as GeoJSON lines, which follow each other by ``line_no`` and close it.
+
+    Most rings are one closed ``line``. They run counter-clockwise, unless the ring ``is_hole``.
+    """
+    return _by_size(
+        steps,
+        key,
+        lambda small, n_steps: _lines(_placed_within_tasks(small, key, n_steps), key),
+        lambda large: _lines(large.join(_ring_places(large, key), [key, "step"]), key),
+    )

@@ -127,7 +127,8 @@ def fire_event_perimeters(spark: SparkSession, data_dir: str, out_dir: str | Non
     detections = read_table(spark, data_dir, "fire_detections")
 
     def burned_ground() -> tuple[DataFrame, DataFrame]:
-        boxes = materialize(unite_boxes(with_events(_footprints(detections)), "event"), "burned-ground")
+        footprints = with_events(_footprints(detections))
+        boxes = materialize(unite_boxes(footprints, "event", detections.count()), "burned-ground")
         return boxes, materialize(outline_steps(boxes, "event"), "outline-steps")
 
     def burned_areas() -> DataFrame:

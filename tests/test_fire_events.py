@@ -5,15 +5,22 @@ import math
 import random
 from collections import defaultdict
 from itertools import groupby, permutations
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from cindergrid.functions.geometry import KM_PER_DEGREE
 from cindergrid.operators import ignitions, outlines
+from cindergrid.operators.boxes import unite_boxes
 from cindergrid.operators.components import connected_components
+from cindergrid.operators.county_map import CountyMap
 from cindergrid.plans.fire_events import fire_event_growth, fire_event_perimeters, fire_events, fire_ignitions
 from cindergrid.plans.fire_events_sql import EVENT_FIRES, EVENTS
-from cindergrid.settings import TASK_ROWS
+from cindergrid.settings import SMALL_INPUT_BYTES, TASK_ROWS
+from cindergrid.sources.scratch import materialize, scratch_path, scratch_scope
+from cindergrid.sources.tables import read_table
 from tests.plain_geometry import contains, signed_area
 from tests.support import assert_rows, assert_same, box, day, detection, rows_of, run_sql, shape, stored
 
@@ -25,6 +32,17 @@ def fire_in_cell(x: int, y: int, date: int) -> dict:
     return detection(longitude=(x + 0.5) / 64, latitude=(y + 0.5) / 64, acq_date=day(date))
 
 
+def scratch_file_rows(spark, label: str = "*") -> list[int]:
+    """How many rows each task wrote to the current scope's scratch tables with this label."""
+    folder = Path(urlparse(scratch_path(spark, "any")).path).parent
+    return [pq.read_metadata(file).num_rows for file in folder.glob(f"{label}-*/part-*")]
+
+
+def unit_squares(spark, squares: list[tuple[int, int, int]]):
+    rows = [(event, x * UNIT, y * UNIT, (x + 1) * UNIT, (y + 1) * UNIT) for event, x, y in squares]
+    return spark.createDataFrame(rows, "event bigint, west double, south double, east double, north double")
+
+
 def hull_area(cells: set[tuple[int, int]]) -> float:
     """A hull's sides are the pairs of corners that have no corner to their right or beyond their ends."""
     corners = {(x + dx, y + dy) for x, y in cells for dx in (0, 1) for dy in (0, 1)}
@@ -116,6 +134,38 @@ def test_outlines_and_county_areas_match_the_counted_ground(spark, tables, out,
             assert contains(rings, (x + 0.5) * UNIT, (y + 0.5) * UNIT) == ((x, y) in burned)
 
 
+def test_more_ground_makes_more_tasks_and_not_larger_ones(spark, tables, configure):
+    tables.add("county_shapes", [shape(1, "00001", box(0, 0, 1, 1))])
+    counties = CountyMap(read_table(spark, tables.dir, "county_shapes"))
+    squares = unit_squares(spark, [(n, 1 + n % 50, 1 + n // 50) for n in range(2500)])
+    configure(TASK_ROWS.key, 100)
+    configure(SMALL_INPUT_BYTES.key, 0)
+    with scratch_scope(spark):
+        ground = materialize(unite_boxes(squares, "event", 2500), "ground")
+        steps = materialize(outlines.outline_steps(ground, "event"), "steps")
+        assert materialize(outlines.draw_rings(steps, "event"), "rings").count() == 2500
+        assert counties.assign_boxes(ground, 2048).where("county_geoid = '00001'").count() == 2500
+        for label in ("ground", "steps", "rings", "tested-positions"):
+            assert max(scratch_file_rows(spark, label)) < 300, label
+
+
+def test_rings_are_the_same_whether_or_not_an_outline_fits_a_task(spark, configure):
+    rng = random.Random(5)
+    sides = {1: 12, 2: 4, 3: 4}
+    squares = [(event, x, y) for event, n in sides.items() for x in range(n) for y in range(n) if rng.random() < 0.6]
+    ground = materialize(unit_squares(spark, squares), "ground")
+
+    def rings() -> list[tuple]:
+        return rows_of(outlines.draw_rings(materialize(outlines.outline_steps(ground, "event"), "steps"), "event"))
+
+    expected = rings()
+    areas = (signed_area(json.loads(line)["coordinates"]) for *_, line in expected)
+    square = signed_area([(0, 0), (UNIT, 0), (UNIT, UNIT), (0, UNIT), (0, 0)])
+    assert sum(areas) == pytest.approx(len(squares) * square)
+    configure(TASK_ROWS.key, 40)
+    assert rings() == expected
+
+
 def test_very_large_and_very_small_pixels_both_get_their_event_an_outline(spark, tables):
     fires = [detection(scan=10.5, track=1.0), detection(acq_date=day(9), scan=0.01, track=0.01)]
     tables.add("county_shapes", [shape(1, "00001", box(0, 0, 1, 1))]).add("fire_detections", fires)
