@@ -10,7 +10,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cindergrid.operators.components import connected_components, smallest_connected
@@ -56,22 +56,27 @@ def event_key(event: str = "event", names: Sequence[str] = tuple(EVENT_KEY)) ->
     return [part.alias(name) for part, name in zip((F.date_from_unix_date(day), x, y), names)]
 
 
-def _connect_block(block: pa.Table) -> pa.Table:
-    """Give each node the smallest node that it reaches within the block, as its ``piece``."""
-    block = block.sort_by("node")
-    nodes = block["node"].to_numpy()
+def node_links(nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the lesser and of the greater end of every link among sorted, distinct nodes."""
     starts, ends = [], []
     for step in FORWARD_STEPS:
         found = np.searchsorted(nodes[:-1], nodes + step)
         linked = np.flatnonzero(nodes[found] == nodes + step)
         starts.append(linked)
         ends.append(found[linked])
-    roots = smallest_connected(len(nodes), np.concatenate(starts), np.concatenate(ends))
+    return np.concatenate(starts), np.concatenate(ends)
+
+
+def _connect_block(block: pa.Table) -> pa.Table:
+    """Give each node the smallest node that it reaches within the block, as its ``piece``."""
+    block = block.sort_by("node")
+    nodes = block["node"].to_numpy()
+    roots = smallest_connected(len(nodes), *node_links(nodes))
     return pa.table({"node": nodes, "piece": nodes[roots], "at_home": block["at_home"], "shared": block["shared"]})
 
 
-def _block_copies(nodes: DataFrame) -> DataFrame:
-    """Send each node to every block that its reach touches.
+def node_blocks(nodes: DataFrame) -> GroupedData:
+    """Send each node to every block that its reach touches. It is ``at_home`` in one, and ``shared`` if in more.
 
     The reach runs forward by the link distance on each axis. Two nodes are linked exactly if their
     reaches overlap, so every link lies within some block.
@@ -88,12 +93,12 @@ def _block_copies(nodes: DataFrame) -> DataFrame:
         nodes = nodes.withColumn(name, F.explode(F.sequence(first, last)))
         at_home &= F.col(name) == first
         shared |= first != last
-    return nodes.withColumns({"at_home": at_home, "shared": shared})
+    return nodes.withColumns({"at_home": at_home, "shared": shared}).groupBy("block_day", "block_x", "block_y")
 
 
 def node_events(nodes: DataFrame) -> DataFrame:
     """The ``event`` of each of the given distinct ``node`` values."""
-    blocks = _block_copies(nodes.select("node")).groupBy("block_day", "block_x", "block_y")
+    blocks = node_blocks(nodes.select("node"))
     pieces = blocks.applyInArrow(_connect_block, "node bigint, piece bigint, at_home boolean, shared boolean")
     pieces = materialize(pieces, "event-pieces")
     # A node lies in at most eight blocks, and ties its pieces in all of them together.

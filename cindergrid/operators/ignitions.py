@@ -1,9 +1,10 @@
 """How fire events came about: where fires started apart, and when they met.
 
-Every node of an event drains to its least linked node, down to one without a lesser neighbor, which names
-its *basin*. A node is connected with its basin on its own day already. So only links between different basins
-can merge anything, and those few are replayed day by day. The days of an event that is too large for one task
-are halved until each range fits.
+Within a block of space and time, every node drains to its least linked node, down to one without a lesser
+neighbor, which names its *basin*. A node is connected with its basin on its own day already. So only *contacts*
+can merge anything: links between different basins, and nodes that have a basin in each of several blocks. Those
+few leave their blocks and are replayed day by day. The days of an event that is too large for one task are halved
+until each range fits.
 """
 
 import math
@@ -15,11 +16,12 @@ from pyspark.sql import functions as F
 
 from cindergrid.execution import broadcast_if_small
 from cindergrid.operators.components import connected_components, smallest_connected
-from cindergrid.operators.events import FORWARD_STEPS, SPAN_BITS, node_id
+from cindergrid.operators.events import SPAN_BITS, node_blocks, node_id, node_links
 from cindergrid.operators.joins import skewed_join
 from cindergrid.settings import TASK_ROWS
 from cindergrid.sources.scratch import materialize, materialize_counted, materialize_measured
 
+DRAINED = "node bigint, basin bigint, shared boolean, n_fires bigint, geoid bigint, other_basin bigint"
 MERGES = "basin bigint, day int, into bigint"
 
 
@@ -27,6 +29,39 @@ def _day(node: str) -> Column:
     return F.shiftright(node, 2 * SPAN_BITS).cast("int")
 
 
+def _drain_block(block: pa.Table) -> pa.Table:
+    """The nodes of a block that matter beyond it, each with its ``basin``.
+
+    These are the ``shared`` ones, and those of a basin's first day, which keep their ``n_fires`` in the block
+    where they are at home. A further row has the node at which a basin first meets an ``other_basin``.
+    """
+    block = block.sort_by("node")
+    nodes = block["node"].to_numpy()
+    lesser, greater = node_links(nodes)
+    own, drain = np.arange(len(nodes)), np.arange(len(nodes))
+    np.minimum.at(drain, greater, lesser)
+    basin, days = smallest_connected(len(nodes), own, drain), nodes >> 2 * SPAN_BITS
+
+    counts = block["at_home"].to_numpy() & (days == days[basin])
+    members = block.select(["node", "shared", "geoid"]).append_column("basin", pa.array(nodes[basin]))
+    members = members.append_column("n_fires", pa.array(block["n_fires"].to_numpy(), mask=~counts))
+
+    crossing = np.flatnonzero(basin[lesser] != basin[greater])
+    crossing = crossing[np.argsort(greater[crossing])]
+    _, first = np.unique(basin[lesser[crossing]] * len(nodes) + basin[greater[crossing]], return_index=True)
+    lesser, greater = lesser[crossing[first]], greater[crossing[first]]
+    contacts = pa.table({"node": nodes[greater], "basin": nodes[basin[greater]], "other_basin": nodes[basin[lesser]]})
+    return pa.concat_tables([members.filter(counts | block["shared"].to_numpy()), contacts], promote_options="default")
+
+
+def _contacts(drained: DataFrame) -> DataFrame:
+    """The first ``day`` on which basins ``a`` and ``b`` touch, within a block or by a node that two blocks share."""
+    within = drained.where("other_basin IS NOT NULL").selectExpr("other_basin AS a", "basin AS b", "node")
+    seams = drained.where("shared").groupBy("node").agg(F.collect_set("basin").alias("basins"))
+    across = seams.selectExpr("array_min(basins) AS a", "explode(basins) AS b", "node").where("a != b")
+    return within.unionByName(across).groupBy("a", "b").agg(F.min(_day("node")).alias("day"))
+
+
 def _replay(contacts: pa.Table) -> pa.Table:
     """For each basin that loses its name: the ``day`` on which it does, and the name that it goes ``into``."""
     basins, ends = np.unique(np.concatenate([contacts["a"], contacts["b"]]), return_inverse=True)
@@ -65,13 +100,10 @@ def _merges_by_halves(contacts: DataFrame) -> DataFrame:
     return materialize(_merges_by_halves(early).unionByName(_merges_by_halves(late)), "range-merges")
 
 
-def _merges(links: DataFrame, basins: DataFrame) -> DataFrame:
+def _merges(contacts: DataFrame) -> DataFrame:
     """Replay the first contacts between basins. A task gets those of many small events; large ones are split."""
-    for end in ("a", "b"):
-        links = links.join(basins.selectExpr(f"node AS {end}", f"basin AS basin_{end}"), end)
-    crossing = links.where("basin_a != basin_b").groupBy(F.col("basin_a"), F.col("basin_b")).agg(F.min(_day("b")))
-    contacts, n_contacts = materialize_counted(crossing.toDF("a", "b", "day"), "basin-contacts")
-    task_rows = TASK_ROWS.get(links.sparkSession)
+    contacts, n_contacts = materialize_counted(contacts, "basin-contacts")
+    task_rows = TASK_ROWS.get(contacts.sparkSession)
     events = connected_components(contacts).toDF("a", "event")
     contacts = materialize(skewed_join(contacts, n_contacts, events, ["a"]), "event-contacts")
     large = contacts.groupBy("event").count().where(F.col("count") > task_rows)
@@ -91,19 +123,12 @@ def ignitions(fires: DataFrame) -> DataFrame:
     older fire, the date ``merged_on`` and the node that names the fire it went ``into`` as of that date.
     """
     nodes = fires.groupBy(node_id().alias("node")).agg(F.count("*").alias("n_fires"), F.min("geoid").alias("geoid"))
-    nodes = materialize(nodes, "fire-nodes")
-    reached = nodes.select(F.col("node").alias("a"), F.explode(F.lit(FORWARD_STEPS)).alias("step"))
-    links = reached.selectExpr("a", "a + step AS b").join(nodes.selectExpr("node AS b"), "b", "left_semi")
-    links = materialize(links, "node-links")
-    drains = connected_components(links.groupBy("b").agg(F.min("a").alias("a")))
-    basins = materialize(
-        nodes.join(drains, "node", "left").withColumn("basin", F.coalesce("component", "node")), "basins"
-    )
-    merges = materialize(_merges(links, basins), "basin-merges")
+    drained = materialize(node_blocks(nodes).applyInArrow(_drain_block, DRAINED), "basins")
+    merges = materialize(_merges(_contacts(drained)), "basin-merges")
 
     # A basin that merges on its first day is part of that day's ignition, or else of an older fire.
     at_once = merges.where(F.col("day") == _day("basin"))
-    named = basins.where(_day("node") == _day("basin")).join(at_once, "basin", "left")
+    named = drained.where("n_fires IS NOT NULL").join(at_once, "basin", "left")
     return (
         named.withColumn("ignition", F.coalesce("into", "basin"))
         .where(_day("ignition") == _day("node"))

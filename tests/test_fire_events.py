@@ -192,6 +192,23 @@ def test_ignitions_agree_with_events_formed_day_by_day(spark, tables):
     assert sum(row[5] is not None for row in found.values()) > 10
 
 
+def test_ignitions_store_fewer_rows_than_a_dense_fire_has_cell_days(spark, tables):
+    fires = [fire_in_cell(x, y, date) for x in range(12) for y in range(12) for date in range(1, 21)]
+    with scratch_scope(spark):
+        found = fire_ignitions(spark, tables.add("fire_detections", fires).dir)
+        assert rows_of(found, "start_date", "n_first_fires", "merged_on") == [(day(1), 144, None)]
+        assert sum(scratch_file_rows(spark)) < len(fires)
+
+
+def test_ignitions_merge_alike_wherever_the_blocks_end(spark, tables):
+    origins = [(256 * n - n % 5, -(n % 3), n) for n in range(1, 65)]
+    pattern = [(0, 0, 0), (1, 1, 0), (3, 1, 1), (4, 0, 1), (2, 2, 2), (5, 0, 3)]
+    fires = [fire_in_cell(x + dx, y + dy, date + days) for x, y, date in origins for dx, dy, days in pattern]
+    expected = [(day(date), x, y, 2, 1001, None, None, None, None) for x, y, date in origins]
+    expected += [(day(date + 1), x + 3, y + 1, 2, 1001, day(date + 2), day(date), x, y) for x, y, date in origins]
+    assert rows_of(fire_ignitions(spark, tables.add("fire_detections", fires).dir)) == sorted(expected)
+
+
 def test_no_task_replays_all_of_a_large_event(spark, tables, configure, monkeypatch):
     # A row of separate fires whose gaps close over three days, most of them on the first, and a small event apart.
     fires = [(2 * n, 0, 1) for n in range(31)] + [(2 * n + 1, 0, (2, 2, 3, 2, 2, 4)[n % 6]) for n in range(30)]
