@@ -11,16 +11,19 @@
 Lines and shingles are told apart by 64-bit hashes. Equal lines are combined before they are shuffled.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from hashlib import sha256
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cindergrid.llm.rows import attach, document_key, spare_name, stored_lookup, whole_text
 from cindergrid.llm.union_find import union_find
 from cindergrid.operators.joins import Lookup, skewed_join
-from cindergrid.sources.scratch import materialize, materialize_counted
+from cindergrid.sources.scratch import materialize, materialize_counted, materialize_measured
 
 # One generated row holds several shingles, because aggregating a row costs far more than hashing a shingle.
 HASHES = tuple(f"hash_{n}" for n in range(16))
@@ -28,6 +31,9 @@ HASHES = tuple(f"hash_{n}" for n in range(16))
 # The most values in a signature. Each is a column of one aggregation.
 MAX_MINIMA = 64
 
+# How many of a line's shingles are expected under its ceiling. That none is has a chance of e to the minus this.
+UNDER_CEILING = 9
+
 # The 64-bit words of a line's bitmap. It rules out pairs of lines of up to a few thousand characters.
 BITMAP_WORDS = 32
 
@@ -37,6 +43,9 @@ NUMBERS_PER_ROW = 16
 # Leeway for rounding in the bound on differing shingles.
 ROUNDING = 1e-9
 
+ANSI = "spark.sql.ansi.enabled"
+_ansi_lock = Lock()
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -58,7 +67,8 @@ class Similarity:
 
 
 def _has_content(line: Column) -> Column:
-    return line.rlike(r"\S")
+    # All white space sorts before "!", so the first character mostly decides.
+    return (line >= "!") | line.rlike(r"\S")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -69,6 +79,12 @@ def _lines(docs: DataFrame) -> DataFrame:
     return split.where(_has_content(F.col("line"))).select(F.xxhash64("line").alias("line_id"), "line", place)
 
 
+def _holding(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The documents in which some of the lines have their ``first`` place."""
+    wanted = stored_lookup(lines.select("first.document").distinct(), "wanted-documents", "document")
+    return wanted.join(docs.select("doc_id", "text", document_key().alias("document")), "left_semi")
+
+
 def _shingle_runs(lines: DataFrame, n_chars: int) -> DataFrame:
     """Replace each ``line`` by rows with the ``HASHES`` of its shingles. The last shingle fills up the last row."""
     keys = [name for name in lines.columns if name != "line"]
@@ -80,28 +96,67 @@ def _shingle_runs(lines: DataFrame, n_chars: int) -> DataFrame:
     return runs.selectExpr(*keys, *(f"xxhash64({shingle}) AS {name}" for shingle, name in zip(shingles, HASHES)))
 
 
+@contextmanager
+def _unchecked_arithmetic(spark: SparkSession) -> Iterator[None]:
+    """Plan the block's expressions without overflow checks, which cost more than the products that they guard.
+
+    An expression keeps the mode it was planned in, so the session has its own again before anything runs.
+    """
+    with _ansi_lock:
+        before = spark.conf.get(ANSI)
+        spark.conf.set(ANSI, False)
+        try:
+            yield
+        finally:
+            spark.conf.set(ANSI, before)
+
+
 def _minimum(number: int) -> Column:
-    """The least of a line's 32-bit ``HASHES`` under the permutation with this number."""
+    """The least of a line's ``ceiling`` and its 32-bit ``HASHES`` under the permutation with this number."""
     # An odd factor permutes the 32-bit numbers, and with 31 bits its product cannot overflow.
     factor = int.from_bytes(sha256(bytes([number])).digest()[:4], "big") >> 1 | 1
     permuted = ", ".join(f"({name} * {factor}L) & {2**32 - 1}L" for name in HASHES)
-    return F.expr(f"min(least({permuted}))")
+    return F.expr(f"min(least(ceiling, {permuted}))")
 
 
-def _signed(lines: DataFrame, similarity: Similarity) -> DataFrame:
-    """Replace each ``line`` by a row for each ``band`` of its signature, with that band's ``bucket``.
+def _signatures(lines: DataFrame, similarity: Similarity, ceiling: Column | int = 2**32) -> DataFrame:
+    """Replace each ``line`` by the ``buckets`` of its bands, or by null if a minimum is not under the ceiling.
 
     Every value is the minimum of all shingles under a permutation of its own, so the bands are independent
     however few shingles a line has. The lines must be distinct. If they are partitioned by ``line_id``, no
     shingle is ever shuffled.
     """
     keys = lines.drop("line").columns
-    runs = _shingle_runs(lines, similarity.shingle_chars)
-    runs = runs.selectExpr(*keys, *(f"{name} >>> 32 AS {name}" for name in HASHES))
     minima = [f"minimum_{number}" for number in range(similarity.bands * similarity.rows)]
-    signatures = runs.groupBy(*keys).agg(*(_minimum(number).alias(name) for number, name in enumerate(minima)))
+    with _unchecked_arithmetic(lines.sparkSession):
+        runs = _shingle_runs(lines.withColumn("ceiling", F.lit(ceiling)), similarity.shingle_chars)
+        runs = runs.selectExpr(*keys, "ceiling", *(f"{name} >>> 32 AS {name}" for name in HASHES))
+        signatures = runs.groupBy(*keys, "ceiling").agg(*(_minimum(n).alias(name) for n, name in enumerate(minima)))
     buckets = (F.xxhash64(F.lit(band), *minima[band :: similarity.bands]) for band in range(similarity.bands))
-    return signatures.select(*keys, F.posexplode(F.array(*buckets)).alias("band", "bucket"))
+    is_known = F.array_max(F.array(*minima)) < F.col("ceiling")
+    return signatures.select(*keys, F.when(is_known, F.array(*buckets)).alias("buckets"))
+
+
+def _signed(lines: DataFrame, similarity: Similarity, docs: DataFrame | None = None) -> DataFrame:
+    """Replace each distinct ``line`` by a row for each ``band`` of its stored signature, with that band's ``bucket``.
+
+    A search for a minimum is much faster if it starts from a ceiling that few values undercut. The lines for
+    which that was too low, mostly repetitive ones, are signed again without it. If the lines have their
+    ``first`` place in ``docs``, they are read from there for that.
+    """
+    n_shingles = f"greatest(length(line) - {similarity.shingle_chars - 1}, 1)"
+    ceiling = F.expr(f"coalesce({UNDER_CEILING * 2**32}L DIV {n_shingles}, 0L)")
+    signatures, found = materialize_measured(
+        _signatures(lines, similarity, ceiling), "signed-lines", n_unknown=F.count_if(F.isnull("buckets"))
+    )
+    if found["n_unknown"]:
+        unknown = signatures.where("buckets IS NULL").drop("buckets")
+        texts = lines if docs is None else _lines(_holding(docs, unknown))
+        wanted = Lookup(unknown, found["n_unknown"], ["line_id"])
+        again = wanted.join(texts.select("line_id", "line"), "inner").dropDuplicates(["line_id"])
+        again = materialize(_signatures(again, similarity), "signed-again")
+        signatures = signatures.where("buckets IS NOT NULL").unionByName(again)
+    return signatures.select("*", F.posexplode("buckets").alias("band", "bucket")).drop("buckets")
 
 
 def _bucket_members(signed: DataFrame) -> DataFrame:
@@ -170,8 +225,7 @@ def _with_root(lines: DataFrame, roots: Lookup) -> DataFrame:
 def line_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Each distinct line that is not blank: its ``line_id``, its ``first`` place, and its component's ``root``."""
     distinct = _lines(docs).groupBy("line_id").agg(F.min("place").alias("first"), F.first("line").alias("line"))
-    signed = _signed(distinct, similarity).selectExpr("line_id", "bucket", "if(band = 0, first, NULL) AS first")
-    signed = materialize(signed, "signed-lines")
+    signed = _signed(distinct, similarity, docs)
     members = materialize(_bucket_members(signed), "bucket-members")
     # A line is the more central, the more lines it meets in all its buckets.
     candidates = members.groupBy("line_id").agg(F.sum("count").alias("centrality"))
@@ -185,7 +239,7 @@ def line_components(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     more = materialize(_similar(_open_pairs(placed, texts, similarity), texts, similarity), "further-links")
     if not more.isEmpty():
         roots = _roots(more.union(roots.table))
-    return _with_root(signed.where("first IS NOT NULL").drop("bucket"), roots)
+    return _with_root(signed.where("band = 0").select("line_id", "first"), roots)
 
 
 def remove_duplicate_lines(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

@@ -76,6 +76,21 @@ def test_banding_finds_nearly_all_pairs_of_short_lines(spark, n_chars):
     assert len({line_id for line_id, bucket in entries if line_id % 2 and (line_id - 1, bucket) in entries}) >= 1990
 
 
+def test_the_ceiling_changes_no_signature(spark, configure):
+    configure("spark.sql.ansi.enabled", True)
+    texts = [prose(n, 1 + n) for n in range(100)] + ["x", "-" * 500, "ha " * 300]
+    lines = spark.createDataFrame(enumerate(texts), "line_id bigint, line string")
+    plain = line_dedup._signatures(lines, Similarity()).selectExpr("line_id", "posexplode(buckets)")
+    assert rows_of(line_dedup._signed(lines, Similarity())) == rows_of(plain)
+    assert plain.count() == 12 * len(texts) and spark.conf.get("spark.sql.ansi.enabled") == "true"
+
+
+def test_repetitive_lines_find_their_near_copies(spark):
+    rows = [(1, "ha " * 300 + "\nfirst"), (2, "second\n" + "ha " * 200), (None, "ha " * 100 + "\n" + "ho " * 99)]
+    result = remove_duplicate_lines(documents(spark, rows))
+    assert rows_of(result, "doc_id", "text") == [(None, "ho " * 99), rows[0], (2, "second")]
+
+
 @pytest.mark.parametrize("step", [1, 77], ids=["ordered", "scattered"])
 def test_union_find_joins_long_paths_and_stars(spark, step):
     path = spark.range(100).selectExpr(f"100 + id * {step} % 101 AS a", f"100 + (id + 1) * {step} % 101 AS b")
