@@ -5,8 +5,13 @@ import pytest
 from cindergrid.operators.fires import counted_fires
 from cindergrid.plans.risk import risk_refresh
 from cindergrid.schemas import MEASURES
+from cindergrid.sources.commits import CommittedTable
 from cindergrid.sources.tables import read_table
-from tests.support import day, detection, forecast, rows_of, stored
+from tests.support import day, detection, forecast, rows_of
+
+
+def published(spark, out: str, *columns: str) -> list[tuple]:
+    return rows_of(CommittedTable(spark, f"{out}/risk").read(), *columns)
 
 
 def weather(geoid: int, level: float, **changes) -> dict:
@@ -74,10 +79,10 @@ def test_an_unreadable_county_stops_the_refresh_and_keeps_the_old_table(spark, h
     risk_refresh(spark, history.add("fire_detections", [detection(county_geoid="x", confidence="l")]).dir, out)
     with pytest.raises(Exception, match="county id is not an integer: 1.5"):
         risk_refresh(spark, history.add("fire_detections", [detection(county_geoid="1.5")]).dir, out)
-    assert stored(f"{out}/risk", "geoid", "num_fires", "risk_index") == BY_HAND
+    assert published(spark, out, "geoid", "num_fires", "risk_index") == BY_HAND
 
 
 def test_a_refresh_replaces_the_table(spark, history, out):
     risk_refresh(spark, history.dir, out)
     risk_refresh(spark, history.add("county_weather", [weather(4, 1.0)]).dir, out)
-    assert stored(f"{out}/risk", "geoid") == [("00001",), ("00002",), ("00003",), ("00004",)]
+    assert published(spark, out, "geoid") == [("00001",), ("00002",), ("00003",), ("00004",)]
