@@ -8,18 +8,21 @@
    proves that they differ too much. So no link of a bucket is lost.
 4. The first line of each component stays, by ``doc_id`` and then by line number.
 
-Lines and shingles are told apart by 64-bit hashes. Equal lines are combined before they are shuffled.
+Lines, and shingles in exact comparisons, are told apart by 64-bit hashes. Lines are signed where they are
+read, and the signatures of equal lines are combined before they are shuffled.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from hashlib import sha256
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cindergrid.execution import task_count, with_costly_columns
 from cindergrid.llm.rows import attach, document_key, spare_name, stored_lookup, whole_text
 from cindergrid.llm.union_find import union_find
 from cindergrid.operators.joins import Lookup, skewed_join
@@ -34,8 +37,15 @@ MAX_MINIMA = 64
 # How many of a line's shingles are expected under its ceiling. That none is has a chance of e to the minus this.
 UNDER_CEILING = 9
 
+# The largest 32-bit number, which hides no minimum.
+NO_CEILING = 2**31 - 1
+
+# One line in this many is read ahead to find the crowded buckets. That lays out the work and changes no result.
+PROBE_STEP = 1024
+
 # The 64-bit words of a line's bitmap. It rules out pairs of lines of up to a few thousand characters.
 BITMAP_WORDS = 32
+WORDS = tuple(f"word_{n}" for n in range(BITMAP_WORDS))
 
 # Line numbers that take as much memory as the rest of a document's row.
 NUMBERS_PER_ROW = 16
@@ -43,6 +53,11 @@ NUMBERS_PER_ROW = 16
 # Leeway for rounding in the bound on differing shingles.
 ROUNDING = 1e-9
 
+# Hashes hardly repeat, so a dictionary of them would be built only to be thrown away.
+NO_DICTIONARY = {"parquet.enable.dictionary": "false"}
+_stored = partial(materialize, options=NO_DICTIONARY)
+_lookup = partial(stored_lookup, options=NO_DICTIONARY)
+
 ANSI = "spark.sql.ansi.enabled"
 _ansi_lock = Lock()
 
@@ -74,31 +89,61 @@ def _has_content(line: Column) -> Column:
 def _lines(docs: DataFrame) -> DataFrame:
     """Every ``line`` that is not blank, with its ``line_id`` and its ``place``: document and line number."""
     keyed = docs.select(document_key().alias("document"), "text")
-    split = keyed.select("document", F.posexplode(F.split(whole_text(), "\n")).alias("line_no", "line"))
+    # Splitting decodes the text, so the lines are valid UTF-8 without another pass over it.
+    split = keyed.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     place = F.struct("document", "line_no").alias("place")
     return split.where(_has_content(F.col("line"))).select(F.xxhash64("line").alias("line_id"), "line", place)
 
 
-def _holding(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The documents in which some of the lines have their ``first`` place."""
-    wanted = stored_lookup(lines.select("first.document").distinct(), "wanted-documents", "document")
-    return wanted.join(docs.select("doc_id", "text", document_key().alias("document")), "left_semi")
+def _wide(line: str) -> Column:
+    """A line at four bytes per character, so that a shingle is found without walking the line from its start."""
+    return F.coalesce(F.encode(line, "UTF-32"), F.lit(b""))
+
+
+def _last_start(wide: Column, n_chars: int) -> Column:
+    return F.greatest(F.length(wide) - (4 * n_chars - 1), F.lit(1))
+
+
+def _shingles(line: str, n_chars: int, digest: Callable[[Column], Column] = F.xxhash64) -> Column:
+    """The hashes of a line's shingles, repeats included."""
+
+    def hashes(wide: Column) -> Column:
+        starts = F.sequence(F.lit(1), _last_start(wide, n_chars), F.lit(4))
+        return F.transform(starts, lambda start: digest(F.substring(wide, start, 4 * n_chars)))
+
+    # As the only element of an array, the line is read once rather than once for each of its shingles.
+    return F.transform(F.array(_wide(line)), hashes)[0]
+
+
+def _distinct_shingles(lines: DataFrame, shingles: Column) -> DataFrame:
+    """Replace each ``line`` by a row for each distinct ``shingle``, with a ``row_no`` from 0."""
+    hashed = with_costly_columns(lines, {"shingles": shingles})
+    distinct = F.posexplode(F.array_distinct("shingles")).alias("row_no", "shingle")
+    return hashed.select(*lines.drop("line").columns, distinct)
 
 
 def _shingle_runs(lines: DataFrame, n_chars: int) -> DataFrame:
-    """Replace each ``line`` by rows with the ``HASHES`` of its shingles. The last shingle fills up the last row."""
-    keys = [name for name in lines.columns if name != "line"]
-    # At four bytes per character, a shingle is found without walking the line from its start.
-    wide = lines.selectExpr(*keys, "encode(line, 'UTF-32') AS wide")
-    wide = wide.withColumn("last", F.expr(f"greatest(length(wide) - {4 * n_chars - 1}, 1)"))
-    runs = wide.withColumn("start", F.expr(f"explode(sequence(1, last, {4 * len(HASHES)}))"))
+    """Replace each ``line`` by rows with its ``ceiling``, the 32-bit ``HASHES`` of its shingles and a ``row_no``.
+
+    The last shingle fills up the last row. A line whose middle repeats an earlier passage gets no ceiling,
+    because its length says little about how many distinct shingles it has.
+    """
+    keys = lines.drop("line").columns
+    half = "octet_length(line) >> 1"
+    head, middle = (f"string(substring(binary(line), {span}))" for span in (f"1, {half}", f"({half}) + 1, 32"))
+    wide = lines.select(*keys, _wide("line").alias("wide"), F.expr(f"contains({head}, {middle}) AS repeats"))
+    wide = wide.withColumn("last", _last_start(F.col("wide"), n_chars))
+    low = f"int(least({UNDER_CEILING * 2**32}L DIV ((last >> 2) + 1) - {2**31}L, {NO_CEILING}))"
+    wide = wide.withColumn("ceiling", F.expr(f"if(repeats, {NO_CEILING}, {low})"))
+    runs = wide.selectExpr("*", f"posexplode(sequence(1, last, {4 * len(HASHES)})) AS (row_no, start)")
     shingles = (f"substring(wide, least(start + {4 * n}, last), {4 * n_chars})" for n in range(len(HASHES)))
-    return runs.selectExpr(*keys, *(f"xxhash64({shingle}) AS {name}" for shingle, name in zip(shingles, HASHES)))
+    hashes = (f"crc32({shingle}) AS {name}" for shingle, name in zip(shingles, HASHES))
+    return runs.selectExpr(*keys, "row_no", "ceiling", *hashes)
 
 
 @contextmanager
 def _unchecked_arithmetic(spark: SparkSession) -> Iterator[None]:
-    """Plan the block's expressions without overflow checks, which cost more than the products that they guard.
+    """Plan the block's expressions without overflow checks, so that 32-bit casts and products wrap around.
 
     An expression keeps the mode it was planned in, so the session has its own again before anything runs.
     """
@@ -111,80 +156,102 @@ def _unchecked_arithmetic(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(ANSI, before)
 
 
-def _minimum(number: int) -> Column:
-    """The least of a line's ``ceiling`` and its 32-bit ``HASHES`` under the permutation with this number."""
-    # An odd factor permutes the 32-bit numbers, and with 31 bits its product cannot overflow.
+def _minimum(number: int, hashes: Sequence[str]) -> Column:
+    """The least of a line's ``ceiling`` and its 32-bit hashes under the permutation with this number."""
+    # An odd factor permutes the 32-bit numbers, as the product wraps around.
     factor = int.from_bytes(sha256(bytes([number])).digest()[:4], "big") >> 1 | 1
-    permuted = ", ".join(f"({name} * {factor}L) & {2**32 - 1}L" for name in HASHES)
+    permuted = ", ".join(f"int({name}) * {factor}" for name in hashes)
     return F.expr(f"min(least(ceiling, {permuted}))")
 
 
-def _signatures(lines: DataFrame, similarity: Similarity, ceiling: Column | int = 2**32) -> DataFrame:
+def _signatures(lines: DataFrame, similarity: Similarity, has_ceiling: bool = False) -> DataFrame:
     """Replace each ``line`` by the ``buckets`` of its bands, or by null if a minimum is not under the ceiling.
 
     Every value is the minimum of all shingles under a permutation of its own, so the bands are independent
-    however few shingles a line has. The lines must be distinct. If they are partitioned by ``line_id``, no
-    shingle is ever shuffled.
+    however few shingles a line has. The rows of one ``line_id`` become one. If they name their ``source``,
+    it keeps one of those and counts their ``copies``. No line or shingle is shuffled.
     """
-    keys = lines.drop("line").columns
     minima = [f"minimum_{number}" for number in range(similarity.bands * similarity.rows)]
+    origin = (F.count_if(F.col("row_no") == 0).alias("copies"), F.min("source").alias("source"))
     with _unchecked_arithmetic(lines.sparkSession):
-        runs = _shingle_runs(lines.withColumn("ceiling", F.lit(ceiling)), similarity.shingle_chars)
-        runs = runs.selectExpr(*keys, "ceiling", *(f"{name} >>> 32 AS {name}" for name in HASHES))
-        signatures = runs.groupBy(*keys, "ceiling").agg(*(_minimum(n).alias(name) for n, name in enumerate(minima)))
+        if has_ceiling:
+            runs, hashes = _shingle_runs(lines, similarity.shingle_chars), HASHES
+        else:
+            runs = _distinct_shingles(lines, _shingles("line", similarity.shingle_chars, F.crc32))
+            runs, hashes = runs.withColumn("ceiling", F.lit(NO_CEILING)), ["shingle"]
+        least = (_minimum(number, hashes).alias(name) for number, name in enumerate(minima))
+        signatures = runs.groupBy("line_id", "ceiling").agg(*least, *(origin if "source" in lines.columns else ()))
     buckets = (F.xxhash64(F.lit(band), *minima[band :: similarity.bands]) for band in range(similarity.bands))
-    is_known = F.array_max(F.array(*minima)) < F.col("ceiling")
-    return signatures.select(*keys, F.when(is_known, F.array(*buckets)).alias("buckets"))
+    is_known = (F.greatest(F.lit(-(2**31)), *minima) < F.col("ceiling")) | (F.col("ceiling") == NO_CEILING)
+    return signatures.withColumn("buckets", F.when(is_known, F.array(*buckets))).drop("ceiling", *minima)
 
 
-def _signed(lines: DataFrame, similarity: Similarity, docs: DataFrame | None = None) -> DataFrame:
+def _signed(lines: DataFrame, similarity: Similarity) -> DataFrame:
     """Replace each distinct ``line`` by a row for each ``band`` of its stored signature, with that band's ``bucket``.
 
     A search for a minimum is much faster if it starts from a ceiling that few values undercut. The lines for
-    which that was too low, mostly repetitive ones, are signed again without it. If the lines have their
-    ``first`` place in ``docs``, they are read from there for that.
+    which that was too low are signed again without it. If lines name their ``source``, only one source of
+    each is split into lines for that.
     """
-    n_shingles = f"greatest(length(line) - {similarity.shingle_chars - 1}, 1)"
-    ceiling = F.expr(f"coalesce({UNDER_CEILING * 2**32}L DIV {n_shingles}, 0L)")
+    signatures = _signatures(lines, similarity, has_ceiling=True)
     signatures, found = materialize_measured(
-        _signatures(lines, similarity, ceiling), "signed-lines", n_unknown=F.count_if(F.isnull("buckets"))
+        signatures, "signed-lines", NO_DICTIONARY, n_unknown=F.count_if(F.isnull("buckets"))
     )
     if found["n_unknown"]:
-        unknown = signatures.where("buckets IS NULL").drop("buckets")
-        texts = lines if docs is None else _lines(_holding(docs, unknown))
-        wanted = Lookup(unknown, found["n_unknown"], ["line_id"])
-        again = wanted.join(texts.select("line_id", "line"), "inner").dropDuplicates(["line_id"])
-        again = materialize(_signatures(again, similarity), "signed-again")
-        signatures = signatures.where("buckets IS NOT NULL").unionByName(again)
+        unknown = _stored(signatures.where("buckets IS NULL").drop("buckets").hint("rebalance"), "unsigned-lines")
+        for key in ("source", "line_id"):
+            if key in lines.columns:
+                lines = Lookup(unknown.select(key), found["n_unknown"], [key]).join(lines, "left_semi")
+        again = _signatures(lines.drop("source"), similarity).join(unknown, "line_id")
+        signatures = signatures.unionByName(_stored(again, "signed-again"))
     return signatures.select("*", F.posexplode("buckets").alias("band", "bucket")).drop("buckets")
 
 
+def _shared_buckets(entries: DataFrame) -> DataFrame:
+    """Each ``bucket`` that several entries name.
+
+    Nearly all buckets hold one line, and sorting them in shards costs less than a group for each. Crowded
+    buckets are found first and kept out of the shards, which so stay near ``TASK_ROWS`` entries.
+    """
+    probed = entries.where(F.col("line_id") % PROBE_STEP == 0).groupBy("bucket").count()
+    probed, found = materialize_measured(
+        probed, "probed-buckets", n_entries=F.sum("count"), n_crowded=F.count_if(F.col("count") > 1)
+    )
+    crowded = Lookup(probed.where("count > 1").select("bucket"), found["n_crowded"], ["bucket"])
+    n_shards = task_count(entries.sparkSession, (found["n_entries"] or 0) * PROBE_STEP)
+    shards = crowded.join(entries, "left_anti").groupBy(F.pmod("bucket", F.lit(n_shards)))
+    shards = shards.agg(F.sort_array(F.collect_list("bucket")).alias("buckets"))
+    repeats = F.filter("buckets", lambda bucket, n: bucket == F.get("buckets", n + 1))
+    return shards.select(F.explode(repeats).alias("bucket")).union(crowded.table).distinct()
+
+
 def _bucket_members(signed: DataFrame) -> DataFrame:
-    """The lines of each ``bucket`` that has several, with their ``count``."""
+    """The lines of each ``bucket`` that has several."""
     entries = signed.select("bucket", "line_id")
-    shared = entries.groupBy("bucket").count().where("count > 1")
-    return stored_lookup(shared, "shared-buckets", "bucket").join(entries, "inner")
+    return _lookup(_shared_buckets(entries), "shared-buckets", "bucket").join(entries, "left_semi")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of line ids ``a`` and ``b`` whose exact Jaccard similarity reaches the threshold."""
     pairs, n_pairs = materialize_counted(pairs.distinct(), "line-pairs")
     both = skewed_join(pairs, n_pairs, texts.toDF("a", "line_a"), ["a"]).join(texts.toDF("b", "line_b"), "b")
-    sides = both.selectExpr("a", "b", "stack(2, true, line_a, false, line_b) AS (is_a, line)")
-    runs = _shingle_runs(sides, similarity.shingle_chars).withColumn("hashes", F.array(*HASHES))
-    of_a, of_b = (f"flatten(collect_list(hashes) FILTER (WHERE {side}))" for side in ("is_a", "NOT is_a"))
-    jaccard = F.expr(f"size(array_intersect({of_a}, {of_b})) / size(array_union({of_a}, {of_b})) AS jaccard")
-    return runs.groupBy("a", "b").agg(jaccard).where(F.col("jaccard") >= similarity.threshold).drop("jaccard")
+    shingles = {f"of_{side}": _shingles(f"line_{side}", similarity.shingle_chars) for side in "ab"}
+    sets = with_costly_columns(with_costly_columns(both, shingles), {"n_either": F.size(F.array_union("of_a", "of_b"))})
+    # Counting repeats can only overstate what the lines share, so most pairs that differ need no intersection.
+    at_most = F.expr("(size(of_a) + size(of_b) - n_either) / n_either")
+    jaccard = F.expr("size(array_intersect(of_a, of_b)) / n_either")
+    return sets.where((at_most >= similarity.threshold) & (jaccard >= similarity.threshold)).select("a", "b")
 
 
 def _bitmaps(lines: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each line's number of distinct shingles as ``size``, and a ``bitmap`` in which each of them flips one bit."""
-    runs = _shingle_runs(lines.repartition("line_id"), similarity.shingle_chars)
-    distinct = runs.groupBy("line_id").agg(F.explode(F.array_distinct(F.flatten(F.collect_list(F.array(*HASHES))))))
-    bits = distinct.selectExpr("line_id", f"pmod(col >> 6, {BITMAP_WORDS}) AS word", "1L << int(col & 63) AS bit")
+    """Each line's number of distinct shingles as ``size``, and bitmap ``WORDS`` in which each flips one bit."""
+    distinct = _distinct_shingles(lines.repartition("line_id"), _shingles("line", similarity.shingle_chars))
+    bits = distinct.selectExpr(
+        "line_id", f"pmod(shingle >> 6, {BITMAP_WORDS}) AS word", "1L << int(shingle & 63) AS bit"
+    )
     words = bits.groupBy("line_id", "word").agg(F.count("*").alias("size"), F.bit_xor("bit").alias("bits"))
-    bitmap = ", ".join(f"bit_or(if(word = {word}, bits, 0)) AS word_{word}" for word in range(BITMAP_WORDS))
-    return words.groupBy("line_id").agg(F.sum("size").alias("size"), F.expr(f"struct({bitmap}) AS bitmap"))
+    bitmap = (F.expr(f"bit_or(if(word = {word}, bits, 0)) AS {name}") for word, name in enumerate(WORDS))
+    return words.groupBy("line_id").agg(F.sum("size").alias("size"), *bitmap)
 
 
 def _open_pairs(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -195,27 +262,23 @@ def _open_pairs(members: DataFrame, texts: DataFrame, similarity: Similarity) ->
     """
     sizes = members.groupBy("bucket", "root").count()
     buckets = sizes.groupBy("bucket").agg(F.expr("max_by(root, count) AS largest"), F.count("*").alias("n_roots"))
-    mixed = stored_lookup(buckets.where("n_roots > 1"), "mixed-buckets", "bucket").join(members, "inner")
+    mixed = _lookup(buckets.where("n_roots > 1"), "mixed-buckets", "bucket").join(members, "inner")
     bitmaps = _bitmaps(texts.join(mixed.select("line_id"), "line_id", "left_semi"), similarity)
-    mixed = stored_lookup(bitmaps, "bitmaps", "line_id", weight=F.lit(BITMAP_WORDS // 4)).join(mixed, "inner")
-    searches = mixed.where("root != largest").selectExpr(
-        "bucket", "struct(line_id, root, size) AS other", "bitmap AS other_bitmap"
-    )
-    searches = stored_lookup(searches, "searching-lines", "bucket", weight=F.lit(BITMAP_WORDS // 4))
-
-    differing = " + ".join(f"bit_count(bitmap.word_{n} ^ other_bitmap.word_{n})" for n in range(BITMAP_WORDS))
-    allowed = F.expr("size + other.size") * ((1 - similarity.threshold) / (1 + similarity.threshold) + ROUNDING)
-    return (
-        searches.join(mixed, "inner")
-        .where("root = largest OR root > other.root")
-        .where(F.expr("abs(size - other.size)") <= allowed)
-        .where(F.expr(differing) <= allowed)
-        .selectExpr("least(line_id, other.line_id) AS a", "greatest(line_id, other.line_id) AS b")
-    )
+    mixed = _lookup(bitmaps, "bitmaps", "line_id", weight=F.lit(BITMAP_WORDS // 4)).join(mixed, "inner")
+    others = (f"{name} AS other_{name}" for name in ("line_id", "root", "size", *WORDS))
+    searches = mixed.where("root != largest").selectExpr("bucket", *others)
+    searches = _lookup(searches, "searching-lines", "bucket", weight=F.lit(BITMAP_WORDS // 4))
+
+    differing = " + ".join(f"bit_count({word} ^ other_{word})" for word in WORDS)
+    allowed = F.expr("size + other_size") * ((1 - similarity.threshold) / (1 + similarity.threshold) + ROUNDING)
+    pairs = searches.join(mixed, "inner").where("root = largest OR root > other_root")
+    with _unchecked_arithmetic(members.sparkSession):
+        pairs = pairs.where(F.expr("abs(size - other_size)") <= allowed).where(F.expr(differing) <= allowed)
+    return pairs.selectExpr("least(line_id, other_line_id) AS a", "greatest(line_id, other_line_id) AS b")
 
 
 def _roots(links: DataFrame) -> Lookup:
-    return stored_lookup(union_find(links).toDF("line_id", "root"), "line-roots", "line_id")
+    return _lookup(union_find(links).toDF("line_id", "root"), "line-roots", "line_id")
 
 
 def _with_root(lines: DataFrame, roots: Lookup) -> DataFrame:
@@ -223,23 +286,32 @@ def _with_root(lines: DataFrame, roots: Lookup) -> DataFrame:
 
 
 def line_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Each distinct line that is not blank: its ``line_id``, its ``first`` place, and its component's ``root``."""
-    distinct = _lines(docs).groupBy("line_id").agg(F.min("place").alias("first"), F.first("line").alias("line"))
-    signed = _signed(distinct, similarity, docs)
-    members = materialize(_bucket_members(signed), "bucket-members")
+    """Each ``place`` of a line that recurs or shares a bucket, with its ``line_id`` and its component's ``root``.
+
+    Any other line that is not blank is the only one of its component.
+    """
+    lines = _lines(docs)
+    signed = _signed(lines.select("line_id", "line", F.xxhash64("place.document.doc_id").alias("source")), similarity)
+    members = _stored(_bucket_members(signed), "bucket-members")
     # A line is the more central, the more lines it meets in all its buckets.
-    candidates = members.groupBy("line_id").agg(F.sum("count").alias("centrality"))
-    candidates = stored_lookup(candidates, "candidate-lines", "line_id")
-    texts = materialize(candidates.join(_lines(docs).drop("place"), "left_semi").distinct(), "candidate-texts")
+    sizes = _lookup(members.groupBy("bucket").count(), "bucket-sizes", "bucket")
+    candidates = sizes.join(members, "inner").groupBy("line_id").agg(F.sum("count").alias("centrality"))
+    candidates = _lookup(candidates, "candidate-lines", "line_id")
+    recurring = signed.where("copies > 1 AND band = 0").selectExpr("line_id", "false AS is_candidate")
+    wanted = recurring.union(candidates.table.selectExpr("line_id", "true"))
+    wanted = wanted.groupBy("line_id").agg(F.max("is_candidate").alias("is_candidate"))
+    found = _lookup(wanted, "wanted-lines", "line_id").join(lines, "inner")
+    found = _stored(found.selectExpr("line_id", "place", "if(is_candidate, line, NULL) AS line"), "line-places")
+    texts = _stored(found.where("line IS NOT NULL").select("line_id", "line").distinct(), "candidate-texts")
     pivots = candidates.join(members).groupBy("bucket").agg(F.expr("max((centrality, line_id)).line_id AS pivot"))
-    members = stored_lookup(pivots, "pivots", "bucket").join(members, "inner").where("line_id != pivot")
+    members = _lookup(pivots, "pivots", "bucket").join(members, "inner").where("line_id != pivot")
     roots = _roots(_similar(members.selectExpr("pivot AS a", "line_id AS b"), texts, similarity))
 
-    placed = materialize(_with_root(members.select("bucket", "line_id"), roots), "placed-members")
-    more = materialize(_similar(_open_pairs(placed, texts, similarity), texts, similarity), "further-links")
+    placed = _stored(_with_root(members.select("bucket", "line_id"), roots), "placed-members")
+    more = _stored(_similar(_open_pairs(placed, texts, similarity), texts, similarity), "further-links")
     if not more.isEmpty():
         roots = _roots(more.union(roots.table))
-    return _with_root(signed.where("band = 0").select("line_id", "first"), roots)
+    return _with_root(found.drop("line"), roots)
 
 
 def remove_duplicate_lines(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -249,18 +321,19 @@ def remove_duplicate_lines(docs: DataFrame, similarity: Similarity = Similarity(
     text; a null text stays null. Rows that agree in id and text are one document and get the same result.
     Documents without an id come last.
     """
-    firsts = line_components(docs, similarity).groupBy("root").agg(F.min("first").alias("first"))
-    staying = firsts.groupBy(F.col("first.document").alias("key")).agg(F.collect_list("first.line_no").alias("value"))
-    staying = stored_lookup(staying, "staying-lines", "key", weight=1 + F.size("value") / NUMBERS_PER_ROW)
+    places = _stored(line_components(docs, similarity).select("root", "place"), "component-places")
+    firsts = _lookup(places.groupBy("root").agg(F.min("place").alias("first")), "first-places", "root")
+    later = firsts.join(places, "inner").where("place != first")
+    removed = later.groupBy(F.col("place.document").alias("key")).agg(F.collect_set("place.line_no").alias("value"))
+    removed = _lookup(removed, "removed-lines", "key", weight=1 + F.size("value") / NUMBERS_PER_ROW)
     name = spare_name(docs)
 
     def edit(lines: Column) -> Column:
-        numbers = F.sequence(F.lit(0), F.size(lines) - 1)
-        removed = F.array_except(F.filter(numbers, lambda n: _has_content(lines[n])), F.coalesce(name, F.array()))
-        text = F.array_join(F.transform(F.array_except(numbers, removed), lambda n: lines[n]), "\n")
-        return F.struct(F.when(F.col("text").isNotNull(), text).alias("text"), removed.alias("removed"))
+        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(name))
+        return F.concat_ws("\n", F.transform(staying, lambda n: lines[n]))
 
     # As the only element of an array, the text is split once rather than once for each of its lines.
     edited = F.transform(F.array(F.split(whole_text(), "\n")), edit)[0]
-    marked = attach(docs, name, document_key(), staying).withColumn(name, edited)
-    return marked.withColumns({"text": F.col(name)["text"], "removed_lines": F.col(name)["removed"]}).drop(name)
+    text = F.when(F.isnull(name), F.make_valid_utf8("text")).otherwise(edited)
+    numbers = F.sort_array(F.coalesce(name, F.array()))
+    return attach(docs, name, document_key(), removed).withColumns({"text": text, "removed_lines": numbers}).drop(name)

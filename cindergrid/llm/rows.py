@@ -1,6 +1,7 @@
 """Expressions and joins that the corpus operators share. None of them runs Python on executors."""
 
 import json
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,10 +34,12 @@ def spare_name(rows: DataFrame) -> str:
     return name
 
 
-def stored_lookup(table: DataFrame, label: str, *keys: str, weight: Column | None = None) -> Lookup:
+def stored_lookup(
+    table: DataFrame, label: str, *keys: str, weight: Column | None = None, options: Mapping[str, str] | None = None
+) -> Lookup:
     """Store and measure a table for joins. ``weight`` tells how many rows a row with an array stands for."""
     size = F.count("*") if weight is None else F.sum(weight)
-    stored, measured = materialize_measured(table, label, size=size)
+    stored, measured = materialize_measured(table, label, options, size=size)
     return Lookup(stored, measured["size"] or 0, keys)
 
 

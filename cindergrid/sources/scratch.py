@@ -5,7 +5,7 @@ A written table survives lost executors, cuts the lineage, and gives the planner
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -70,21 +70,23 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return str(out_dir).rstrip("/") if out_dir else scratch_path(spark, "output")
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute the rows once, so that several later steps can read them."""
+def materialize(rows: DataFrame, label: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute the rows once, so that several later steps can read them. The options are for the Parquet writer."""
     path = scratch_path(rows.sparkSession, label)
     if has_small_input(rows):
         # With many shuffle partitions, a small table would spend its time on making files.
         rows = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
-    rows.write.parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, label: str, **metrics: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(
+    rows: DataFrame, label: str, options: Mapping[str, str] | None = None, **metrics: Column
+) -> tuple[DataFrame, dict]:
     """Materialize the rows and take some aggregates of them in the same pass."""
     observation = Observation()
     observed = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
-    return materialize(observed, label), observation.get
+    return materialize(observed, label, options), observation.get
 
 
 def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:

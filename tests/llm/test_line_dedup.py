@@ -91,6 +91,32 @@ def test_repetitive_lines_find_their_near_copies(spark):
     assert rows_of(result, "doc_id", "text") == [(None, "ho " * 99), rows[0], (2, "second")]
 
 
+def test_repetitive_lines_are_signed_in_one_pass(spark):
+    lines = spark.createDataFrame(enumerate(["ha " * 300, (prose(1, 8) + " ") * 40]), "line_id bigint, line string")
+    signed = line_dedup._signed(lines, Similarity())
+    assert signed.count() == 24 and not any("signed-again" in file for file in signed.inputFiles())
+
+
+def test_only_lines_that_may_be_removed_are_followed_to_their_places(spark):
+    # The rule is as long as it is poor in shingles, so this line is signed twice.
+    ruled = "-" * 900 + prose(3, 12) + "=" * 900
+    rows = [(1, f"Home\n{prose(1, 30)}\nHome"), (2, f"{ruled}\n{prose(2, 30, 'ru')}"), (3, f"\n{ruled}\nHome")]
+    docs = documents(spark, rows)
+    places = line_dedup.line_components(docs).select("place.document.doc_id", "place.line_no")
+    assert rows_of(places) == [(1, 0), (1, 2), (2, 0), (3, 1), (3, 2)]
+    removed = {row.doc_id: row.removed_lines for row in remove_duplicate_lines(docs).collect()}
+    assert removed == {1: [2], 2: [], 3: [1, 2]}
+
+
+@pytest.mark.parametrize("is_large", [False, True], ids=["small", "large"])
+def test_shared_buckets_are_exact_whether_probed_or_not(spark, request, configure, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    configure("spark.cindergrid.taskRows", 1000)
+    entries = spark.range(5000).selectExpr("id AS line_id", "explode(array(-1, id % 4990, id + 10000)) AS bucket")
+    assert rows_of(line_dedup._shared_buckets(entries)) == [(bucket,) for bucket in range(-1, 10)]
+
+
 @pytest.mark.parametrize("step", [1, 77], ids=["ordered", "scattered"])
 def test_union_find_joins_long_paths_and_stars(spark, step):
     path = spark.range(100).selectExpr(f"100 + id * {step} % 101 AS a", f"100 + (id + 1) * {step} % 101 AS b")
