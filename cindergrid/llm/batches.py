@@ -21,12 +21,28 @@ def bounds_of(lengths) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def _lengths(column: pa.Array) -> pa.Array:
+    lengths = pc.list_value_length(column) if pa.types.is_list(column.type) else pc.binary_length(column)
+    return lengths.fill_null(0)
+
+
+def _cuts(lengths: pa.Array, size: int) -> list[int]:
+    runs = bounds_of(lengths)[:-1] // size
+    return (np.flatnonzero(np.diff(runs)) + 1).tolist()
+
+
 def slices(column: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
     """Cut texts or lists into runs of whole rows, each about ``size`` large."""
-    lengths = pc.list_value_length(column) if pa.types.is_list(column.type) else pc.binary_length(column)
-    runs = bounds_of(lengths.fill_null(0))[:-1] // size
-    cuts = np.flatnonzero(np.diff(runs)) + 1
-    return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(column)]))
+    return (slice(start, end) for start, end in pairwise([0, *_cuts(_lengths(column), size), len(column)]))
+
+
+def slices_by_key(column: pa.Array, keys: pa.Array, size: int = SLICE_SIZE) -> Iterator[tuple[int, np.ndarray]]:
+    """Like ``slices``, but the rows of a slice have one key. Yields that key and the numbers of the rows."""
+    lengths, keys = _lengths(column), keys.to_numpy()
+    for key in np.unique(keys):
+        rows = np.flatnonzero(keys == key)
+        for some in np.split(rows, _cuts(lengths.take(rows), size)):
+            yield key, some
 
 
 def sliced_udf(function: Callable[..., pa.Array], ddl: str, size: int = SLICE_SIZE) -> Callable[..., Column]:

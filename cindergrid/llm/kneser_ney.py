@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cindergrid.llm.batches import PerWorker, bounds_of, raw_bytes, sliced_udf, slices, sums_between
+from cindergrid.llm.batches import PerWorker, bounds_of, raw_bytes, sliced_udf, slices_by_key, sums_between
 from cindergrid.llm.rows import attach, spare_name, stored_lookup, whole_text
 from cindergrid.settings import BROADCAST_BYTES
 from cindergrid.sources.scratch import materialize
@@ -43,8 +43,11 @@ N_PARTS = 9
 # What an entry takes while it is collected and sorted.
 ENTRY_BYTES = 32
 
-# Bytes of text at a time. Each becomes several numbers.
-TEXT_BYTES = 4 * 1024**2
+# Bytes of one language's text at a time. Each becomes several numbers.
+TEXT_BYTES = 1024**2
+
+# Bytes of text whose rows are grouped by language at a time, which copies none of it.
+GROUPED_BYTES = 64 * 1024**2
 
 
 @dataclass(frozen=True)
@@ -71,12 +74,13 @@ def model_key(own_half: bool = False) -> Column:
 def _ngrams(
     texts: pa.Array, languages: pa.Array, order: int
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per language: its hash, its rows, the n-gram that ends at each of their symbols, and each row's bounds."""
-    padded = pc.binary_join_element_wise(BEGIN * MAX_ORDER, texts.cast(pa.binary()), END, b"")
-    languages = languages.to_numpy()
-    for language in np.unique(languages):
-        rows = np.flatnonzero(languages == language)
-        data, bounds = raw_bytes(padded.take(rows))
+    """Per slice of a language: its hash, its rows, the n-gram that ends at each of their symbols, and their bounds.
+
+    Texts of one language share most n-grams, so such a slice has far fewer distinct ones than a mixed one.
+    """
+    for language, rows in slices_by_key(texts, languages, TEXT_BYTES):
+        padded = pc.binary_join_element_wise(BEGIN * MAX_ORDER, texts.take(rows).cast(pa.binary()), END, b"")
+        data, bounds = raw_bytes(padded)
         windows = np.ndarray(len(data) - MAX_ORDER, ">i8", data, strides=1)
         grams = (windows & _mask(order))[data[MAX_ORDER:] != BEGIN[0]]
         yield language, rows, grams, bounds_of(np.diff(bounds) - MAX_ORDER)
@@ -97,15 +101,15 @@ def _keys(language: int, grams: np.ndarray, length: int) -> list[np.ndarray]:
 def _counts(docs: DataFrame, order: int) -> DataFrame:
     """Every ``gram`` of every ``length``, with its ``frequency`` and its Kneser-Ney ``count``.
 
-    Below the highest order, that is the number of different symbols seen before it.
+    Below the highest order, that is the number of different symbols seen before it. Each length is stored before
+    the next shorter one is derived from it, so the partial counts of the corpus are added up only once.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counted = defaultdict(list)
-            for run in slices(batch["text"], TEXT_BYTES):
-                for language, _, grams, _ in _ngrams(batch["text"][run], batch["language"][run], order):
-                    counted[language].append(np.unique(grams, return_counts=True))
+            for language, _, grams, _ in _ngrams(batch["text"], batch["language"], order):
+                counted[language].append(np.unique(grams, return_counts=True))
             for language, parts in counted.items():
                 grams, counts = np.concatenate(parts, axis=1)
                 by_gram = grams.argsort(stable=True)
@@ -115,10 +119,12 @@ def _counts(docs: DataFrame, order: int) -> DataFrame:
 
     texts = docs.select(whole_text().alias("text"), model_key(own_half=True).alias("language"))
     level = texts.mapInArrow(count, "language bigint, gram bigint, n bigint").groupBy("language", "gram")
-    levels = [level.agg(F.sum("n").alias("frequency"), F.sum("n").alias("count"), F.lit(order).alias("length"))]
+    level = materialize(level.agg(F.sum("n").alias("frequency")), "ngram-counts")
+    levels = [level.withColumns({"count": F.col("frequency"), "length": F.lit(order)})]
     for length in range(order - 1, 0, -1):
         level = levels[-1].groupBy("language", F.col("gram").bitwiseAND(_mask(length)).alias("gram"))
-        levels.append(level.agg(F.sum("frequency").alias("frequency"), F.count("*"), F.lit(length)))
+        level = level.agg(F.sum("frequency").alias("frequency"), F.count("*").alias("count"))
+        levels.append(materialize(level, "ngram-counts").withColumn("length", F.lit(length)))
     return reduce(DataFrame.union, levels)
 
 
@@ -136,7 +142,7 @@ def train_model(docs: DataFrame, order: int = 5) -> NgramModel:
     """Estimate a model from every whole ``text``. Each ``lang``, null included, is modelled on its own."""
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 1 to {MAX_ORDER}")
-    counts = materialize(_counts(docs, order), "ngram-counts")
+    counts = _counts(docs, order)
     discounted = stored_lookup(_discounts(counts), "discounts", "language", "length").join(counts)
     discounted = discounted.withColumns(
         {"discount": F.expr("discounts[int(least(count, 3)) - 1]"), "context": F.shiftright("gram", 8)}
@@ -155,7 +161,6 @@ def train_model(docs: DataFrame, order: int = 5) -> NgramModel:
             F.col("gram") == F.min("gram").over(context), F.sum("frequency").over(context)
         ).alias("context_frequency"),
     )
-    shares = materialize(shares, "ngram-shares")
 
     def entries(rows: DataFrame, number: str, tag: int, weight: str, frequency: str) -> DataFrame:
         return rows.selectExpr(
@@ -164,7 +169,7 @@ def train_model(docs: DataFrame, order: int = 5) -> NgramModel:
 
     parts, shorter = [], None
     for length in range(1, order + 1):
-        level = shares.where(F.col("length") == length)
+        level = materialize(shares.where(F.col("length") == length), "ngram-shares")
         contexts = level.where("context_frequency IS NOT NULL")
         parts.append(entries(contexts, "shiftright(gram, 8)", _tag(length, True), "backoff", "context_frequency"))
         if shorter is None:
@@ -234,17 +239,16 @@ def _rare_weights(docs: DataFrame, arrays: PerWorker, rare: DataFrame, order: in
 
     def lacking(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for run in slices(batch["text"], TEXT_BYTES):
-                for language, rows, grams, bounds in _ngrams(batch["text"][run], batch["language"][run], order):
-                    owners = batch["owner"][run].to_numpy()[rows]
-                    places = np.repeat(np.arange(len(rows) * N_PARTS), np.diff(_part_bounds(bounds)))
-                    for keys in (keys for length in range(order) for keys in _keys(language, grams, length + 1)):
-                        # Copies of a text share their owner, so they are counted by row and made distinct later.
-                        absent = pa.table({"place": places, "key": keys}).filter(~arrays.get().holds(keys))
-                        counts = absent.group_by(["place", "key"]).aggregate([([], "count_all")])
-                        row, part = np.divmod(counts["place"].to_numpy(), N_PARTS)
-                        found = {"owner": owners[row], "part": part, "key": counts["key"], "n": counts["count_all"]}
-                        yield from pa.table(found).to_batches()
+            for language, rows, grams, bounds in _ngrams(batch["text"], batch["language"], order):
+                owners = batch["owner"].to_numpy()[rows]
+                places = np.repeat(np.arange(len(rows) * N_PARTS), np.diff(_part_bounds(bounds)))
+                for keys in (keys for length in range(order) for keys in _keys(language, grams, length + 1)):
+                    # Copies of a text share their owner, so they are counted by row and made distinct later.
+                    absent = pa.table({"place": places, "key": keys}).filter(~arrays.get().holds(keys))
+                    counts = absent.group_by(["place", "key"]).aggregate([([], "count_all")])
+                    row, part = np.divmod(counts["place"].to_numpy(), N_PARTS)
+                    found = {"owner": owners[row], "part": part, "key": counts["key"], "n": counts["count_all"]}
+                    yield from pa.table(found).to_batches()
 
     texts = docs.select(
         F.xxhash64("lang", "text").alias("owner"), whole_text().alias("text"), model_key().alias("language")
@@ -262,20 +266,25 @@ def with_perplexity(docs: DataFrame, model: NgramModel) -> DataFrame:
     arrays, rare = _split(model)
     order = model.order
 
-    def frequent_weights(texts: pa.Array, languages: pa.Array) -> pa.ListArray:
+    def frequent_weights(texts: pa.Array, languages: pa.Array) -> pa.StructArray:
         totals = np.zeros((len(texts), N_PARTS))
         for language, rows, grams, bounds in _ngrams(texts, languages, order):
-            weights = arrays.get().totals(language, grams, order)
-            totals[rows] = sums_between(weights, _part_bounds(bounds), np.float64).reshape(-1, N_PARTS)
-        return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * N_PARTS, totals.ravel())
+            sums = sums_between(arrays.get().totals(language, grams, order), _part_bounds(bounds), np.float64)
+            totals[rows] = sums.reshape(-1, N_PARTS)
+        parts = pa.ListArray.from_arrays(np.arange(len(texts) + 1) * N_PARTS, totals.ravel())
+        # The symbols are counted here, because Spark would validate the whole text anew for each use of the count.
+        n_symbols = pc.add(pc.binary_length(texts).cast(pa.int64()), 1)
+        return pa.StructArray.from_arrays([parts, n_symbols], ["weights", "n"])
 
     name = spare_name(docs)
-    weights = sliced_udf(frequent_weights, "array<double>", TEXT_BYTES)(whole_text(), model_key())
+    measure = sliced_udf(frequent_weights, "struct<weights: array<double>, n: bigint>", GROUPED_BYTES)
+    measured = measure(whole_text(), model_key())
     if rare is not None:
         rest = stored_lookup(_rare_weights(docs, arrays, rare, order), "rare-weights", "key", weight=F.lit(2))
         docs = attach(docs, name, F.xxhash64("lang", "text"), rest)
-        weights = F.zip_with(weights, F.coalesce(name, F.array()), lambda own, more: own + F.zeroifnull(more))
-    measured = F.struct(weights.alias("weights"), (F.octet_length(whole_text()) + 1).cast("bigint").alias("n"))
+        rare_weights = F.coalesce(name, F.array())
+        weights = F.zip_with(measured["weights"], rare_weights, lambda own, more: own + F.zeroifnull(more))
+        measured = F.struct(weights.alias("weights"), measured["n"].alias("n"))
     part_size = f"{name}.n * (part + 1) DIV {N_PARTS} - {name}.n * part DIV {N_PARTS}"
     means = f"sort_array(array_compact(transform({name}.weights, (total, part) -> try_divide(total, {part_size}))))"
     per_byte = {

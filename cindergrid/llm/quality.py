@@ -4,6 +4,7 @@ Garbled text is less predictable than the band allows, and boilerplate or paddin
 """
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -42,19 +43,37 @@ def _parts_with_words(lists: pa.ListArray, has_word: pa.Array) -> tuple[pa.Array
     return lists.flatten().filter(has_word), pc.list_parent_indices(lists).filter(has_word).to_numpy()
 
 
-def _in_repeated_window(words: pa.Array, owners: np.ndarray) -> np.ndarray:
-    """Whether each word lies in a window that its text has twice. Windows are numbered exactly, by doubling."""
-    windows, width = _codes(owners, _codes(words)), 1
-    while width < REPEAT_WINDOW:
-        windows, width = _codes(windows[:-width], windows[width:]), 2 * width
-    # Words of different texts have different numbers, so a window across two texts is never repeated.
-    starts = np.flatnonzero(np.bincount(windows)[windows] > 1)
-    covered = np.zeros(len(words), bool)
+def _in_windows(starts: np.ndarray, n_words: int) -> np.ndarray:
+    """Whether each word lies in a window with one of these starts."""
+    covered = np.zeros(n_words, bool)
     for place in range(REPEAT_WINDOW):
         covered[starts + place] = True
     return covered
 
 
+def _possible_repeats(codes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """The starts of the windows that share their checksum with another, as every repeated one does."""
+    running = np.cumulative_sum(pd.util.hash_array(owners << 32 | codes), include_initial=True)
+    checksums = running[REPEAT_WINDOW:] - running[:-REPEAT_WINDOW]
+    return np.flatnonzero(pd.Series(checksums).duplicated(keep=False))
+
+
+def _in_repeated_window(words: pa.Array, owners: np.ndarray) -> np.ndarray:
+    """Whether each word lies in a window that its text has twice.
+
+    A checksum rules out most windows. The others are numbered exactly, by doubling.
+    """
+    codes = _codes(words)
+    starts = _possible_repeats(codes, owners)
+    compared = _in_windows(starts, len(words))
+    codes, width = _codes(owners[compared], codes[compared]), 1
+    while width < REPEAT_WINDOW:
+        codes, width = _codes(codes[:-width], codes[width:]), 2 * width
+    # Words of different texts have different numbers, so a window across two texts is never repeated.
+    codes = codes[np.cumsum(compared)[starts] - 1]
+    return _in_windows(starts[np.bincount(codes)[codes] > 1], len(words))
+
+
 def _measures(texts: pa.Array) -> pa.StructArray:
     pieces = pc.ascii_split_whitespace(texts)
     words, owners = _parts_with_words(pieces, pc.not_equal(pieces.flatten(), ""))

@@ -4,12 +4,13 @@ import re
 from collections import Counter, defaultdict
 from statistics import mean, median_high
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cindergrid.llm import quality
+from cindergrid.llm import kneser_ney, quality
 from cindergrid.llm.kneser_ney import train_model, with_perplexity
 from cindergrid.settings import BROADCAST_BYTES
 from tests.llm.corpus import ODD_ROWS, documents, keeps_extras, prose
@@ -76,6 +77,36 @@ def test_perplexity_equals_the_textbook_recursion(spark, model, configure, limit
     assert keeps_extras(result)
 
 
+def test_a_text_is_not_validated_again_once_it_is_scored(spark, model, capsys):
+    with_perplexity(documents(spark, ROWS), model).explain()
+    after, _ = capsys.readouterr().out.split("ArrowEvalPython")
+    assert "makeValid" not in after
+
+
+def test_null_and_broken_texts_are_scored_as_they_are_repaired(spark, model):
+    # Deliberately broken UTF-8, made up for the test.
+    texts = "explode(array(NULL, '', string(X'61FF62'), 'a\ufffdb')) AS text"
+    halves = defaultdict(list)
+    for row in documents(spark, ROWS).where("lang = 'en'").selectExpr("text", HALF).collect():
+        halves[row.half].append(row.text)
+    scored = with_perplexity(spark.range(1).selectExpr("'en' AS lang", texts), model)
+    for row in scored.selectExpr("make_valid_utf8(text) AS repaired", "perplexity", HALF).collect():
+        probabilities = map(textbook_model(halves[not row.half]), grams(row.repaired))
+        assert row.perplexity == pytest.approx(math.exp(-mean(map(math.log, probabilities))))
+
+
+def test_the_counts_of_all_lengths_are_read_without_adding_up_again(spark, capsys):
+    kneser_ney._counts(documents(spark, ROWS), ORDER).explain()
+    assert "Aggregate" not in capsys.readouterr().out
+
+
+def test_mixed_texts_are_cut_into_full_slices_of_one_language():
+    texts, languages = pa.array(["a" * (kneser_ney.TEXT_BYTES // 2)] * 6 + [""]), pa.array([1, 2] * 3 + [3])
+    cut = [(language, rows.tolist()) for language, rows, *_ in kneser_ney._ngrams(texts, languages, ORDER)]
+    assert cut == [(1, [0, 2]), (1, [4]), (2, [1, 3]), (2, [5]), (3, [6])]
+    assert not list(kneser_ney._ngrams(texts[:0], languages[:0], ORDER))
+
+
 def test_the_model_has_each_key_once(model):
     assert model.entries.count() == model.entries.select("key").distinct().count()
 
@@ -121,3 +152,17 @@ def plain_measures(text: str) -> dict:
 def test_measures_equal_plain_counting(texts):
     texts = texts + [text * 3 for text in texts]
     assert quality._measures(pa.array(["skipped", *texts])[1:]).to_pylist() == list(map(plain_measures, texts))
+
+
+def test_only_windows_that_may_repeat_are_compared():
+    codes = np.array([*range(100), *range(8), *range(100)])
+    assert quality._possible_repeats(codes, np.repeat([0, 1], [108, 100])).tolist() == [0, 100]
+
+
+@pytest.mark.parametrize("all_collide", [False, True])
+def test_equal_checksums_alone_make_no_repeat(monkeypatch, all_collide):
+    if all_collide:
+        monkeypatch.setattr(quality.pd.util, "hash_array", np.zeros_like)
+    window = "a b c d e f g h "
+    texts = ["", window, window, window + window[::-1], f"{window}x y z {window}", window * 3, "a b"]
+    assert quality._measures(pa.array(texts)).to_pylist() == list(map(plain_measures, texts))
