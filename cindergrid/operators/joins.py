@@ -83,6 +83,13 @@ class Lookup:
             return rows.join(F.broadcast(self.table), self.keys, how)
         return _sliced_join(rows, self.table, self.keys, how, _Slices(rows if source is None else source, self.keys))
 
+    def join_for(self, source: DataFrame) -> Callable[[DataFrame, str], DataFrame]:
+        """``join`` for rows that all come from one ``source``, whose hot keys are then counted only once."""
+        if self.is_broadcast:
+            return self.join
+        slices = _Slices(source, self.keys)
+        return lambda rows, how: _sliced_join(rows, self.table, self.keys, how, slices)
+
 
 def apply_in_slices(
     rows: DataFrame, lookup: DataFrame, key: str, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str

@@ -79,7 +79,7 @@ class RiskScoring:
     def __init__(self, weather: DataFrame, fire_days: DataFrame):
         self.weather = weather
         self.fire_days, n_fire_days = materialize_counted(fire_days, "fire-days")
-        self._fires = Lookup(self.fire_days, n_fire_days, COUNTY_DAY)
+        self._join_fires = Lookup(self.fire_days, n_fire_days, COUNTY_DAY).join_for(weather)
         self.scaled = scaled_inputs(self.with_fires(weather).agg(*input_extremes()).first())
         self.score = risk_index(self.scaled)
 
@@ -89,7 +89,7 @@ class RiskScoring:
 
     def with_fires(self, weather: DataFrame, how: str = "left") -> DataFrame:
         """Add the fire columns of each row's county-day."""
-        return self._fires.join(weather, how, source=self.weather)
+        return self._join_fires(weather, how)
 
     def rows(self) -> DataFrame:
         """One row per distinct weather row. Differing forecasts for one county-day all stay."""

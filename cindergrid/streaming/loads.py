@@ -20,15 +20,18 @@ from cindergrid.sources.upserts import UpsertTable
 from cindergrid.sources.weather_csv import check_objects, is_data_object, loadable_rows
 from cindergrid.streaming.batches import fold_into, run_batches, with_known_runs, woken_by
 
+# A row holds a whole object. Small row groups keep a reader from taking thousands of them into one batch.
+OBJECT_ROW_GROUPS = {"parquet.block.size": str(4 * 1024**2)}
+
 
 def append_weather_objects(events: DataFrame, table: str, every: str | None = None) -> DataFrame:
     """Load a stream of object events into ``table``, one ``load_id`` folder per batch, and read it.
 
-    Rejected objects are listed in ``<table>_rejected``.
+    Each object is read and checked once. Rejected ones are listed in ``<table>_rejected``.
     """
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        objects = check_objects(use_all_cores(batch))
+        objects = materialize(check_objects(use_all_cores(batch)), "checked-objects", OBJECT_ROW_GROUPS)
         rejected = objects.where("n_bad_lines > 0").drop("lines")
         side_by_side(
             batch.sparkSession,
