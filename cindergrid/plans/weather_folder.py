@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cindergrid.execution import side_by_side
+from cindergrid.execution import side_by_side, spread_by
 from cindergrid.schemas import WEATHER, ddl
 from cindergrid.sources.commits import CommittedTable
 from cindergrid.sources.files import make_folder
 from cindergrid.sources.objects import list_objects, read_objects
-from cindergrid.sources.scratch import materialize, materialize_counted, output_folder, scratch_scope
+from cindergrid.sources.scratch import materialize_counted, output_folder, scratch_scope
 from cindergrid.sources.sinks import no_rows, write_table
 from cindergrid.sources.weather_csv import check_objects, is_data_object, loadable_rows
 
@@ -16,6 +16,14 @@ DELIVERY = {"name": "string", "n_bytes": "bigint", "modified_ns": "bigint", "ver
 LOADED = {"object_path": "string", "version_no": "int", **WEATHER}
 
 
+def _latest_writes(writes: DataFrame) -> DataFrame:
+    return writes.groupBy("name").agg(
+        F.max_by("n_bytes", "version_no").alias("n_bytes"),
+        F.max_by("modified_ns", "version_no").alias("modified_ns"),
+        F.max("version_no").alias("version_no"),
+    )
+
+
 def append_weather_files(spark: SparkSession, folder: str, table: str, holds_buckets: bool = False) -> DataFrame:
     """Append the folder's new and rewritten files to ``table``, as one load, and read the table.
 
@@ -27,8 +35,9 @@ def append_weather_files(spark: SparkSession, folder: str, table: str, holds_buc
     n_loads = deliveries.notes().get("n_loads", 0)
     known = deliveries.read() if n_loads else no_rows(spark, ddl(DELIVERY))
     object_name = F.regexp_replace("name", r"\A[^/]*/", "") if holds_buckets else F.col("name")
+    # Spread before the join, whose few bytes of names Spark would otherwise leave to one task that reads all files.
     due = (
-        list_objects(spark, folder)
+        spread_by(list_objects(spark, folder), "name")
         .withColumn("object_name", object_name)
         .where(is_data_object())
         .join(known.select("name", F.struct("*").alias("last")), "name", "left")
@@ -38,10 +47,9 @@ def append_weather_files(spark: SparkSession, folder: str, table: str, holds_buc
     )
     make_folder(spark, table)
     with scratch_scope(spark):
-        due, n_due = materialize_counted(due, "due-files")
+        checked, n_due = materialize_counted(check_objects(read_objects(due, folder)), "checked-files")
         if n_due:
-            objects = check_objects(read_objects(due, folder)).withColumnRenamed("name", "object_path")
-            objects = materialize(objects, "checked-files")
+            objects = checked.withColumnRenamed("name", "object_path")
             rejected = objects.where("n_bad_lines > 0").drop("lines")
             side_by_side(
                 spark,
@@ -49,7 +57,7 @@ def append_weather_files(spark: SparkSession, folder: str, table: str, holds_buc
                 lambda: write_table(loadable_rows(objects, "object_path", "version_no"), f"{table}/load_id={n_loads}"),
             )
             n_loads += 1
-            deliveries.commit(known.join(due, "name", "left_anti").union(due.select(*DELIVERY)), n_loads=n_loads)
+            deliveries.commit(_latest_writes(known.union(checked.select(*DELIVERY))), n_loads=n_loads)
     stored = spark.read.schema(ddl({**LOADED, "load_id": "bigint"})).parquet(table)
     return stored.where(F.col("load_id") < n_loads).select(*LOADED)
 

@@ -1,10 +1,13 @@
 """Loading weather files straight from a drop folder."""
 
+import os
+from pathlib import Path
+
 import pytest
 
 from cindergrid.plans.weather_folder import weather_folder_load
 from cindergrid.sources.commits import CommittedTable
-from tests.support import forecast, rows_of, stop, stored, weather_csv
+from tests.support import files_in, forecast, rows_of, stop, stored, weather_csv
 
 
 @pytest.fixture
@@ -39,3 +42,41 @@ def test_a_stopped_load_is_neither_lost_nor_repeated(load, monkeypatch):
         patch.setattr(CommittedTable, "commit", stop)
         load({"day/a.csv": forecast()})
     assert load({"day/b.csv": forecast()}) == [("day/a.csv", 1), ("day/b.csv", 1)]
+
+
+def test_a_load_stores_one_scratch_table_and_notes_its_writes_in_one_pass(spark, load, monkeypatch, capsys):
+    commit, scratch_tables = CommittedTable.commit, []
+
+    def explain_and_commit(table, rows, **notes) -> None:
+        scratch_tables.extend(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/scope-*/*"))
+        rows.explain()
+        commit(table, rows, **notes)
+
+    load({"a.csv": forecast(), "b.csv": forecast()})
+    monkeypatch.setattr(CommittedTable, "commit", explain_and_commit)
+    assert load({"a.csv": forecast()}) == load({}) == [("a.csv", 1), ("a.csv", 2), ("b.csv", 1)]
+    assert len(scratch_tables) == 1 and capsys.readouterr().out.count("FileScan") == 2
+
+
+def test_the_last_write_is_remembered_even_if_empty_or_dated_earlier(spark, tmp_path, out):
+    file = tmp_path / "drop" / "a.csv"
+    file.parent.mkdir()
+
+    def loaded() -> list[tuple]:
+        return rows_of(weather_folder_load(spark, str(file.parent), out), "version_no", "state")
+
+    assert loaded() == []
+    repeated = weather_csv([forecast(state=None)] * 2)
+    for text, modified, versions in ((repeated, 3000, [1, 1]), ("", 2000, [1, 1]), (repeated, 1000, [1, 1, 3, 3])):
+        file.write_text(text)
+        os.utime(file, (modified, modified))
+        assert loaded() == loaded() == [(version_no, None) for version_no in versions]
+
+
+def test_files_are_shared_among_tasks_after_a_shuffled_comparison(spark, load, configure, out):
+    n_cores = spark.sparkContext.defaultParallelism
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.shuffle.partitions", n_cores)
+    load({"first.csv": forecast()})
+    load({f"day/{number}.csv": forecast() for number in range(20 * n_cores)})
+    assert len(files_in(f"{out}/folder_weather/load_id=1")) > n_cores // 2
